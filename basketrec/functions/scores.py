@@ -30,7 +30,8 @@ class Score:
     """A score for every ordered pair of items.
 
     Attributes:
-        together: The formula for items that share a basket.
+        together: The formula for items that share a basket. Other things being equal, it must
+            not fall as ``co_count`` rises.
         apart: The formula for items that share none. It cannot use ``co_count`` or ``seed_freq``,
             so one value per candidate stands for nearly the whole item-by-item grid.
         may_sink: Whether ``together`` can be below the same candidate's ``apart``. Ranking then
@@ -51,7 +52,7 @@ class Model:
     stored: Score
 
     def __post_init__(self) -> None:
-        if not re.fullmatch(r"(?!item_id$|rec_id$)[a-z][a-z0-9_]*", self.name):
+        if not re.fullmatch(r"(?!(item_id|rec_id|model)$)[a-z][a-z0-9_]*", self.name):
             raise ValueError(f"a model's name must be usable as a column name, got {self.name!r}")
 
     def served_by_ranking_score(self) -> Model:

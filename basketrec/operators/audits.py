@@ -8,13 +8,15 @@ from itertools import combinations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from basketrec.functions.scores import cooccurrence
 from basketrec.operators.baskets import SLICES, Baskets
 from basketrec.operators.counts import PairStats
-from basketrec.operators.groups import best_first, label_grid, top_per_group
+from basketrec.operators.groups import label_grid
+from basketrec.operators.ranking import list_rows, rank_lists
 
 
 def list_agreement(packed: DataFrame, names: Sequence[str]) -> DataFrame:
-    """For every two models, how alike their packed lists are on the seeds that both cover."""
+    """For every two models, how alike their ``rec_ids`` are on the seeds that both cover."""
     duels = [
         F.struct(F.lit(a).alias("model_a"), F.lit(b).alias("model_b"))
         for a, b in combinations(sorted(names), 2)
@@ -108,8 +110,11 @@ def attached_revenue(stats: PairStats, paid: DataFrame, k: int) -> DataFrame:
 
     ``paid`` are the paid lines. A repeated line counts once and an unusable amount as 0.
     """
-    partners = top_per_group(stats.partners(), ["item_id"], best_first("co_count"), k)
-    partners = partners.selectExpr("item_id", "rec_id", "co_count / seed_freq AS attach_rate")
+    partners = (
+        list_rows(rank_lists(stats, [cooccurrence()], k))
+        .join(stats.items, "item_id")
+        .selectExpr("item_id", "rec_id", "score / freq AS attach_rate")
+    )
     amount = "IF(abs(product_net_revenue) < double('Infinity'), product_net_revenue, 0D)"
     earned = (
         paid.selectExpr("order_item_id", "order_id", "product_id", f"{amount} AS revenue")

@@ -59,6 +59,10 @@ class Baskets:
         """The baskets whose key, facts or size meet the condition."""
         return replace(self, chunks=self.chunks.where(condition))
 
+    def whole(self) -> Baskets:
+        """The baskets that are a single chunk."""
+        return replace(self.where("n_chunks = 1"), is_split=False)
+
     def with_fact(self, name: str, value: Column) -> Baskets:
         """The baskets with one more column, computed from their key and other facts."""
         return replace(self, chunks=self.chunks.withColumn(name, value))

@@ -48,15 +48,13 @@ class Blend:
 
 def with_model_scores(pairs: DataFrame, stats: PairStats, models: Sequence[Model]) -> DataFrame:
     """``(item_id, rec_id)``, co-bought or not, with one ranking score column per model."""
-    shared = stats.partners().select("item_id", "rec_id", "co_count", "seed_freq")
     scores = [
-        F.when(F.isnull("co_count"), as_column(model.ranking.apart))
+        F.when(F.col("co_count") == 0, as_column(model.ranking.apart))
         .otherwise(as_column(model.ranking.together))
         .alias(model.name)
         for model in models
     ]
-    counted = pairs.join(stats.candidates(), "rec_id").join(shared, ["item_id", "rec_id"], "left")
-    return counted.select("item_id", "rec_id", *scores)
+    return stats.with_counts(pairs).select("item_id", "rec_id", *scores)
 
 
 def fit_blend(candidates: DataFrame, names: Sequence[str], baskets: Baskets) -> Blend:

@@ -24,8 +24,8 @@ _MIN_MOVING_SHARE = 0.1
 
 def cosine_links(stats: PairStats, min_count: int = 2) -> DataFrame:
     """The pairs bought together at least ``min_count`` times, weighted by their cosine."""
-    repeated = stats.pairs.where(F.col("co_count") >= min_count)
-    weight = "co_count / sqrt(double(seed_freq) * rec_freq) AS weight"
+    repeated = stats.all_partners(F.col("co_count") >= min_count).where("item_id < rec_id")
+    weight = "co_count / sqrt(seed_freq * rec_freq) AS weight"
     return materialize(repeated.selectExpr("item_id", "rec_id", weight))
 
 

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketrec.operators.baskets import Baskets, order_baskets
+from basketrec.operators.bulk import KIND, Bulk, kind_pairs, set_aside_bulk, shared_bulk, spell_out
 from basketrec.operators.groups import best_first, top_per_group, with_summary
 from basketrec.operators.pairs import pairs_within
 from basketrec.sources.scratch import materialize
@@ -23,13 +23,15 @@ class Counts:
         totals: ``n_baskets``, one-item baskets included.
         items: ``item_id`` and ``freq``, the baskets holding it.
         pairs: ``item_id < rec_id`` and ``co_count``, the baskets holding both; never 0.
-        scope: Further columns of all three, such as a country. Each scope is a shop of its own.
+        scope: Further columns of all tables, such as a country. Each scope is a shop of its own.
+        bulk: The huge baskets, if there are any, that ``pairs`` leaves out.
     """
 
     totals: DataFrame
     items: DataFrame
     pairs: DataFrame
     scope: tuple[str, ...] = ()
+    bulk: Bulk | None = None
 
     def shared_out(self, column: str, receivers: Column) -> Counts:
         """Add each scope's counts to the scopes named in ``receivers``, an array of ``column``.
@@ -46,6 +48,7 @@ class Counts:
             total(self.items, "freq", "item_id"),
             total(self.pairs, "co_count", "item_id", "rec_id"),
             self.scope,
+            self.bulk and replace(self.bulk, masks=total(self.bulk.masks, "bulk_mask", "item_id")),
         )
 
     def item_stats(self) -> DataFrame:
@@ -63,11 +66,19 @@ class Counts:
 
     def stats(self) -> PairStats:
         """Put beside each pair everything that a score formula can use."""
-        items, scope = materialize(self.item_stats()), self.scope
+        items, pairs, scope = self.item_stats(), self.pairs, self.scope
+        if self.bulk:
+            items = items.join(self.bulk.masks, [*scope, "item_id"], "left").fillna(0, "bulk_mask")
+            in_full = F.expr("co_count + bit_count(shared_mask)")
+            pairs = self.bulk.with_shared_mask(pairs).withColumn("co_count", in_full)
+        else:
+            items = items.withColumn("bulk_mask", F.lit(0))
+        items = materialize(items.withColumn("kind", F.expr(KIND)))
+
         seeds = items.selectExpr(*scope, "item_id", "freq AS seed_freq", "n_baskets", "max_freq")
         candidates = items.selectExpr(*scope, "item_id AS rec_id", "freq AS rec_freq")
-        pairs = self.pairs.join(candidates, [*scope, "rec_id"]).join(seeds, [*scope, "item_id"])
-        return PairStats(items, pairs, scope)
+        pairs = pairs.join(candidates, [*scope, "rec_id"]).join(seeds, [*scope, "item_id"])
+        return PairStats(items, pairs, self.bulk and materialize(kind_pairs(items, scope)), scope)
 
 
 @dataclass(frozen=True)
@@ -75,14 +86,18 @@ class PairStats:
     """Counts that are ready for scoring.
 
     Attributes:
-        items: The catalog, as :meth:`Counts.item_stats` gives it.
-        pairs: ``Counts.pairs`` with ``seed_freq``, ``rec_freq``, ``n_baskets`` and ``max_freq``.
+        items: The catalog as :meth:`Counts.item_stats` gives it, with ``bulk_mask`` and ``kind``.
+        pairs: The listed pairs with their full ``co_count``, ``seed_freq``, ``rec_freq``,
+            ``n_baskets`` and ``max_freq``.
+        implied: The pairs that meet only in bulk baskets, by kind; None without such baskets. See
+            :mod:`basketrec.operators.bulk`.
         scope: As in :class:`Counts`.
         is_stored: Whether ``pairs`` is read from a written table, and so is cheap to reuse.
     """
 
     items: DataFrame
     pairs: DataFrame
+    implied: DataFrame | None = None
     scope: tuple[str, ...] = ()
     is_stored: bool = False
 
@@ -92,8 +107,8 @@ class PairStats:
             return self
         return replace(self, pairs=materialize(self.pairs), is_stored=True)
 
-    def partners(self) -> DataFrame:
-        """Every co-bought pair in both directions, as the input of ``Score.together``."""
+    def listed_partners(self) -> DataFrame:
+        """The listed pairs in both directions, as the input of ``Score.together``."""
         return self.pairs.selectExpr(
             *self.scope,
             """inline(array(
@@ -104,16 +119,38 @@ class PairStats:
             *_as_doubles("co_count", "n_baskets", "max_freq"),
         )
 
+    def all_partners(self, condition: Column | str = "true") -> DataFrame:
+        """Like :meth:`listed_partners`, for all co-bought pairs whose counts meet the condition."""
+        listed = self.listed_partners()
+        if self.implied is None:
+            return listed.where(condition)
+        implied = spell_out(self.implied.where(condition), self.items, self.scope)
+        unlisted = implied.join(listed, [*self.scope, "item_id", "rec_id"], "left_anti")
+        return listed.where(condition).unionByName(unlisted)
+
     def candidates(self) -> DataFrame:
         """Every catalog item as ``rec_id``, as the input of ``Score.apart``."""
         return self.items.selectExpr(
             *self.scope,
             "item_id AS rec_id",
+            "kind AS rec_kind",
             "n_items",
             "double(freq) AS rec_freq",
             *_as_doubles("n_baskets", "max_freq"),
         )
 
+    def with_counts(self, pairs: DataFrame) -> DataFrame:
+        """Add the formulas' columns to any ``(item_id, rec_id)`` of the catalog, co-bought or not."""
+        scope = self.scope
+        seeds = self.items.selectExpr(*scope, "item_id", "kind seed_kind", "double(freq) seed_freq")
+        listed = self.listed_partners().select(*scope, "item_id", "rec_id", "co_count")
+        return (
+            pairs.join(self.candidates(), [*scope, "rec_id"])
+            .join(seeds, [*scope, "item_id"])
+            .join(listed, [*scope, "item_id", "rec_id"], "left")
+            .withColumn("co_count", F.coalesce("co_count", shared_bulk()))
+        )
+
 
 def count_all(baskets: Baskets, *scope: str) -> DataFrame:
     """``n_baskets``, the number of baskets."""
@@ -135,7 +172,8 @@ def count_baskets(baskets: Baskets, *scope: str) -> Counts:
     """All three counts, taken apart for each value of the ``scope`` columns."""
     baskets = baskets.stored()
     totals, items = count_all(baskets, *scope), count_items(baskets, *scope)
-    return Counts(totals, items, count_pairs(baskets, *scope), scope)
+    listed, bulk = set_aside_bulk(baskets, scope)
+    return Counts(totals, items, count_pairs(listed, *scope), scope, bulk)
 
 
 def order_stats(orders: OrderTables) -> PairStats:
@@ -143,12 +181,11 @@ def order_stats(orders: OrderTables) -> PairStats:
     return count_baskets(order_baskets(orders)).stats()
 
 
-def both_directions(pairs: DataFrame, ends: Sequence[str] = ("item_id", "rec_id")) -> DataFrame:
-    """Each row twice, the second time with its two ends swapped."""
-    a, b = ends
-    others = [name for name in pairs.columns if name not in ends]
+def both_directions(pairs: DataFrame) -> DataFrame:
+    """Each row twice, the second time with ``item_id`` and ``rec_id`` swapped."""
     return pairs.selectExpr(
-        f"inline(array(struct({a}, {b}), struct({b} AS {a}, {a} AS {b})))", *others
+        "inline(array(struct(item_id, rec_id), struct(rec_id AS item_id, item_id AS rec_id)))",
+        *(name for name in pairs.columns if name not in ("item_id", "rec_id")),
     )
 
 

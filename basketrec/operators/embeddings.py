@@ -16,14 +16,14 @@ _N_ORDERINGS = 4
 _BLOCK_SIZE = 512
 
 
-def item_vectors(links: DataFrame, size: int = 64, n_steps: int = 2) -> DataFrame:
-    """A unit ``vector`` for each item of ``(item_id, rec_id, weight)``, given in both directions.
+def item_vectors(items: DataFrame, links: DataFrame, size: int = 64, n_steps: int = 2) -> DataFrame:
+    """A unit ``vector`` per distinct ``item_id``, from ``(item_id, rec_id, weight)`` both ways.
 
     Every item starts from a random vector and repeatedly adds its neighbours' weighted vectors to
     its own. The result is a random projection of its ``n_steps`` neighbourhood (Chen et al., "Fast
     and Accurate Network Embeddings via Very Sparse Random Projection", 2019).
     """
-    items, state = links.select("item_id").distinct(), LoopState()
+    items, state = items.select("item_id").distinct(), LoopState()
     vectors = state.advance(items.withColumn("vector", random_vector("item_id", size)))
     for _ in range(n_steps):
         loops = vectors.selectExpr("item_id", "1D AS weight", "vector")

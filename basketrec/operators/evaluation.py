@@ -37,15 +37,11 @@ def cases_with_truth(baskets: Baskets) -> DataFrame:
 
 
 def pack_lists(
-    lists: DataFrame, *labels: str, rank: str = "rank", item: str = "rec_id"
+    rows: DataFrame, *labels: str, rank: str = "rank", item: str = "rec_id"
 ) -> DataFrame:
-    """One row per seed and label, such as the model, with its list as the array ``rec_ids``."""
-    return lists.groupBy(*labels, "item_id").agg(ordered_ids(rank, item))
-
-
-def ordered_ids(rank: str = "rank", item: str = "rec_id") -> Column:
-    """The aggregate that turns the rows of one list into ``rec_ids``."""
-    return F.expr(f"sort_array(collect_list(struct({rank}, {item}))).{item} AS rec_ids")
+    """From a row per entry to a row per seed and label, with its list as the array ``rec_ids``."""
+    ordered = F.expr(f"sort_array(collect_list(struct({rank}, {item}))).{item} AS rec_ids")
+    return rows.groupBy(*labels, "item_id").agg(ordered)
 
 
 def match_cases(
@@ -54,7 +50,7 @@ def match_cases(
     """Find ``hit_ranks``, the places of a seed's list that hold another item of its basket.
 
     Args:
-        lists: Packed lists. A seed may have several, told apart by their other columns.
+        lists: ``item_id`` and ``rec_ids``. A seed may have several, told apart by other columns.
         scope: Columns in which a basket and a list must agree, such as the fold.
         keep_skipped: Keep the cases whose seed has no list, with null ``hit_ranks``.
 
@@ -140,7 +136,7 @@ def clustered_intervals(matches: DataFrame, names: Sequence[str], k: int) -> Dat
 def uncovered_items(items: DataFrame, lists: DataFrame, names: Sequence[str]) -> DataFrame:
     """The distinct ``(source, item_id)`` that each model has no list for, and their percentage."""
     cell = ["model", "source"]
-    seeds = lists.where("rank = 1").selectExpr("model", "item_id", "true AS has_list")
+    seeds = lists.selectExpr("model", "item_id", "true AS has_list")
     marked = materialize(
         items.withColumn("model", F.explode(F.lit(list(names))))
         .join(seeds, ["model", "item_id"], "left")

@@ -6,14 +6,15 @@ gathered in one place. State between passes is a written table (see :class:`Loop
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketrec.functions.scores import as_column, cosine
-from basketrec.operators.counts import Counts, PairStats, both_directions
+from basketrec.operators.baskets import Baskets
+from basketrec.operators.counts import PairStats, both_directions, count_pairs
 from basketrec.operators.groups import top_per_group, with_summary
 from basketrec.operators.ranking import LIST_COLUMNS
 from basketrec.settings import MIN_SCORE
@@ -61,13 +62,13 @@ def product_groups(
 ) -> DataFrame:
     """``group_id`` and ``group_size`` of each item, over chains of repeated and strong links."""
     is_strong = as_column(cosine().ranking.together) > min_cosine
-    links = stats.pairs.where((F.col("co_count") >= min_count) & is_strong)
-    groups = label_components(stats.items, links, "group_id")
+    links = stats.all_partners((F.col("co_count") >= min_count) & is_strong)
+    groups = label_components(stats.items, links.where("item_id < rec_id"), "group_id")
     sizes = groups.groupBy("group_id").agg(F.count("*").alias("group_size"))
     return groups.join(sizes, "group_id").select("item_id", "group_id", "group_size")
 
 
-def pagerank(counts: Counts, damping: float = 0.85, tolerance: float = 1e-3) -> DataFrame:
+def pagerank(baskets: Baskets, damping: float = 0.85, tolerance: float = 1e-3) -> DataFrame:
     """Each item's ``pagerank``, with co-purchases as edge weights, to a relative ``tolerance``.
 
     It solves ``x = 1 + damping * W x`` and scales the result to sum to 1. Jumps are uniform, so
@@ -76,14 +77,15 @@ def pagerank(counts: Counts, damping: float = 0.85, tolerance: float = 1e-3) ->
     """
     if not (0 <= damping < 1 and tolerance > 0):
         raise ValueError("damping must lie in [0, 1) and tolerance must be positive")
-    edges = both_directions(materialize(counts.pairs))
-    degrees = materialize(edges.groupBy("item_id").agg(F.sum("co_count").alias("degree")))
-    moves = edges.join(degrees, "item_id").selectExpr("item_id", "rec_id", "co_count / degree p")
-    moves = materialize(moves)
+    baskets = baskets.stored()
+    sizes = baskets.items("basket_size").groupBy("item_id")
+    items = materialize(sizes.agg(F.expr("sum(basket_size - 1) AS degree")))
+    degrees = items.where("degree > 0")
+    flows = _flows(baskets, degrees)
 
     def step(values: DataFrame) -> DataFrame:
-        arrivals = moves.join(values, "item_id").groupBy(F.col("rec_id").alias("item_id"))
-        return arrivals.agg(F.expr(f"1 + {float(damping)!r}D * sum(p * x) AS x"))
+        arrivals = flows(values).groupBy(F.col("rec_id").alias("item_id"))
+        return arrivals.agg(F.expr(f"1 + {float(damping)!r}D * sum(flow) AS x"))
 
     # A long walk visits items in proportion to their degree, which makes that a good start.
     start = 1 + F.expr("degree / mean") * (damping / (1 - damping))
@@ -96,7 +98,7 @@ def pagerank(counts: Counts, damping: float = 0.85, tolerance: float = 1e-3) ->
         if values.where(F.expr("abs(x - before)") > tolerance / 2).isEmpty():
             break
 
-    everyone = counts.items.join(values, "item_id", "left")
+    everyone = items.join(values, "item_id", "left")
     everyone = everyone.selectExpr("item_id", "coalesce(x, 1D) AS x")
     scaled = with_summary(everyone, everyone.selectExpr("sum(x) AS total"))
     return scaled.selectExpr("item_id", "x / total AS pagerank")
@@ -144,3 +146,26 @@ def link_depths(starts: DataFrame, links: DataFrame) -> DataFrame:
             found = found.union(frontier.withColumn("depth", F.lit(depth)))
         reached = state.advance(found.groupBy("item_id").agg(F.min("depth").alias("depth")))
     return reached
+
+
+def _flows(baskets: Baskets, degrees: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """A function from each item's ``x`` to the ``flow`` that one step sends to each ``rec_id``."""
+    edges = both_directions(count_pairs(baskets.whole())).join(degrees, "item_id")
+    edges = materialize(edges.selectExpr("item_id", "rec_id", "co_count / degree AS p"))
+
+    def along_edges(values: DataFrame) -> DataFrame:
+        return edges.join(values, "item_id").selectExpr("rec_id", "p * x AS flow")
+
+    if not baskets.is_split:
+        return along_edges
+    key = list(baskets.key)
+    members = materialize(baskets.where("n_chunks > 1").items(*key).join(degrees, "item_id"))
+
+    def also_through_large_baskets(values: DataFrame) -> DataFrame:
+        # Each member gets what all members put in, less its own part. No pair is formed.
+        values = materialize(values)
+        parts = members.join(values, "item_id").withColumn("part", F.expr("x / degree"))
+        pots = parts.groupBy(*key).agg(F.sum("part").alias("pot"))
+        return along_edges(values).union(parts.join(pots, key).selectExpr("item_id", "pot - part"))
+
+    return also_through_large_baskets

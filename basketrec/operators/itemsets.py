@@ -78,7 +78,7 @@ def category_pairs(baskets: Baskets, categories: DataFrame) -> DataFrame:
     coarse = baskets.repack(rows.selectExpr(*baskets.key, "category AS item_id"), baskets.key)
     coarse = coarse.stored()
     stats = Counts(count_all(baskets), count_items(coarse), count_pairs(coarse)).stats()
-    return stats.partners().select(
+    return stats.all_partners().select(
         F.col("item_id").alias("category"),
         F.col("rec_id").alias("other_category"),
         F.col("co_count").cast("long"),

@@ -11,10 +11,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketrec.functions.scores import Model, as_column
+from basketrec.operators.bulk import spell_out
 from basketrec.operators.counts import PairStats
 from basketrec.operators.groups import best_first, number_rows, top_per_group
 from basketrec.settings import LIST_LENGTH, MIN_SCORE, check_list_length
@@ -28,6 +29,9 @@ _BASKETS_PER_SALT = 10_000
 # Structs compare field by field, so a descending sort is the library's list order.
 _ENTRY = "struct(score, rec_id, stored_score)"
 
+# Until the end, a model is known by its position, which sorts faster than its name.
+_Numbered = dict[int, Model]
+
 
 def rank_lists(
     stats: PairStats,
@@ -45,124 +49,178 @@ def rank_lists(
         eligible: If given, only the items in its ``rec_id`` column may be recommended.
 
     Returns:
-        The scope columns, ``model``, ``item_id``, ``rank``, ``rec_id``, ``score`` and the entry's
-        ``stored_score``, which spares serving a join with the much larger table of all scores.
+        One row per list: the scope columns, ``model``, ``item_id`` and ``entries``, best first.
+        An entry has ``score``, ``rec_id`` and its ``stored_score``, which spares serving a join
+        with the much larger table of all scores. :func:`list_rows` gives a row per entry.
     """
     check_list_length(k)
     names = [model.name for model in models]
     if not names or len(set(names)) < len(names):
         raise ValueError(f"need at least one model, and no name twice; got {names}")
-    sinking = [model for model in models if model.ranking.may_sink]
-    if sinking:
-        stats = stats.stored()
-
-    scope = list(stats.scope)
-    partners, candidates = stats.partners(), stats.candidates()
-    if eligible is not None:
-        partners = partners.join(eligible, "rec_id", "left_semi")
-        candidates = candidates.join(eligible, "rec_id", "left_semi")
-
-    seeds = stats.items.select(*scope, "item_id", F.explode(F.lit(names)).alias("model"))
-    lists = _best_partners(seeds, partners, models, scope, k).join(
-        _shared_pools(candidates, models, scope, k), [*scope, "model"]
+    entries = F.expr(
+        f"""IF(get(best, {k - 1}).score > pool_top, best,
+               slice(sort_array(concat(best, filter(
+                   pool, e -> e.rec_id != item_id AND NOT array_contains(best.rec_id, e.rec_id)
+               )), false), 1, {k}))"""
     )
-    own_pools = _own_pools(partners, candidates, sinking, scope, k) if sinking else None
-    if own_pools is not None:
-        lists = lists.join(own_pools, [*scope, "item_id", "model"], "left")
-        lists = lists.withColumn("pool", F.coalesce("own_pool", "pool"))
-
-    # A pool item that is a partner but missed ``best`` has k entries above it, so it does no harm.
-    strangers = "filter(pool, e -> e.rec_id != item_id AND !array_contains(best.rec_id, e.rec_id))"
-    merged = F.expr(f"slice(sort_array(concat(best, {strangers}), false), 1, {k})")
-    passed = F.when(F.expr("get(entries, 0).score") > min_score, F.col("entries"))
-    return (
-        lists.withColumn("entries", merged)
-        .select(*scope, "model", "item_id", F.posexplode(passed).alias("_at", "e"))
-        .selectExpr(
-            *scope, "model", "item_id", "_at + 1 AS rank", "e.rec_id", "e.score", "e.stored_score"
-        )
+    # Gating through a generator keeps Spark from computing the entries a second time in a filter.
+    passed = F.filter(F.array(entries), lambda merged: F.get(merged, 0)["score"] > min_score)
+    lists = _Ranker(stats, models, k, eligible).best_and_pool()
+    return lists.select(
+        *stats.scope,
+        F.get(F.lit(names), "model").alias("model"),
+        "item_id",
+        F.explode(passed).alias("entries"),
     )
 
 
-def _scored(rows: DataFrame, key: Sequence[str], models: Sequence[Model], case: str) -> DataFrame:
-    """One row per input row and model, scored by the ``together`` or ``apart`` formulas."""
-    entries = [
-        F.struct(
-            F.lit(model.name).alias("model"),
-            as_column(getattr(model.ranking, case)).alias("score"),
-            as_column(getattr(model.stored, case)).cast("float").alias("stored_score"),
+def list_rows(lists: DataFrame, *labels: str) -> DataFrame:
+    """One row per entry: the ``labels``, such as the model, and ``LIST_COLUMNS``."""
+    rows = lists.selectExpr(*labels, "item_id", "posexplode(entries) AS (_at, e)")
+    return rows.selectExpr(*labels, "item_id", "_at + 1 AS rank", "e.rec_id", "e.score")
+
+
+def list_ids(lists: DataFrame) -> DataFrame:
+    """The lists with only the ids of their entries, as the array ``rec_ids``."""
+    return lists.withColumn("rec_ids", F.col("entries.rec_id")).drop("entries")
+
+
+class _Ranker:
+    """The tables that the steps of one ranking share."""
+
+    def __init__(
+        self, stats: PairStats, models: Sequence[Model], k: int, eligible: DataFrame | None
+    ) -> None:
+        self.models = dict(enumerate(models))
+        self.sinking = {i: model for i, model in self.models.items() if model.ranking.may_sink}
+        self.stats = stats.stored() if self.sinking or stats.implied is not None else stats
+        self.k, self.scope = k, list(stats.scope)
+        self.per_model = [*self.scope, "model"]
+        self.per_list = ["item_id", *self.scope, "model"]
+
+        def allowed(rows: DataFrame) -> DataFrame:
+            return rows if eligible is None else rows.join(eligible, "rec_id", "left_semi")
+
+        self.candidates = allowed(self.stats.candidates())
+        self.partners = self.stats.listed_partners()
+        if stats.implied is not None:
+            pair = [*self.scope, "item_id", "rec_id"]
+            unlisted = self._implied_contenders().join(self.partners, pair, "left_anti")
+            self.partners = self.partners.unionByName(materialize(unlisted))
+        self.partners = allowed(self.partners)
+
+    def best_and_pool(self) -> DataFrame:
+        """Per seed and model: its ``best`` partners, a ``pool`` of strangers and ``pool_top``.
+
+        A pool item can be a partner that missed ``best``. It then has ``k`` entries above it.
+        """
+        lists = self._best_partners().join(self._shared_pools(self.models), self.per_model)
+        own_pools = self._own_pools() if self.sinking else None
+        if own_pools is None:
+            return lists
+        lists = lists.join(own_pools, self.per_list, "left")
+        return lists.withColumn("pool", F.coalesce("own_pool", "pool"))
+
+    def _best_partners(self) -> DataFrame:
+        # Pairs are shuffled and sorted before they are multiplied by the models. A rare seed lies
+        # in one task and a best seller in many, and each task passes on only k rows per list.
+        seed = ["item_id", *self.scope]
+        salt = F.expr(f"pmod(xxhash64(rec_id), bigint(seed_freq / {_BASKETS_PER_SALT}) + 1)")
+        by_seed = self.partners.repartition(*seed, salt)
+        if len(self.models) > 1:
+            by_seed = by_seed.sortWithinPartitions(*seed)
+        every_seed = self.stats.items.select(*seed, F.explode(F.lit([*self.models])).alias("model"))
+        rows = _scored(by_seed, seed, self.models, "together").unionByName(every_seed, True)
+        best = F.expr(f"collect_list(IF(rec_id IS NULL, NULL, {_ENTRY}))")
+        return (
+            top_per_group(rows, self.per_list, best_first(), self.k)
+            .withColumn("best", best.over(Window.partitionBy(*self.per_list)))
+            .where("rank = 1")
+            .selectExpr(*self.per_list, "sort_array(best, false) AS best")
         )
-        for model in models
-    ]
-    return rows.select(*key, "rec_id", F.inline(F.array(*entries)))
 
+    def _shared_pools(self, models: _Numbered) -> DataFrame:
+        """The best ``k + 1`` strangers per scope and model: one of them may be the seed itself."""
+        strangers = _scored(self.candidates, self.scope, models, "apart")
+        pools = (
+            top_per_group(strangers, self.per_model, best_first(), self.k + 1)
+            .groupBy(*self.per_model)
+            .agg(F.expr(f"collect_list({_ENTRY}) AS pool"), F.expr("max(score) AS pool_top"))
+            .withColumn("pool_ids", F.col("pool.rec_id"))
+        )
+        # Without a scope this is one row per model. With one, Spark decides by the measured size.
+        return pools if self.scope else F.broadcast(pools)
+
+    def _own_pools(self) -> DataFrame | None:
+        """``own_pool`` for the seeds that the shared pool would mislead; None if there are none.
+
+        Such a seed needs strangers, yet a pool item is its partner and scores worse than the pool
+        says. It walks down the strangers' order instead, far enough to pass all of its partners.
+        """
+        scored = _scored(self.partners, ["item_id", *self.scope], self.sinking, "together")
+        misled = (
+            scored.join(self._shared_pools(self.sinking), self.per_model)
+            .groupBy(*self.per_list)
+            .agg(
+                F.expr("count(*) AS n_partners"),
+                F.expr("count_if(score > pool_top) AS n_above_pool"),
+                F.expr("any(score < pool_top AND array_contains(pool_ids, rec_id)) AS has_sunk"),
+            )
+            .where(f"has_sunk AND n_above_pool < {self.k}")
+        )
+        if misled.isEmpty():
+            return None
+
+        misled = materialize(misled)
+        order = _scored(self.candidates, self.scope, self.sinking, "apart")
+        order = number_rows(order, self.per_model, best_first(), "_place")
+        reach = f"explode(sequence(1, n_partners + {self.k + 1})) AS _place"
+        partners = scored.join(misled, self.per_list, "left_semi")
+        strangers = (
+            misled.selectExpr(*self.per_list, reach)
+            .join(order, [*self.per_model, "_place"])
+            .join(partners, [*self.per_list, "rec_id"], "left_anti")
+        )
+        return (
+            top_per_group(strangers, self.per_list, ["_place"], self.k + 1)
+            .unionByName(misled, allowMissingColumns=True)
+            .groupBy(*self.per_list)
+            .agg(F.expr(f"collect_list({_ENTRY}) FILTER (WHERE rec_id IS NOT NULL) AS own_pool"))
+        )
 
-def _best_partners(
-    seeds: DataFrame, partners: DataFrame, models: Sequence[Model], scope: list[str], k: int
-) -> DataFrame:
-    """``best``, the top ``k`` partners of every seed and model; empty if it has none."""
-    seed = [*scope, "item_id"]
-    # Pairs are shuffled once, before they are multiplied by the models. A rare seed then lies in
-    # one task and a best seller in many, and each task passes on only k rows per list.
-    salt = F.expr(f"pmod(xxhash64(rec_id), bigint(seed_freq / {_BASKETS_PER_SALT}) + 1)")
-    scored = _scored(partners.repartition(*seed, salt), seed, models, "together")
-    with_lone_seeds = scored.unionByName(seeds, allowMissingColumns=True)
-    return (
-        top_per_group(with_lone_seeds, [*seed, "model"], best_first(), k)
-        .groupBy(*seed, "model")
-        .agg(F.expr(f"collect_list({_ENTRY}) FILTER (WHERE rec_id IS NOT NULL) AS best"))
-    )
-
-
-def _shared_pools(
-    candidates: DataFrame, models: Sequence[Model], scope: list[str], k: int
-) -> DataFrame:
-    """``pool``, the best ``k + 1`` strangers per scope and model: one may be the seed itself."""
-    group = [*scope, "model"]
-    pools = (
-        top_per_group(_scored(candidates, scope, models, "apart"), group, best_first(), k + 1)
-        .groupBy(*group)
-        .agg(F.expr(f"sort_array(collect_list({_ENTRY}), false) AS pool"))
-    )
-    # Without a scope this is one row per model. With one, Spark decides by the measured size.
-    return pools if scope else F.broadcast(pools)
-
+    def _implied_contenders(self) -> DataFrame:
+        """The implied pairs that can make a list: the best ``k + 1`` for each kind of seed."""
+        implied, items, size = self.stats.implied, self.stats.items, self.k + 1
+        seed_kind, rec_kind = [*self.scope, "seed_kind"], [*self.scope, "rec_kind"]
+        largest_ids = top_per_group(self.candidates, rec_kind, [F.desc("rec_id")], size)
+        offers = implied.join(largest_ids.select(*rec_kind, "rec_id"), rec_kind)
+        offers = _scored(offers, implied.columns, self.models, "together")
+        best = materialize(top_per_group(offers, [*seed_kind, "model"], best_first(), size))
+        seeds = items.selectExpr(*self.scope, "item_id", "kind AS seed_kind")
+        contenders = best.select(*implied.columns, "rec_id").distinct().join(seeds, seed_kind)
+        contenders = contenders.where("item_id != rec_id").select(*self.partners.columns)
+        if not self.sinking:
+            return contenders
+
+        # A seed that may need strangers must know all of its partners. That is a rare best seller.
+        needy = (
+            best.join(self._shared_pools(self.sinking), self.per_model)
+            .groupBy(*seed_kind, "model")
+            .agg(F.expr("count_if(score > pool_top) AS n_above_pool"))
+            .where(F.col("n_above_pool") < size)
+        )
+        in_full = spell_out(implied.join(needy, seed_kind, "left_semi"), items, self.scope)
+        return contenders.unionByName(in_full).distinct()
 
-def _own_pools(
-    partners: DataFrame, candidates: DataFrame, models: Sequence[Model], scope: list[str], k: int
-) -> DataFrame | None:
-    """``own_pool`` for the seeds that the shared pool would mislead, or None if there are none.
 
-    Such a seed needs strangers, yet a pool item is its partner and scores worse than the pool
-    says. It walks down the strangers' order instead, far enough to get past all of its partners.
-    """
-    group, seed = [*scope, "model"], [*scope, "item_id", "model"]
-    scored = _scored(partners, [*scope, "item_id"], models, "together")
-    misled = (
-        scored.join(_shared_pools(candidates, models, scope, k), group)
-        .groupBy(*seed)
-        .agg(
-            F.expr("count(*) AS n_partners"),
-            F.expr("count_if(score > pool[0].score) AS n_above_pool"),
-            F.expr("any(score < pool[0].score AND array_contains(pool.rec_id, rec_id)) AS sunk"),
-        )
-        .where(f"sunk AND n_above_pool < {k}")
-    )
-    if misled.isEmpty():
-        return None
-
-    misled = materialize(misled)
-    order = number_rows(_scored(candidates, scope, models, "apart"), group, best_first(), "_place")
-    strangers = (
-        misled.selectExpr(*seed, f"explode(sequence(1, n_partners + {k} + 1)) AS _place")
-        .join(order, [*group, "_place"])
-        .join(scored.join(misled, seed, "left_semi"), [*seed, "rec_id"], "left_anti")
-    )
-    found = (
-        top_per_group(strangers, seed, ["_place"], k + 1)
-        .groupBy(*seed)
-        .agg(F.expr(f"collect_list({_ENTRY}) AS own_pool"))
-    )
-    return misled.join(found, seed, "left").selectExpr(
-        *seed, "coalesce(own_pool, array()) AS own_pool"
-    )
+def _scored(rows: DataFrame, keep: Sequence[str], models: _Numbered, case: str) -> DataFrame:
+    """One row per input row and model, scored by the ``together`` or the ``apart`` formulas."""
+    # One projection for all models lets Spark compute their common terms once.
+    values = [
+        as_column(getattr(score, case)).alias(f"_{role}{i}")
+        for i, model in models.items()
+        for role, score in (("ranking", model.ranking), ("stored", model.stored))
+    ]
+    entry = "struct({0} AS model, _ranking{0} AS score, float(_stored{0}) AS stored_score)"
+    entries = f"inline(array({', '.join(map(entry.format, models))}))"
+    return rows.select(*keep, "rec_id", *values).selectExpr(*keep, "rec_id", entries)

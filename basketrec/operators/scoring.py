@@ -1,35 +1,37 @@
-"""Stored scores: a value for every pair of catalog items, kept in two sparse tables.
-
-``scores`` has the co-bought pairs. ``catalog`` has, per model and item, the ``background`` score
-that it gets from any other seed and its ``mass``, the sum of its scores over all seeds.
-"""
+"""Stored scores: a value for every pair of catalog items, kept sparse (see ``ScoreTables``)."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketrec.functions.scores import Model, as_column
+from basketrec.operators.bulk import spell_out
 from basketrec.operators.counts import PairStats
 from basketrec.operators.groups import best_first, number_rows
+from basketrec.sources.model_store import ScoreTables
+
+_PAIR = ["model", "item_id", "rec_id"]
 
 
-def score_columns(stats: PairStats, models: Sequence[Model]) -> DataFrame:
-    """``item_id``, ``rec_id`` and one 32-bit column per model, for all co-bought pairs."""
-    scores = [as_column(model.stored.together).cast("float").alias(model.name) for model in models]
-    return stats.partners().select("item_id", "rec_id", *scores)
+def score_tables(stats: PairStats, models: Sequence[Model]) -> ScoreTables:
+    """The models' stored scores as the model store takes them, with a column per model."""
+    scores = _stored_scores(models)
+    listed = stats.listed_partners().select("item_id", "rec_id", *scores)
+    tables = ScoreTables(listed, score_catalog(stats, models))
+    if stats.implied is None:
+        return tables
+    return replace(tables, implied=stats.implied.select("seed_kind", "rec_kind", *scores))
 
 
 def score_catalog(stats: PairStats, models: Sequence[Model]) -> DataFrame:
-    """``(model, rec_id, background, mass)`` for every catalog item.
+    """``(model, rec_id, kind, background, mass)`` for every catalog item.
 
     Masses add up the 32-bit scores in doubles. Strangers enter as one product, not one by one.
     """
-    sums = [F.sum(model.name).alias(f"_sum{i}") for i, model in enumerate(models)]
-    from_partners = score_columns(stats, models).groupBy("rec_id")
-    from_partners = from_partners.agg(F.count("*").alias("n_partners"), *sums)
     per_model = [
         F.struct(
             F.lit(model.name).alias("model"),
@@ -41,10 +43,10 @@ def score_catalog(stats: PairStats, models: Sequence[Model]) -> DataFrame:
     n_strangers = F.expr("n_items - 1 - coalesce(n_partners, 0) AS n_strangers")
     return (
         stats.candidates()
-        .join(from_partners, "rec_id", "left")
-        .select("rec_id", n_strangers, F.inline(F.array(*per_model)))
+        .join(_partner_sums(stats, models), "rec_id", "left")
+        .select("rec_id", "rec_kind", n_strangers, F.inline(F.array(*per_model)))
         .withColumn("mass", F.expr("partner_mass + n_strangers * double(background)"))
-        .select("model", "rec_id", "background", "mass")
+        .selectExpr("model", "rec_id", "rec_kind AS kind", "background", "mass")
     )
 
 
@@ -54,21 +56,63 @@ def fill_order(catalog: DataFrame) -> DataFrame:
     return number_rows(masses, ["model"], best_first("mass"), "fill_order")
 
 
-def look_up_scores(pairs: DataFrame, scores: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Add ``stored_score`` to rows of ``(model, item_id, rec_id)``, co-bought or not.
+def co_bought_scores(scores: ScoreTables) -> DataFrame:
+    """``(model, item_id, rec_id, score)`` of loaded models, for every pair that shares a basket."""
+    if scores.implied is None:
+        return scores.listed
+    items = scores.catalog.withColumnRenamed("rec_id", "item_id")
+    implied = spell_out(scores.implied, items, ["model"])
+    return scores.listed.unionByName(implied.join(scores.listed, _PAIR, "left_anti"))
+
+
+def look_up_scores(pairs: DataFrame, scores: ScoreTables) -> DataFrame:
+    """Add the ``stored_score`` of loaded models to rows of ``(model, item_id, rec_id)``.
 
     It is null if either item is outside the model's catalog, and 0 for an item with itself.
     """
-    known_seeds = catalog.selectExpr("model", "rec_id AS item_id", "true AS _known")
-    backgrounds = catalog.selectExpr("model", "rec_id", "background AS _background")
-    stored_score = F.expr(
-        """CASE WHEN _known AND _background IS NOT NULL
-                THEN if(item_id = rec_id, float(0), coalesce(_score, _background)) END"""
+    seeds = scores.catalog.selectExpr("model", "rec_id AS item_id", "kind AS seed_kind")
+    candidates = scores.catalog.selectExpr("model", "rec_id", "kind AS rec_kind", "background")
+    found = (
+        pairs.join(seeds, ["model", "item_id"], "left")
+        .join(candidates, ["model", "rec_id"], "left")
+        .join(scores.listed.withColumnRenamed("score", "listed"), _PAIR, "left")
+    )
+    sources = "listed, background"
+    if scores.implied is not None:
+        implied = scores.implied.withColumnRenamed("score", "implied")
+        found = found.join(implied, ["model", "seed_kind", "rec_kind"], "left")
+        sources = "listed, implied, background"
+    return found.selectExpr(
+        *pairs.columns,
+        f"""CASE WHEN seed_kind IS NOT NULL AND rec_kind IS NOT NULL
+                 THEN IF(item_id = rec_id, float(0), coalesce({sources})) END AS stored_score""",
     )
-    pair_key = ["model", "item_id", "rec_id"]
+
+
+def _stored_scores(models: Sequence[Model]) -> list[Column]:
+    return [as_column(model.stored.together).cast("float").alias(model.name) for model in models]
+
+
+def _partner_sums(stats: PairStats, models: Sequence[Model]) -> DataFrame:
+    """Per ``rec_id``: ``n_partners``, and the sum of its scores from them under each model."""
+    names = ["n_partners", *(f"_sum{i}" for i in range(len(models)))]
+    totals = [F.sum(name).alias(name) for name in names]
+
+    def terms(rows: DataFrame, key: str, times: Column) -> DataFrame:
+        scores = (score.cast("double") * times for score in _stored_scores(models))
+        return rows.select(key, times, *scores).toDF(key, *names)
+
+    if stats.implied is None:
+        return terms(stats.listed_partners(), "rec_id", F.lit(1)).groupBy("rec_id").agg(*totals)
+
+    # Count all of an item's bulk partners by kind, then take back those that are listed too.
+    stats = stats.stored()
+    by_kind = terms(stats.implied, "rec_kind", F.col("n_seeds")).groupBy("rec_kind").agg(*totals)
+    bulk_only = stats.pairs.withColumn("co_count", F.bit_count("shared_mask")).where("co_count > 0")
     return (
-        pairs.join(known_seeds, ["model", "item_id"], "left")
-        .join(backgrounds, ["model", "rec_id"], "left")
-        .join(scores.withColumnRenamed("score", "_score"), pair_key, "left")
-        .select(*pairs.columns, stored_score.alias("stored_score"))
+        terms(stats.listed_partners(), "rec_id", F.lit(1))
+        .union(terms(replace(stats, pairs=bulk_only).listed_partners(), "rec_id", F.lit(-1)))
+        .union(stats.candidates().join(by_kind, "rec_kind").select("rec_id", *names))
+        .groupBy("rec_id")
+        .agg(*totals)
     )

@@ -1,8 +1,8 @@
 """From ranked lists to what the storefront shows: strong entries, back-fill and a cold-start list.
 
-Lists come in as ``(model, item_id, rank, rec_id, stored_score)`` and go out as ``(model, item_id,
-recommended_id, rank_item, score, is_fill)``. A fill carries its mass as its score, so scores can
-rise down a list: always order by ``rank_item``.
+Lists come in as ranking gives them and go out as rows of ``(model, item_id, recommended_id,
+rank_item, score, is_fill)``. A fill carries its mass as its score, so scores can rise down a list:
+always order by ``rank_item``.
 """
 
 from __future__ import annotations
@@ -18,6 +18,7 @@ from basketrec.operators.groups import best_first, top_per_group
 from basketrec.operators.ranking import rank_lists
 from basketrec.operators.scoring import look_up_scores, score_catalog
 from basketrec.settings import COLD_START_ID, LIST_LENGTH, MIN_SCORE
+from basketrec.sources.model_store import ScoreTables
 
 SERVING_COLUMNS = ("item_id", "recommended_id", "rank_item", "score")
 SERVING_KEY = ("item_id", "rank_item")
@@ -28,10 +29,7 @@ def strong_entries(
     lists: DataFrame, k: int = LIST_LENGTH, min_score: float = MIN_SCORE
 ) -> DataFrame:
     """The first ``k`` entries of each list with a stored score above ``min_score``, renumbered."""
-    kept = lists.where(_is_strong(min_score))
-    return top_per_group(kept, ["item_id", "model"], ["rank"], k, "rank_item").selectExpr(
-        "model", "item_id", "rec_id AS recommended_id", "rank_item", "double(stored_score) AS score"
-    )
+    return _as_rows(_with_kept(lists, min_score), "kept", k).drop("is_fill")
 
 
 def backfill(
@@ -41,18 +39,10 @@ def backfill(
 
     A list that loses every entry is filled completely, and a dropped entry can return as a fill.
     """
-    seed = ["item_id", "model"]
-    marked = lists.withColumn("_strong", _is_strong(min_score))
-    entry = "struct(_place, rec_id, double(stored_score) AS score, false AS is_fill)"
-    kept = (
-        top_per_group(marked, seed, [F.desc("_strong"), "rank"], k, "_place")
-        .groupBy(*seed)
-        .agg(F.expr(f"sort_array(collect_list({entry}) FILTER (WHERE _strong)) AS kept"))
-    )
     # m kept entries and the seed rule out at most m + 1 fills, and k - m are needed.
     fills = "filter(fills, e -> e.rec_id != item_id AND !array_contains(kept.rec_id, e.rec_id))"
-    filled = kept.join(F.broadcast(_heaviest(catalog, k + 1)), "model")
-    return _as_rows(filled, f"concat(kept, {fills})", k)
+    filled = _with_kept(lists, min_score).join(F.broadcast(_heaviest(catalog, k + 1)), "model")
+    return _as_rows(filled, f"IF(size(kept) >= {k}, kept, concat(kept, {fills}))", k)
 
 
 def cold_start_list(catalog: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
@@ -91,22 +81,23 @@ def curated_entries(links: DataFrame) -> DataFrame:
 
 
 def serve_outside_lists(
-    entries: DataFrame,
-    scores: DataFrame,
-    catalog: DataFrame,
-    k: int = LIST_LENGTH,
-    min_score: float = MIN_SCORE,
+    entries: DataFrame, scores: ScoreTables, k: int = LIST_LENGTH, min_score: float = MIN_SCORE
 ) -> DataFrame:
     """Put ``(model, item_id, rank, rec_id)`` that no model ranked through the serving rules.
 
     Unknown seeds get no rows. Unknown and weak entries and links to self give way to fills.
     """
-    known_seeds = catalog.selectExpr("model", "rec_id AS item_id")
-    known = entries.join(known_seeds, ["model", "item_id"], "left_semi")
-    scored = look_up_scores(known, scores, catalog).withColumn(
-        "stored_score", F.expr("CASE WHEN item_id != rec_id THEN stored_score END")
+    seed = ["item_id", "model"]
+    known = entries.join(scores.catalog.withColumnRenamed("rec_id", "item_id"), seed, "left_semi")
+    is_usable = _is_strong(F.col("stored_score"), min_score) & F.expr("item_id != rec_id")
+    scored = look_up_scores(known, scores).withColumn("usable", is_usable.eqNullSafe(True))
+    usable = "collect_list(struct(place, rec_id, stored_score)) FILTER (WHERE usable)"
+    lists = (
+        top_per_group(scored, seed, [F.desc("usable"), "rank"], k, "place")
+        .groupBy(*seed)
+        .agg(F.expr(f"sort_array({usable}) AS entries"))
     )
-    return backfill(scored, catalog, k, min_score)
+    return backfill(lists, scores.catalog, k, min_score)
 
 
 def serving_changes(old: DataFrame, new: DataFrame) -> DataFrame:
@@ -131,16 +122,24 @@ def serving_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     )
 
 
-def _is_strong(min_score: float) -> Column:
+def _is_strong(stored_score: Column, min_score: float) -> Column:
     """Compare the 32-bit score widened to a double, so a stored 0.1 is just above 0.1."""
-    return F.coalesce(F.col("stored_score").cast("double") > min_score, F.lit(False))
+    return stored_score.cast("double") > min_score
+
+
+def _with_kept(lists: DataFrame, min_score: float) -> DataFrame:
+    strong = F.filter("entries", lambda entry: _is_strong(entry["stored_score"], min_score))
+    shown = "struct(e.rec_id AS rec_id, double(e.stored_score) AS score, false AS is_fill)"
+    lists = lists.select("model", "item_id", strong.alias("strong"))
+    return lists.withColumn("kept", F.expr(f"transform(strong, e -> {shown})"))
 
 
 def _heaviest(catalog: DataFrame, n: int) -> DataFrame:
     """One row per model, with its ``n`` items of highest mass as ``fills``."""
-    entry = "struct(_place, rec_id, mass AS score, true AS is_fill)"
-    top = top_per_group(catalog, ["model"], best_first("mass"), n, "_place")
-    return top.groupBy("model").agg(F.expr(f"sort_array(collect_list({entry})) AS fills"))
+    in_order = "sort_array(collect_list(struct(mass, rec_id)), false)"
+    shown = "struct(e.rec_id AS rec_id, e.mass AS score, true AS is_fill)"
+    top = top_per_group(catalog, ["model"], best_first("mass"), n)
+    return top.groupBy("model").agg(F.expr(f"transform({in_order}, e -> {shown}) AS fills"))
 
 
 def _as_rows(lists: DataFrame, entries: str, k: int) -> DataFrame:

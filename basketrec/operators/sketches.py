@@ -114,7 +114,7 @@ def score_quantiles(
         for model in models
     ]
     return (
-        stats.partners()
+        stats.all_partners()
         .agg(*sketches)
         .unpivot([], None, "model", "scores")
         .selectExpr("model", "posexplode(scores) AS (_at, est_score)")

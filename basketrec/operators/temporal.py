@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from basketrec.functions.times import Moment, shop_time, whole_spans
 from basketrec.operators.baskets import Baskets, pack_baskets
+from basketrec.operators.bulk import set_aside_bulk
 from basketrec.operators.counts import both_directions
 from basketrec.operators.groups import best_first, number_rows, top_per_group, with_summary
 from basketrec.operators.pairs import pairs_across, pairs_within
@@ -31,13 +32,18 @@ def decayed_lists(
     Only partners whose summed weight is above ``min_score`` are listed; nothing is padded.
     """
     age = whole_spans(F.col("basket_time"), shop_time(now), half_life)
-    pairs = (
-        pairs_within(dated.with_fact("weight", F.pow(0.5, age)), "weight")
-        .groupBy("item_id", "rec_id")
-        .agg(F.sum("weight").alias("score"))
-        .where(F.col("score") > min_score)
-    )
-    return top_per_group(both_directions(pairs), ["item_id"], best_first(), k).select(*LIST_COLUMNS)
+    listed, bulk = set_aside_bulk(dated.with_fact("weight", F.pow(0.5, age)))
+    summed = F.sum("weight").alias("weight")
+    pairs = both_directions(pairs_within(listed, "weight").groupBy("item_id", "rec_id").agg(summed))
+    if bulk:
+        # Pairs that meet only in the same bulk baskets tie, so their largest ids are enough.
+        leaders = top_per_group(bulk.masks, ["bulk_mask"], [F.desc("item_id")], k + 1)
+        offers = with_summary(bulk.masks, leaders.agg(F.collect_list("item_id").alias("leaders")))
+        offers = offers.selectExpr("item_id", "explode(array_remove(leaders, item_id))", "0D")
+        pairs = bulk.with_shared_mask(pairs.union(offers).groupBy("item_id", "rec_id").agg(summed))
+        pairs = pairs.withColumn("weight", F.col("weight") + bulk.shared_total("weight"))
+    strong = pairs.withColumnRenamed("weight", "score").where(F.col("score") > max(min_score, 0))
+    return top_per_group(strong, ["item_id"], best_first(), k).select(*LIST_COLUMNS)
 
 
 def pair_trends(
@@ -50,15 +56,19 @@ def pair_trends(
     """
     time, end = F.col("basket_time"), shop_time(now)
     in_view = dated.where((time >= end - F.lit(2 * period)) & (time < end))
-    baskets = in_view.with_fact("is_recent", time >= end - F.lit(period)).stored()
-    recent, prior = F.expr("count_if(is_recent)"), F.expr("count_if(NOT is_recent)")
-    totals = baskets.heads().agg(recent.alias("n_recent"), prior.alias("n_prior"))
-    pairs = (
-        pairs_within(baskets, "is_recent")
-        .groupBy("item_id", "rec_id")
-        .agg(recent.alias("recent_count"), prior.alias("prior_count"))
-        .where(F.greatest("recent_count", "prior_count") >= min_count)
-    )
+    baskets = in_view.with_fact("recent_count", (time >= end - F.lit(period)).cast("int")).stored()
+    baskets = baskets.with_fact("prior_count", 1 - F.col("recent_count"))
+    counts = ["recent_count", "prior_count"]
+    sums = [F.sum(name).alias(name) for name in counts]
+    totals = baskets.heads().agg(*sums).toDF("n_recent", "n_prior")
+
+    # With fewer than min_count baskets set aside, every pair that qualifies is in some other.
+    listed, bulk = set_aside_bulk(baskets, at_most=max(min_count - 1, 0))
+    pairs = pairs_within(listed, *counts).groupBy("item_id", "rec_id").agg(*sums)
+    if bulk:
+        in_full = {name: F.col(name) + bulk.shared_total(name) for name in counts}
+        pairs = bulk.with_shared_mask(pairs).withColumns(in_full).drop("shared_mask")
+    pairs = pairs.where(F.greatest(*counts) >= min_count)
     growth = "((recent_count + 1) / (n_recent + 1)) / ((prior_count + 1) / (n_prior + 1))"
     return with_summary(pairs, totals).selectExpr(*pairs.columns, f"{growth} AS growth")
 

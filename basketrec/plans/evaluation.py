@@ -12,9 +12,11 @@ from pyspark.sql import functions as F
 from basketrec.functions.metrics import best_map_first
 from basketrec.functions.times import Moment
 from basketrec.operators.baskets import SLICES, sliced_baskets, with_slices
-from basketrec.operators.evaluation import average_matches, match_cases, pack_lists
+from basketrec.operators.evaluation import average_matches, match_cases
 from basketrec.operators.groups import label_grid
 from basketrec.operators.orders import order_lines
+from basketrec.operators.ranking import list_ids
+from basketrec.session import side_by_side
 from basketrec.settings import CUTOFF, LIST_LENGTH, MODEL_NAMES, check_list_length
 from basketrec.sources.model_store import ModelStore
 from basketrec.sources.shop import OrderTables
@@ -49,9 +51,13 @@ def evaluate(
     """Score the stored lists, cut to ``k``, on all test orders and on the lines since a cutoff."""
     check_list_length(k)
     models = store.load(names)
-    sizes = _slice_sizes(test, since)
+    metrics, sizes = side_by_side(
+        store.spark,
+        lambda: compare_lists(models.lists, models.names, test, k, since),
+        lambda: _slice_sizes(test, since),
+    )
     log.info("evaluating %s on %s", ", ".join(models.names), sizes)
-    return Evaluation(compare_lists(models.lists, models.names, test, k, since), sizes)
+    return Evaluation(metrics, sizes)
 
 
 def compare_lists(
@@ -65,8 +71,8 @@ def compare_lists(
 
     A model skips the cases whose seed it has no list for, so compare ``n_cases`` too.
     """
-    packed = pack_lists(lists.where(F.col("rank") <= k), "model")
-    matches = match_cases(sliced_baskets(test, since), packed)
+    cut = list_ids(lists).withColumn("rec_ids", F.slice("rec_ids", 1, k))
+    matches = match_cases(sliced_baskets(test, since), cut)
     cells = label_grid(lists.sparkSession, model=names, slice=SLICES)
     return average_matches(matches, cells, cells.columns, k)
 

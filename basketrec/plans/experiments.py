@@ -17,9 +17,9 @@ from basketrec.functions.metrics import METRICS, best_map_first
 from basketrec.functions.scores import Model, hybrid
 from basketrec.operators.baskets import SLICES, Baskets
 from basketrec.operators.counts import Counts, PairStats, count_all, count_baskets, count_items
-from basketrec.operators.evaluation import average_matches, match_cases, ordered_ids, pack_lists
+from basketrec.operators.evaluation import average_matches, match_cases, pack_lists
 from basketrec.operators.groups import label_grid, top_per_group, with_summary
-from basketrec.operators.ranking import rank_lists
+from basketrec.operators.ranking import list_ids, rank_lists
 from basketrec.operators.serving import curated_entries
 from basketrec.operators.suggestions import answer_requests, best_seller_lists
 from basketrec.settings import LIST_LENGTH
@@ -31,7 +31,7 @@ def vary_list_length(
 ) -> DataFrame:
     """Metrics per ``model`` and list length ``k``. Shorter lists are prefixes of the longest."""
     matches = (
-        match_cases(test, pack_lists(rank_lists(stats, models, max(lengths)), "model"))
+        match_cases(test, list_ids(rank_lists(stats, models, max(lengths))))
         .withColumn("k", F.explode(F.lit(list(lengths))))
         .withColumn("hit_ranks", F.expr("filter(hit_ranks, rank -> rank <= k)"))
     )
@@ -48,11 +48,8 @@ def vary_gate(
 ) -> DataFrame:
     """Coverage and metrics per ``model`` and ``min_score``. The gate only removes whole lists."""
     thresholds, by = [float(value) for value in thresholds], ["model", "min_score"]
-    packed = materialize(
-        rank_lists(stats, models, k, min(thresholds))
-        .groupBy("model", "item_id")
-        .agg(ordered_ids(), F.max("score").alias("best_score"))
-    )
+    lists = rank_lists(stats, models, k, min(thresholds))
+    packed = materialize(list_ids(lists.withColumn("best_score", F.expr("entries[0].score"))))
 
     def passing(rows: DataFrame) -> DataFrame:
         gates = rows.withColumn("min_score", F.explode(F.lit(thresholds)))
@@ -76,7 +73,7 @@ def tune_hybrid(
     """Metrics of the hybrid model per ``alpha`` and ``lam``, with the highest MAP ``is_best``."""
     settings = {f"hybrid_{i}": pair for i, pair in enumerate(product(alphas, lams))}
     models = [replace(hybrid(*pair), name=name) for name, pair in settings.items()]
-    matches = match_cases(test, pack_lists(rank_lists(stats, models, k), "model"))
+    matches = match_cases(test, list_ids(rank_lists(stats, models, k)))
     labels = [F.struct(F.lit(name), *map(F.lit, map(float, p))) for name, p in settings.items()]
     cells = label_grid(matches.sparkSession).select(F.inline(F.array(*labels)))
     metrics = average_matches(matches, cells.toDF("model", "alpha", "lam"), ["model"], k)
@@ -100,7 +97,7 @@ def split_by_seed_frequency(
         .agg(F.sum("freq").alias("n_all_cases"))
         .withColumn("model", F.explode(F.lit(_names(models))))
     )
-    lists = pack_lists(rank_lists(stats, models, k), "model").join(bands, "item_id")
+    lists = list_ids(rank_lists(stats, models, k)).join(bands, "item_id")
     return average_matches(match_cases(test, lists), cells, ["model", "band"], k)
 
 
@@ -160,7 +157,7 @@ def _evaluate_scopes(
 ) -> DataFrame:
     """Train in every scope, and test each on the baskets that carry the same scope."""
     by = [*counts.scope, "model"]
-    lists = pack_lists(rank_lists(counts.stats(), models, k), *by)
+    lists = list_ids(rank_lists(counts.stats(), models, k))
     return average_matches(match_cases(test, lists, counts.scope), cells, by, k)
 
 

@@ -19,7 +19,7 @@ from basketrec.operators.evaluation import average_matches, match_cases, pack_li
 from basketrec.operators.factors import Factors, factorize, suggest_new_items
 from basketrec.operators.groups import best_first, label_grid, top_per_group
 from basketrec.operators.orders import customer_histories, lines_since
-from basketrec.operators.ranking import LIST_COLUMNS, rank_lists
+from basketrec.operators.ranking import LIST_COLUMNS, list_rows, rank_lists
 from basketrec.operators.suggestions import unbought_best_sellers
 from basketrec.settings import CUTOFF, DEFAULT_MODEL, LIST_LENGTH, MODEL_NAMES
 from basketrec.sources.model_store import ModelStore
@@ -42,9 +42,11 @@ def learn_item_neighbours(
     orders: OrderTables, store: ModelStore, size: int = 64, k: int = LIST_LENGTH
 ) -> DataFrame:
     """Store ``item_vectors`` for all co-bought items, and list each one's ``k`` nearest."""
-    weight = as_column(cosine().ranking.together).alias("weight")
-    links = order_stats(orders).stored().partners().select("item_id", "rec_id", weight)
-    [vectors] = store.save_learned({"item_vectors": item_vectors(links, size)})
+    stats, weight = order_stats(orders).stored(), as_column(cosine().ranking.together)
+    # A bulk order says little about any two of its items, so it alone makes no link.
+    links = stats.listed_partners().select("item_id", "rec_id", weight.alias("weight"))
+    co_bought = links.select("item_id").union(stats.items.where("bulk_mask != 0").select("item_id"))
+    [vectors] = store.save_learned({"item_vectors": item_vectors(co_bought, links, size)})
     strongest = top_per_group(links, ["item_id"], best_first("weight"), 2 * k)
     return nearest_items(vectors, size, strongest, k)
 
@@ -90,7 +92,7 @@ def learn_score_blend(
     the baseline that of the co-occurrence lists, whose seeds it shares.
     """
     models, stats = builtin_models(), order_stats(train).stored()
-    lists = materialize(rank_lists(stats, models, k).select("model", *LIST_COLUMNS))
+    lists = materialize(list_rows(rank_lists(stats, models, k), "model"))
     plain = lists.where(F.col("model") == DEFAULT_MODEL)
     pairs = lists.join(plain, "item_id", "left_semi").select("item_id", "rec_id").distinct()
     candidates = materialize(with_model_scores(pairs, stats, models))

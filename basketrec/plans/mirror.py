@@ -20,13 +20,14 @@ from basketrec.operators.changes import (
     latest_changes,
     shifted_counts,
 )
-from basketrec.operators.counts import Counts, count_baskets
+from basketrec.operators.counts import Counts, count_all, count_items, count_pairs
 from basketrec.operators.orders import paid_lines
+from basketrec.session import side_by_side
 from basketrec.sources.scratch import materialize
 from basketrec.sources.shop import OrderTables
 from basketrec.sources.table_store import Snapshot, Transaction
 
-_PAIR = ("item_id", "rec_id")
+_COUNT_TABLES = ("basket_count", "item_counts", "pair_counts")
 
 
 @dataclass(frozen=True)
@@ -43,8 +44,8 @@ def start_copy(tables: Transaction, orders: OrderTables) -> None:
     if "lines" in tables:
         return
     unchanged = {"change_id": F.lit(None).cast("long"), "is_deleted": F.lit(False)}
-    tables.replace("lines", orders.lines.distinct().withColumns(unchanged))
-    tables.replace("headers", orders.headers.withColumns(unchanged))
+    copies = {"lines": orders.lines.distinct(), "headers": orders.headers}
+    tables.replace_all({name: rows.withColumns(unchanged) for name, rows in copies.items()})
     tables.notes["statuses"] = list(orders.statuses)
 
 
@@ -60,8 +61,11 @@ def copied_orders(tables: Snapshot) -> OrderTables:
 def merge_changes(tables: Transaction, line_changes: DataFrame, header_changes: DataFrame) -> Merge:
     """Apply inserts, updates and deletes to the copy. Per key the largest ``change_id`` decides."""
     before = copied_orders(tables)
-    lines = _merge_table(tables, "lines", line_changes, LINE_KEY)
-    headers = _merge_table(tables, "headers", header_changes, HEADER_KEY)
+    lines, headers = side_by_side(
+        tables.spark,
+        lambda: _merge_table(tables, "lines", line_changes, LINE_KEY),
+        lambda: _merge_table(tables, "headers", header_changes, HEADER_KEY),
+    )
     # A line that was moved or deleted also touches the order that it used to be in.
     left_behind = before.lines.join(lines, LINE_KEY, "left_semi")
     touched = left_behind.select("order_id").union(lines.select("order_id"))
@@ -78,15 +82,14 @@ def start_counts(tables: Transaction) -> None:
     """Count the copy's baskets in full, unless that has been done."""
     if has_counts(tables):
         return
-    counts = count_baskets(order_baskets(copied_orders(tables)))
-    tables.replace("basket_count", counts.totals)
-    tables.replace("item_counts", counts.items)
-    tables.replace("pair_counts", counts.pairs)
+    baskets = order_baskets(copied_orders(tables)).stored()
+    counts = count_all(baskets), count_items(baskets), count_pairs(baskets)
+    tables.replace_all(dict(zip(_COUNT_TABLES, counts)))
 
 
 def stored_counts(tables: Snapshot) -> Counts:
     """The counts as they now stand."""
-    return Counts(*(tables.read(name) for name in ("basket_count", "item_counts", "pair_counts")))
+    return Counts(*map(tables.read, _COUNT_TABLES))
 
 
 def update_counts(tables: Transaction, merge: Merge) -> DataFrame:
@@ -98,19 +101,28 @@ def update_counts(tables: Transaction, merge: Merge) -> DataFrame:
         The pairs whose count changed, with ``old_count`` and ``new_count``.
     """
     touched = materialize(merge.touched)
-    current = stored_counts(tables)
     change = count_differences(_held(merge.before, touched), _held(merge.after, touched))
+    total = tables.read("basket_count").union(change.totals).selectExpr("sum(n_baskets) n_baskets")
+    *_, pairs = side_by_side(
+        tables.spark,
+        lambda: tables.replace("basket_count", total),
+        lambda: add_to_counts(tables, "item_counts", change.items),
+        lambda: add_to_counts(tables, "pair_counts", change.pairs),
+    )
+    return pairs
 
-    total = current.totals.union(change.totals).agg(F.sum("n_baskets").alias("n_baskets"))
-    items = shifted_counts(current.items, change.items, ["item_id"], "freq")
-    pairs = materialize(shifted_counts(current.pairs, change.pairs, _PAIR, "co_count"))
 
-    tables.replace("basket_count", total)
-    new_items = items.selectExpr("item_id", "new_count AS freq")
-    tables.upsert("item_counts", new_items, ["item_id"], deleted=F.col("freq") == 0)
-    new_pairs = pairs.selectExpr(*_PAIR, "new_count AS co_count")
-    tables.upsert("pair_counts", new_pairs, _PAIR, deleted=F.col("co_count") == 0)
-    return pairs
+def add_to_counts(tables: Transaction, name: str, differences: DataFrame) -> DataFrame:
+    """Add signed ``differences``, key columns and then the count, to a stored table of counts.
+
+    Returns:
+        Their keys with ``old_count`` and ``new_count``.
+    """
+    *key, count = differences.columns
+    shifted = materialize(shifted_counts(tables.read(name), differences, key, count))
+    counts = shifted.selectExpr(*key, f"new_count AS {count}")
+    tables.upsert(name, counts, key, deleted=F.col(count) == 0)
+    return shifted
 
 
 def _merge_table(tables: Transaction, name: str, changes: DataFrame, key: str) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from basketrec.functions.scores import builtin_models
 from basketrec.operators.counts import PairStats, order_stats
 from basketrec.operators.ranking import rank_lists
-from basketrec.operators.scoring import score_catalog, score_columns
+from basketrec.operators.scoring import score_tables
 from basketrec.plans.evaluation import best_model, compare_lists
 from basketrec.plans.publishing import export_script, latest_script, publish
 from basketrec.settings import ALPHA, CUTOFF, LAM, LIST_LENGTH, MODEL_NAMES, check_list_length
@@ -117,9 +117,11 @@ class Refresh:
         with self._progress.transaction() as record:
             if "pairs" not in record:
                 stats = order_stats(self._train)
-                record.replace("items", stats.items)
-                record.replace("pairs", stats.pairs)
-        return PairStats(record.read("items"), record.read("pairs"), is_stored=True)
+                record.replace_all({"items": stats.items, "pairs": stats.pairs})
+                if stats.implied is not None:
+                    record.replace("implied", stats.implied)
+        implied = record.read("implied") if "implied" in record else None
+        return PairStats(record.read("items"), record.read("pairs"), implied, is_stored=True)
 
     @cached_property
     def _chosen(self) -> str:
@@ -127,11 +129,10 @@ class Refresh:
 
     def _store_lists(self) -> None:
         lists = rank_lists(self._stats, self._to_train, self._settings.k)
-        self.models.save_lists(self._run_name, lists)
+        self.models.save(self._run_name, lists=lists)
 
     def _store_scores(self) -> None:
-        scores = score_columns(self._stats, self._to_train)
-        self.models.save_scores(self._run_name, scores, score_catalog(self._stats, self._to_train))
+        self.models.save(self._run_name, scores=score_tables(self._stats, self._to_train))
 
     def _store_metrics(self) -> None:
         stored, settings = self.models.load(), self._settings

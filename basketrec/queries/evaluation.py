@@ -19,11 +19,10 @@ from basketrec.operators.evaluation import (
     cases_with_truth,
     clustered_intervals,
     match_cases,
-    pack_lists,
     uncovered_items,
 )
 from basketrec.operators.orders import paid_lines
-from basketrec.operators.ranking import rank_lists
+from basketrec.operators.ranking import list_ids, rank_lists
 from basketrec.operators.serving import serve_models
 from basketrec.operators.suggestions import answer_requests
 from basketrec.plans import experiments
@@ -39,7 +38,7 @@ def eval_cases(spark: SparkSession, folder: str) -> DataFrame:
 def eval_matches(spark: SparkSession, folder: str) -> DataFrame:
     """The hits and metrics of every single case under the co-occurrence lists."""
     shop, metrics = Shop(spark, folder), case_metrics(LIST_LENGTH)
-    lists = pack_lists(rank_lists(order_stats(shop.train), [cooccurrence()]))
+    lists = list_ids(rank_lists(order_stats(shop.train), [cooccurrence()]))
     return match_cases(order_baskets(shop.test), lists).select(
         "order_id",
         "item_id",
@@ -145,7 +144,7 @@ def gate_threshold_sweep(spark: SparkSession, folder: str) -> DataFrame:
 def model_agreement(spark: SparkSession, folder: str) -> DataFrame:
     """How much every two models' lists overlap: how much a switch would change."""
     lists = rank_lists(order_stats(Shop(spark, folder).train), builtin_models())
-    return audits.list_agreement(pack_lists(lists, "model"), MODEL_NAMES)
+    return audits.list_agreement(list_ids(lists), MODEL_NAMES)
 
 
 def catalog_exposure(spark: SparkSession, folder: str) -> DataFrame:
@@ -164,7 +163,7 @@ def view_conversions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _holdout_matches(shop: Shop) -> DataFrame:
-    lists = pack_lists(rank_lists(order_stats(shop.train), builtin_models()), "model")
+    lists = list_ids(rank_lists(order_stats(shop.train), builtin_models()))
     return match_cases(holdout_baskets(shop.test), lists)
 
 

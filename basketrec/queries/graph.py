@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from basketrec.functions.scores import pmi
 from basketrec.operators import graph
 from basketrec.operators.baskets import order_baskets
-from basketrec.operators.counts import best_sellers, count_baskets, order_stats
+from basketrec.operators.counts import best_sellers, order_stats
 from basketrec.operators.serving import serve_models
 from basketrec.plans.learning import learn_communities
 from basketrec.queries.serving import strong_recs
@@ -29,7 +29,7 @@ def product_communities(spark: SparkSession, folder: str) -> DataFrame:
 
 def item_pagerank(spark: SparkSession, folder: str) -> DataFrame:
     """How central each product is in the co-purchase graph."""
-    return graph.pagerank(count_baskets(order_baskets(Shop(spark, folder).train)))
+    return graph.pagerank(order_baskets(Shop(spark, folder).train))
 
 
 def random_walk_recs(spark: SparkSession, folder: str) -> DataFrame:

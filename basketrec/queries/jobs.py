@@ -8,8 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketrec.functions.scores import builtin_models, cooccurrence, cosine, generalized_cosine
-from basketrec.operators.evaluation import pack_lists
-from basketrec.operators.ranking import LIST_COLUMNS
+from basketrec.operators.ranking import list_ids, list_rows
 from basketrec.plans.evaluation import best_model, evaluate
 from basketrec.plans.publishing import export_script, publish
 from basketrec.plans.refresh import Refresh, RefreshSettings
@@ -26,7 +25,7 @@ def train_all_models(spark: SparkSession, folder: str) -> DataFrame:
     """Train and store the six models, report their coverage, and return their lists as stored."""
     store = ModelStore(spark, new_output_folder(spark, "models"))
     train(Shop(spark, folder).train, store)
-    return store.load().lists.select("model", *LIST_COLUMNS)
+    return list_rows(store.load().lists, "model")
 
 
 def retrain_one_model(spark: SparkSession, folder: str) -> DataFrame:
@@ -34,27 +33,27 @@ def retrain_one_model(spark: SparkSession, folder: str) -> DataFrame:
     orders, store = Shop(spark, folder).train, ModelStore(spark, new_output_folder(spark, "models"))
     fit(orders, store, builtin_models())
     fit(orders, store, builtin_models(["hybrid"], alpha=1, lam=0.7), k=3)
-    return store.load().lists.select("model", *LIST_COLUMNS)
+    return list_rows(store.load().lists, "model")
 
 
 def save_lists(spark: SparkSession, folder: str) -> DataFrame:
     """Store the six models and read their lists back as one array of ids per seed."""
     store = ModelStore(spark, new_output_folder(spark, "models"))
-    return pack_lists(fit(Shop(spark, folder).train, store, builtin_models()).lists, "model")
+    return list_ids(fit(Shop(spark, folder).train, store, builtin_models()).lists)
 
 
 def save_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Store the six models and read their catalogs back: each item's background score and mass."""
     store = ModelStore(spark, new_output_folder(spark, "models"))
-    return fit(Shop(spark, folder).train, store, builtin_models()).catalog
+    return fit(Shop(spark, folder).train, store, builtin_models()).scores.catalog.drop("kind")
 
 
 def load_model(spark: SparkSession, folder: str) -> DataFrame:
-    """Store a variant of gc under a name of its own and load it alone, with both of its scores."""
+    """Store a variant of gc under a name of its own beside gc itself, and load it alone."""
     store = ModelStore(spark, new_output_folder(spark, "models"))
     variant = replace(generalized_cosine(alpha=0.75), name="gc_mild")
     fit(Shop(spark, folder).train, store, [generalized_cosine(), variant])
-    return store.load("gc-mild").lists
+    return list_rows(store.load("gc-mild").lists, "model")
 
 
 def compare_models(spark: SparkSession, folder: str) -> DataFrame:
@@ -112,8 +111,8 @@ def resume_stopped_refresh(spark: SparkSession, folder: str) -> DataFrame:
 
     stored = resumed.models.load()
     outputs = [
-        stored.lists.selectExpr("model", "int(rank = 1) AS n_seeds", "1 AS n_list_rows"),
-        stored.catalog.selectExpr("model", "1 AS n_catalog_items"),
+        stored.lists.selectExpr("model", "1 AS n_seeds", "size(entries) AS n_list_rows"),
+        stored.scores.catalog.selectExpr("model", "1 AS n_catalog_items"),
         resumed.metrics().where("slice = 'all'").select("model", "n_cases"),
         read_script(spark, resumed.script()).select(
             F.lit(settings.model).alias("model"), F.lit(1).alias("n_exported_rows")

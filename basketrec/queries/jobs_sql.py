@@ -20,9 +20,7 @@ SELECT model, rec_id,
 FROM masses JOIN items ON item_id = rec_id JOIN totals USING (scope)"""
 
 _MILD = tuple(formula.replace("0.95", "0.75") for formula in q.FORMULAS["gc"])
-VARIANT_LISTS = f"""
-WITH {q.TRAINED}, {q.lists({"gc_mild": _MILD})}
-SELECT model, item_id, rank, rec_id, score, stored_score::FLOAT AS stored_score FROM lists"""
+VARIANT_LISTS = f"WITH {q.TRAINED}, {q.lists({'gc_mild': _MILD})} {_LIST_ROWS}"
 
 MODEL_METRICS = f"""
 WITH {q.TRAINED}, {q.lists(q.FORMULAS)}, {q.HELD_OUT}, {q.outcomes()}

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from basketrec.functions import scores
 from basketrec.operators.baskets import order_baskets
 from basketrec.operators.counts import count_baskets, order_stats
-from basketrec.operators.ranking import LIST_COLUMNS, rank_lists
+from basketrec.operators.ranking import list_rows, rank_lists
 from basketrec.operators.temporal import session_baskets
 from basketrec.settings import LIST_LENGTH, MIN_SCORE
 from basketrec.sources.shop import Shop
@@ -61,7 +61,7 @@ def in_stock_recs(spark: SparkSession, folder: str) -> DataFrame:
     in_stock = shop.table("products").where("stock_status = 'instock'")
     eligible = in_stock.selectExpr("product_id AS rec_id")
     lists = rank_lists(order_stats(shop.train), [scores.cosine()], eligible=eligible)
-    return lists.select(*LIST_COLUMNS)
+    return list_rows(lists)
 
 
 def recs_by_country(spark: SparkSession, folder: str) -> DataFrame:
@@ -69,13 +69,13 @@ def recs_by_country(spark: SparkSession, folder: str) -> DataFrame:
     baskets = order_baskets(Shop(spark, folder).train, "country")
     baskets = baskets.with_fact("country", F.expr("IF(country != '', country, 'unknown')"))
     lists = rank_lists(count_baskets(baskets, "country").stats(), [scores.cosine()])
-    return lists.select("country", *LIST_COLUMNS)
+    return list_rows(lists, "country")
 
 
 def recs_viewed_together(spark: SparkSession, folder: str) -> DataFrame:
     """Cosine lists from browsing sessions, which also reach products that have no sales."""
     sessions = session_baskets(Shop(spark, folder).table("page_views"))
-    return rank_lists(count_baskets(sessions).stats(), [scores.cosine()]).select(*LIST_COLUMNS)
+    return list_rows(rank_lists(count_baskets(sessions).stats(), [scores.cosine()]))
 
 
 def _lists(
@@ -86,4 +86,4 @@ def _lists(
     min_score: float = MIN_SCORE,
 ) -> DataFrame:
     stats = order_stats(Shop(spark, folder).train)
-    return rank_lists(stats, [model], k, min_score).select(*LIST_COLUMNS)
+    return list_rows(rank_lists(stats, [model], k, min_score))

@@ -19,8 +19,8 @@ from basketrec.operators import serving
 from basketrec.operators.baskets import order_baskets
 from basketrec.operators.counts import order_stats
 from basketrec.operators.orders import customer_histories, paid_lines
-from basketrec.operators.ranking import rank_lists
-from basketrec.operators.scoring import fill_order, look_up_scores, score_catalog
+from basketrec.operators.ranking import list_rows, rank_lists
+from basketrec.operators.scoring import co_bought_scores, fill_order, look_up_scores, score_catalog
 from basketrec.operators.suggestions import category_best_sellers, vote
 from basketrec.plans.training import fit
 from basketrec.settings import CART_STATUSES
@@ -31,7 +31,7 @@ from basketrec.sources.shop import Shop
 
 def stored_scores(spark: SparkSession, folder: str) -> DataFrame:
     """The 32-bit score that each model stores for every co-bought pair, read from the store."""
-    return _stored(Shop(spark, folder), builtin_models()).scores
+    return co_bought_scores(_stored(Shop(spark, folder), builtin_models()).scores)
 
 
 def lookup_stored_scores(spark: SparkSession, folder: str) -> DataFrame:
@@ -40,7 +40,7 @@ def lookup_stored_scores(spark: SparkSession, folder: str) -> DataFrame:
     stored = _stored(shop, builtin_models())
     links = shop.table("curated_links").select("item_id", "rec_id").dropna().distinct()
     asked = links.select(F.explode(F.lit(list(stored.names))).alias("model"), "*")
-    found = look_up_scores(asked, stored.scores, stored.catalog)
+    found = look_up_scores(asked, stored.scores)
     return found.withColumnRenamed("stored_score", "score")
 
 
@@ -85,7 +85,7 @@ def serve_curated_lists(spark: SparkSession, folder: str) -> DataFrame:
     stored = _stored(shop, [model])
     entries = serving.curated_entries(shop.table("curated_links"))
     entries = entries.withColumn("model", F.lit(model.name))
-    return serving.serve_outside_lists(entries, stored.scores, stored.catalog).drop("model")
+    return serving.serve_outside_lists(entries, stored.scores).drop("model")
 
 
 def cart_recs(spark: SparkSession, folder: str) -> DataFrame:
@@ -93,7 +93,7 @@ def cart_recs(spark: SparkSession, folder: str) -> DataFrame:
     shop = Shop(spark, folder)
     carts = paid_lines(replace(shop.test, statuses=CART_STATUSES))
     held = carts.selectExpr("order_id", "product_id AS item_id").distinct()
-    entries = rank_lists(order_stats(shop.train), [cooccurrence()]).where("score > 0")
+    entries = list_rows(rank_lists(order_stats(shop.train), [cooccurrence()])).where("score > 0")
     return vote(held, "order_id", entries)
 
 

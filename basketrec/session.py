@@ -1,7 +1,13 @@
-"""Spark session settings that the jobs rely on."""
+"""The Spark session: settings that the jobs rely on, and concurrent jobs."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
+from typing import Any
+
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 # A best seller can sit in a third of all orders. Adaptive execution splits such a key's side of a
@@ -28,3 +34,14 @@ def build_session(app_name: str = "basketrec", conf: dict[str, str] | None = Non
     """Start or join a session. Master and resources come from ``spark-submit`` or ``conf``."""
     builder = SparkSession.builder.appName(app_name).config(map=conf or {})
     return prepare(builder.getOrCreate())
+
+
+def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
+    """Run independent steps as concurrent Spark jobs, so that one's tail does not idle the cluster.
+
+    All steps finish before their results are returned, in order, or the first error is raised.
+    """
+    inheriting = [inheritable_thread_target(spark)(step) for step in steps]
+    with ThreadPoolExecutor(len(steps)) as pool:
+        running = [pool.submit(copy_context().run, step) for step in inheriting]
+    return [step.result() for step in running]

@@ -1,12 +1,12 @@
 """The model store: each model's lists, stored scores and catalog, under its name.
 
-A training run writes its lists first and its scores second. Only the second commit points the
+A training run may write its lists before its scores. Only the commit of the scores points the
 models' names at the run, so until then readers get the previous models, whole.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 from functools import reduce
 
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from basketrec.settings import MODEL_NAMES
 from basketrec.sources.table_store import Snapshot, TableStore
 
-_RUN_TABLES = ("lists", "scores", "catalog")
+_RUN_TABLES = ("lists", "listed", "implied", "catalog")
 
 
 class MissingModelError(LookupError):
@@ -24,19 +24,32 @@ class MissingModelError(LookupError):
 
 
 @dataclass(frozen=True)
-class StoredModels:
-    """Models loaded from the store. Every table has a ``model`` column.
+class ScoreTables:
+    """The stored score of every pair of catalog items.
+
+    The models of a run share their pairs, so ``listed`` and ``implied`` are saved with one score
+    column per model. They are loaded with ``model`` and ``score`` columns instead.
 
     Attributes:
-        lists: ``item_id``, ``rank``, ``rec_id``, ``score`` and ``stored_score``.
-        scores: ``item_id``, ``rec_id`` and the stored ``score`` of every co-bought pair.
-        catalog: ``rec_id``, its ``background`` score from any other seed, and its ``mass``.
+        listed: The scores of co-bought pairs, by ``item_id`` and ``rec_id``.
+        catalog: Per ``model`` and ``rec_id``: its ``kind``, the ``background`` score that it gets
+            from a seed never bought with it, and its ``mass``, the sum over all seeds.
+        implied: The scores of pairs that meet only in bulk orders, by ``seed_kind`` and
+            ``rec_kind``; None if there were no such orders.
     """
 
+    listed: DataFrame
+    catalog: DataFrame
+    implied: DataFrame | None = None
+
+
+@dataclass(frozen=True)
+class StoredModels:
+    """Loaded models: their ``names``, ``lists`` as ranking gave them, and ``scores``."""
+
     names: tuple[str, ...]
     lists: DataFrame
-    scores: DataFrame
-    catalog: DataFrame
+    scores: ScoreTables
 
 
 class ModelStore:
@@ -46,27 +59,27 @@ class ModelStore:
         self.spark = spark
         self._store = TableStore(spark, root)
 
-    def save_lists(self, run: str, lists: DataFrame) -> None:
-        """Store a training run's lists. They stay out of sight until its scores are saved."""
-        with self._store.transaction() as tables:
-            tables.replace(f"lists/{run}", lists, partition_by=["model"])
-
-    def save_scores(self, run: str, scores: DataFrame, catalog: DataFrame) -> None:
-        """Complete a run, replacing the models that ``scores`` has a column for and no others.
+    def save(
+        self, run: str, lists: DataFrame | None = None, scores: ScoreTables | None = None
+    ) -> None:
+        """Store a training run's lists and scores, together or lists first.
 
-        The models of a run share their pairs, so these are stored once, with a column per model.
+        The scores complete the run, which then replaces the models of the same names.
         """
-        names = scores.drop("item_id", "rec_id").columns
+        given = {"lists": lists, **(vars(scores) if scores else {})}
+        written = {f"{name}/{run}": rows for name, rows in given.items() if rows is not None}
         with self._store.transaction() as tables:
-            if f"lists/{run}" not in tables:
+            if lists is None and f"lists/{run}" not in tables:
                 raise MissingModelError(f"run {run} has stored no lists")
-            tables.replace(f"scores/{run}", scores)
-            tables.replace(f"catalog/{run}", catalog, partition_by=["model"])
+            tables.replace_all(written, partition_by=["model"])
+            if scores is None:
+                return
             before = tables.notes.get("runs", {})
-            tables.notes["runs"] = after = {**before, **dict.fromkeys(names, run)}
+            after = before | dict.fromkeys(scores.listed.columns[2:], run)
+            tables.notes["runs"] = after
             for replaced in set(before.values()) - set(after.values()):
-                for table in _RUN_TABLES:
-                    tables.forget(f"{table}/{replaced}")
+                for name in _RUN_TABLES:
+                    tables.forget(f"{name}/{replaced}")
 
     def names(self) -> list[str]:
         """The models that can be loaded."""
@@ -77,34 +90,41 @@ class ModelStore:
         wanted = [names] if isinstance(names, str) else names
         wanted = tuple(dict.fromkeys(name.replace("-", "_") for name in wanted))
         tables = self._store.snapshot()
-        runs = tables.notes.get("runs", {})
-        missing = [name for name in wanted if name not in runs]
+        run_of = tables.notes.get("runs", {})
+        missing = [name for name in wanted if name not in run_of]
         if missing or not wanted:
             raise MissingModelError(f"no model {', '.join(missing)} in {self._store.root}")
-        parts = [
-            _read_run(tables, run, [name for name in wanted if runs[name] == run])
-            for run in dict.fromkeys(runs[name] for name in wanted)
-        ]
-        return StoredModels(wanted, *(reduce(DataFrame.unionByName, same) for same in zip(*parts)))
+
+        runs: dict[str, list[str]] = {}
+        for name in wanted:
+            runs.setdefault(run_of[name], []).append(name)
+        loaded = {name: _read_across_runs(tables, name, runs) for name in _RUN_TABLES}
+        return StoredModels(wanted, loaded.pop("lists"), ScoreTables(**loaded))
 
     def save_learned(self, learned: Mapping[str, DataFrame]) -> list[DataFrame]:
         """Store learned parameters, such as vectors, together; return them as stored."""
+        written = {f"learned/{name}": rows for name, rows in learned.items()}
         with self._store.transaction() as tables:
-            for name, rows in learned.items():
-                tables.replace(f"learned/{name}", rows)
-        return [tables.read(f"learned/{name}") for name in learned]
+            tables.replace_all(written)
+        return [tables.read(name) for name in written]
 
     def load_learned(self, name: str) -> DataFrame:
         """A table stored by :meth:`save_learned`."""
         return self._store.read(f"learned/{name}")
 
 
-def _read_run(tables: Snapshot, run: str, names: Sequence[str]) -> list[DataFrame]:
-    lists, scores, catalog = (tables.read(f"{table}/{run}") for table in _RUN_TABLES)
-    is_wanted = F.col("model").isin(*names)
-    scores = scores.unpivot(["item_id", "rec_id"], list(names), "model", "score")
-    return [
-        lists.where(is_wanted),
-        scores.select("model", "item_id", "rec_id", "score"),
-        catalog.where(is_wanted),
-    ]
+def _read_across_runs(
+    tables: Snapshot, table: str, runs: Mapping[str, list[str]]
+) -> DataFrame | None:
+    """One table's rows for the wanted models of each run that has it."""
+    parts = []
+    for run, names in runs.items():
+        if f"{table}/{run}" not in tables:
+            continue
+        rows = tables.read(f"{table}/{run}")
+        if "model" in rows.columns:
+            parts.append(rows.where(F.col("model").isin(names)))
+        else:
+            key = rows.columns[:2]
+            parts.append(rows.unpivot(key, names, "model", "score").select("model", *key, "score"))
+    return reduce(DataFrame.unionByName, parts) if parts else None

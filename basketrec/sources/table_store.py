@@ -9,14 +9,16 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from functools import partial
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from basketrec.session import side_by_side
 from basketrec.sources import files
 from basketrec.sources.schemas import SourceError
 
@@ -73,10 +75,17 @@ class Transaction(Snapshot):
     """A snapshot that can be changed. It reads its own writes; others see them at the commit."""
 
     def replace(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
-        """Create the table or replace all of its content."""
-        folder = self._write(name, rows, partition_by)
+        """Create the table or replace its content, partitioned by those columns that it has."""
+        folder = self._write(name, rows, [key for key in partition_by if key in rows.columns])
         self._tables[name] = {"schema": rows.schema.jsonValue(), "base": folder}
 
+    def replace_all(
+        self, tables: Mapping[str, DataFrame], partition_by: Sequence[str] = ()
+    ) -> None:
+        """Replace several tables, writing them side by side."""
+        writes = (partial(self.replace, name, rows, partition_by) for name, rows in tables.items())
+        side_by_side(self.spark, *writes)
+
     def upsert(
         self, name: str, rows: DataFrame, key: Sequence[str], deleted: Column | None = None
     ) -> None:

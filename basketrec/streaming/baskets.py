@@ -13,9 +13,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from basketrec.functions.metrics import METRICS, case_metrics
 from basketrec.operators.baskets import pack_baskets
-from basketrec.operators.changes import count_differences, shifted_counts
-from basketrec.operators.evaluation import match_cases, pack_lists
+from basketrec.operators.changes import count_differences
+from basketrec.operators.evaluation import match_cases
 from basketrec.operators.orders import paid_lines
+from basketrec.plans.mirror import add_to_counts
 from basketrec.settings import LIST_LENGTH
 from basketrec.sources.scratch import materialize
 from basketrec.sources.shop import OrderTables
@@ -27,15 +28,13 @@ def track_pair_counts(
     orders: OrderTables, store: TableStore, every: str | None = None
 ) -> StreamingQuery:
     """Keep ``pair_counts`` (``item_id < rec_id``) for a stream of lines and a table of headers."""
-    pair = ["item_id", "rec_id"]
 
     def update(tables: Transaction, lines: DataFrame) -> None:
-        before, after = _reopen_orders(tables, replace(orders, lines=lines))
-        gained = count_differences(before, after).pairs
+        gained = count_differences(*_reopen_orders(tables, replace(orders, lines=lines))).pairs
         if "pair_counts" in tables:
-            shifted = shifted_counts(tables.read("pair_counts"), gained, pair, "co_count")
-            gained = shifted.selectExpr(*pair, "new_count AS co_count")
-        tables.upsert("pair_counts", gained, pair)
+            add_to_counts(tables, "pair_counts", gained)
+        else:
+            tables.replace("pair_counts", gained)
 
     return maintain_tables(orders.lines, store, update, every)
 
@@ -52,7 +51,7 @@ def track_daily_metrics(
     An order belongs to the day of its earliest dated line. A late line changes its order's cases
     and can move the order to an earlier day; both days are then corrected.
     """
-    packed = materialize(pack_lists(lists.where(F.col("rank") <= k)))
+    packed = materialize(lists.selectExpr("item_id", f"slice(entries.rec_id, 1, {k}) AS rec_ids"))
 
     def update(tables: Transaction, lines: DataFrame) -> None:
         arrived = replace(orders, lines=lines)
@@ -74,8 +73,8 @@ def _reopen_orders(
     tables: Transaction, arrived: OrderTables, *details: str
 ) -> tuple[DataFrame, DataFrame]:
     """Remember the arrived paid lines, and return all lines of their orders before and after."""
-    rows = paid_lines(arrived).selectExpr("order_item_id", "order_id", "product_id item_id", *details)
-    rows = materialize(rows.distinct())
+    columns = ["order_item_id", "order_id", "product_id AS item_id", *details]
+    rows = materialize(paid_lines(arrived).selectExpr(*columns).distinct())
     before = rows.limit(0)
     if "seen_lines" in tables:
         touched = rows.select("order_id").distinct()
