@@ -66,7 +66,7 @@ def modularity(links: DataFrame, members: DataFrame) -> float | None:
 def _measure(graph: DataFrame) -> tuple[float | None, float | None]:
     """The modularity of leaving every node alone, and the summed degree."""
     nodes = graph.groupBy("item_id").agg(
-        F.expr("sum(weight) AS degree"), F.expr("sum(IF(item_id = rec_id, weight, 0)) AS inside")
+        F.expr("sum(weight) AS degree"), F.expr("sum(IF(item_id <=> rec_id, weight, 0)) AS inside")
     )
     quality = "sum(inside) / sum(degree) - sum(degree * degree) / pow(sum(degree), 2)"
     return tuple(nodes.selectExpr(quality, "sum(degree)").first())

@@ -30,11 +30,12 @@ LEFT JOIN outcomes USING (model, slice) GROUP BY ALL"""
 
 EXPORTED_ROWS = q.exported()
 
+# NaN is found by its text, since DuckDB answers isnan from Parquet statistics, which omit NaN.
 MAPPED_SOURCE_ROWS = f"""
 WITH mapped_lines AS (
     SELECT l_orderkey AS order_id, l_partkey AS product_id, l_quantity AS product_qty,
            NULL AS customer_id
-    FROM lineitem WHERE l_partkey <> -1 AND NOT isnan(l_quantity)),
+    FROM lineitem WHERE l_partkey <> -1 AND l_quantity::VARCHAR NOT LIKE '%nan'),
 mapped_headers AS (
     SELECT o_orderkey AS order_id, NULL AS customer_id, 'wc-processing' AS status
     FROM orders WHERE o_orderstatus = 'P')

@@ -68,3 +68,10 @@ def odd_shop(tmp_path_factory):
 @pytest.fixture(scope="session")
 def empty_shop(tmp_path_factory):
     return made_up_shop.write(tmp_path_factory.mktemp("empty"), {})
+
+
+@pytest.fixture(params=["odd", "split", "larger"])
+def any_shop(request, spark, splitting_spark, odd_shop, larger_shop):
+    """The session and folder to run a query with."""
+    session = splitting_spark if request.param == "split" else spark
+    return session, larger_shop if request.param == "larger" else odd_shop

@@ -20,6 +20,11 @@ from basketrec.sources.shop import OrderTables
 AT_CUTOFF = datetime.fromisoformat(CUTOFF)
 TICK = timedelta(microseconds=1)
 
+SMALL_BASKETS = [
+    *([10, 20, 30], [10, 20], [10, 20], [10, 40], [30, 40]),
+    *([40, 50], [40], [60], [10], [30, 40, 50]),
+]
+
 # The hot product has nearly the largest id, so the items that pad lists are often partners too.
 HOT, HUGE_ID, LONER, NEWCOMER = 90, 2**40, 77, 88
 _PRODUCTS = [*range(28), HUGE_ID]
