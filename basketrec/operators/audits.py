@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from basketrec.functions.scores import cooccurrence
 from basketrec.operators.baskets import SLICES, Baskets
 from basketrec.operators.counts import PairStats
-from basketrec.operators.groups import label_grid
+from basketrec.operators.groups import label_grid, skewed_join
 from basketrec.operators.ranking import list_rows, rank_lists
 
 
@@ -123,8 +123,7 @@ def attached_revenue(stats: PairStats, paid: DataFrame, k: int) -> DataFrame:
         .agg(F.sum("revenue").alias("revenue"))
     )
     return (
-        earned.selectExpr("order_id", "product_id AS item_id")
-        .join(partners, "item_id")
+        skewed_join(earned.selectExpr("order_id", "product_id AS item_id"), partners, ["item_id"])
         .join(earned.withColumnRenamed("product_id", "rec_id"), ["order_id", "rec_id"])
         .groupBy("item_id", "rec_id")
         .agg(
@@ -166,7 +165,7 @@ def conversions(answers: DataFrame, purchases: DataFrame) -> DataFrame:
     )
     converted = "last_that_day > viewed_at OR first_next_day <= viewed_at + INTERVAL 24 HOURS"
     return (
-        shown.join(bought, key, "left")
+        skewed_join(shown, bought, key, "left")
         .groupBy("is_fallback", F.expr("_at + 1 AS rank_item"))
         .agg(F.count("*").alias("n_shown"), F.expr(f"count_if({converted}) AS n_converted"))
         .withColumn("conversion_rate", F.expr("n_converted / n_shown"))

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from basketrec.functions.times import Moment, shop_time
-from basketrec.operators.groups import number_rows
+from basketrec.operators.groups import number_rows, skewed_join
 from basketrec.operators.orders import paid_headers, valid_lines
 from basketrec.settings import CUTOFF
 from basketrec.sources.scratch import materialize
@@ -103,7 +103,7 @@ def pack_baskets(rows: DataFrame, key: Sequence[str], facts: Sequence[Column] =
 
     oversized = materialize(oversized)
     whole = _pack_whole(rows.join(oversized, key, "left_anti"), key, facts)
-    split = _pack_split(rows.join(oversized, key, "left_semi"), key, limit).join(oversized, key)
+    split = _pack_split(rows, oversized, key, limit)
     return Baskets(whole.unionByName(split), tuple(key), is_split=True)
 
 
@@ -168,14 +168,15 @@ def _pack_whole(rows: DataFrame, key: Sequence[str], facts: Sequence[Column]) ->
     return packed.selectExpr("*", "size(items) AS basket_size", "1 AS n_chunks", "0 AS chunk")
 
 
-def _pack_split(rows: DataFrame, key: list[str], limit: int) -> DataFrame:
-    members = number_rows(rows.select(*key, "item_id").distinct(), key, ["item_id"], "_position")
+def _pack_split(rows: DataFrame, baskets: DataFrame, key: list[str], limit: int) -> DataFrame:
+    members = rows.join(baskets, key, "left_semi").select(*key, "item_id").distinct()
+    members = number_rows(members, key, ["item_id"], "_position")
     sizes = members.groupBy(*key).agg(
         F.expr("int(count(*)) AS basket_size"), F.expr(f"int(ceil(count(*) / {limit})) AS n_chunks")
     )
-    return (
+    chunks = (
         members.withColumn("chunk", F.expr(f"int((_position - 1) div {limit})"))
         .groupBy(*key, "chunk")
         .agg(F.expr("sort_array(collect_list(item_id)) AS items"))
-        .join(sizes, key)
     )
+    return skewed_join(chunks, sizes.join(baskets, key), key)

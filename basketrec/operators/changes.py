@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from basketrec.operators.baskets import pack_baskets
 from basketrec.operators.counts import Counts
-from basketrec.operators.groups import top_per_group
+from basketrec.operators.groups import skewed_join, top_per_group
 from basketrec.operators.pairs import pairs_across, pairs_within
 from basketrec.sources.scratch import materialize
 from basketrec.sources.shop import OrderTables
@@ -32,7 +32,8 @@ def with_changes(
 
     def changed(rows: DataFrame, changes: DataFrame, key: str) -> DataFrame:
         written = latest_changes(changes, key).where("NOT is_deleted").select(*rows.columns)
-        return written.unionByName(rows.join(changes.select(key).distinct(), key, "left_anti"))
+        untouched = skewed_join(rows, changes.select(key).distinct(), [key], "left_anti")
+        return written.unionByName(untouched)
 
     return replace(
         orders,

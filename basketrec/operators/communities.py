@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from basketrec.operators.counts import PairStats, both_directions
 from basketrec.operators.graph import label_components
+from basketrec.operators.groups import skewed_join
 from basketrec.sources.scratch import LoopState, materialize
 
 _SWEEPS_PER_LEVEL = 4
@@ -74,7 +75,8 @@ def _measure(graph: DataFrame) -> tuple[float | None, float | None]:
 
 def _with_communities(links: DataFrame, members: DataFrame) -> DataFrame:
     members = members.select("item_id", "community")
-    return links.join(members, "item_id").join(members.toDF("rec_id", "rec_community"), "rec_id")
+    from_members = skewed_join(links, members, ["item_id"])
+    return skewed_join(from_members, members.toDF("rec_id", "rec_community"), ["rec_id"])
 
 
 def _contract(graph: DataFrame, members: DataFrame) -> DataFrame:
@@ -98,7 +100,7 @@ def _sweep(graph: DataFrame, nodes: DataFrame, total: float, may_move: str) -> D
     communities = nodes.groupBy("community").agg(
         F.sum("degree").alias("volume"), F.expr("count(*) = 1 AS is_alone")
     )
-    nodes = nodes.join(communities, "community")
+    nodes = skewed_join(nodes, communities, ["community"])
     targets = nodes.selectExpr("item_id AS rec_id", "community AS target", "volume", "is_alone")
     # A weightless link to itself makes staying one of every node's options.
     neighbours = graph.where("item_id != rec_id").unionByName(

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from basketrec.functions.metrics import METRICS, case_metrics, mean_metrics
 from basketrec.operators.baskets import Baskets
-from basketrec.operators.groups import label_grid
+from basketrec.operators.groups import label_grid, skewed_join
 from basketrec.sources.scratch import materialize
 
 # The normal quantile for a two-sided 95% interval.
@@ -70,14 +70,15 @@ def match_cases(
         """array_compact(transform(rec_ids,
                (rec, i) -> IF(rec != item_id AND array_contains(items, rec), i + 1, NULL)))"""
     )
-    matches = cases.where("n_chunks = 1").join(lists, on, how).withColumn("hit_ranks", hit_ranks)
+    matches = skewed_join(cases.where("n_chunks = 1"), lists, on, how)
+    matches = matches.withColumn("hit_ranks", hit_ranks)
     if not baskets.is_split:
         return matches.drop(*layout)
 
     # A split basket is in no single row, so its cases look their entries up by a join.
     members = baskets.where("n_chunks > 1").items(*baskets.key)
     members = members.selectExpr(*baskets.key, "item_id AS rec_id", "true AS _held")
-    offered = cases.where("n_chunks > 1").join(lists, on, how)
+    offered = skewed_join(cases.where("n_chunks > 1"), lists, on, how)
     found = "collect_list(_at + 1) FILTER (WHERE _held AND rec_id != item_id)"
     looked_up = (
         offered.selectExpr("*", "posexplode_outer(rec_ids) AS (_at, rec_id)")

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketrec.functions.vectors import dot, random_vector, weighted_sum
-from basketrec.operators.groups import best_first, top_per_group
+from basketrec.operators.groups import best_first, skewed_join, top_per_group
 from basketrec.operators.suggestions import unbought_best_sellers
 from basketrec.sources.scratch import materialize
 
@@ -39,11 +39,12 @@ def factorize(histories: DataFrame, size: int = 32, n_passes: int = 2) -> Factor
     """
     n_buyers = materialize(histories.groupBy("item_id").agg(F.count("*").alias("n_buyers")))
     n_bought = histories.groupBy("customer_id").agg(F.count("*").alias("n_bought"))
-    matrix = materialize(histories.join(n_buyers, "item_id").join(n_bought, "customer_id"))
+    sized = skewed_join(histories, n_bought, ["customer_id"])
+    matrix = materialize(sized.join(n_buyers, "item_id"))
     scaled = "1 / sqrt(double(n_buyers) * n_bought)"
 
     def multiply(vectors: DataFrame, source: str, target: str, weight: str) -> DataFrame:
-        terms = matrix.withColumn("weight", F.expr(weight)).join(vectors, source)
+        terms = skewed_join(matrix.withColumn("weight", F.expr(weight)), vectors, [source])
         return terms.groupBy(target).agg(weighted_sum("weight", "vector", size).alias("vector"))
 
     # The leading singular vector is known in advance: the root of popularity.

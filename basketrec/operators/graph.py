@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from basketrec.functions.scores import as_column, cosine
 from basketrec.operators.baskets import Baskets
 from basketrec.operators.counts import PairStats, both_directions, count_pairs
-from basketrec.operators.groups import top_per_group, with_summary
+from basketrec.operators.groups import skewed_join, top_per_group, with_summary
 from basketrec.operators.ranking import LIST_COLUMNS
 from basketrec.settings import MIN_SCORE
 from basketrec.sources.scratch import LoopState, materialize
@@ -36,9 +36,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     edges = state.advance(links.selectExpr("rec_id AS high", "item_id AS low", "true AS moved"))
     while not edges.where("moved").isEmpty():
         parents = edges.groupBy("high").agg(F.min("low").alias("parent"))
+        with_parent = skewed_join(edges, parents, ["high"])
         relinked = (
-            edges.join(parents, "high")
-            .join(parents.toDF("low", "lower"), "low", "left")
+            skewed_join(with_parent, parents.toDF("low", "lower"), ["low"], "left")
             .selectExpr(
                 "IF(low = parent, high, parent) AS a",
                 "coalesce(lower, low) AS b",
@@ -65,7 +65,7 @@ def product_groups(
     links = stats.all_partners((F.col("co_count") >= min_count) & is_strong)
     groups = label_components(stats.items, links.where("item_id < rec_id"), "group_id")
     sizes = groups.groupBy("group_id").agg(F.count("*").alias("group_size"))
-    return groups.join(sizes, "group_id").select("item_id", "group_id", "group_size")
+    return skewed_join(groups, sizes, ["group_id"]).select("item_id", "group_id", "group_size")
 
 
 def pagerank(baskets: Baskets, damping: float = 0.85, tolerance: float = 1e-3) -> DataFrame:
@@ -154,7 +154,7 @@ def _flows(baskets: Baskets, degrees: DataFrame) -> Callable[[DataFrame], DataFr
     edges = materialize(edges.selectExpr("item_id", "rec_id", "co_count / degree AS p"))
 
     def along_edges(values: DataFrame) -> DataFrame:
-        return edges.join(values, "item_id").selectExpr("rec_id", "p * x AS flow")
+        return skewed_join(edges, values, ["item_id"]).selectExpr("rec_id", "p * x AS flow")
 
     if not baskets.is_split:
         return along_edges
@@ -166,6 +166,7 @@ def _flows(baskets: Baskets, degrees: DataFrame) -> Callable[[DataFrame], DataFr
         values = materialize(values)
         parts = members.join(values, "item_id").withColumn("part", F.expr("x / degree"))
         pots = parts.groupBy(*key).agg(F.sum("part").alias("pot"))
-        return along_edges(values).union(parts.join(pots, key).selectExpr("item_id", "pot - part"))
+        received = skewed_join(parts, pots, key).selectExpr("item_id", "pot - part")
+        return along_edges(values).union(received)
 
     return also_through_large_baskets

@@ -55,10 +55,26 @@ def number_rows(df: DataFrame, group: Sequence[str], order: Order, position: str
     return rows.join(shifts, piece).select(*df.columns, F.expr("_row + _shift").alias(position))
 
 
+def skewed_join(
+    rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join ``rows``, in which one key may be hot, to a ``lookup`` that has few rows per key.
+
+    Adaptive execution splits a hot key only if both sides are shuffled for the join and no later
+    step builds on that partitioning. This sees to both, whatever comes before and after.
+    """
+    return unpartitioned(rows.join(unpartitioned(lookup, key), list(key), how), key)
+
+
+def unpartitioned(df: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The same rows with the key restated, so that Spark no longer takes them as grouped by it."""
+    return df.withColumns({name: F.greatest(name, name) for name in key})
+
+
 def with_summary(df: DataFrame, summary: DataFrame, group: Sequence[str] = ()) -> DataFrame:
     """Add the columns of ``summary``, which has one row per group, or one in all without groups."""
     if group:
-        return df.join(summary, list(group))
+        return skewed_join(df, summary, group)
     only_row = summary.select(F.struct("*")).scalar()
     return df.withColumn("_summary", only_row).select(*df.columns, "_summary.*")
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from basketrec.functions.scores import Model, as_column
 from basketrec.operators.baskets import Baskets
 from basketrec.operators.counts import PairStats, count_items, count_pairs
+from basketrec.operators.groups import skewed_join
 from basketrec.operators.pairs import pairs_within
 from basketrec.sources.scratch import materialize
 
@@ -28,8 +29,7 @@ def item_reach(paid: DataFrame, precision: int = 13) -> DataFrame:
     orders = lines.groupBy("order_id").agg(F.hll_sketch_agg("item_id", precision).alias("basket"))
     estimate = F.hll_sketch_estimate
     return (
-        lines.distinct()
-        .join(orders, "order_id")
+        skewed_join(lines.distinct(), orders, ["order_id"])
         .groupBy("item_id")
         .agg(
             estimate(F.hll_sketch_agg("order_id", precision)).alias("est_orders"),
@@ -55,7 +55,7 @@ def heavy_pairs(baskets: Baskets, min_share: float = 1e-4) -> DataFrame:
 
     # A pair is never more frequent than either of its items.
     common = count_items(baskets).where(F.col("freq") >= wanted)
-    rows = baskets.items(*baskets.key).join(common, "item_id", "left_semi")
+    rows = skewed_join(baskets.items(*baskets.key), common, ["item_id"], "left_semi")
     sketch = f"approx_top_k(concat(item_id, ' ', rec_id), {counters}, {counters}) AS counted"
     return (
         pairs_within(baskets.repack(rows, baskets.key))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,34 +10,40 @@ from pyspark.sql import functions as F
 from basketrec.operators.baskets import Baskets
 from basketrec.operators.counts import best_sellers
 from basketrec.operators.evaluation import pack_lists
-from basketrec.operators.groups import best_first, number_rows, top_per_group, with_summary
+from basketrec.operators.groups import (
+    best_first,
+    number_rows,
+    skewed_join,
+    top_per_group,
+    with_summary,
+)
 from basketrec.settings import COLD_START_ID, LIST_LENGTH
 from basketrec.sources.scratch import materialize
 
-_NO_ITEMS = "CAST(array() AS array<bigint>)"
 
+def request_answerer(
+    served: DataFrame, product: str = "product_id", by: Sequence[str] = ()
+) -> Callable[[DataFrame], DataFrame]:
+    """A function that gives requests their product's served list, or else the cold-start list.
 
-def answer_requests(
-    requests: DataFrame, served: DataFrame, product: str = "product_id", by: Sequence[str] = ()
-) -> DataFrame:
-    """Add ``rec_ids`` and ``is_fallback``: the product's served list or else the cold-start list.
-
-    ``by`` names columns of both sides, such as the model, if ``served`` holds several tables.
+    It adds ``rec_ids`` and ``is_fallback``. ``by`` names labels that both sides have, such as the
+    model, if ``served`` holds several tables.
     """
     lists = materialize(pack_lists(served, *by, rank="rank_item", item="recommended_id"))
     is_cold = F.col("item_id") == COLD_START_ID
     own = lists.where(~is_cold).selectExpr(*by, f"item_id AS {product}", "rec_ids AS _own")
     cold = lists.where(is_cold).selectExpr(*by, "rec_ids AS _cold")
-    matched = requests.join(own, [*by, product], "left")
-    if by:
-        matched = matched.join(F.broadcast(cold), list(by), "left")
-    else:
-        matched = with_summary(matched, cold)
-    return matched.select(
-        *requests.columns,
-        F.expr(f"coalesce(_own, _cold, {_NO_ITEMS}) AS rec_ids"),
-        F.expr("_own IS NULL AS is_fallback"),
-    )
+
+    def answer(requests: DataFrame) -> DataFrame:
+        matched = requests.join(own, [*by, product], "left")
+        matched = matched.join(cold, list(by), "left") if by else with_summary(matched, cold)
+        return matched.select(
+            *requests.columns,
+            F.expr("coalesce(_own, _cold, array()) AS rec_ids"),
+            F.expr("_own IS NULL AS is_fallback"),
+        )
+
+    return answer
 
 
 def vote(held: DataFrame, owner: str, entries: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
@@ -74,7 +80,7 @@ def unbought_best_sellers(histories: DataFrame, customers: DataFrame, k: int) ->
     """
     n_buyers = histories.groupBy("item_id").agg(F.count("*").alias("n_buyers"))
     charts = number_rows(n_buyers, [], best_first("n_buyers", "item_id"), "place")
-    histories = histories.join(customers, "customer_id", "left_semi")
+    histories = skewed_join(histories, customers.select("customer_id").distinct(), ["customer_id"])
     unbought = (
         histories.groupBy("customer_id")
         .agg(F.count("*").alias("n_bought"))

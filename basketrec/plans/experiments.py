@@ -21,7 +21,7 @@ from basketrec.operators.evaluation import average_matches, match_cases, pack_li
 from basketrec.operators.groups import label_grid, top_per_group, with_summary
 from basketrec.operators.ranking import list_ids, rank_lists
 from basketrec.operators.serving import curated_entries
-from basketrec.operators.suggestions import answer_requests, best_seller_lists
+from basketrec.operators.suggestions import best_seller_lists, request_answerer
 from basketrec.settings import LIST_LENGTH
 from basketrec.sources.scratch import materialize
 
@@ -107,7 +107,7 @@ def evaluate_served(
     """Metrics per ``model`` and ``slice`` for what shoppers see, so that no case is skipped."""
     sliced = sliced.stored()
     seeds = sliced.items().distinct().withColumn("model", F.explode(F.lit(list(names))))
-    matches = match_cases(sliced, answer_requests(seeds, served, "item_id", ["model"]))
+    matches = match_cases(sliced, request_answerer(served, "item_id", ["model"])(seeds))
     cells = label_grid(served.sparkSession, model=names, slice=SLICES)
     n_cold_cases = F.expr("count_if(is_fallback) AS n_cold_cases")
     return average_matches(matches, cells, cells.columns, k, n_cold_cases)

@@ -21,6 +21,7 @@ from basketrec.operators.changes import (
     shifted_counts,
 )
 from basketrec.operators.counts import Counts, count_all, count_items, count_pairs
+from basketrec.operators.groups import unpartitioned
 from basketrec.operators.orders import paid_lines
 from basketrec.session import side_by_side
 from basketrec.sources.scratch import materialize
@@ -142,6 +143,6 @@ def _held(orders: OrderTables, touched: DataFrame) -> DataFrame:
     narrowed = replace(
         orders,
         lines=orders.lines.join(touched, "order_id", "left_semi"),
-        headers=orders.headers.join(touched, "order_id", "left_semi"),
+        headers=unpartitioned(orders.headers.join(touched, "order_id", "left_semi"), ["order_id"]),
     )
     return paid_lines(narrowed).selectExpr("order_id", "product_id AS item_id")

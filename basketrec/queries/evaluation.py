@@ -24,7 +24,7 @@ from basketrec.operators.evaluation import (
 from basketrec.operators.orders import paid_lines
 from basketrec.operators.ranking import list_ids, rank_lists
 from basketrec.operators.serving import serve_models
-from basketrec.operators.suggestions import answer_requests
+from basketrec.operators.suggestions import request_answerer
 from basketrec.plans import experiments
 from basketrec.settings import COLD_START_ID, LIST_LENGTH, MODEL_NAMES
 from basketrec.sources.shop import Shop
@@ -158,8 +158,8 @@ def view_conversions(spark: SparkSession, folder: str) -> DataFrame:
     """How often an entry shown on a product page is bought by that customer within a day."""
     shop = Shop(spark, folder)
     views = shop.table("page_views").select("view_id", "customer_id", "product_id", "viewed_at")
-    served = serve_models(order_stats(shop.train), [cooccurrence()])
-    return audits.conversions(answer_requests(views.distinct(), served), paid_lines(shop.test))
+    answer = request_answerer(serve_models(order_stats(shop.train), [cooccurrence()]))
+    return audits.conversions(answer(views.distinct()), paid_lines(shop.test))
 
 
 def _holdout_matches(shop: Shop) -> DataFrame:

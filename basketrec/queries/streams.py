@@ -62,7 +62,7 @@ def stream_serving_refresh(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_serve_views(spark: SparkSession, folder: str) -> DataFrame:
     """One answer for each page view of a stream: its product's list or the cold-start list."""
-    shop, root = Shop(spark, folder), new_output_folder(spark, "answers")
+    shop, store = Shop(spark, folder), TableStore(spark, new_output_folder(spark, "answers"))
     served = fresh_serving_rows(order_stats(shop.train), cooccurrence())
-    answer_views(shop.stream("page_views"), served, root).awaitTermination()
-    return appended_rows(spark, root)
+    answer_views(shop.stream("page_views"), served, store).awaitTermination()
+    return store.read("answers")

@@ -22,7 +22,7 @@ from basketrec.session import side_by_side
 from basketrec.sources import files
 from basketrec.sources.schemas import SourceError
 
-# Upserts collect in a patch beside the table until the patch has this share of the table's size.
+# An upsert is a folder on top of the table. At this share of the folder below, the two are merged.
 _MAX_PATCH_SHARE = 0.25
 _DELETED = "_deleted"
 
@@ -46,29 +46,24 @@ class Snapshot:
             if default is None:
                 raise SourceError(f"no table {name} in {self.root}")
             return default
-        table = self._tables[name]
-        base = self._read_folder(table, "base")
-        if "patch" not in table:
-            return base
-        patch = self._read_folder(table, "patch")
-        untouched = base.join(patch, table["key"], "left_anti").select(*base.columns)
-        return untouched.unionByName(patch.where(~F.col(_DELETED)).drop(_DELETED))
+        return self._read_folders(name, self._tables[name]["folders"]).drop(_DELETED)
 
     def folders(self) -> list[str]:
         """The data folders in use. Others can be cleared once their readers have finished."""
-        return sorted(
-            f"{self.root}/{table[part]}"
-            for table in self._tables.values()
-            for part in ("base", "patch")
-            if part in table
-        )
+        tables = self._tables.values()
+        return sorted(f"{self.root}/{folder}" for table in tables for folder in table["folders"])
 
-    def _read_folder(self, table: dict[str, Any], part: str) -> DataFrame:
-        schema = T.StructType.fromJson(table["schema"])
-        if part == "patch":
-            schema.add(_DELETED, T.BooleanType())
-        rows = self.spark.read.schema(schema).parquet(f"{self.root}/{table[part]}")
-        return rows.select(*(f"`{name}`" for name in schema.names))
+    def _read_folders(self, name: str, folders: Sequence[str]) -> DataFrame:
+        """Each key's row from the last folder that has it. Deletions stay if older rows may."""
+        table = self._tables[name]
+        schema = T.StructType.fromJson(table["schema"]).add(_DELETED, T.BooleanType())
+        reader = self.spark.read.schema(schema)
+        rows, *patches = (reader.parquet(f"{self.root}/{folder}") for folder in folders)
+        for patch in patches:
+            rows = patch.unionByName(rows.join(patch, table["key"], "left_anti"))
+        if patches and folders[0] == table["folders"][0]:
+            rows = rows.where(f"{_DELETED} IS NOT TRUE")
+        return rows.select(*schema.names)
 
 
 class Transaction(Snapshot):
@@ -77,7 +72,7 @@ class Transaction(Snapshot):
     def replace(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
         """Create the table or replace its content, partitioned by those columns that it has."""
         folder = self._write(name, rows, [key for key in partition_by if key in rows.columns])
-        self._tables[name] = {"schema": rows.schema.jsonValue(), "base": folder}
+        self._tables[name] = {"schema": rows.schema.jsonValue(), "folders": [folder]}
 
     def replace_all(
         self, tables: Mapping[str, DataFrame], partition_by: Sequence[str] = ()
@@ -91,19 +86,17 @@ class Transaction(Snapshot):
     ) -> None:
         """Insert or update ``rows``, which are unique in ``key``; delete where ``deleted`` holds.
 
-        Only the patch is rewritten, so a small change to a large table writes little.
+        The table is not rewritten, so a small change to a large table writes little.
         """
         changes = rows.withColumn(_DELETED, F.lit(False) if deleted is None else deleted)
         if name not in self:
             self.replace(name, changes.where(~F.col(_DELETED)).drop(_DELETED))
             return
-        table = self._tables[name]
-        if "patch" in table:
-            earlier = self._read_folder(table, "patch").join(changes, list(key), "left_anti")
-            changes = changes.unionByName(earlier)
-        table.update(patch=self._write(name, changes), key=list(key))
-        if self._size(table["patch"]) > _MAX_PATCH_SHARE * self._size(table["base"]):
-            self.replace(name, self.read(name))
+        self._tables[name]["key"] = list(key)
+        folders = self._tables[name]["folders"]
+        folders.append(self._write(name, changes))
+        while len(folders) > 1 and self._is_worth_merging(*folders[-2:]):
+            folders[-2:] = [self._write(name, self._read_folders(name, folders[-2:]))]
 
     def forget(self, name: str) -> None:
         """Take the table out of the store. Its files stay for those still reading them."""
@@ -114,8 +107,9 @@ class Transaction(Snapshot):
         rows.write.partitionBy(*partition_by).parquet(f"{self.root}/{folder}")
         return folder
 
-    def _size(self, folder: str) -> int:
-        return files.size_in_bytes(self.spark, f"{self.root}/{folder}")
+    def _is_worth_merging(self, *pair: str) -> bool:
+        below, above = (files.size_in_bytes(self.spark, f"{self.root}/{name}") for name in pair)
+        return above > _MAX_PATCH_SHARE * below
 
     def _as_next_commit(self) -> str:
         commit = {"version": self.version + 1, "tables": self._tables, "notes": self.notes}

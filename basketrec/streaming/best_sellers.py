@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from basketrec.operators.groups import best_first, top_per_group
-from basketrec.operators.orders import paid_lines
 from basketrec.settings import LIST_LENGTH
 from basketrec.sources.shop import OrderTables
 from basketrec.sources.table_store import TableStore, Transaction
+from basketrec.streaming.extraction import salted_paid_lines
 from basketrec.streaming.runner import maintain_tables
 
 
@@ -29,7 +29,7 @@ def track_best_sellers(
     """
     starts = f"explode(sequence(date(date_created) - {days - 1}, date(date_created)))"
     counts = (
-        paid_lines(orders)
+        salted_paid_lines(orders)
         .selectExpr(f"{starts} AS window_start", "product_id AS item_id", "order_id")
         .distinct()
         .groupBy("window_start", "item_id")

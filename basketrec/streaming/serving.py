@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from basketrec.functions.scores import Model
-from basketrec.operators.suggestions import answer_requests
+from basketrec.operators.suggestions import request_answerer
 from basketrec.plans import mirror
 from basketrec.plans.publishing import fresh_serving_rows, sync
 from basketrec.settings import LIST_LENGTH
 from basketrec.sources.shop import OrderTables
 from basketrec.sources.table_store import TableStore, Transaction
-from basketrec.streaming.runner import append_rows, maintain_tables
+from basketrec.streaming.runner import maintain_tables
 
 
 def refresh_serving_table(
@@ -48,8 +48,16 @@ def refresh_serving_table(
 
 
 def answer_views(
-    views: DataFrame, served: DataFrame, root: str, every: str | None = None
+    views: DataFrame, served: DataFrame, store: TableStore, every: str | None = None
 ) -> StreamingQuery:
-    """Append one answer per ``view_id`` from the serving rows, however often a view is delivered."""
-    requests = views.select("view_id", "product_id").dropDuplicates(["view_id"])
-    return append_rows(answer_requests(requests, served), root, every)
+    """Add one row to ``answers`` per ``view_id``, however often it is delivered.
+
+    The lookup in the serving rows runs per batch, where Spark can split a hot product's views.
+    """
+    answer = request_answerer(served)
+
+    def update(tables: Transaction, requests: DataFrame) -> None:
+        tables.upsert("answers", answer(requests), ["view_id"])
+
+    first_deliveries = views.select("view_id", "product_id").dropDuplicates(["view_id"])
+    return maintain_tables(first_deliveries, store, update, every)

@@ -85,10 +85,10 @@ def test_order_lines(spark, job, odd_shop):
     assert_matches_sql(appended_rows(spark, job.root), streams_sql.ORDER_LINES, odd_shop)
 
 
-def test_view_answers(spark, job, odd_shop):
-    served = fresh_serving_rows(order_stats(job.source.train), cooccurrence())
-    job.feed(["page_views"], lambda: answer_views(job.inbox.stream("page_views"), served, job.root))
-    assert_matches_sql(appended_rows(spark, job.root), streams_sql.VIEW_ANSWERS, odd_shop)
+def test_view_answers(job, odd_shop):
+    rows = fresh_serving_rows(order_stats(job.source.train), cooccurrence())
+    job.feed(["page_views"], lambda: answer_views(job.inbox.stream("page_views"), rows, job.store))
+    assert_matches_sql(job.store.read("answers"), streams_sql.VIEW_ANSWERS, odd_shop)
 
 
 def test_pair_counts(job, odd_shop):
