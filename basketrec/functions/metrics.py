@@ -15,8 +15,10 @@ def case_metrics(k: int | Column) -> dict[str, Column]:
     of the truth even if that exceeds ``k``, so large baskets cannot reach 1.
     """
     n_hits = F.array_size("hit_ranks")
+    # Most cases have one hit or none, and are spared the slower loop.
     precision_sum = F.expr(
-        "aggregate(transform(hit_ranks, (rank, i) -> (i + 1) / rank), 0D, (sum, p) -> sum + p)"
+        """CASE array_size(hit_ranks) WHEN 0 THEN 0D WHEN 1 THEN 1 / hit_ranks[0] ELSE aggregate(
+               transform(hit_ranks, (rank, i) -> (i + 1) / rank), 0D, (sum, p) -> sum + p) END"""
     )
     return {
         "recall_at_k": n_hits / F.col("truth_size"),

@@ -1,29 +1,39 @@
-"""Arithmetic on short ``array<float>`` columns, written out so that Spark can compile it."""
+"""Arithmetic on short ``array<float>`` columns."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# More sums than this in one aggregate give code too long for the JVM to compile.
+_SUMS_PER_ROW = 16
+
 
 def random_vector(key: str, size: int) -> Column:
     """Numbers from -1 to 1 that depend on the key alone, so a retried task draws the same."""
-    return F.expr(f"transform(sequence(1, {size}), d -> float(xxhash64({key}, d) / pow(2, 63)))")
+    draw = f"float(xxhash64({key}, d) / {float(2**63)!r}D)"
+    return F.expr(f"transform(array_repeat(0, {size}), (zero, d) -> {draw})")
 
 
-def dot(a: str, b: str, size: int) -> Column:
+def dot(a: str, b: str) -> Column:
     """The inner product, in doubles."""
-    return F.expr(" + ".join(f"double({a}[{d}]) * {b}[{d}]" for d in range(size)))
-
-
-def weighted_sum(weight: str, vector: str, size: int, sql_type: str = "float") -> Column:
-    """The aggregate sum of ``weight * vector``. It is made of plain sums, which combine early."""
-    sums = ", ".join(f"{sql_type}(sum(double({weight}) * {vector}[{d}]))" for d in range(size))
-    return F.expr(f"array({sums})")
+    return F.expr(f"aggregate(zip_with({a}, {b}, (x, y) -> double(x) * y), 0D, (s, p) -> s + p)")
 
 
-def sign_pattern(vector: str, size: int, first: int) -> Column:
+def sign_pattern(vector: str, first: int) -> Column:
     """The signs of the entries from ``first`` on, wrapping at the end, as bits of one number."""
-    entries = [f"{vector}[{(first + d) % size}]" for d in range(min(size, 63))]
-    bits = (f"IF({entry} > 0, {1 << (62 - d)}L, 0L)" for d, entry in enumerate(entries))
-    return F.expr(" + ".join(bits))
+    entries = f"slice(concat({vector}, {vector}), {first + 1}, 63)"
+    return F.expr(f"aggregate({entries}, 0L, (bits, x) -> shiftleft(bits, 1) + int(x > 0))")
+
+
+def sum_vectors(rows: DataFrame, key: str, size: int, sql_type: str = "float") -> DataFrame:
+    """Per ``key``, the sum of ``weight * vector``. It is made of plain sums, which combine early."""
+    sums = (f"sum(double(weight) * get(vector, start + {d}))" for d in range(_SUMS_PER_ROW))
+    whole = f"slice(flatten(sort_array(collect_list(struct(start, part))).part), 1, {size})"
+    return (
+        rows.withColumn("start", F.explode(F.lit(list(range(0, size, _SUMS_PER_ROW)))))
+        .groupBy(key, "start")
+        .agg(F.expr(f"CAST(array({', '.join(sums)}) AS array<{sql_type}>) AS part"))
+        .groupBy(key)
+        .agg(F.expr(f"{whole} AS vector"))
+    )

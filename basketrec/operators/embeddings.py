@@ -7,7 +7,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketrec.functions.vectors import dot, random_vector, sign_pattern, weighted_sum
+from basketrec.functions.vectors import dot, random_vector, sign_pattern, sum_vectors
 from basketrec.operators.groups import best_first, number_rows, top_per_group
 from basketrec.operators.ranking import LIST_COLUMNS
 from basketrec.sources.scratch import LoopState
@@ -26,32 +26,27 @@ def item_vectors(items: DataFrame, links: DataFrame, size: int = 64, n_steps: in
     items, state = items.select("item_id").distinct(), LoopState()
     vectors = state.advance(items.withColumn("vector", random_vector("item_id", size)))
     for _ in range(n_steps):
-        loops = vectors.selectExpr("item_id", "1D AS weight", "vector")
-        neighbours = links.join(vectors.toDF("rec_id", "vector"), "rec_id").drop("rec_id")
-        sums = (
-            neighbours.unionByName(loops)
-            .groupBy("item_id")
-            .agg(weighted_sum("weight", "vector", size).alias("vector"))
-            .withColumn("length", F.sqrt(dot("vector", "vector", size)))
-        )
+        loops = vectors.selectExpr("item_id", "item_id AS rec_id", "1D AS weight")
+        reached = links.unionByName(loops).join(vectors.toDF("rec_id", "vector"), "rec_id")
+        sums = sum_vectors(reached, "item_id", size)
+        # A generator has the length computed once per row, not once per entry.
+        sums = sums.withColumn("length", F.explode(F.array(F.sqrt(dot("vector", "vector")))))
         unit = "transform(vector, x -> float(x / length)) AS vector"
-        vectors = state.advance(sums).selectExpr("item_id", unit)
+        vectors = state.advance(sums.selectExpr("item_id", unit))
     return vectors
 
 
 def nearest_items(vectors: DataFrame, size: int, hints: DataFrame, k: int) -> DataFrame:
-    """Each item's ``k`` nearest others by the cosine of their vectors, searched approximately.
+    """Each item's ``k`` nearest others by the cosine of their unit vectors, searched approximately.
 
     Candidates are the ``(item_id, rec_id)`` of ``hints`` and those found by :func:`_near_by_sign`.
     Their ``score`` is exact.
     """
     candidates = _near_by_sign(vectors, size, k).union(hints.select("item_id", "rec_id")).distinct()
-    measured = vectors.select("item_id", "vector", F.sqrt(dot("vector", "vector", size)))
-    cosine = dot("a", "b", size) / F.expr("a_length * b_length")
     scored = (
-        candidates.join(measured.toDF("item_id", "a", "a_length"), "item_id")
-        .join(measured.toDF("rec_id", "b", "b_length"), "rec_id")
-        .withColumn("score", F.least(F.greatest(cosine, F.lit(-1.0)), F.lit(1.0)))
+        candidates.join(vectors.toDF("item_id", "a"), "item_id")
+        .join(vectors.toDF("rec_id", "b"), "rec_id")
+        .withColumn("score", F.least(F.greatest(dot("a", "b"), F.lit(-1.0)), F.lit(1.0)))
     )
     return top_per_group(scored, ["item_id"], best_first(), k).select(*LIST_COLUMNS)
 
@@ -64,7 +59,7 @@ def _near_by_sign(vectors: DataFrame, size: int, k: int) -> DataFrame:
     """
     block_size = max(_BLOCK_SIZE, k + 1)
     last_block = max(vectors.count() // block_size - 1, 0)
-    patterns = [sign_pattern("vector", size, i * size // _N_ORDERINGS) for i in range(_N_ORDERINGS)]
+    patterns = [sign_pattern("vector", i * size // _N_ORDERINGS) for i in range(_N_ORDERINGS)]
     rows = vectors.select("*", F.posexplode(F.array(*patterns)).alias("ordering", "signs"))
     block = F.expr(f"least((position - 1) div {block_size}, {last_block})")
 

@@ -67,8 +67,8 @@ def match_cases(
     on, how = [*scope, "item_id"], "left" if keep_skipped else "inner"
 
     hit_ranks = F.expr(
-        """array_compact(transform(rec_ids,
-               (rec, i) -> IF(rec != item_id AND array_contains(items, rec), i + 1, NULL)))"""
+        """array_remove(transform(rec_ids,
+               (rec, i) -> IF(array_contains(items, rec) AND rec != item_id, i + 1, 0)), 0)"""
     )
     matches = skewed_join(cases.where("n_chunks = 1"), lists, on, how)
     matches = matches.withColumn("hit_ranks", hit_ranks)

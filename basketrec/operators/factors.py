@@ -10,7 +10,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketrec.functions.vectors import dot, random_vector, weighted_sum
+from basketrec.functions.vectors import dot, random_vector, sum_vectors
 from basketrec.operators.groups import best_first, skewed_join, top_per_group
 from basketrec.operators.suggestions import unbought_best_sellers
 from basketrec.sources.scratch import materialize
@@ -23,11 +23,10 @@ _SUGGESTIONS = "customer_id long, rank int, rec_id long, score double"
 
 @dataclass(frozen=True)
 class Factors:
-    """``(customer_id, vector)`` and ``(item_id, vector)``, each vector of ``size`` numbers."""
+    """``(customer_id, vector)`` and ``(item_id, vector)``."""
 
     customers: DataFrame
     items: DataFrame
-    size: int
 
 
 def factorize(histories: DataFrame, size: int = 32, n_passes: int = 2) -> Factors:
@@ -45,7 +44,7 @@ def factorize(histories: DataFrame, size: int = 32, n_passes: int = 2) -> Factor
 
     def multiply(vectors: DataFrame, source: str, target: str, weight: str) -> DataFrame:
         terms = skewed_join(matrix.withColumn("weight", F.expr(weight)), vectors, [source])
-        return terms.groupBy(target).agg(weighted_sum("weight", "vector", size).alias("vector"))
+        return sum_vectors(terms, target, size)
 
     # The leading singular vector is known in advance: the root of popularity.
     start = F.concat(F.expr("array(float(sqrt(n_buyers)))"), random_vector("item_id", size - 1))
@@ -58,7 +57,6 @@ def factorize(histories: DataFrame, size: int = 32, n_passes: int = 2) -> Factor
     return Factors(
         multiply(basis, "item_id", "customer_id", "1 / sqrt(n_buyers)"),
         basis.join(n_buyers, "item_id").select("item_id", unscaled),
-        size,
     )
 
 
@@ -91,9 +89,9 @@ def suggest_new_items(factors: Factors, histories: DataFrame, k: int) -> DataFra
 def _orthonormal(vectors: DataFrame, size: int) -> DataFrame:
     """Make the columns orthonormal, using only their ``size`` by ``size`` Gram matrix."""
     vectors = materialize(vectors)
-    rows = vectors.selectExpr("vector", "posexplode(vector) AS (d, x)").groupBy("d")
+    rows = vectors.selectExpr("vector", "posexplode(vector) AS (d, weight)")
     gram = np.zeros((size, size))
-    for d, row in rows.agg(weighted_sum("x", "vector", size, "double")).collect():
+    for d, row in sum_vectors(rows, "d", size, "double").collect():
         gram[d] = row
     spread, directions = np.linalg.eigh(gram)
     # With fewer independent items than factors, the surplus directions are noise and become 0.
@@ -141,7 +139,7 @@ def _from_catalog(
         unbought_best_sellers(histories, customers, k)
         .join(factors.items.toDF("rec_id", "item_vector"), "rec_id")
         .join(customers, "customer_id")
-        .withColumn("score", dot("vector", "item_vector", factors.size))
+        .withColumn("score", dot("vector", "item_vector"))
     )
     best = top_per_group(scored, ["customer_id"], best_first(), k)
     return best.select("customer_id", "rank", "rec_id", "score")

@@ -6,6 +6,7 @@ gathered in one place. State between passes is a written table (see :class:`Loop
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
 from functools import reduce
 
@@ -21,7 +22,7 @@ from basketrec.settings import MIN_SCORE
 from basketrec.sources.scratch import LoopState, materialize
 
 # Steps that run as one job between two writes of the state, reusing one shuffle of the edges.
-_RANK_STEPS_PER_PASS = 10
+_RANK_STEPS_PER_PASS = 6
 _HOPS_PER_PASS = 6
 
 
@@ -72,8 +73,7 @@ def pagerank(baskets: Baskets, damping: float = 0.85, tolerance: float = 1e-3) -
     """Each item's ``pagerank``, with co-purchases as edge weights, to a relative ``tolerance``.
 
     It solves ``x = 1 + damping * W x`` and scales the result to sum to 1. Jumps are uniform, so
-    items without edges need no treatment beyond ``x = 1``. Once no value moves by more than ``d``
-    in a step, every value is within a share ``d`` of its limit; scaling can double that.
+    items without edges need no treatment beyond ``x = 1``.
     """
     if not (0 <= damping < 1 and tolerance > 0):
         raise ValueError("damping must lie in [0, 1) and tolerance must be positive")
@@ -91,11 +91,15 @@ def pagerank(baskets: Baskets, damping: float = 0.85, tolerance: float = 1e-3) -
     start = 1 + F.expr("degree / mean") * (damping / (1 - damping))
     values = with_summary(degrees, degrees.selectExpr("avg(degree) AS mean"))
     values, state = values.select("item_id", start.alias("x")), LoopState()
+    # What one step still moves bounds the error: a move of d leaves every value within a share d
+    # of its limit, and a move of a share d within d times the steps that the longest walks take.
+    longest_walk = 2 + math.log((1 + degrees.count()) / (1 - damping) ** 2) / (1 - damping)
+    unsettled = F.expr("abs(x - before)") > tolerance / 2 * (1 + F.col("x") / longest_walk)
     while True:
         for _ in range(_RANK_STEPS_PER_PASS - 1):
             values = step(values)
         values = state.advance(step(values).join(values.toDF("item_id", "before"), "item_id"))
-        if values.where(F.expr("abs(x - before)") > tolerance / 2).isEmpty():
+        if values.where(unsettled).isEmpty():
             break
 
     everyone = items.join(values, "item_id", "left")

@@ -67,7 +67,7 @@ def learn_customer_lists(
     histories = materialize(customer_histories(train))
     learned = factorize(histories, size)
     tables = {"customer_factors": learned.customers, "item_factors": learned.items}
-    factors = Factors(*store.save_learned(tables), size)
+    factors = Factors(*store.save_learned(tables))
     suggestions = materialize(suggest_new_items(factors, histories, k))
 
     later = materialize(lines_since(test, since).selectExpr("customer_id", "product_id AS rec_id"))

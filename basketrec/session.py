@@ -10,15 +10,18 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-# A best seller can sit in a third of all orders. Adaptive execution splits such a key's side of a
-# join, but by default only where that costs no further shuffle; here it is always worth one.
-# Streaming jobs never drop late rows, so their state has to be able to outgrow the heap.
 _PREFERRED = {
+    # A best seller can sit in a third of all orders. Adaptive execution splits such a key's side
+    # of a join, but by default only where that costs no further shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A packed basket is a few bytes but becomes many rows, so small partitions are worth a task.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # Streams never drop late rows, so their state has to be able to outgrow the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 

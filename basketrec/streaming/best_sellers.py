@@ -1,18 +1,27 @@
-"""The best sellers of sliding windows of whole days."""
+"""The best sellers of sliding windows of whole days.
+
+No line is too late, so no window could ever be closed, and a windowed aggregate would hold every
+sale in its state once per window. This keeps each sale once, in a table sorted by day, and counts
+again the windows that a batch falls into, reading only their days.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from dataclasses import replace
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from basketrec.operators.groups import best_first, top_per_group
+from basketrec.operators.orders import paid_lines
 from basketrec.settings import LIST_LENGTH
 from basketrec.sources.shop import OrderTables
 from basketrec.sources.table_store import TableStore, Transaction
-from basketrec.streaming.extraction import salted_paid_lines
 from basketrec.streaming.runner import maintain_tables
 
+_DAY = "unix_date(date(date_created)) AS day"
+
 
 def track_best_sellers(
     orders: OrderTables,
@@ -21,31 +30,47 @@ def track_best_sellers(
     k: int = LIST_LENGTH,
     every: str | None = None,
 ) -> StreamingQuery:
-    """Keep ``best_sellers``: for the window from each midnight, the ``k`` items in most orders.
+    """Keep ``best_sellers``: for the ``days`` from each midnight, the ``k`` items in most orders.
 
-    The lines are a stream and the headers a table. Spark's state holds the counts and emits those
-    that a batch changed. Counts only rise, so a window's new leaders are among its old leaders and
-    the changed items, and a line of any lateness corrects its windows.
+    The lines are a stream and the headers a table.
     """
-    starts = f"explode(sequence(date(date_created) - {days - 1}, date(date_created)))"
-    counts = (
-        salted_paid_lines(orders)
-        .selectExpr(f"{starts} AS window_start", "product_id AS item_id", "order_id")
-        .distinct()
-        .groupBy("window_start", "item_id")
-        .agg(F.count("*").alias("freq"))
-    )
 
-    def update(tables: Transaction, changed: DataFrame) -> None:
-        leaders = tables.read("best_sellers", default=changed.limit(0)).select(*changed.columns)
-        contenders = leaders.union(_leaders(changed, k).select(*changed.columns))
-        latest = contenders.groupBy("window_start", "item_id").agg(F.max("freq").alias("freq"))
-        popularity = F.col("freq") / F.max("freq").over(Window.partitionBy("window_start"))
-        tables.replace("best_sellers", _leaders(latest, k).withColumn("popularity", popularity))
+    def update(tables: Transaction, lines: DataFrame) -> None:
+        lines = lines.where("date_created IS NOT NULL")
+        paid = paid_lines(replace(orders, lines=lines))
+        sales = paid.selectExpr(_DAY, "product_id AS item_id", "order_id").distinct()
+        tables.upsert("sales", sales.sortWithinPartitions("day"), sales.columns)
+
+        arrived = [row.day for row in lines.selectExpr(_DAY).distinct().collect()]
+        starts = {day - age for day in arrived for age in range(days)}
+        covered = {start + age for start in starts for age in range(days)}
+        counts = _orders_per_window(tables.read("sales").where(_among("day", covered)), days)
+        leaders = _leaders(counts.where(_among("start", starts)), k)
+        tables.upsert("best_sellers", leaders, ["window_start", "rank"])
 
-    return maintain_tables(counts, store, update, every)
+    return maintain_tables(orders.lines, store, update, every)
+
+
+def _among(column: str, days: set[int]) -> Column:
+    """Membership, with the bounds stated too, since those let a scan skip other days."""
+    in_range = F.col(column).between(min(days, default=1), max(days, default=0))
+    return in_range & F.expr(f"{column} IN ({', '.join(map(str, days or [0]))})")
+
+
+def _orders_per_window(sales: DataFrame, days: int) -> DataFrame:
+    """Count a sale in its windows, except those that an earlier day of the same order covers."""
+    earlier = F.lag("day").over(Window.partitionBy("order_id", "item_id").orderBy("day"))
+    starts = F.sequence(F.greatest(F.col("day") - days, "earlier") + 1, "day")
+    spread = sales.withColumn("earlier", earlier).select(F.explode(starts).alias("start"), "item_id")
+    return spread.groupBy("start", "item_id").agg(F.count("*").alias("freq"))
 
 
 def _leaders(counts: DataFrame, k: int) -> DataFrame:
-    top = top_per_group(counts, ["window_start"], best_first("freq", "item_id"), k)
-    return top.select("window_start", "rank", "item_id", "freq")
+    popularity = F.col("freq") / F.max("freq").over(Window.partitionBy("start"))
+    return top_per_group(counts, ["start"], best_first("freq", "item_id"), k).select(
+        F.date_from_unix_date("start").alias("window_start"),
+        "rank",
+        "item_id",
+        "freq",
+        popularity.alias("popularity"),
+    )

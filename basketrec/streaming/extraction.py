@@ -9,29 +9,21 @@ from basketrec.operators.orders import as_order_lines, paid_headers, valid_lines
 from basketrec.sources.shop import OrderTables
 from basketrec.streaming.runner import append_rows
 
-DEFAULT_SPREAD = 4
-
 
 def extract_order_lines(
-    streams: OrderTables, root: str, every: str | None = None, spread: int = DEFAULT_SPREAD
+    streams: OrderTables, root: str, every: str | None = None, spread: int = 4
 ) -> StreamingQuery:
     """Append each distinct paid line once, as soon as both it and its header have arrived.
 
     Either may come first, by any length of time, so there is no watermark and both wait in the
-    state store. Keep ``spread`` (see :func:`salted_paid_lines`) for the life of a checkpoint.
-    """
-    return append_rows(as_order_lines(salted_paid_lines(streams, spread)), root, every)
-
-
-def salted_paid_lines(orders: OrderTables, spread: int = DEFAULT_SPREAD) -> DataFrame:
-    """The paid lines of a stream, with the lines of each order dealt out to ``spread`` tasks.
-
-    Spark does not split hot keys in a stream that has state, so each header is repeated instead.
+    state store. Spark does not split a hot key there, so each header is kept ``spread`` times and
+    an order's lines are dealt out to the copies. Keep that number for the life of a checkpoint.
     """
     salt = F.pmod(F.hash("order_item_id"), F.lit(spread))
-    lines = valid_lines(orders.lines).withColumn("salt", salt)
-    headers = paid_headers(orders).selectExpr(
+    lines = valid_lines(streams.lines).withColumn("salt", salt)
+    headers = paid_headers(streams).selectExpr(
         "order_id", "customer_id AS buyer", "status", f"explode(sequence(0, {spread - 1})) AS salt"
     )
     paid = lines.join(headers, ["order_id", "salt"])
-    return paid.withColumn("customer_id", F.coalesce("buyer", "customer_id"))
+    paid = paid.withColumn("customer_id", F.coalesce("buyer", "customer_id"))
+    return append_rows(as_order_lines(paid), root, every)
