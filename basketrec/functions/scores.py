@@ -131,8 +131,8 @@ def builtin_models(
     names: Iterable[str] = MODEL_NAMES, alpha: float = ALPHA, lam: float = LAM
 ) -> list[Model]:
     """The built-in models of the given names."""
-    models = [cooccurrence(), cosine(), generalized_cosine(alpha), lift(), pmi(), hybrid(alpha, lam)]
-    by_name = {model.name: model for model in models}
+    tuned = generalized_cosine(alpha), hybrid(alpha, lam)
+    by_name = {model.name: model for model in (cooccurrence(), cosine(), lift(), pmi(), *tuned)}
     names = list(dict.fromkeys(names))
     unknown = [name for name in names if name not in by_name]
     if unknown:

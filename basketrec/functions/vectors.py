@@ -27,7 +27,7 @@ def sign_pattern(vector: str, first: int) -> Column:
 
 
 def sum_vectors(rows: DataFrame, key: str, size: int, sql_type: str = "float") -> DataFrame:
-    """Per ``key``, the sum of ``weight * vector``. It is made of plain sums, which combine early."""
+    """Per ``key``, the sum of ``weight * vector``, made of plain sums that combine early."""
     sums = (f"sum(double(weight) * get(vector, start + {d}))" for d in range(_SUMS_PER_ROW))
     whole = f"slice(flatten(sort_array(collect_list(struct(start, part))).part), 1, {size})"
     return (

@@ -80,13 +80,13 @@ def holdout_overlap(train: Baskets, test: Baskets) -> DataFrame:
     """Per test slice, the orders that were also trained on and the items that were not."""
     train, test = train.stored(), test.stored()
     # Equal baskets are cut into equal chunks, so they can be compared chunk by chunk.
-    trained = train.chunks.selectExpr("order_id", "chunk", "items AS was", "basket_size AS was_size")
+    trained = train.chunks.selectExpr("order_id", "chunk", "items AS was", "basket_size AS had")
     orders = (
         test.chunks.join(trained, ["order_id", "chunk"], "left")
         .groupBy("slice", "order_id")
         .agg(
             F.expr("any(was IS NOT NULL) AS is_shared"),
-            F.expr("every(items <=> was AND basket_size <=> was_size) AS is_identical"),
+            F.expr("every(items <=> was AND basket_size <=> had) AS is_identical"),
         )
     )
     known = train.items().distinct().withColumn("is_known", F.lit(True))

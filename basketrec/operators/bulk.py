@@ -13,7 +13,7 @@ pairs. Kinds are few, because n lines allow only about sqrt(2n) different freque
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -49,6 +49,13 @@ class Bulk:
             .selectExpr(*pairs.columns, "coalesce(_a & _b, 0) AS shared_mask")
         )
 
+    def with_set_mask(self, sets: DataFrame, items: Column) -> DataFrame:
+        """Add ``shared_mask`` to distinct rows: the bulk baskets holding all their ``items``."""
+        members = sets.withColumn("_member", F.explode(items))
+        marked = members.join(self.masks.withColumnRenamed("item_id", "_member"), "_member", "left")
+        shared = F.expr("bit_and(coalesce(bulk_mask, 0)) AS shared_mask")
+        return marked.groupBy(*sets.columns).agg(shared)
+
     def shared_total(self, fact: str) -> Column:
         """The sum of a numeric fact over the baskets in ``shared_mask``."""
         bits = (F.getbit("shared_mask", F.lit(bit)) for bit in range(len(self.heads)))
@@ -63,7 +70,9 @@ def set_aside_bulk(
         return baskets, None
     baskets = baskets.stored()
     split = baskets.heads().where("n_chunks > 1")
-    heads = split.orderBy(F.desc("basket_size"), *baskets.key).take(min(at_most, MAX_BULK_BASKETS))
+    largest = split.orderBy(F.desc("basket_size"), *baskets.key).take(MAX_BULK_BASKETS + 1)
+    heads = largest[: min(at_most, MAX_BULK_BASKETS)]
+    baskets = replace(baskets, is_split=len(largest) > len(heads))
     if not heads:
         return baskets, None
 
@@ -76,13 +85,13 @@ def set_aside_bulk(
     return baskets.where(bit == 0), Bulk(heads, materialize(masks))
 
 
-def shared_bulk(seed_kind: str = "seed_kind", rec_kind: str = "rec_kind") -> Column:
-    """The number of bulk baskets that items of these two kinds share."""
-    return F.expr(f"bit_count({seed_kind} & {rec_kind} & {2**MAX_BULK_BASKETS - 1})")
+def shared_bulk() -> Column:
+    """The number of bulk baskets that items of ``seed_kind`` and ``rec_kind`` share."""
+    return F.expr(f"bit_count(seed_kind & rec_kind & {2**MAX_BULK_BASKETS - 1})")
 
 
 def kind_pairs(items: DataFrame, scope: Sequence[str]) -> DataFrame:
-    """The counts of implied pairs per ``seed_kind`` and ``rec_kind``, as a score formula takes them.
+    """The counts of implied pairs per ``seed_kind`` and ``rec_kind``, ready for scoring.
 
     ``n_seeds`` is how many seeds of that kind one candidate has, itself not counted.
     """
@@ -91,7 +100,8 @@ def kind_pairs(items: DataFrame, scope: Sequence[str]) -> DataFrame:
         .groupBy(*scope, F.col("kind").alias("item_id"), "n_baskets", "max_freq")
         .agg(F.count("*").alias("n_alike"))
     )
-    together = pack_baskets(kinds, [*scope, "n_baskets"])
+    # The kinds of a scope are paired like the items of one basket, in tiles if they are many.
+    together = pack_baskets(kinds.withColumn("_all", F.lit(True)), [*scope, "_all"])
     return (
         pairs_across(together, together, together.key, *scope)
         .join(kinds, [*scope, "item_id"])

@@ -140,7 +140,7 @@ class PairStats:
         )
 
     def with_counts(self, pairs: DataFrame) -> DataFrame:
-        """Add the formulas' columns to any ``(item_id, rec_id)`` of the catalog, co-bought or not."""
+        """Add the formulas' columns to any ``(item_id, rec_id)`` of the catalog."""
         scope = self.scope
         seeds = self.items.selectExpr(*scope, "item_id", "kind seed_kind", "double(freq) seed_freq")
         listed = self.listed_partners().select(*scope, "item_id", "rec_id", "co_count")

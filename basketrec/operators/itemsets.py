@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from basketrec.functions.scores import as_column, lift
 from basketrec.operators.baskets import Baskets
+from basketrec.operators.bulk import set_aside_bulk
 from basketrec.operators.counts import Counts, count_all, count_items, count_pairs
 from basketrec.operators.groups import with_summary
 from basketrec.operators.pairs import pairs_within
@@ -20,7 +21,7 @@ def frequent_sets(baskets: Baskets, min_baskets: int = 10) -> DataFrame:
 
     Sets grow by one item per pass. Within an order, the frequent sets that differ only in their
     last item form a smaller basket, and its pairs are the candidates of the next size. No table of
-    items or candidates has to fit in one place, and large orders are tiled as everywhere else.
+    items or candidates has to fit in one place.
 
     Returns:
         ``item_ids`` (ascending), ``n_items``, ``n_baskets`` and ``support``.
@@ -28,27 +29,28 @@ def frequent_sets(baskets: Baskets, min_baskets: int = 10) -> DataFrame:
     if min_baskets < 1:
         raise ValueError(f"min_baskets must be at least 1, got {min_baskets!r}")
     baskets, key = baskets.stored(), baskets.key
+    # With fewer than min_baskets baskets set aside, every frequent set is in some other.
+    level, bulk = set_aside_bulk(baskets, at_most=min_baskets - 1)
     # A set is a ``prefix`` and its last item, ``item_id``.
-    held = baskets.items(*key).withColumn("prefix", F.expr("array_repeat(item_id, 0)"))
-    level, levels = baskets, []
+    item_ids = F.expr("concat(prefix, array(item_id))")
+    held, levels = level.items(*key).withColumn("prefix", F.expr("array_repeat(item_id, 0)")), []
     while True:
         counted = held.groupBy("prefix", "item_id").agg(F.count("*").alias("n_baskets"))
+        if bulk:
+            in_full = F.expr("n_baskets + bit_count(shared_mask)")
+            counted = bulk.with_set_mask(counted, item_ids).withColumn("n_baskets", in_full)
         frequent = materialize(counted.where(F.col("n_baskets") >= min_baskets))
         levels.append(frequent)
         if frequent.isEmpty():
             break
         survivors = held.join(frequent, ["prefix", "item_id"], "left_semi")
         level = level.repack(survivors, [*key, "prefix"]).where("basket_size > 1").stored()
-        held = pairs_within(level, *key, "prefix").selectExpr(
-            *key, "concat(prefix, array(item_id)) AS prefix", "rec_id AS item_id"
-        )
+        longer = pairs_within(level, *key, "prefix")
+        held = longer.withColumns({"prefix": item_ids, "item_id": F.col("rec_id")})
 
-    sets = reduce(DataFrame.unionByName, levels)
+    sets = reduce(DataFrame.unionByName, levels).select(item_ids.alias("item_ids"), "n_baskets")
     return with_summary(sets, count_all(baskets).toDF("n_all")).selectExpr(
-        "concat(prefix, array(item_id)) AS item_ids",
-        "size(prefix) + 1 AS n_items",
-        "n_baskets",
-        "n_baskets / n_all AS support",
+        "item_ids", "size(item_ids) AS n_items", "n_baskets", "n_baskets / n_all AS support"
     )
 
 

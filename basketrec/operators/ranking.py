@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from basketrec.functions.scores import Model, as_column
 from basketrec.operators.bulk import spell_out
 from basketrec.operators.counts import PairStats
-from basketrec.operators.groups import best_first, number_rows, skewed_join, top_per_group
+from basketrec.operators.groups import best_first, number_rows, top_per_group
 from basketrec.settings import LIST_LENGTH, MIN_SCORE, check_list_length
 from basketrec.sources.scratch import materialize
 
@@ -102,7 +102,6 @@ class _Ranker:
             return rows if eligible is None else rows.join(eligible, "rec_id", "left_semi")
 
         self.candidates = allowed(self.stats.candidates())
-        self.pools = self._shared_pools()
         self.partners = self.stats.listed_partners()
         if stats.implied is not None:
             pair = [*self.scope, "item_id", "rec_id"]
@@ -115,7 +114,7 @@ class _Ranker:
 
         A pool item can be a partner that missed ``best``. It then has ``k`` entries above it.
         """
-        lists = self._best_partners().join(self.pools, self.per_model)
+        lists = self._best_partners().join(self._shared_pools(self.models), self.per_model)
         own_pools = self._own_pools() if self.sinking else None
         if own_pools is None:
             return lists
@@ -140,19 +139,17 @@ class _Ranker:
             .selectExpr(*self.per_list, "sort_array(best, false) AS best")
         )
 
-    def _shared_pools(self) -> DataFrame:
+    def _shared_pools(self, models: _Numbered) -> DataFrame:
         """The best ``k + 1`` strangers per scope and model: one of them may be the seed itself."""
-        strangers = _scored(self.candidates, self.scope, self.models, "apart")
+        strangers = _scored(self.candidates, self.scope, models, "apart")
         pools = (
             top_per_group(strangers, self.per_model, best_first(), self.k + 1)
             .groupBy(*self.per_model)
             .agg(F.expr(f"collect_list({_ENTRY}) AS pool"), F.expr("max(score) AS pool_top"))
             .withColumn("pool_ids", F.col("pool.rec_id"))
         )
-        if self.scope or self.sinking:
-            pools = materialize(pools)
         # Without a scope this is one row per model. With one, Spark decides by the measured size.
-        return pools if self.scope else F.broadcast(pools)
+        return materialize(pools) if self.scope else F.broadcast(pools)
 
     def _own_pools(self) -> DataFrame | None:
         """``own_pool`` for the seeds that the shared pool would mislead; None if there are none.
@@ -162,7 +159,7 @@ class _Ranker:
         """
         scored = _scored(self.partners, ["item_id", *self.scope], self.sinking, "together")
         misled = (
-            skewed_join(scored, self.pools, self.per_model)
+            scored.join(self._shared_pools(self.sinking), self.per_model)
             .groupBy(*self.per_list)
             .agg(
                 F.expr("count(*) AS n_partners"),
@@ -207,8 +204,7 @@ class _Ranker:
 
         # A seed that may need strangers must know all of its partners. That is a rare best seller.
         needy = (
-            best.where(F.col("model").isin(*self.sinking))
-            .join(self.pools, self.per_model)
+            best.join(self._shared_pools(self.sinking), self.per_model)
             .groupBy(*seed_kind, "model")
             .agg(F.expr("count_if(score > pool_top) AS n_above_pool"))
             .where(F.col("n_above_pool") < size)

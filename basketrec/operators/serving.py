@@ -101,7 +101,7 @@ def serve_outside_lists(
 
 
 def serving_changes(old: DataFrame, new: DataFrame) -> DataFrame:
-    """The ``insert``, ``update`` and ``delete`` actions that turn one serving table into another."""
+    """The ``insert``, ``update`` and ``delete`` actions that turn the old rows into the new."""
 
     def side(rows: DataFrame, name: str) -> DataFrame:
         return rows.select(*SERVING_KEY, F.struct("recommended_id", "score").alias(name))

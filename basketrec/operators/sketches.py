@@ -43,9 +43,9 @@ def heavy_pairs(baskets: Baskets, min_share: float = 1e-4) -> DataFrame:
     """Pairs ``item_id < rec_id`` that make up at least ``min_share`` of all co-purchases.
 
     All of them are reported, none of under half that share is, and ``est_count`` is off by at most
-    a quarter of it. Each task keeps a fixed number of counters, and only those are shuffled.
+    a third of it. Each task keeps a fixed number of counters, and only those are shuffled.
     """
-    # A sketch of m counters is off by less than 4 / m of its input.
+    # With 16 / share counters, a sketch is at most share / 6 too high and share / 3 too low.
     counters = math.ceil(16 / min_share) if min_share > 0 else math.inf
     if counters > _MAX_COUNTERS:
         raise ValueError(f"min_share must be at least {16 / _MAX_COUNTERS}; count exactly instead")
@@ -65,7 +65,7 @@ def heavy_pairs(baskets: Baskets, min_share: float = 1e-4) -> DataFrame:
         .selectExpr("inline(counted)")
         .groupBy("item")
         .agg(F.sum("count").alias("est_count"))
-        .where(F.col("est_count") >= 0.75 * wanted)
+        .where(F.col("est_count") >= 2 / 3 * wanted)
         .selectExpr(
             "bigint(split_part(item, ' ', 1)) AS item_id",
             "bigint(split_part(item, ' ', 2)) AS rec_id",

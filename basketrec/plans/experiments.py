@@ -144,7 +144,7 @@ def backtest(dated: Baskets, models: Sequence[Model], k: int = LIST_LENGTH) -> D
     """Metrics per ``quarter_start`` and ``model``, trained on all baskets before that quarter."""
     quarter = "quarter_start"
     baskets = dated.with_fact(quarter, F.expr("trunc(date(basket_time), 'quarter')")).stored()
-    quarters = count_all(baskets, quarter).agg(F.collect_list(quarter)).first()[0]
+    quarters = [row[quarter].isoformat() for row in count_all(baskets, quarter).collect()]
     later = F.filter(F.lit(quarters).cast("array<date>"), lambda start: start > F.col(quarter))
     counts = count_baskets(baskets, quarter).shared_out(quarter, later)
     cells = counts.totals.withColumnRenamed("n_baskets", "n_train_baskets")

@@ -42,7 +42,7 @@ best AS (
     FROM pairs JOIN items USING (scope, item_id)
     QUALIFY row_number() OVER (PARTITION BY item_id ORDER BY co_count DESC, rec_id DESC) <= 5)
 SELECT item_id, rec_id, co_count, co_count / freq AS attach_rate,
-       sum(if(product_net_revenue::VARCHAR ~ '-?(nan|inf)', 0, product_net_revenue)) AS revenue
+       sum(if(product_net_revenue::VARCHAR !~ '-?(nan|inf)', product_net_revenue, 0)) AS revenue
 FROM best JOIN baskets b USING (item_id)
 JOIN (SELECT DISTINCT * FROM {q.paid()}) l ON l.order_id = b.order_id AND product_id = rec_id
 GROUP BY ALL"""

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,12 +11,13 @@ from basketrec.functions.metrics import case_metrics
 from basketrec.functions.scores import builtin_models, cooccurrence
 from basketrec.operators import audits
 from basketrec.operators.baskets import (
+    Baskets,
     dated_baskets,
     holdout_baskets,
     order_baskets,
     sliced_baskets,
 )
-from basketrec.operators.counts import count_items, order_stats
+from basketrec.operators.counts import PairStats, count_items, order_stats
 from basketrec.operators.evaluation import (
     cases_with_truth,
     clustered_intervals,
@@ -26,8 +29,9 @@ from basketrec.operators.ranking import list_ids, rank_lists
 from basketrec.operators.serving import serve_models
 from basketrec.operators.suggestions import request_answerer
 from basketrec.plans import experiments
+from basketrec.session import side_by_side
 from basketrec.settings import COLD_START_ID, LIST_LENGTH, MODEL_NAMES
-from basketrec.sources.shop import Shop
+from basketrec.sources.shop import OrderTables, Shop
 
 
 def eval_cases(spark: SparkSession, folder: str) -> DataFrame:
@@ -37,9 +41,9 @@ def eval_cases(spark: SparkSession, folder: str) -> DataFrame:
 
 def eval_matches(spark: SparkSession, folder: str) -> DataFrame:
     """The hits and metrics of every single case under the co-occurrence lists."""
-    shop, metrics = Shop(spark, folder), case_metrics(LIST_LENGTH)
-    lists = list_ids(rank_lists(order_stats(shop.train), [cooccurrence()]))
-    return match_cases(order_baskets(shop.test), lists).select(
+    stats, test = _train_and_test(spark, folder, order_baskets)
+    metrics = case_metrics(LIST_LENGTH)
+    return match_cases(test, list_ids(rank_lists(stats, [cooccurrence()]))).select(
         "order_id",
         "item_id",
         "truth_size",
@@ -73,7 +77,7 @@ def map_by_truth_size(spark: SparkSession, folder: str) -> DataFrame:
 
 def metric_intervals(spark: SparkSession, folder: str) -> DataFrame:
     """The holdout metrics with 95% intervals that allow for the cases of an order being alike."""
-    return clustered_intervals(_holdout_matches(Shop(spark, folder)), MODEL_NAMES, LIST_LENGTH)
+    return clustered_intervals(_holdout_matches(spark, folder), MODEL_NAMES, LIST_LENGTH)
 
 
 def items_without_recs(spark: SparkSession, folder: str) -> DataFrame:
@@ -87,25 +91,20 @@ def items_without_recs(spark: SparkSession, folder: str) -> DataFrame:
 
 def metrics_by_k(spark: SparkSession, folder: str) -> DataFrame:
     """The holdout metrics for lists of 1, 3, 5, 10 and 20 entries."""
-    shop = Shop(spark, folder)
-    return experiments.vary_list_length(
-        order_stats(shop.train), holdout_baskets(shop.test), builtin_models(), [1, 3, 5, 10, 20]
-    )
+    stats, test = _train_and_test(spark, folder, holdout_baskets)
+    return experiments.vary_list_length(stats, test, builtin_models(), [1, 3, 5, 10, 20])
 
 
 def metrics_by_seed_frequency(spark: SparkSession, folder: str) -> DataFrame:
     """The metrics on all test orders, apart for new, rare and best-selling seeds."""
-    shop = Shop(spark, folder)
-    return experiments.split_by_seed_frequency(
-        order_stats(shop.train), order_baskets(shop.test), builtin_models()
-    )
+    stats, test = _train_and_test(spark, folder, order_baskets)
+    return experiments.split_by_seed_frequency(stats, test, builtin_models())
 
 
 def evaluate_served_lists(spark: SparkSession, folder: str) -> DataFrame:
     """The metrics with back-fill and cold start, so that all models face the same cases."""
-    shop = Shop(spark, folder)
-    served = serve_models(order_stats(shop.train), builtin_models())
-    return experiments.evaluate_served(served, MODEL_NAMES, sliced_baskets(shop.test))
+    stats, test = _train_and_test(spark, folder, sliced_baskets)
+    return experiments.evaluate_served(serve_models(stats, builtin_models()), MODEL_NAMES, test)
 
 
 def evaluate_baselines(spark: SparkSession, folder: str) -> DataFrame:
@@ -127,18 +126,14 @@ def cross_validate_models(spark: SparkSession, folder: str) -> DataFrame:
 
 def tune_alpha_lambda(spark: SparkSession, folder: str) -> DataFrame:
     """The hybrid model's holdout metrics for twelve settings, with the best one marked."""
-    shop = Shop(spark, folder)
-    return experiments.tune_hybrid(
-        order_stats(shop.train), holdout_baskets(shop.test), [0.5, 0.75, 0.95, 1], [0.7, 0.8, 1]
-    )
+    stats, test = _train_and_test(spark, folder, holdout_baskets)
+    return experiments.tune_hybrid(stats, test, alphas=[0.5, 0.75, 0.95, 1], lams=[0.7, 0.8, 1])
 
 
 def gate_threshold_sweep(spark: SparkSession, folder: str) -> DataFrame:
     """Coverage against holdout accuracy as the score gate moves from 0 to 2."""
-    shop, thresholds = Shop(spark, folder), [0, 0.05, 0.1, 0.2, 0.5, 2]
-    return experiments.vary_gate(
-        order_stats(shop.train), holdout_baskets(shop.test), builtin_models(), thresholds
-    )
+    stats, test = _train_and_test(spark, folder, holdout_baskets)
+    return experiments.vary_gate(stats, test, builtin_models(), [0, 0.05, 0.1, 0.2, 0.5, 2])
 
 
 def model_agreement(spark: SparkSession, folder: str) -> DataFrame:
@@ -162,12 +157,19 @@ def view_conversions(spark: SparkSession, folder: str) -> DataFrame:
     return audits.conversions(answer(views.distinct()), paid_lines(shop.test))
 
 
-def _holdout_matches(shop: Shop) -> DataFrame:
-    lists = list_ids(rank_lists(order_stats(shop.train), builtin_models()))
-    return match_cases(holdout_baskets(shop.test), lists)
+def _train_and_test(
+    spark: SparkSession, folder: str, to_baskets: Callable[[OrderTables], Baskets]
+) -> tuple[PairStats, Baskets]:
+    shop = Shop(spark, folder)
+    return side_by_side(spark, lambda: order_stats(shop.train), lambda: to_baskets(shop.test))
+
+
+def _holdout_matches(spark: SparkSession, folder: str) -> DataFrame:
+    stats, test = _train_and_test(spark, folder, holdout_baskets)
+    return match_cases(test, list_ids(rank_lists(stats, builtin_models())))
 
 
 def _by_truth_size(spark: SparkSession, folder: str, metric: str) -> DataFrame:
     mean = F.avg(case_metrics(LIST_LENGTH)[metric]).alias(metric)
-    cases = _holdout_matches(Shop(spark, folder)).groupBy("model", "truth_size")
+    cases = _holdout_matches(spark, folder).groupBy("model", "truth_size")
     return cases.agg(F.count("*").alias("n_cases"), mean)

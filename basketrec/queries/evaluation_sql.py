@@ -145,7 +145,8 @@ SELECT model, min_score, count(DISTINCT item_id) AS n_seeds,
 FROM passed LEFT JOIN {_SINCE} USING (model, item_id) GROUP BY model, min_score"""
 
 LIST_AGREEMENT = f"""
-{_LISTS}, packed AS (SELECT model, item_id, list(rec_id ORDER BY rank) AS ids FROM lists GROUP BY ALL),
+{_LISTS},
+packed AS (SELECT model, item_id, list(rec_id ORDER BY rank) AS ids FROM lists GROUP BY ALL),
 compared AS (
     SELECT a.model AS model_a, b.model AS model_b, a.ids AS x, b.ids AS y
     FROM packed a JOIN packed b USING (item_id))
@@ -174,7 +175,8 @@ CONVERSIONS = f"""
 WITH {q.ANSWERS},
 shown AS (
     SELECT *, unnest(rec_ids) AS rec_id, generate_subscripts(rec_ids, 1)::INT AS rank_item
-    FROM answers WHERE customer_id IS NOT NULL AND product_id IS NOT NULL AND viewed_at IS NOT NULL),
+    FROM answers
+    WHERE customer_id IS NOT NULL AND product_id IS NOT NULL AND viewed_at IS NOT NULL),
 judged AS (
     SELECT *, EXISTS (
         FROM {q.paid("test")} p

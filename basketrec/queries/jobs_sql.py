@@ -50,8 +50,8 @@ WITH best AS (
     FROM ({MODEL_METRICS}) WHERE slice = 'since'
     ORDER BY round(map_at_k, 9) DESC NULLS LAST, list_position({q.MODELS}, model) LIMIT 1),
 {q.TRAINED}, {q.serving(*q.FORMULAS)}
-SELECT model, item_id, recommended_id, rank_item, score, map_at_k FROM served JOIN best USING (model)
-"""
+SELECT model, item_id, recommended_id, rank_item, score, map_at_k
+FROM served JOIN best USING (model)"""
 
 REFRESH_OUTPUT_COUNTS = f"""
 WITH sizes AS (

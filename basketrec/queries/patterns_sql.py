@@ -25,7 +25,8 @@ counted AS (
     SELECT a.item_id, b.item_id AS rec_id, count(*) AS n
     FROM steps JOIN baskets a USING (order_id) JOIN baskets b ON b.order_id = next_id
     WHERE a.item_id <> b.item_id GROUP BY ALL)
-SELECT item_id, (row_number() OVER (PARTITION BY item_id ORDER BY n DESC, rec_id DESC))::INT AS rank,
+SELECT item_id,
+       (row_number() OVER (PARTITION BY item_id ORDER BY n DESC, rec_id DESC))::INT AS rank,
        rec_id, n AS n_transitions
 FROM counted QUALIFY rank <= 5"""
 
@@ -38,9 +39,10 @@ counted AS (
     SELECT a.item_id, b.item_id AS rec_id, count(*) FILTER (a.is_recent) AS recent_count,
            count(*) FILTER (NOT a.is_recent) AS prior_count
     FROM lately a JOIN lately b USING (order_id) WHERE a.item_id < b.item_id GROUP BY ALL)
-SELECT *, ((recent_count + 1) / (SELECT count(DISTINCT order_id) + 1 FROM lately WHERE is_recent))
-        / ((prior_count + 1) / (SELECT count(DISTINCT order_id) + 1 FROM lately WHERE NOT is_recent))
-          AS growth
+SELECT *,
+    ((recent_count + 1) / (SELECT count(DISTINCT order_id) + 1 FROM lately WHERE is_recent))
+    / ((prior_count + 1) / (SELECT count(DISTINCT order_id) + 1 FROM lately WHERE NOT is_recent))
+    AS growth
 FROM counted WHERE recent_count >= 3 OR prior_count >= 3"""
 
 CATEGORY_PAIRS = f"""

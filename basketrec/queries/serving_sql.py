@@ -45,7 +45,8 @@ SELECT * EXCLUDE (model) FROM filled"""
 
 def _voted(owner: str, lines: str, entries: str) -> str:
     return f"""
-WITH held AS (SELECT DISTINCT {owner}, product_id AS item_id FROM {lines} WHERE {owner} IS NOT NULL),
+WITH held AS (
+    SELECT DISTINCT {owner}, product_id AS item_id FROM {lines} WHERE {owner} IS NOT NULL),
 votes AS (
     SELECT {owner}, rec_id, sum(score) AS score, count(*) AS n_votes
     FROM held JOIN ({entries}) USING (item_id)

@@ -119,7 +119,8 @@ filled AS (
 served AS (
     SELECT * REPLACE (printf('%.6f', score)::DOUBLE AS score)
     FROM (FROM filled UNION ALL
-          SELECT model, -1, rec_id, fill_order::INT, mass, true FROM masses WHERE fill_order <= 5))"""
+          SELECT model, -1, rec_id, fill_order::INT, mass, true
+          FROM masses WHERE fill_order <= 5))"""
 
 
 def serving(*names: str) -> str:
@@ -182,7 +183,8 @@ CURATED = """curated AS (
 
 # ``answers``: each page view once, with the list that it is shown.
 ANSWERS = f"""shown_lists AS (
-    SELECT item_id, list(recommended_id ORDER BY rank_item) AS ids FROM ({exported()}) GROUP BY ALL),
+    SELECT item_id, list(recommended_id ORDER BY rank_item) AS ids
+    FROM ({exported()}) GROUP BY ALL),
 answers AS (
     SELECT v.*, ids IS NULL AS is_fallback,
            coalesce(ids, (SELECT ids FROM shown_lists WHERE item_id = -1), []) AS rec_ids

@@ -16,6 +16,8 @@ _PREFERRED = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A packed basket is a few bytes but becomes many rows, so small partitions are worth a task.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # The iterative jobs repeat the same steps, which can then share their compiled code.
+    "spark.sql.codegen.useIdInClassName": "false",
     # Streams never drop late rows, so their state has to be able to outgrow the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -24,6 +26,15 @@ _PREFERRED = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# These can only be chosen when a session starts. The jobs have many stages and narrow rows, so it
+# pays to keep compiled code, to take memory in small pages and to keep planning cheap.
+_AT_START = {
+    "spark.sql.codegen.cache.maxEntries": "5000",
+    "spark.buffer.pageSize": "2m",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def prepare(spark: SparkSession) -> SparkSession:
     """Apply the preferred settings, except those that the cluster or the caller has chosen."""
@@ -35,11 +46,11 @@ def prepare(spark: SparkSession) -> SparkSession:
 
 def build_session(app_name: str = "basketrec", conf: dict[str, str] | None = None) -> SparkSession:
     """Start or join a session. Master and resources come from ``spark-submit`` or ``conf``."""
-    builder = SparkSession.builder.appName(app_name).config(map=conf or {})
+    builder = SparkSession.builder.appName(app_name).config(map=_AT_START | (conf or {}))
     return prepare(builder.getOrCreate())
 
 
-def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
+def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> tuple[Any, ...]:
     """Run independent steps as concurrent Spark jobs, so that one's tail does not idle the cluster.
 
     All steps finish before their results are returned, in order, or the first error is raised.
@@ -47,4 +58,4 @@ def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     inheriting = [inheritable_thread_target(spark)(step) for step in steps]
     with ThreadPoolExecutor(len(steps)) as pool:
         running = [pool.submit(copy_context().run, step) for step in inheriting]
-    return [step.result() for step in running]
+    return tuple(step.result() for step in running)

@@ -80,15 +80,17 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType | None = Non
 def read_stream(
     spark: SparkSession, path: str, schema: T.StructType, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Stream the Parquet files at ``path``. A backlog is worked off in bounded batches."""
+    """Stream the Parquet files at ``path`` in bounded batches, after checking those it has."""
     reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
     if files_per_batch is None:
         reader = reader.option("maxBytesPerTrigger", BYTES_PER_BATCH)
     else:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    if files.is_folder(spark, path):
+    is_folder = files.is_folder(spark, path)
+    if not is_folder or files.last_match(spark, f"{path}/[^_.]*"):
+        read_table(spark, path, schema)
+    if is_folder:
         return reader.parquet(path)
-    read_table(spark, path, schema)
     # A file stream takes a folder or a pattern, so a single file is given as a pattern.
     folder, _, name = path.rpartition("/")
     return reader.parquet(f"{folder or '.'}/{{{name}}}")

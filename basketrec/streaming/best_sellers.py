@@ -61,7 +61,7 @@ def _orders_per_window(sales: DataFrame, days: int) -> DataFrame:
     """Count a sale in its windows, except those that an earlier day of the same order covers."""
     earlier = F.lag("day").over(Window.partitionBy("order_id", "item_id").orderBy("day"))
     starts = F.sequence(F.greatest(F.col("day") - days, "earlier") + 1, "day")
-    spread = sales.withColumn("earlier", earlier).select(F.explode(starts).alias("start"), "item_id")
+    spread = sales.withColumn("earlier", earlier).withColumn("start", F.explode(starts))
     return spread.groupBy("start", "item_id").agg(F.count("*").alias("freq"))
 
 

@@ -14,9 +14,8 @@ from tests import made_up_shop
 # The tests run thousands of tiny jobs, so start-up cost matters and peak speed does not.
 _QUICK_START = {
     "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=768m",
-    "spark.sql.codegen.cache.maxEntries": "10000",
-    "spark.sql.artifact.isolation.enabled": "false",
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.codegen.aggregate.fastHashMap.capacityBit": "10",
+    "spark.sql.ui.explainMode": "simple",
 }
 
 

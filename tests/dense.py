@@ -38,5 +38,5 @@ def query(folder, sql):
 @cache
 def dense_shop(folder):
     """The training baskets of a shop folder."""
-    rows = query(folder, f"SELECT list(item_id) FROM ({baskets_sql.BASKET_ITEMS}) GROUP BY order_id")
-    return DenseShop([basket for (basket,) in rows])
+    sql = f"SELECT list(item_id) FROM ({baskets_sql.BASKET_ITEMS}) GROUP BY order_id"
+    return DenseShop([basket for (basket,) in query(folder, sql)])

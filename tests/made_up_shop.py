@@ -77,7 +77,8 @@ def paid_orders(spark: SparkSession, baskets: Iterable[Iterable[int]]) -> OrderT
 def odd_tables(seed: int = 7) -> dict[str, list[tuple]]:
     """A shop with nulls, copies, dangling ids, a hot product, wide orders and borderline times."""
     rng = random.Random(seed)
-    train_lines, train_headers = _orders(rng, range(1, 241), [-400, -300, -150, -56, -30, -28, -9, 0])
+    train_days = [-400, -300, -150, -56, -30, -28, -9, 0]
+    train_lines, train_headers = _orders(rng, range(1, 241), train_days)
     test_lines, test_headers = _orders(rng, range(231, 321), [-3, 0, 1, 29, 30])
     test_lines += [line for line in train_lines if line[1] in (228, 229, 230)]
     test_headers += [header for header in train_headers if header[0] in (228, 229, 230)]
@@ -174,7 +175,8 @@ def _views(rng: random.Random, test_lines: list[tuple]) -> list[tuple]:
         time = rng.choice(times) - rng.choice(leads)
         visitor = rng.choice(["a", "a", "A", "b", "c", "", None])
         product = rng.choice([*_PRODUCTS, LONER, 999, None])
-        view = (view_id, visitor, rng.choice([1, 1, 5, None]), product, time if view_id % 23 else None)
+        customer = rng.choice([1, 1, 5, None])
+        view = (view_id, visitor, customer, product, time if view_id % 23 else None)
         views += [view] * rng.choice([1, 1, 1, 2])
     rng.shuffle(views)
     return views

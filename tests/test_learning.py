@@ -118,7 +118,7 @@ def test_the_blend_holds_up_on_orders_it_never_saw(spark, larger_shop, store):
     found = learn_score_blend(shop.train, shop.test, store)
     lists = ranked_lists(found.rows)
     offered = sets_by(larger_shop, "item_id", "rec_id", jobs_sql.ALL_LISTS)
-    assert set(lists) == set(sets_by(larger_shop, "item_id", "rec_id", lists_sql.COOCCURRENCE_LISTS))
+    assert set(lists) == {row[0] for row in query(larger_shop, lists_sql.COOCCURRENCE_LISTS)}
     for seed, entries in lists.items():
         assert len(set(entries) & offered[seed]) == 5
         assert all(0 <= chance <= 1 for chance in entries.values())
@@ -148,7 +148,11 @@ def test_without_later_orders_the_blend_ranks_by_cooccurrence(spark, store):
 
 @pytest.mark.parametrize(
     "job",
-    [learning.learned_item_neighbours, learning.learned_customer_recs, learning.learned_score_blend],
+    [
+        learning.learned_item_neighbours,
+        learning.learned_customer_recs,
+        learning.learned_score_blend,
+    ],
 )
 def test_an_empty_shop_learns_nothing(spark, empty_shop, job):
     assert job(spark, empty_shop).collect() == []

@@ -110,6 +110,6 @@ def test_settings_of_the_caller_are_respected(spark):
 
 
 def test_steps_side_by_side_keep_their_order_and_raise(spark):
-    assert side_by_side(spark, spark.range(3).count, spark.range(5).count) == [3, 5]
+    assert side_by_side(spark, spark.range(3).count, spark.range(5).count) == (3, 5)
     with pytest.raises(ZeroDivisionError):
         side_by_side(spark, spark.range(3).count, lambda: 1 / 0)

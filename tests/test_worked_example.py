@@ -134,8 +134,8 @@ def test_a_cosine_of_one_tenth_fails_the_gate_but_is_served(spark):
 def test_no_list_holds_its_seed_when_the_catalog_runs_out(spark):
     stats = order_stats(paid_orders(spark, [[1, 2]]))
     assert rows_of(list_rows(rank_lists(stats, [cooccurrence()]))) == [(1, 1, 2, 1), (2, 1, 1, 1)]
-    served = rows_of(serve_models(stats, [cooccurrence()]), "item_id", "rank_item", "recommended_id")
-    assert served == [(-1, 1, 2), (-1, 2, 1), (1, 1, 2), (2, 1, 1)]
+    served = serve_models(stats, [cooccurrence()]).select("item_id", "rank_item", "recommended_id")
+    assert rows_of(served) == [(-1, 1, 2), (-1, 2, 1), (1, 1, 2), (2, 1, 1)]
 
 
 @pytest.mark.parametrize("baskets", [[[1]], [[1], [2]]])
