@@ -57,20 +57,17 @@ def rank_lists(
     names = [model.name for model in models]
     if not names or len(set(names)) < len(names):
         raise ValueError(f"need at least one model, and no name twice; got {names}")
-    entries = F.expr(
-        f"""IF(get(best, {k - 1}).score > pool_top, best,
-               slice(sort_array(concat(best, filter(
-                   pool, e -> e.rec_id != item_id AND NOT array_contains(best.rec_id, e.rec_id)
-               )), false), 1, {k}))"""
-    )
-    # Gating through a generator keeps Spark from computing the entries a second time in a filter.
-    passed = F.filter(F.array(entries), lambda merged: F.get(merged, 0)["score"] > min_score)
-    lists = _Ranker(stats, models, k, eligible).best_and_pool()
-    return lists.select(
-        *stats.scope,
-        F.get(F.lit(names), "model").alias("model"),
-        "item_id",
-        F.explode(passed).alias("entries"),
+
+    strangers = "filter(pool, e -> e.rec_id != item_id AND !array_contains(best.rec_id, e.rec_id))"
+    merged = f"slice(sort_array(concat(best, {strangers}), false), 1, {k})"
+    entries = F.expr(f"IF(get(best, {k - 1}).score > pool_top, best, {merged}) AS entries")
+    top_partner = F.expr("get(best, 0).score")
+    top_stranger = F.expr(f"array_max({strangers}.score)")
+    return (
+        _Ranker(stats, models, k, eligible)
+        .best_and_pool()
+        .where((top_partner > min_score) | (top_stranger > min_score))
+        .select(*stats.scope, F.get(F.lit(names), "model").alias("model"), "item_id", entries)
     )
 
 

@@ -8,10 +8,18 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from basketrec.functions.scores import builtin_models, cosine, custom_model, pmi
+from basketrec import Shop
+from basketrec.functions.scores import (
+    builtin_models,
+    cosine,
+    custom_model,
+    generalized_cosine,
+    hybrid,
+    pmi,
+)
 from basketrec.operators.baskets import pack_baskets
 from basketrec.operators.counts import count_baskets, order_stats
-from basketrec.operators.ranking import list_ids, rank_lists
+from basketrec.operators.ranking import list_ids, list_rows, rank_lists
 from tests.made_up_shop import SMALL_BASKETS, frame, paid_orders
 from tests.support import rows_of
 
@@ -73,6 +81,16 @@ def test_lists_equal_those_of_the_whole_grid(request, session, k, min_score):
     )
 
 
+def test_the_tuned_models_contain_the_plain_ones(spark, sample_shop):
+    stats = order_stats(Shop(spark, sample_shop).train).stored()
+
+    def scores(model):
+        return [row[-1] for row in rows_of(list_rows(rank_lists(stats, [model])))]
+
+    assert scores(generalized_cosine(alpha=0.5)) == pytest.approx(scores(cosine()), rel=1e-12)
+    assert scores(hybrid(lam=1)) == scores(generalized_cosine())
+
+
 def test_pmi_looks_past_a_long_run_of_negative_partners(spark):
     popular = range(50, 70)
     baskets = [[1, *popular], [1, 2], [3], [4], [5], *[[1]] * 9, *[popular] * 9]

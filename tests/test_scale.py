@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from basketrec.operators.baskets import order_baskets
 from basketrec.operators.changes import count_differences
-from basketrec.operators.groups import number_rows
+from basketrec.operators.groups import number_rows, skewed_join
 from basketrec.operators.pairs import pairs_across, pairs_within
 from basketrec.queries import baskets, evaluation, serving
 from basketrec.session import prepare, side_by_side
@@ -65,6 +65,18 @@ def test_a_hot_group_is_numbered_in_pieces(spark):
     )
 
 
+def test_a_hot_key_is_split_in_a_join_to_its_own_aggregate(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "16k")
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "16k")
+    rows = session.range(0, 80_000, 1, 8).selectExpr("id", "IF(id % 10 = 0, id, -1) AS key")
+    joined = skewed_join(rows, rows.groupBy("key").count(), ["key"])
+    placed = joined.withColumn("task", F.spark_partition_id()).toPandas().query("key == -1")
+    assert set(placed["count"]) == {len(placed)} == {72_000}
+    assert placed["task"].nunique() >= 4
+
+
 @settings(max_examples=6, deadline=None, derandomize=True, database=None)
 @given(before=small_orders, after=small_orders)
 def test_count_differences_equal_recounting(splitting_spark, before, after):

@@ -38,6 +38,14 @@ def test_missing_and_mistyped_columns_are_named(spark, tmp_path):
         Shop(spark, tmp_path).table("curated_links")
 
 
+def test_a_stream_may_start_empty_but_not_misshapen(spark, tmp_path):
+    (tmp_path / "page_views.parquet").mkdir()
+    assert Shop(spark, tmp_path).stream("page_views").isStreaming
+    pq.write_table(pa.table({"view_id": [1]}), tmp_path / "page_views.parquet" / "first.parquet")
+    with pytest.raises(SourceError, match="visitor is missing"):
+        Shop(spark, tmp_path).stream("page_views")
+
+
 def test_narrower_types_and_extra_columns_are_accepted(spark, tmp_path):
     table = arrow_table("curated_links", [(1, 2, 3, 4)])
     table = table.set_column(0, "link_id", pa.array([1], pa.int32())).append_column("note", [["x"]])
