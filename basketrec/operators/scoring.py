@@ -13,6 +13,7 @@ from basketrec.operators.bulk import spell_out
 from basketrec.operators.counts import PairStats
 from basketrec.operators.groups import best_first, number_rows
 from basketrec.sources.model_store import ScoreTables
+from basketrec.sources.scratch import materialize
 
 _PAIR = ["model", "item_id", "rec_id"]
 
@@ -70,12 +71,15 @@ def look_up_scores(pairs: DataFrame, scores: ScoreTables) -> DataFrame:
 
     It is null if either item is outside the model's catalog, and 0 for an item with itself.
     """
+    # A request that is small enough to broadcast then spares the scores a shuffle.
+    pairs = materialize(pairs)
+    listed = scores.listed.join(pairs, _PAIR, "left_semi").withColumnRenamed("score", "listed")
     seeds = scores.catalog.selectExpr("model", "rec_id AS item_id", "kind AS seed_kind")
     candidates = scores.catalog.selectExpr("model", "rec_id", "kind AS rec_kind", "background")
     found = (
         pairs.join(seeds, ["model", "item_id"], "left")
         .join(candidates, ["model", "rec_id"], "left")
-        .join(scores.listed.withColumnRenamed("score", "listed"), _PAIR, "left")
+        .join(listed, _PAIR, "left")
     )
     sources = "listed, background"
     if scores.implied is not None:
