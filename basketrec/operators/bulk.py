@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from basketrec.operators.baskets import Baskets, pack_baskets
-from basketrec.operators.pairs import pairs_across
+from basketrec.operators.pairs import both_directions, pairs_across, pairs_within
 from basketrec.sources.scratch import materialize
 
 # Enough for every basket that holds a quarter of all lines. Smaller ones are tiled.
@@ -98,12 +98,13 @@ def kind_pairs(items: DataFrame, scope: Sequence[str]) -> DataFrame:
     kinds = materialize(
         items.where("bulk_mask != 0")
         .groupBy(*scope, F.col("kind").alias("item_id"), "n_baskets", "max_freq")
-        .agg(F.count("*").alias("n_alike"))
+        .agg(F.count("*").alias("n_alike"), F.lit(0).alias("basket"))
     )
     # The kinds of a scope are paired like the items of one basket, in tiles if they are many.
-    together = pack_baskets(kinds.withColumn("_all", F.lit(True)), [*scope, "_all"])
+    together = pack_baskets(kinds, [*scope, "basket"])
     return (
-        pairs_across(together, together, together.key, *scope)
+        both_directions(pairs_within(together, *scope))
+        .unionByName(kinds.selectExpr(*scope, "item_id", "item_id AS rec_id"))
         .join(kinds, [*scope, "item_id"])
         .selectExpr(
             *scope,

@@ -11,9 +11,10 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketrec.operators.counts import PairStats, both_directions
+from basketrec.operators.counts import PairStats
 from basketrec.operators.graph import label_components
 from basketrec.operators.groups import skewed_join
+from basketrec.operators.pairs import both_directions
 from basketrec.sources.scratch import LoopState, materialize
 
 _SWEEPS_PER_LEVEL = 4

@@ -181,14 +181,6 @@ def order_stats(orders: OrderTables) -> PairStats:
     return count_baskets(order_baskets(orders)).stats()
 
 
-def both_directions(pairs: DataFrame) -> DataFrame:
-    """Each row twice, the second time with ``item_id`` and ``rec_id`` swapped."""
-    return pairs.selectExpr(
-        "inline(array(struct(item_id, rec_id), struct(rec_id AS item_id, item_id AS rec_id)))",
-        *(name for name in pairs.columns if name not in ("item_id", "rec_id")),
-    )
-
-
 def item_frequency(counts: Counts) -> DataFrame:
     """Each item's ``freq``, its ``support`` among baskets and its ``popularity`` up to 1."""
     return counts.item_stats().selectExpr(

@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 
 from basketrec.functions.scores import as_column, cosine
 from basketrec.operators.baskets import Baskets
-from basketrec.operators.counts import PairStats, both_directions, count_pairs
+from basketrec.operators.counts import PairStats, count_pairs
 from basketrec.operators.groups import skewed_join, top_per_group, with_summary
+from basketrec.operators.pairs import both_directions
 from basketrec.operators.ranking import LIST_COLUMNS
 from basketrec.settings import MIN_SCORE
 from basketrec.sources.scratch import LoopState, materialize

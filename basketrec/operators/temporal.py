@@ -10,9 +10,8 @@ from pyspark.sql import functions as F
 from basketrec.functions.times import Moment, shop_time, whole_spans
 from basketrec.operators.baskets import Baskets, pack_baskets
 from basketrec.operators.bulk import set_aside_bulk
-from basketrec.operators.counts import both_directions
 from basketrec.operators.groups import best_first, number_rows, top_per_group, with_summary
-from basketrec.operators.pairs import pairs_across, pairs_within
+from basketrec.operators.pairs import both_directions, pairs_across, pairs_within
 from basketrec.operators.ranking import LIST_COLUMNS
 from basketrec.settings import CUTOFF, LIST_LENGTH, MIN_SCORE
 from basketrec.sources.scratch import materialize

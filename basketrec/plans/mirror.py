@@ -7,7 +7,7 @@ work inside the caller's transaction: copy and counts move together or not at al
 
 from __future__ import annotations
 
-from dataclasses import dataclass, replace
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -31,15 +31,6 @@ from basketrec.sources.table_store import Snapshot, Transaction
 _COUNT_TABLES = ("basket_count", "item_counts", "pair_counts")
 
 
-@dataclass(frozen=True)
-class Merge:
-    """The copy ``before`` and ``after`` a merge, and the ``order_id`` of all ``touched`` orders."""
-
-    before: OrderTables
-    after: OrderTables
-    touched: DataFrame
-
-
 def start_copy(tables: Transaction, orders: OrderTables) -> None:
     """Copy the source, each line once, unless that has been done."""
     if "lines" in tables:
@@ -59,29 +50,9 @@ def copied_orders(tables: Snapshot) -> OrderTables:
     return OrderTables(lines, headers, tuple(tables.notes["statuses"]))
 
 
-def merge_changes(tables: Transaction, line_changes: DataFrame, header_changes: DataFrame) -> Merge:
-    """Apply inserts, updates and deletes to the copy. Per key the largest ``change_id`` decides."""
-    before = copied_orders(tables)
-    lines, headers = side_by_side(
-        tables.spark,
-        lambda: _merge_table(tables, "lines", line_changes, LINE_KEY),
-        lambda: _merge_table(tables, "headers", header_changes, HEADER_KEY),
-    )
-    # A line that was moved or deleted also touches the order that it used to be in.
-    left_behind = before.lines.join(lines, LINE_KEY, "left_semi")
-    touched = left_behind.select("order_id").union(lines.select("order_id"))
-    touched = touched.union(headers.select("order_id")).dropna().distinct()
-    return Merge(before, copied_orders(tables), touched)
-
-
-def has_counts(tables: Snapshot) -> bool:
-    """Whether the copy has been counted."""
-    return "pair_counts" in tables
-
-
 def start_counts(tables: Transaction) -> None:
     """Count the copy's baskets in full, unless that has been done."""
-    if has_counts(tables):
+    if "pair_counts" in tables:
         return
     baskets = order_baskets(copied_orders(tables)).stored()
     counts = count_all(baskets), count_items(baskets), count_pairs(baskets)
@@ -93,16 +64,31 @@ def stored_counts(tables: Snapshot) -> Counts:
     return Counts(*map(tables.read, _COUNT_TABLES))
 
 
-def update_counts(tables: Transaction, merge: Merge) -> DataFrame:
-    """Carry a merge into the counts by recounting only the orders that it touched.
+def merge_changes(
+    tables: Transaction, line_changes: DataFrame, header_changes: DataFrame
+) -> DataFrame | None:
+    """Apply inserts, updates and deletes to the copy. Per key the largest ``change_id`` decides.
 
-    Pairs and items whose count falls to 0 are removed.
+    If the copy has counts, they follow. Only the touched orders are counted again, and pairs and
+    items whose count falls to 0 are removed.
 
     Returns:
-        The pairs whose count changed, with ``old_count`` and ``new_count``.
+        The pairs whose count changed, with ``old_count`` and ``new_count``; None without counts.
     """
-    touched = materialize(merge.touched)
-    change = count_differences(_held(merge.before, touched), _held(merge.after, touched))
+    before = copied_orders(tables)
+    lines, headers = side_by_side(
+        tables.spark,
+        lambda: _merge_table(tables, "lines", line_changes, LINE_KEY),
+        lambda: _merge_table(tables, "headers", header_changes, HEADER_KEY),
+    )
+    if "pair_counts" not in tables:
+        return None
+
+    # A line that was moved or deleted also touches the order that it used to be in.
+    left_behind = before.lines.join(lines, LINE_KEY, "left_semi")
+    touched = left_behind.select("order_id").union(lines.select("order_id"))
+    touched = materialize(touched.union(headers.select("order_id")).dropna().distinct())
+    change = count_differences(_held(before, touched), _held(copied_orders(tables), touched))
     total = tables.read("basket_count").union(change.totals).selectExpr("sum(n_baskets) n_baskets")
     *_, pairs = side_by_side(
         tables.spark,

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from basketrec.operators import audits, counts, orders
 from basketrec.operators.baskets import order_baskets, size_profile, sliced_baskets
 from basketrec.operators.groups import best_first, number_rows
+from basketrec.operators.pairs import both_directions
 from basketrec.settings import LIST_LENGTH
 from basketrec.sources.shop import Shop
 
@@ -39,7 +40,7 @@ def basket_items(spark: SparkSession, folder: str) -> DataFrame:
 
 def pair_counts(spark: SparkSession, folder: str) -> DataFrame:
     """How many baskets every two products share, in both directions."""
-    return counts.both_directions(counts.count_pairs(order_baskets(Shop(spark, folder).train)))
+    return both_directions(counts.count_pairs(order_baskets(Shop(spark, folder).train)))
 
 
 def item_frequency(spark: SparkSession, folder: str) -> DataFrame:

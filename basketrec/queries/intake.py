@@ -61,7 +61,7 @@ def update_pair_counts(spark: SparkSession, folder: str) -> DataFrame:
         mirror.start_counts(tables)
     with copy.transaction() as tables:
         logs = shop.table("line_changes"), shop.table("header_changes")
-        return mirror.update_counts(tables, mirror.merge_changes(tables, *logs))
+        return mirror.merge_changes(tables, *logs)
 
 
 def sync_serving_table(spark: SparkSession, folder: str) -> DataFrame:

@@ -45,7 +45,10 @@ def prepare(spark: SparkSession) -> SparkSession:
 
 
 def build_session(app_name: str = "basketrec", conf: dict[str, str] | None = None) -> SparkSession:
-    """Start or join a session. Master and resources come from ``spark-submit`` or ``conf``."""
+    """Start or join a session. Master and resources come from ``spark-submit`` or ``conf``.
+
+    To change one of the start-up options above, give it in ``conf``.
+    """
     builder = SparkSession.builder.appName(app_name).config(map=_AT_START | (conf or {}))
     return prepare(builder.getOrCreate())
 

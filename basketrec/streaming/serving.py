@@ -37,11 +37,8 @@ def refresh_serving_table(
     def update(tables: Transaction, batch: DataFrame) -> None:
         lines, headers = (batch.dropna(subset=kind).select(f"{kind}.*") for kind in batch.columns)
         mirror.start_copy(tables, start)
-        merge = mirror.merge_changes(tables, lines, headers)
-        if mirror.has_counts(tables):
-            mirror.update_counts(tables, merge)
-        else:
-            mirror.start_counts(tables)
+        mirror.merge_changes(tables, lines, headers)
+        mirror.start_counts(tables)
         sync(tables, fresh_serving_rows(mirror.stored_counts(tables).stats(), model, k))
 
     return maintain_tables(changes, store, update, every)
