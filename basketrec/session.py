@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import os
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
+from pathlib import Path
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -41,6 +43,8 @@ def prepare(spark: SparkSession) -> SparkSession:
     for key, value in _PREFERRED.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
+    if spark.sparkContext.master.startswith("local"):
+        _show_package_to_workers(spark.sparkContext.environment)
     return spark
 
 
@@ -62,3 +66,11 @@ def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> tuple[Any, .
     with ThreadPoolExecutor(len(steps)) as pool:
         running = [pool.submit(copy_context().run, step) for step in inheriting]
     return tuple(step.result() for step in running)
+
+
+def _show_package_to_workers(environment: dict[str, str]) -> None:
+    """Let Python workers on this machine import the package even where it is not installed."""
+    home = str(Path(__file__).resolve().parents[1])
+    paths = [path for path in environment.get("PYTHONPATH", "").split(os.pathsep) if path]
+    if home not in paths:
+        environment["PYTHONPATH"] = os.pathsep.join([*paths, home])

@@ -13,6 +13,12 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return fs.isDirectory(location)
 
 
+def full_uri(spark: SparkSession, path: str) -> str:
+    """``path`` with the scheme and host that Spark takes it to have."""
+    fs, location = _locate(spark, path)
+    return fs.makeQualified(location).toUri().toASCIIString()
+
+
 def size_in_bytes(spark: SparkSession, path: str) -> int:
     """The size of everything under ``path``."""
     fs, location = _locate(spark, path)

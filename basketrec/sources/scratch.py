@@ -42,7 +42,7 @@ def materialize(df: DataFrame, reader: SparkSession | None = None) -> DataFrame:
     The table lasts until the enclosing :func:`scratch_scope` or else the application ends.
     """
     spark = reader or df.sparkSession
-    return _write(df, _temporary_folder(spark), spark)
+    return _write(df, temporary_folder(spark), spark)
 
 
 @contextmanager
@@ -66,7 +66,7 @@ class LoopState:
 
     def advance(self, df: DataFrame) -> DataFrame:
         """Materialize the next version. The one returned before can no longer be read."""
-        folder = _temporary_folder(df.sparkSession)
+        folder = temporary_folder(df.sparkSession)
         saved = _write(df, folder, df.sparkSession)
         if self._folder is not None:
             self._folder.discard()
@@ -74,7 +74,8 @@ class LoopState:
         return saved
 
 
-def _temporary_folder(spark: SparkSession) -> TemporaryFolder:
+def temporary_folder(spark: SparkSession) -> TemporaryFolder:
+    """A new shared folder that lasts as long as a materialized table would."""
     folder = TemporaryFolder(spark, f"{shared_folder(spark)}/temporary")
     _scope.get([]).append(folder)
     return folder
