@@ -5,8 +5,8 @@ search the length for which two places read the same. A *fingerprint* is the par
 that is worth storing: the length, the hash of the whole text, and two *ladders* of hashes of ever
 longer prefixes and suffixes, four rungs to each doubling. It reads ``length:hash:ladder:ladder``.
 
-Everything here works row by row, without a shuffle. Places and lengths are in code points from 0,
-and a null text counts as empty.
+These are column functions: they need no shuffle, and leave other columns, repeated rows and empty
+tables as they are. Places and lengths are in code points from 0, and a null text counts as empty.
 """
 
 from __future__ import annotations
@@ -16,11 +16,10 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from basketrec.llm.arrays import Ragged, mix, offsets_of, ranges
-from basketrec.llm.frames import with_fields
 from basketrec.llm.prefix_hashes import PrefixHashes
 from basketrec.llm.texts import code_points, text_function
 
@@ -30,17 +29,14 @@ _RUNG_DIGITS = 4
 _CHUNK_BYTES = 1 << 18
 
 
-def fingerprint_documents(docs: DataFrame) -> DataFrame:
-    """Every row with the ``fingerprint`` of its whole ``text``, replacing a column of that name.
+def fingerprint(text: Column | str) -> Column:
+    """The fingerprint of a whole text. Equal texts, and so repeated rows, get equal ones."""
 
-    Equal texts, and so repeated rows, get equal fingerprints. An empty table stays empty.
-    """
-
-    def compute(texts: pa.Array) -> dict:
+    def compute(texts: pa.Array) -> pa.Array:
         points = code_points(texts)
-        return {"fingerprint": _fingerprints(PrefixHashes(points.values), points.offsets)}
+        return pa.array(_fingerprints(PrefixHashes(points.values), points.offsets))
 
-    return with_fields(docs, text_function(compute, "fingerprint string", _CHUNK_BYTES)("text"))
+    return text_function(compute, "string", _CHUNK_BYTES)(text)
 
 
 def compare_texts(left: Column | str, right: Column | str) -> Column:

@@ -9,12 +9,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from basketrec.llm.chat import format_conversations
 from basketrec.llm.decontamination import find_overlaps
 from basketrec.llm.frames import read_corpus_table
+from basketrec.llm.html_extraction import extract_main_text
 from basketrec.llm.language_id import identify_languages, train_language_model
 from basketrec.llm.line_dedup import remove_boilerplate
 from basketrec.llm.mixing import mix_sources
 from basketrec.llm.near_dedup import Similarity, near_duplicate_groups
+from basketrec.llm.ngram_model import score_corpus, train_ngram_model
+from basketrec.llm.quality import score_quality, train_quality_model
+from basketrec.llm.tokens import encode_corpus
 
 
 def is_held_out(folds: int) -> Column:
@@ -28,6 +33,12 @@ def texts_without_boilerplate(spark: SparkSession, folder: str) -> DataFrame:
     return cleaned.select("doc_id", "text", "n_lines", "n_removed")
 
 
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's quality, learned from the corpus itself, and whether to keep it."""
+    docs = read_corpus_table(spark, folder, "documents").select("doc_id", "text")
+    return score_quality(docs, train_quality_model(docs)).drop("text", "votes")
+
+
 def predicted_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's language, by a model from which a third is held out to measure it."""
     docs = read_corpus_table(spark, folder, "documents")
@@ -51,12 +62,37 @@ def benchmark_overlaps(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def rendered_conversations(spark: SparkSession, folder: str) -> DataFrame:
+    """Every conversation in ChatML, repaired to alternate and to end with the assistant."""
+    return format_conversations(read_corpus_table(spark, folder, "conversations"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The article on every web page, without the site around it."""
+    pages = extract_main_text(read_corpus_table(spark, folder, "pages"))
+    return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
 def near_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's group of near copies, at a similarity of 0.85 in three-word shingles."""
     docs = read_corpus_table(spark, folder, "documents")
     return near_duplicate_groups(docs, Similarity(shingle_words=3, threshold=0.85))
 
 
+def ngram_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's log10 probability under a trigram model of four fifths of the corpus."""
+    corpus = encode_corpus(read_corpus_table(spark, folder, "documents"), learn=~is_held_out(5))
+    return score_corpus(corpus, train_ngram_model(corpus)).select(
+        "doc_id",
+        is_held_out(5).alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(corpus.vocabulary.unigrams.total).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+    )
+
+
 def mixed_stream(spark: SparkSession, folder: str) -> DataFrame:
     """The order of a stream as long as the corpus, with large sources turned down."""
     docs = read_corpus_table(spark, folder, "documents").select("doc_id", "source", "text")
