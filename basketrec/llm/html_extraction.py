@@ -33,7 +33,9 @@ CONSTANT_SHARE = 0.9
 # Text outside the article's own paragraphs is a menu if this share of it is links.
 LINK_SHARE = 0.7
 
-_BLOCKS = "array<struct<node: int, region: int, in_article: boolean, text: long, weight: double>>"
+_BLOCKS = """array<struct<
+    node: int, region: int, n_regions: int, in_article: boolean, text: long, length: long
+>>"""
 
 
 def host_of(url: str = "url") -> Column:
@@ -71,8 +73,9 @@ def induce_wrappers(pages: DataFrame) -> DataFrame:
     common = store(common.where(F.col("n_slot") >= MIN_SLOT_SHARE * F.col("n_host")))
     by_text = blocks.groupBy("host", "slot", "text").agg(
         F.count_distinct("page").alias("n_text"),
-        F.sum("weight").alias("weight"),
+        F.expr("sum(length / n_regions) AS weight"),
         F.min("region").alias("region"),
+        F.max("n_regions").alias("n_regions"),
         # Inside an article two pages agree by chance too often for that to be evidence.
         F.max(F.when(F.col("in_article"), 3).otherwise(2)).alias("enough"),
     )
@@ -85,6 +88,7 @@ def induce_wrappers(pages: DataFrame) -> DataFrame:
             F.expr("avg(n_text) >= greatest(max(enough), sqrt(n_slot)) AS is_template"),
             F.collect_list(F.when(is_constant, F.col("text"))).alias("constants"),
             F.min("region").alias("region"),
+            F.expr("max(n_regions) > 1 AS repeats"),
             F.round(F.sum(F.when(is_constant, 0).otherwise(F.col("weight")))).alias("weight"),
         )
         .groupBy("host")
@@ -112,12 +116,13 @@ def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> Da
 
 @dataclass(frozen=True)
 class _Wrapper:
-    """A host's layout and template, and each region's mean amount of varying text."""
+    """A host's layout and template, each region's mean varying text, and those that repeat."""
 
     reference: Node
     template: frozenset[int]
     constants: dict[int, frozenset[int]]
     amounts: dict[int, float]
+    repeating: frozenset[int]
 
     def article(self, page: Page) -> list[Block]:
         """The page's varying blocks that belong to its main region."""
@@ -129,7 +134,15 @@ class _Wrapper:
         if not own:
             return []
         best = max(own, key=lambda at: (self.amounts.get(slots[at.node], own[at]), own[at]))
-        return _without_menus(_around(best, blocks))
+        article = _without_menus(_around(best, blocks))
+
+        # A list of records after the text, unlike its further sections, has no headings.
+        while article and (last := _region(article[-1].element)).label != best.label:
+            is_record = slots[last.node] in self.repeating and last.tag in ("div", "article")
+            if not is_record or any(child.tag in ("h1", "h2", "h3") for child in last.children):
+                break
+            article.pop()
+        return article
 
     def _varies(self, slot: int, text: str) -> bool:
         if slot in self.template:
@@ -194,7 +207,7 @@ def _pages(htmls: pa.Array) -> Iterator[Page]:
 
 
 def _outline(htmls: pa.Array) -> dict:
-    """Each page's layout and hashed blocks. A region that repeats, like a comment, is averaged."""
+    """Each page's layout and hashed blocks, with how often the page has each block's region."""
     layouts, blocks = [], []
     for page in _pages(htmls):
         repeats = Counter(element.node for element in page.elements)
@@ -202,8 +215,8 @@ def _outline(htmls: pa.Array) -> dict:
         blocks.append([])
         for text, element, linked in page.blocks:
             region = _region(element).node
-            weight = (len(text) - linked) / repeats[region]
-            blocks[-1].append((element.node, region, element.in_article, stable_hash(text), weight))
+            place = element.node, region, repeats[region], element.in_article
+            blocks[-1].append((*place, stable_hash(text), len(text) - linked))
     return {"layout": layouts, "blocks": blocks}
 
 
@@ -233,7 +246,7 @@ def _layout(text: str) -> Node:
 @lru_cache(maxsize=1024)
 def _wrapper(text: str | None) -> _Wrapper:
     if text is None:
-        return _Wrapper(Node("", ()), frozenset(), {}, {})
+        return _Wrapper(Node("", ()), frozenset(), {}, {}, frozenset())
     fields = json.loads(text)
     slots, regions = fields["slots"], defaultdict(list)
     for slot in slots:
@@ -247,4 +260,5 @@ def _wrapper(text: str | None) -> _Wrapper:
             region: sum(slot["weight"] for slot in held) / max(slot["n_slot"] for slot in held)
             for region, held in regions.items()
         },
+        frozenset(slot["region"] for slot in slots if slot["repeats"]),
     )

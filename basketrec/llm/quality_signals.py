@@ -19,7 +19,7 @@ PHRASE_WORDS = 4
 LABELLERS = {
     "shouting": (BAD, "shouted > 0.3"),
     "symbol_noise": (BAD, "symbolic > 0.2"),
-    "few_plain_words": (BAD, "plain < 0.6"),
+    "few_plain_words": (BAD, "n_words > 0 AND plain < 0.6"),
     "one_word_dominates": (BAD, "n_words >= 8 AND top_word > 0.4"),
     "repeated_phrases": (BAD, "repeated > 0.4"),
     "tiny_vocabulary": (BAD, "n_words >= 20 AND n_distinct < 2 * sqrt(n_words)"),
