@@ -95,7 +95,8 @@ def remove_boilerplate(
     cuts = store(hits.groupBy("document").agg(F.collect_set("position").alias("cut")))
 
     rows = docs.select(F.struct("*").alias("row"), document_key().alias("document"))
-    split = skewed_join(rows, cuts, ["document"], "left").select(
+    # The cuts grow with the corpus, so they are never broadcast. Hashing spares the texts a sort.
+    split = skewed_join(rows, cuts.hint("shuffle_hash"), ["document"], "left").select(
         "row", "cut", F.split("row.text", "\n").alias("lines")
     )
     kept = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "cut")
