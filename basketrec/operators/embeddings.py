@@ -8,27 +8,36 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketrec.functions.vectors import dot, random_vector, sign_pattern, sum_vectors
-from basketrec.operators.groups import best_first, number_rows, top_per_group
+from basketrec.operators.baskets import Baskets
+from basketrec.operators.counts import count_items
+from basketrec.operators.groups import best_first, number_rows, skewed_join, top_per_group
 from basketrec.operators.ranking import LIST_COLUMNS
-from basketrec.sources.scratch import LoopState
+from basketrec.sources.scratch import LoopState, materialize
 
 _N_ORDERINGS = 4
 _BLOCK_SIZE = 512
 
 
-def item_vectors(items: DataFrame, links: DataFrame, size: int = 64, n_steps: int = 2) -> DataFrame:
-    """A unit ``vector`` per distinct ``item_id``, from ``(item_id, rec_id, weight)`` both ways.
+def item_vectors(baskets: Baskets, size: int = 64, n_steps: int = 2) -> DataFrame:
+    """A unit ``vector`` for each ``item_id`` that shares a basket.
 
-    Every item starts from a random vector and repeatedly adds its neighbours' weighted vectors to
-    its own. The result is a random projection of its ``n_steps`` neighbourhood (Chen et al., "Fast
-    and Accurate Network Embeddings via Very Sparse Random Projection", 2019).
+    Every item starts from a random vector and repeatedly adds its partners' vectors, weighted by
+    their cosine, to its own. The result is a random projection of its ``n_steps`` neighbourhood
+    (Chen et al., "Fast and Accurate Network Embeddings via Very Sparse Random Projection", 2019).
+
+    The cosine is a sum over baskets, so each member takes its basket's sum less its own term. No
+    pair is formed, and a basket of any size counts in full.
     """
-    items, state = items.select("item_id").distinct(), LoopState()
-    vectors = state.advance(items.withColumn("vector", random_vector("item_id", size)))
+    baskets, key, state = baskets.stored(), list(baskets.key), LoopState()
+    weights = count_items(baskets).selectExpr("item_id", "1 / sqrt(freq) AS weight")
+    members = skewed_join(baskets.where("basket_size > 1").items(*key), weights, ["item_id"])
+    members = materialize(members.select(F.struct(*key).alias("basket"), "item_id", "weight"))
+    own = materialize(members.groupBy("item_id").agg(F.expr("1 - sum(weight * weight) AS weight")))
+    vectors = state.advance(own.select("item_id", random_vector("item_id", size).alias("vector")))
     for _ in range(n_steps):
-        loops = vectors.selectExpr("item_id", "item_id AS rec_id", "1D AS weight")
-        reached = links.unionByName(loops).join(vectors.toDF("rec_id", "vector"), "rec_id")
-        sums = sum_vectors(reached, "item_id", size)
+        pooled = sum_vectors(skewed_join(members, vectors, ["item_id"]), "basket", size)
+        reached = skewed_join(members, pooled, ["basket"]).drop("basket")
+        sums = sum_vectors(reached.unionByName(own.join(vectors, "item_id")), "item_id", size)
         # A generator has the length computed once per row, not once per entry.
         sums = sums.withColumn("length", F.explode(F.array(F.sqrt(dot("vector", "vector")))))
         unit = "transform(vector, x -> float(x / length)) AS vector"

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -11,14 +11,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketrec.functions.vectors import dot, random_vector, sum_vectors
-from basketrec.operators.groups import best_first, skewed_join, top_per_group
-from basketrec.operators.suggestions import unbought_best_sellers
-from basketrec.sources.scratch import materialize
+from basketrec.operators.groups import best_first, number_rows, skewed_join, top_per_group
+from basketrec.sources.scratch import LoopState, materialize
 
-# How many items each end of each factor puts on the shortlist.
-_LEADERS_PER_END = 32
-_CUSTOMERS_AT_ONCE = 2048
-_SUGGESTIONS = "customer_id long, rank int, rec_id long, score double"
+_BLOCK_SIZE = 1024
+_CUSTOMERS_PER_TILE = 4096
+_WAVE_GROWTH = 8
 
 
 @dataclass(frozen=True)
@@ -60,30 +58,37 @@ def factorize(histories: DataFrame, size: int = 32, n_passes: int = 2) -> Factor
     )
 
 
-def suggest_new_items(factors: Factors, histories: DataFrame, k: int) -> DataFrame:
-    """For each customer, ``k`` items outside their history with a high predicted ``score``.
+def suggest_new_items(
+    factors: Factors, histories: DataFrame, k: int, block_size: int = _BLOCK_SIZE
+) -> DataFrame:
+    """For each customer, the ``k`` items outside their history with the highest ``score``.
 
-    A high score needs a large entry in some factor, so customers are scored against a shortlist
-    of bounded length: the leaders at both ends of every factor. A customer who owns nearly all
-    of it is served from the rest of the catalog instead.
+    The whole catalog is searched, in blocks of falling norm and in waves of ever more blocks. No
+    score exceeds the product of the two norms, so a customer drops out once the items that are left
+    cannot beat their ``k``-th.
     """
-    entries = factors.items.selectExpr("item_id", "posexplode(vector) AS (factor, x)")
-    entries = entries.selectExpr("item_id", "factor", "x > 0 AS end", "abs(x) AS reach")
-    per_end = max(_LEADERS_PER_END, k)
-    leaders = top_per_group(entries, ["factor", "end"], best_first("reach", "item_id"), per_end)
-    shortlist = materialize(factors.items.join(F.broadcast(leaders), "item_id", "left_semi"))
-    listed = sorted(shortlist.collect(), reverse=True)
-
-    owned = histories.join(F.broadcast(shortlist), "item_id", "left_semi")
-    owned = materialize(owned.groupBy("customer_id").agg(F.collect_list("item_id").alias("owned")))
-    customers = factors.customers.join(owned, "customer_id", "left")
-    has_choice = F.expr(f"coalesce(array_size(owned), 0) <= {len(listed) - k}")
-
-    suggestions = _from_shortlist(customers.where(has_choice), listed, k)
-    if customers.where(~has_choice).isEmpty():
-        return suggestions
-    others = _from_catalog(customers.where(~has_choice), factors, histories, k)
-    return suggestions.unionByName(others)
+    norm = F.sqrt(dot("vector", "vector"))
+    by_norm = best_first("norm", "item_id")
+    items = number_rows(factors.items.withColumn("norm", norm), [], by_norm, "place")
+    items = materialize(items.withColumn("block", F.expr(f"(place - 1) DIV {block_size}")))
+    n_blocks = math.ceil(items.count() / block_size)
+
+    waiting, best, first = factors.customers, None, 0
+    lists, unsettled = LoopState(), LoopState()
+    while True:
+        end = max(min(_WAVE_GROWTH * first, n_blocks), 1)
+        found = _best_in_blocks(waiting, items, histories, range(first, end), k)
+        found = found if best is None else found.unionByName(best.drop("rank"))
+        best, first = lists.advance(top_per_group(found, ["customer_id"], best_first(), k)), end
+        if first >= n_blocks:
+            break
+        reach = items.where(F.col("block") == first).agg(F.max("norm")).first()[0] * (1 + 1e-9)
+        last = best.where(F.col("rank") == k).select("customer_id", "score")
+        may_improve = F.isnull("score") | (F.col("score") <= norm * reach)
+        waiting = waiting.join(last, "customer_id", "left").where(may_improve).drop("score")
+        if (waiting := unsettled.advance(waiting)).isEmpty():
+            break
+    return best.select("customer_id", "rank", "rec_id", "score")
 
 
 def _orthonormal(vectors: DataFrame, size: int) -> DataFrame:
@@ -105,41 +110,40 @@ def _orthonormal(vectors: DataFrame, size: int) -> DataFrame:
     return materialize(vectors.withColumn("vector", rotate("vector")))
 
 
-def _from_shortlist(customers: DataFrame, listed: list, k: int) -> DataFrame:
-    """The best ``k`` of ``listed``, rows of id and vector by falling id, that are not ``owned``."""
-    ids = np.array([item_id for item_id, _ in listed], dtype=np.int64)
-    vectors = np.array([vector for _, vector in listed])
-
-    def best_of(part: pd.DataFrame) -> pd.DataFrame:
-        scores, everyone = np.stack(part["vector"]) @ vectors.T, np.arange(len(part))
-        owners = everyone.repeat(part["owned"].map(len))
-        scores[owners, np.searchsorted(-ids, -np.concatenate(part["owned"].tolist()))] = -np.inf
+def _best_in_blocks(
+    customers: DataFrame, items: DataFrame, histories: DataFrame, blocks: range, k: int
+) -> DataFrame:
+    """Each customer's ``k`` best new items of each block. A task scores a tile against a block."""
+
+    def choose(asking: pd.DataFrame, offered: pd.DataFrame) -> pd.DataFrame:
+        if asking.empty or offered.empty:
+            return pd.DataFrame()
+        offered = offered.sort_values("item_id", ascending=False)
+        ids, everyone = offered["item_id"].to_numpy(), np.arange(len(asking))
+        scores = np.stack(asking["vector"], dtype=float) @ np.stack(offered["vector"]).T
+        owners = everyone.repeat(asking["owned"].map(len))
+        scores[owners, np.searchsorted(-ids, -np.concatenate(asking["owned"].tolist()))] = -np.inf
         places = []
-        for rank in range(1, k + 1):
-            best = scores.argmax(axis=1)
-            chosen = {"rank": rank, "rec_id": ids[best], "score": scores[everyone, best]}
-            places.append(part[["customer_id"]].assign(**chosen))
-            scores[everyone, best] = -np.inf
+        for _ in range(k):
+            top = scores.argmax(axis=1)
+            chosen = {"rec_id": ids[top], "score": scores[everyone, top]}
+            places.append(asking[["customer_id"]].assign(**chosen)[np.isfinite(chosen["score"])])
+            scores[everyone, top] = -np.inf
         return pd.concat(places)
 
-    def choose(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for start in range(0, len(batch), _CUSTOMERS_AT_ONCE):
-                yield best_of(batch.iloc[start : start + _CUSTOMERS_AT_ONCE])
-
-    rows = customers.selectExpr("customer_id", "vector", "coalesce(owned, array()) AS owned")
-    return rows.mapInPandas(choose, _SUGGESTIONS)
-
-
-def _from_catalog(
-    customers: DataFrame, factors: Factors, histories: DataFrame, k: int
-) -> DataFrame:
-    """The ``k`` most bought items that each customer lacks, in the order of their prediction."""
-    scored = (
-        unbought_best_sellers(histories, customers, k)
-        .join(factors.items.toDF("rec_id", "item_vector"), "rec_id")
-        .join(customers, "customer_id")
-        .withColumn("score", dot("vector", "item_vector"))
+    n_tiles = customers.count() // _CUSTOMERS_PER_TILE + 1
+    items = items.where(F.col("block").between(blocks[0], blocks[-1]))
+    owned = (
+        skewed_join(histories, items.select("item_id", "block"), ["item_id"])
+        .groupBy("customer_id", "block")
+        .agg(F.collect_list("item_id").alias("owned"))
     )
-    best = top_per_group(scored, ["customer_id"], best_first(), k)
-    return best.select("customer_id", "rank", "rec_id", "score")
+    requests = (
+        customers.selectExpr("*", f"explode(sequence({blocks[0]}L, {blocks[-1]}L)) AS block")
+        .join(owned, ["customer_id", "block"], "left")
+        .withColumn("owned", F.expr("coalesce(owned, array())"))
+        .withColumn("tile", F.expr(f"pmod(xxhash64(customer_id), {n_tiles})"))
+    )
+    offers = items.selectExpr("*", f"explode(sequence(0L, {n_tiles - 1}L)) AS tile")
+    tiles = requests.groupBy("block", "tile").cogroup(offers.groupBy("block", "tile"))
+    return tiles.applyInPandas(choose, "customer_id long, rec_id long, score double")

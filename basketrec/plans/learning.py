@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 
 from basketrec.functions.scores import as_column, builtin_models, cosine
 from basketrec.functions.times import Moment
-from basketrec.operators.baskets import holdout_baskets
+from basketrec.operators.baskets import holdout_baskets, order_baskets
 from basketrec.operators.blend import fit_blend, with_model_scores
 from basketrec.operators.communities import cosine_links, find_communities, modularity
-from basketrec.operators.counts import order_stats
+from basketrec.operators.counts import count_baskets, order_stats
 from basketrec.operators.embeddings import item_vectors, nearest_items
 from basketrec.operators.evaluation import average_matches, match_cases, pack_lists
 from basketrec.operators.factors import Factors, factorize, suggest_new_items
@@ -42,11 +42,11 @@ def learn_item_neighbours(
     orders: OrderTables, store: ModelStore, size: int = 64, k: int = LIST_LENGTH
 ) -> DataFrame:
     """Store ``item_vectors`` for all co-bought items, and list each one's ``k`` nearest."""
-    stats, weight = order_stats(orders).stored(), as_column(cosine().ranking.together)
-    # A bulk order says little about any two of its items, so it alone makes no link.
-    links = stats.listed_partners().select("item_id", "rec_id", weight.alias("weight"))
-    co_bought = links.select("item_id").union(stats.items.where("bulk_mask != 0").select("item_id"))
-    [vectors] = store.save_learned({"item_vectors": item_vectors(co_bought, links, size)})
+    baskets = order_baskets(orders).stored()
+    [vectors] = store.save_learned({"item_vectors": item_vectors(baskets, size)})
+    # An item's strongest partners are likely neighbours, so the search looks at them as well.
+    weight = as_column(cosine().ranking.together).alias("weight")
+    links = count_baskets(baskets).stats().listed_partners().select("item_id", "rec_id", weight)
     strongest = top_per_group(links, ["item_id"], best_first("weight"), 2 * k)
     return nearest_items(vectors, size, strongest, k)
 

@@ -9,8 +9,10 @@ import numpy as np
 import pytest
 
 from basketrec import ModelStore, Shop
-from basketrec.operators import factors
+from basketrec.operators.baskets import order_baskets
 from basketrec.operators.blend import Blend
+from basketrec.operators.embeddings import item_vectors
+from basketrec.operators.factors import Factors, suggest_new_items
 from basketrec.plans.learning import learn_customer_lists, learn_item_neighbours, learn_score_blend
 from basketrec.queries import baskets_sql, jobs_sql, learning, lists_sql
 from basketrec.settings import MODEL_NAMES
@@ -71,6 +73,21 @@ def test_item_neighbours_are_near_and_truly_similar(any_shop, store):
     assert np.mean(true) >= 0.6 * best
 
 
+def test_item_vectors_do_not_depend_on_how_baskets_are_split(spark, splitting_spark, odd_shop):
+    whole, split = (
+        dict(rows_of(item_vectors(order_baskets(Shop(session, odd_shop).train))))
+        for session in (spark, splitting_spark)
+    )
+    assert split == {item: pytest.approx(vector, abs=1e-5) for item, vector in whole.items()}
+
+
+def test_items_seen_only_in_bulk_orders_get_neighbours_from_their_own_order(spark, store):
+    orders = paid_orders(spark, [range(first, 4004, 4) for first in range(4)])
+    lists = ranked_lists(learn_item_neighbours(orders, store))
+    assert len(lists) == 4004
+    assert all(item % 4 == seed % 4 for seed, entries in lists.items() for item in entries)
+
+
 def test_item_neighbours_run_out_in_a_tiny_shop(spark, store):
     lists = ranked_lists(learn_item_neighbours(paid_orders(spark, [[1, 2], [3, 4], [5]]), store))
     assert {seed: set(entries) | {seed} for seed, entries in lists.items()} == dict.fromkeys(
@@ -105,14 +122,30 @@ def test_customer_lists_are_new_and_rival_best_sellers(request, spark, store, fo
     assert found.quality >= 0.5 * found.baseline
 
 
-def test_a_customer_who_owns_the_shortlist_is_served_from_the_rest(spark, store, monkeypatch):
-    monkeypatch.setattr(factors, "_LEADERS_PER_END", 1)
+def test_a_customer_who_owns_nearly_everything_is_served_the_rest(spark, store):
     orders = paid_orders(spark, [range(20), *[range(10)] * 3, range(20, 23), range(23)])
     lists = ranked_lists(learn_customer_lists(orders, orders, store, size=2).rows)
     assert set(lists[1]) == {20, 21, 22}
     assert [len(lists.get(customer, ())) for customer in range(2, 7)] == [5, 5, 5, 5, 0]
 
 
+def test_suggestions_are_the_dense_top_five_of_a_large_catalog(spark):
+    rng = np.random.default_rng(0)
+    items = rng.normal(size=(3000, 8)) * rng.lognormal(0, 0.5, (3000, 1))
+    items, customers = items.astype(np.float32), rng.normal(size=(40, 8)).astype(np.float32)
+    customers[2] = 0
+    owned = rng.random((40, 3000)) < np.array([0.997, 0.9] + [0.01] * 38)[:, None]
+    learned = Factors(
+        frame(spark, enumerate(customers), "customer_id long, vector array<float>"),
+        frame(spark, enumerate(items), "item_id long, vector array<float>"),
+    )
+    histories = frame(spark, np.argwhere(owned).tolist(), "customer_id long, item_id long")
+    lists = ranked_lists(suggest_new_items(learned, histories, 5, block_size=100))
+    scores = np.where(owned, -np.inf, customers.astype(float) @ items.T)
+    dense = np.argsort(scores, kind="stable")[:, :-6:-1]
+    assert [list(entries) for entries in lists.values()] == dense.tolist()
+
+
 def test_the_blend_holds_up_on_orders_it_never_saw(spark, larger_shop, store):
     shop = Shop(spark, larger_shop)
     found = learn_score_blend(shop.train, shop.test, store)
