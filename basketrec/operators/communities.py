@@ -17,11 +17,9 @@ from basketrec.operators.groups import skewed_join
 from basketrec.operators.pairs import both_directions
 from basketrec.sources.scratch import LoopState, materialize
 
-_SWEEPS_PER_LEVEL = 4
 # Nodes that all move at once chase each other, so only a share may move in one sweep. The share
-# halves after a level that made things worse, down to a floor.
+# halves after a sweep that did not help; a node that moves alone always does.
 _MOVING_SHARE = 0.75
-_MIN_MOVING_SHARE = 0.1
 
 
 def cosine_links(stats: PairStats, min_count: int = 2) -> DataFrame:
@@ -34,25 +32,21 @@ def cosine_links(stats: PairStats, min_count: int = 2) -> DataFrame:
 def find_communities(items: DataFrame, links: DataFrame, min_gain: float = 0.005) -> DataFrame:
     """Each item's ``community_id``, the smallest id in it. Every community is connected.
 
-    The search ends with the first level that raises modularity by less than ``min_gain``.
+    A level's sweeps go on until all nodes together could raise modularity by less than
+    ``min_gain``, and the search ends with the first level that raises it by less than that.
     """
+    if min_gain <= 0:
+        raise ValueError(f"min_gain must be positive, got {min_gain!r}")
     graph = both_directions(links)
     members = items.selectExpr("item_id", "item_id AS community")
     quality, total = _measure(graph)
-    share = _MOVING_SHARE
-    for level in count():
-        if not total or share < _MIN_MOVING_SHARE:
-            break
-        placed = _move_nodes(graph, total, share, level)
-        coarser = materialize(_contract(graph, placed))
-        gain = _measure(coarser)[0] - quality
-        if gain < -1e-9:
-            share /= 2
-            continue
+    for level in count() if total else ():
+        placed = _move_nodes(graph, total, min_gain, level)
+        graph = materialize(_contract(graph, placed))
         moved = members.join(placed.toDF("community", "merged"), "community", "left")
         members = moved.selectExpr("item_id", "coalesce(merged, community) AS community")
-        graph, quality = coarser, quality + gain
-        if gain < min_gain:
+        quality, before = _measure(graph)[0], quality
+        if quality - before < min_gain:
             break
 
     # A community falls apart when its connecting nodes leave. Splitting it can only help.
@@ -86,18 +80,31 @@ def _contract(graph: DataFrame, members: DataFrame) -> DataFrame:
     return between.agg(F.sum("weight")).toDF("item_id", "rec_id", "weight")
 
 
-def _move_nodes(graph: DataFrame, total: float, share: float, level: int) -> DataFrame:
-    """``(item_id, community)`` after a few sweeps that start with every node alone."""
-    state = LoopState()
+def _move_nodes(graph: DataFrame, total: float, min_gain: float, level: int) -> DataFrame:
+    """``(item_id, community)`` once sweeps that start with every node alone have settled."""
+
+    def weigh(nodes: DataFrame, state: LoopState) -> tuple[DataFrame, float, float]:
+        weighed = state.advance(_best_moves(graph, nodes, total))
+        standing, hoped = weighed.selectExpr("sum(standing)", "sum(best - standing)").first()
+        return weighed, standing / total, 2 * hoped / total
+
     degrees = graph.groupBy("item_id").agg(F.sum("weight").alias("degree"))
-    nodes = state.advance(degrees.withColumn("community", F.col("item_id")))
-    for sweep in range(_SWEEPS_PER_LEVEL):
-        may_move = f"pmod(xxhash64(item_id, {level}, {sweep}), 1000) < {1000 * share}"
-        nodes = state.advance(_sweep(graph, nodes, total, may_move))
-    return nodes.select("item_id", "community")
+    kept, tried, share = LoopState(), LoopState(), _MOVING_SHARE
+    nodes, quality, hoped = weigh(degrees.withColumn("community", F.col("item_id")), kept)
+    for sweep in count():
+        if hoped < min_gain:
+            return nodes.select("item_id", "community")
+        may_move = f"xxhash64(item_id, {level}, {sweep}) / {2.0**64!r}D + 0.5 < {share!r}D"
+        moved = f"IF({may_move}, target, community) AS community"
+        outcome = weigh(nodes.selectExpr("item_id", "degree", moved), tried)
+        if outcome[1] > quality + 1e-12:
+            (nodes, quality, hoped), kept, tried = outcome, tried, kept
+        elif not nodes.where(f"{may_move} AND target != community").isEmpty():
+            share /= 2
 
 
-def _sweep(graph: DataFrame, nodes: DataFrame, total: float, may_move: str) -> DataFrame:
+def _best_moves(graph: DataFrame, nodes: DataFrame, total: float) -> DataFrame:
+    """Each node's best ``target``, and its part in modularity there and where it stands."""
     communities = nodes.groupBy("community").agg(
         F.sum("degree").alias("volume"), F.expr("count(*) = 1 AS is_alone")
     )
@@ -122,7 +129,12 @@ def _sweep(graph: DataFrame, nodes: DataFrame, total: float, may_move: str) -> D
     swaps = "is_alone AND target_is_alone AND (target_volume, target) < (volume, community)"
     gain = f"pull - degree * (target_volume - IF(stays, degree, 0)) / {total!r}D"
     return (
-        options.where(f"stays OR ({may_move} AND NOT ({swaps}))")
-        .groupBy("item_id", "degree")
-        .agg(F.expr(f"max_by(target, struct({gain}, stays, target)) AS community"))
+        options.where(f"stays OR NOT ({swaps})")
+        .withColumn("gain", F.expr(gain))
+        .groupBy("item_id", "degree", "community")
+        .agg(
+            F.expr("max_by(target, struct(gain, stays, target)) AS target"),
+            F.expr("max(gain) AS best"),
+            F.expr("max(gain) FILTER (WHERE stays) AS standing"),
+        )
     )
