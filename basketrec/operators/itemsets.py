@@ -11,7 +11,7 @@ from basketrec.functions.scores import as_column, lift
 from basketrec.operators.baskets import Baskets
 from basketrec.operators.bulk import set_aside_bulk
 from basketrec.operators.counts import Counts, count_all, count_items, count_pairs
-from basketrec.operators.groups import with_summary
+from basketrec.operators.groups import skewed_join, with_summary
 from basketrec.operators.pairs import pairs_within
 from basketrec.sources.scratch import materialize
 
@@ -20,33 +20,50 @@ def frequent_sets(baskets: Baskets, min_baskets: int = 10) -> DataFrame:
     """Every set of one or more items that at least ``min_baskets`` baskets hold in full.
 
     Sets grow by one item per pass. Within an order, the frequent sets that differ only in their
-    last item form a smaller basket, and its pairs are the candidates of the next size. No table of
-    items or candidates has to fit in one place.
+    last item form a smaller basket, and its pairs are the candidates of the next size. Before
+    single pairs are shuffled, items that can be in no larger set are dropped and equal baskets are
+    merged. No table of items or candidates has to fit in one place.
 
     Returns:
         ``item_ids`` (ascending), ``n_items``, ``n_baskets`` and ``support``.
     """
     if min_baskets < 1:
         raise ValueError(f"min_baskets must be at least 1, got {min_baskets!r}")
-    baskets, key = baskets.stored(), baskets.key
+    baskets = baskets.stored()
     # With fewer than min_baskets baskets set aside, every frequent set is in some other.
     level, bulk = set_aside_bulk(baskets, at_most=min_baskets - 1)
-    # A set is a ``prefix`` and its last item, ``item_id``.
-    item_ids = F.expr("concat(prefix, array(item_id))")
-    held, levels = level.items(*key).withColumn("prefix", F.expr("array_repeat(item_id, 0)")), []
-    while True:
-        counted = held.groupBy("prefix", "item_id").agg(F.count("*").alias("n_baskets"))
+    # A set is a ``prefix`` and its last item, ``item_id``. A basket stands for ``weight`` orders.
+    item_ids, key = F.expr("concat(prefix, array(item_id))"), [*baskets.key, "weight", "prefix"]
+    level = level.with_fact("prefix", F.expr("slice(items, 1, 0)")).with_fact("weight", F.lit(1))
+
+    def frequent_among(held: DataFrame) -> DataFrame:
+        counted = held.groupBy("prefix", "item_id").agg(F.sum("weight").alias("n_baskets"))
         if bulk:
+            hopeful = counted.where(F.col("n_baskets") + len(bulk.heads) >= min_baskets)
             in_full = F.expr("n_baskets + bit_count(shared_mask)")
-            counted = bulk.with_set_mask(counted, item_ids).withColumn("n_baskets", in_full)
-        frequent = materialize(counted.where(F.col("n_baskets") >= min_baskets))
-        levels.append(frequent)
-        if frequent.isEmpty():
+            counted = bulk.with_set_mask(hopeful, item_ids).withColumn("n_baskets", in_full)
+        return materialize(counted.where(F.col("n_baskets") >= min_baskets))
+
+    def narrowed(source: Baskets, held: DataFrame, wanted: DataFrame, min_size: int) -> Baskets:
+        kept = source.repack(skewed_join(held, wanted, ["prefix", "item_id"], "left_semi"), key)
+        return kept.where(F.col("basket_size") >= min_size).transform(_merge_equal).stored()
+
+    def longer(source: Baskets) -> DataFrame:
+        pairs = pairs_within(source, *key)
+        return pairs.withColumns({"prefix": item_ids, "item_id": F.col("rec_id")}).drop("rec_id")
+
+    levels = [frequent_among(level.items(*key))]
+    level = narrowed(level, level.where("basket_size > 1").items(*key), levels[0], 2)
+    while True:
+        levels.append(frequent_among(longer(level)))
+        # Each of three items that are frequent together is in two frequent pairs.
+        ends = "explode(array(element_at(prefix, -1), item_id)) AS item_id"
+        members = levels[-1].selectExpr("slice(prefix, 1, size(prefix) - 1) AS prefix", ends)
+        promising = materialize(members.groupBy("prefix", "item_id").count().where("count > 1"))
+        if promising.isEmpty():
             break
-        survivors = held.join(frequent, ["prefix", "item_id"], "left_semi")
-        level = level.repack(survivors, [*key, "prefix"]).where("basket_size > 1").stored()
-        longer = pairs_within(level, *key, "prefix")
-        held = longer.withColumns({"prefix": item_ids, "item_id": F.col("rec_id")})
+        level = narrowed(level, level.where("basket_size > 2").items(*key), promising, 3)
+        level = narrowed(level, longer(level), levels[-1], 2)
 
     sets = reduce(DataFrame.unionByName, levels).select(item_ids.alias("item_ids"), "n_baskets")
     return with_summary(sets, count_all(baskets).toDF("n_all")).selectExpr(
@@ -54,6 +71,16 @@ def frequent_sets(baskets: Baskets, min_baskets: int = 10) -> DataFrame:
     )
 
 
+def _merge_equal(chunks: DataFrame) -> DataFrame:
+    """Whole baskets with the same prefix and items as one of them, with their summed weight."""
+    rest = F.struct(*chunks.drop("prefix", "items", "weight").columns)
+    return (
+        chunks.groupBy("prefix", "items", F.when(F.col("n_chunks") > 1, rest))
+        .agg(F.sum("weight").alias("weight"), F.min(rest).alias("rest"))
+        .select("prefix", "items", "weight", "rest.*")
+    )
+
+
 def association_rules(sets: DataFrame, min_confidence: float = 0.1) -> DataFrame:
     """Rules "orders with ``given_ids`` also hold ``rec_id``", from :func:`frequent_sets`."""
     given = sets.selectExpr("item_ids AS given_ids", "n_baskets AS n_given")
