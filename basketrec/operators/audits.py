@@ -13,6 +13,7 @@ from basketrec.operators.baskets import SLICES, Baskets
 from basketrec.operators.counts import PairStats
 from basketrec.operators.groups import label_grid, skewed_join
 from basketrec.operators.ranking import list_rows, rank_lists
+from basketrec.operators.temporal import bought_within_a_day, purchase_days
 
 
 def list_agreement(packed: DataFrame, names: Sequence[str]) -> DataFrame:
@@ -146,16 +147,6 @@ def conversions(answers: DataFrame, purchases: DataFrame) -> DataFrame:
         purchases: Paid lines.
     """
     key = ["customer_id", "product_id", "day"]
-    bought = (
-        purchases.selectExpr("customer_id", "product_id", "date_created AS dt")
-        .dropna()
-        .withColumn("day", F.expr("explode(array(date(dt), date(dt) - 1))"))
-        .groupBy(*key)
-        .agg(
-            F.expr("max(dt) FILTER (WHERE date(dt) = day) AS last_that_day"),
-            F.expr("min(dt) FILTER (WHERE date(dt) > day) AS first_next_day"),
-        )
-    )
     shown = answers.dropna(subset=["customer_id", "product_id", "viewed_at"]).selectExpr(
         "customer_id",
         "viewed_at",
@@ -163,10 +154,10 @@ def conversions(answers: DataFrame, purchases: DataFrame) -> DataFrame:
         "is_fallback",
         "posexplode(rec_ids) AS (_at, product_id)",
     )
-    converted = "last_that_day > viewed_at OR first_next_day <= viewed_at + INTERVAL 24 HOURS"
+    converted = bought_within_a_day("viewed_at", "viewed_at")
     return (
-        skewed_join(shown, bought, key, "left")
+        skewed_join(shown, purchase_days(purchases), key, "left")
         .groupBy("is_fallback", F.expr("_at + 1 AS rank_item"))
-        .agg(F.count("*").alias("n_shown"), F.expr(f"count_if({converted}) AS n_converted"))
+        .agg(F.count("*").alias("n_shown"), F.count_if(converted).alias("n_converted"))
         .withColumn("conversion_rate", F.expr("n_converted / n_shown"))
     )

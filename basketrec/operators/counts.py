@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
@@ -9,11 +10,13 @@ from pyspark.sql import functions as F
 
 from basketrec.operators.baskets import Baskets, order_baskets
 from basketrec.operators.bulk import KIND, Bulk, kind_pairs, set_aside_bulk, shared_bulk, spell_out
-from basketrec.operators.groups import best_first, top_per_group, with_summary
+from basketrec.operators.groups import best_first, skewed_join, top_per_group, with_summary
 from basketrec.operators.pairs import pairs_within
 from basketrec.sources.scratch import materialize
 from basketrec.sources.shop import OrderTables
 
+_PROFILE = ("co_count", "seed_freq", "rec_freq", "n_baskets", "max_freq")
+
 
 @dataclass(frozen=True)
 class Counts:
@@ -121,12 +124,37 @@ class PairStats:
 
     def all_partners(self, condition: Column | str = "true") -> DataFrame:
         """Like :meth:`listed_partners`, for all co-bought pairs whose counts meet the condition."""
+        return self._chosen_partners(lambda rows: rows.where(condition))
+
+    def count_profiles(self) -> DataFrame:
+        """``n_pairs``: how many ordered co-bought pairs have each combination of counts.
+
+        Every score is a function of these, so this stands for all pairs without listing any.
+        """
+        profile = [*self.scope, *_PROFILE]
+        rows = self.listed_partners().select(*profile, F.lit(1).alias("n_pairs"))
+        if self.implied is not None:
+            # Count all bulk pairs by kind, then take back those that are listed too.
+            alike = self.candidates().groupBy(*self.scope, "rec_kind").count()
+            implied = self.implied.join(alike, [*self.scope, "rec_kind"])
+            in_bulk = self.pairs.withColumn("co_count", F.bit_count("shared_mask"))
+            twice = replace(self, pairs=in_bulk.where("co_count > 0")).listed_partners()
+            rows = rows.union(implied.selectExpr(*profile, "n_seeds * count"))
+            rows = rows.union(twice.selectExpr(*profile, "-1"))
+        return rows.groupBy(*profile).agg(F.sum("n_pairs").alias("n_pairs")).where("n_pairs > 0")
+
+    def partners_with(self, profiles: DataFrame) -> DataFrame:
+        """The co-bought pairs that have one of some :meth:`count_profiles`, with its columns."""
+        profile = [*self.scope, *_PROFILE]
+        return self._chosen_partners(lambda rows: skewed_join(rows, profiles, profile))
+
+    def _chosen_partners(self, choose: Callable[[DataFrame], DataFrame]) -> DataFrame:
         listed = self.listed_partners()
         if self.implied is None:
-            return listed.where(condition)
-        implied = spell_out(self.implied.where(condition), self.items, self.scope)
+            return choose(listed)
+        implied = spell_out(choose(self.implied), self.items, self.scope)
         unlisted = implied.join(listed, [*self.scope, "item_id", "rec_id"], "left_anti")
-        return listed.where(condition).unionByName(unlisted)
+        return choose(listed).unionByName(unlisted)
 
     def candidates(self) -> DataFrame:
         """Every catalog item as ``rec_id``, as the input of ``Score.apart``."""

@@ -55,6 +55,23 @@ def number_rows(df: DataFrame, group: Sequence[str], order: Order, position: str
     return rows.join(shifts, piece).select(*df.columns, F.expr("_row + _shift").alias(position))
 
 
+def running_totals(
+    df: DataFrame, group: Sequence[str], order: Order, weight: str, total: str
+) -> DataFrame:
+    """Like :func:`number_rows`, but summing the column ``weight`` up to and with each row."""
+    piece = [*group, "_range"]
+    ranged = materialize(df).repartitionByRange(*group, *order)
+    rows = materialize(ranged.withColumn("_range", F.spark_partition_id()))
+    so_far = F.sum("_size").over(Window.partitionBy(*group).orderBy("_range"))
+    starts = (
+        rows.groupBy(*piece)
+        .agg(F.sum(weight).alias("_size"))
+        .select(*piece, (so_far - F.col("_size")).alias("_start"))
+    )
+    within = F.sum(weight).over(Window.partitionBy(*piece).orderBy(*order))
+    return rows.join(starts, piece).select(*df.columns, (within + F.col("_start")).alias(total))
+
+
 def skewed_join(
     rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str = "inner"
 ) -> DataFrame:

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from basketrec.functions.scores import Model, as_column
 from basketrec.operators.baskets import Baskets
-from basketrec.operators.counts import PairStats, count_items, count_pairs
-from basketrec.operators.groups import skewed_join
+from basketrec.operators.bulk import set_aside_bulk
+from basketrec.operators.counts import Counts, PairStats, count_all, count_items, count_pairs
+from basketrec.operators.groups import running_totals, skewed_join
 from basketrec.operators.pairs import pairs_within
 from basketrec.sources.scratch import materialize
 
@@ -74,49 +75,78 @@ def heavy_pairs(baskets: Baskets, min_share: float = 1e-4) -> DataFrame:
     )
 
 
-def similar_items(baskets: Baskets, min_cosine: float = 0.3, sketch_size: int = 1000) -> DataFrame:
+def similar_items(baskets: Baskets, min_cosine: float = 0.3, tolerance: float = 0.1) -> DataFrame:
     """Nearly all pairs ``item_id < rec_id`` with a cosine of ``min_cosine`` or more.
 
-    An item is represented by its about ``sketch_size`` baskets of smallest hash, so a best seller
-    costs no more than any other item. All items use the same hash, so two sketches overlap as the
-    items do. ``est_cosine`` is exact for items that fit their sketch and otherwise has a standard
-    error of at most ``sketch_size ** -0.5``; pairs within that of the threshold are kept too.
+    An item is represented by its baskets of smallest hash, so a best seller costs no more than any
+    other item. All items use the same hash, so two sketches overlap as the items do. They are large
+    enough to put ``tolerance`` three standard errors from ``est_cosine``, which is exact for items
+    that fit their sketch; other pairs within one standard error of the threshold are kept too.
+
+    Items whose frequencies are too far apart for such a cosine are never counted as a pair, and
+    pairs that meet only in bulk baskets are judged by kind before they are listed.
     """
+    sketch_size = (3 / tolerance) ** 2
     baskets = baskets.stored()
-    items = materialize(count_items(baskets))
-    draw = F.shiftrightunsigned(F.xxhash64(*baskets.key), 11) / 2**53
-    rows = baskets.items(*baskets.key).join(items, "item_id")
-    sketches = baskets.repack(rows.where(draw * F.col("freq") < sketch_size), baskets.key)
+    listed, bulk = set_aside_bulk(baskets)
+    no_pairs = count_pairs(baskets.whole()).limit(0)
+    stats = Counts(count_all(baskets), count_items(baskets), no_pairs, bulk=bulk).stats()
 
-    rarer, commoner = F.least("freq", "rec_freq"), F.greatest("freq", "rec_freq")
-    shared = F.least(F.col("co_count") * F.greatest(commoner / sketch_size, F.lit(1.0)), rarer)
-    margin = F.when(commoner > sketch_size, sketch_size**-0.5).otherwise(1e-9)
-    return (
-        count_pairs(sketches)
-        .join(items, "item_id")
-        .join(items.toDF("rec_id", "rec_freq"), "rec_id")
-        .withColumn("est_cosine", shared / F.sqrt(rarer.cast("double") * commoner))
+    # Sorted by frequency, a basket pairs each item with the commoner ones.
+    draw = F.shiftrightunsigned(F.xxhash64(*baskets.key), 11) / 2**53
+    rows = skewed_join(listed.items(*baskets.key), stats.items, ["item_id"])
+    rows = rows.where(draw * F.col("freq") < sketch_size)
+    rows = rows.select(*baskets.key, F.struct("freq", "item_id", "bulk_mask").alias("item_id"))
+    rarer, commoner = F.col("rarer"), F.col("commoner")
+    scaled = F.col("count") * F.greatest(commoner / sketch_size, F.lit(1.0))
+    margin = F.when(commoner > sketch_size, tolerance / 3).otherwise(1e-9)
+    found = (
+        pairs_within(listed.repack(rows, baskets.key))
+        .selectExpr(
+            "least(item_id.item_id, rec_id.item_id) AS item_id",
+            "greatest(item_id.item_id, rec_id.item_id) AS rec_id",
+            "double(item_id.freq) AS rarer",
+            "double(rec_id.freq) AS commoner",
+            "bit_count(item_id.bulk_mask & rec_id.bulk_mask) AS in_bulk",
+        )
+        .where(F.sqrt(rarer / commoner) >= min_cosine - 1e-9)
+        .groupBy("item_id", "rec_id", "rarer", "commoner", "in_bulk")
+        .count()
+        .withColumn("shared", F.least(scaled + F.col("in_bulk"), rarer))
+        .withColumn("est_cosine", F.col("shared") / F.sqrt(rarer * commoner))
         .where(F.col("est_cosine") >= min_cosine - margin)
         .select("item_id", "rec_id", "est_cosine")
     )
+    if not bulk:
+        return found
+    cosine = F.expr("co_count / sqrt(seed_freq * rec_freq)")
+    implied = stats.all_partners(cosine >= min_cosine - 1e-9).where("item_id < rec_id")
+    both = found.union(implied.select("item_id", "rec_id", cosine))
+    return both.groupBy("item_id", "rec_id").agg(F.max("est_cosine").alias("est_cosine"))
 
 
 def score_quantiles(
-    stats: PairStats, models: Sequence[Model], percents: Sequence[int], accuracy: int = 10_000
+    stats: PairStats, models: Sequence[Model], percents: Sequence[int]
 ) -> DataFrame:
     """``est_score`` per ``model`` and ``pct``, over the ranking scores of all co-bought pairs.
 
-    Each estimate is a real score, at most ``1 / accuracy`` of the pairs away from its place.
+    Pairs with the same counts are scored once and weighed by their number. That leaves so few
+    scores that their quantiles can be read exactly.
     """
-    shares = F.lit([percent / 100 for percent in percents])
-    sketches = [
-        F.percentile_approx(as_column(model.ranking.together), shares, accuracy).alias(model.name)
-        for model in models
-    ]
+    scores = [as_column(model.ranking.together).alias(model.name) for model in models]
+    levels = (
+        stats.count_profiles()
+        .select("n_pairs", *scores)
+        .unpivot("n_pairs", None, "model", "est_score")
+        .groupBy("model", "est_score")
+        .agg(F.sum("n_pairs").alias("n_pairs"))
+    )
+    placed = running_totals(levels, ["model"], ["est_score"], "n_pairs", "last_place")
+    totals = placed.groupBy("model").agg(F.sum("n_pairs").alias("n"))
     return (
-        stats.all_partners()
-        .agg(*sketches)
-        .unpivot([], None, "model", "scores")
-        .selectExpr("model", "posexplode(scores) AS (_at, est_score)")
-        .select("model", F.get(F.lit(list(percents)), "_at").alias("pct"), "est_score")
+        placed.join(F.broadcast(totals), "model")
+        .withColumn("pct", F.explode(F.lit(list(percents))))
+        .withColumn("place", F.expr("greatest(ceil(double(n) * pct / 100), 1)"))
+        .where("last_place - n_pairs < place AND place <= last_place")
+        .select("model", "pct", "est_score")
     )

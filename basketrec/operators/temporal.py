@@ -1,16 +1,22 @@
-"""Co-purchases over time: decay, trends, what is bought next, and browsing sessions."""
+"""Co-purchases over time: decay, trends, what is bought next or instead, and browsing sessions."""
 
 from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketrec.functions.times import Moment, shop_time, whole_spans
-from basketrec.operators.baskets import Baskets, pack_baskets
-from basketrec.operators.bulk import set_aside_bulk
-from basketrec.operators.groups import best_first, number_rows, top_per_group, with_summary
+from basketrec.operators.baskets import Baskets, chunk_size, pack_baskets
+from basketrec.operators.bulk import MAX_BULK_BASKETS, set_aside_bulk
+from basketrec.operators.groups import (
+    best_first,
+    number_rows,
+    skewed_join,
+    top_per_group,
+    with_summary,
+)
 from basketrec.operators.pairs import both_directions, pairs_across, pairs_within
 from basketrec.operators.ranking import LIST_COLUMNS
 from basketrec.settings import CUTOFF, LIST_LENGTH, MIN_SCORE
@@ -81,17 +87,103 @@ def next_order_lists(baskets: Baskets, k: int = LIST_LENGTH) -> DataFrame:
     visits = number_rows(known.heads(), ["customer_id"], ["date_created", "order_id"], "visit")
     visits = visits.select("order_id", "visit")
     numbered = known.transform(lambda chunks: chunks.join(visits, "order_id")).stored()
-    following = numbered.with_fact("visit", F.col("visit") - 1)
-    transitions = (
-        pairs_across(numbered, following, ["customer_id", "visit"])
-        .where("item_id != rec_id")
-        .groupBy("item_id", "rec_id")
-        .agg(F.count("*").alias("n_transitions"))
-    )
+    following, step = numbered.with_fact("visit", F.col("visit") - 1), ["customer_id", "visit"]
+
+    bit = _bulk_steps(numbered, following, step)
+    listed = numbered if bit is None else numbered.where(bit == 0)
+    pairs = pairs_across(listed, following, step).withColumn("n_transitions", F.lit(1))
+    if bit is not None:
+        # Pairs that meet only in the same bulk steps tie, so their largest ids are enough.
+        before = _step_masks(numbered, bit).toDF("item_id", "from_mask")
+        after = _step_masks(following, bit).toDF("rec_id", "to_mask")
+        leaders = top_per_group(after, ["to_mask"], [F.desc("rec_id")], k + 1)
+        offers = with_summary(before, leaders.agg(F.collect_list("rec_id").alias("leaders")))
+        pairs = pairs.union(offers.selectExpr("item_id", "explode(leaders)", "0"))
+    pairs = pairs.where("item_id != rec_id").groupBy("item_id", "rec_id")
+    transitions = pairs.agg(F.sum("n_transitions").alias("n_transitions"))
+    if bit is not None:
+        in_full = F.expr("n_transitions + bit_count(coalesce(from_mask & to_mask, 0))")
+        marked = skewed_join(transitions, before, ["item_id"], "left")
+        marked = skewed_join(marked, after, ["rec_id"], "left")
+        transitions = marked.withColumn("n_transitions", in_full).where("n_transitions > 0")
     best = top_per_group(transitions, ["item_id"], best_first("n_transitions"), k)
     return best.select("item_id", "rank", "rec_id", "n_transitions")
 
 
+def _bulk_steps(earlier: Baskets, later: Baskets, step: list[str]) -> Column | None:
+    """A bit for each of the few steps with the most pairs, 0 for others; None if all are small."""
+    if not earlier.is_split:
+        return None
+    sizes = earlier.heads().join(later.heads().selectExpr(*step, "basket_size AS next_size"), step)
+    n_pairs = F.expr("bigint(basket_size) * next_size")
+    large = sizes.where(n_pairs > chunk_size(sizes.sparkSession) ** 2)
+    largest = large.orderBy(n_pairs.desc(), *step).select(*step).take(MAX_BULK_BASKETS)
+    bit = F.lit(0)
+    for place, key in enumerate(largest):
+        bit = F.when(F.array(*step) == F.lit(list(key)), 1 << place).otherwise(bit)
+    return bit if largest else None
+
+
+def _step_masks(baskets: Baskets, bit: Column) -> DataFrame:
+    members = baskets.with_fact("bit", bit).where("bit != 0").items("bit")
+    return materialize(members.groupBy("item_id").agg(F.sum("bit").alias("mask")))
+
+
+def substitute_lists(
+    views: DataFrame, purchases: DataFrame, categories: DataFrame, k: int = LIST_LENGTH
+) -> DataFrame:
+    """For each item, what most customers bought from its category within 24 hours of viewing it.
+
+    A view that leads to the item itself counts for nothing. The 24 hours cover the end of the
+    view's day and the start of the next, so views and purchases are first reduced to the first and
+    last of each day, and then meet in an equi-join.
+
+    Args:
+        purchases: Paid lines.
+        categories: ``(item_id, category)``.
+    """
+    day = ["customer_id", "day"]
+    bought = purchase_days(purchases).withColumnRenamed("product_id", "item_id")
+    bought = materialize(skewed_join(bought, categories, ["item_id"]))
+    seen = views.selectExpr("customer_id", "product_id item_id", "viewed_at", "date(viewed_at) day")
+    passed_over = (
+        skewed_join(seen.dropna(), bought.drop("category"), [*day, "item_id"], "left")
+        .where(~bought_within_a_day("viewed_at", "viewed_at"))
+        .groupBy(*day, "item_id")
+        .agg(F.min("viewed_at").alias("first_view"), F.max("viewed_at").alias("last_view"))
+    )
+    wanted = skewed_join(passed_over, categories, ["item_id"])
+    counted = (
+        skewed_join(wanted, bought.withColumnRenamed("item_id", "rec_id"), [*day, "category"])
+        .where(bought_within_a_day("first_view", "last_view"))
+        .groupBy("item_id", "rec_id")
+        .agg(F.count_distinct("customer_id").alias("n_customers"))
+    )
+    best = top_per_group(counted, ["item_id"], best_first("n_customers"), k)
+    return best.select("item_id", "rank", "rec_id", "n_customers")
+
+
+def purchase_days(purchases: DataFrame) -> DataFrame:
+    """Per customer, product and ``day``: the purchases ``last_that_day`` and ``first_next_day``."""
+    return (
+        purchases.selectExpr("customer_id", "product_id", "date_created AS dt")
+        .dropna()
+        .withColumn("day", F.expr("explode(array(date(dt), date(dt) - 1))"))
+        .groupBy("customer_id", "product_id", "day")
+        .agg(
+            F.expr("max(dt) FILTER (WHERE date(dt) = day) AS last_that_day"),
+            F.expr("min(dt) FILTER (WHERE date(dt) > day) AS first_next_day"),
+        )
+    )
+
+
+def bought_within_a_day(first: str, last: str) -> Column:
+    """Whether a row of :func:`purchase_days` follows either time of its day by at most 24 hours."""
+    return F.expr(
+        f"(last_that_day > {first} OR first_next_day <= {last} + INTERVAL 24 HOURS) IS TRUE"
+    )
+
+
 def session_baskets(views: DataFrame, gap: timedelta = timedelta(minutes=30)) -> Baskets:
     """One basket per browsing session. A visitor's session ends at a pause longer than ``gap``.
 

@@ -61,7 +61,7 @@ def test_similar_items(any_shop):
 
 
 def test_similar_items_when_many_items_exceed_their_sketch(spark, larger_shop):
-    found = similar_items(order_baskets(Shop(spark, larger_shop).train), sketch_size=100)
+    found = similar_items(order_baskets(Shop(spark, larger_shop).train), tolerance=0.3)
     assert_similar(found, dense_shop(larger_shop))
 
 

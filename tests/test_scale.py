@@ -11,13 +11,19 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from basketrec.functions.scores import cooccurrence
 from basketrec.operators.baskets import order_baskets
 from basketrec.operators.changes import count_differences
+from basketrec.operators.counts import count_baskets
 from basketrec.operators.groups import number_rows, skewed_join
 from basketrec.operators.pairs import pairs_across, pairs_within
+from basketrec.operators.sketches import score_quantiles, similar_items
+from basketrec.operators.temporal import next_order_lists
 from basketrec.queries import baskets, evaluation, serving
 from basketrec.session import prepare, side_by_side
-from tests.made_up_shop import frame, paid_orders
+from basketrec.settings import PAID_STATUS
+from basketrec.sources.schemas import HEADERS
+from tests.made_up_shop import AT_CUTOFF, frame, paid_orders
 from tests.support import rows_of
 
 small_orders = st.dictionaries(st.integers(0, 3), st.sets(st.integers(0, 12), min_size=1))
@@ -53,6 +59,24 @@ def test_pairs_across_split_baskets_are_complete(splitting_spark):
     assert rows_of(pairs_across(left, right, ["order_id"])) == list(product(range(9), range(5, 18)))
 
 
+def test_the_ten_billion_pairs_of_two_huge_orders_are_never_listed(spark):
+    size = 100_000
+    lines = spark.range(2 * size).selectExpr(
+        f"id DIV {size} AS order_id", f"id % {size} AS product_id", "1 AS product_qty"
+    )
+    headers = frame(spark, [(order, 7, PAID_STATUS, AT_CUTOFF) for order in (0, 1)], HEADERS)
+    orders = OrderTables(lines.withColumn("date_created", F.lit(AT_CUTOFF)), headers)
+    packed = order_baskets(orders, "customer_id", "date_created").stored()
+
+    following = next_order_lists(packed, k=2).groupBy("rec_id", "n_transitions").count()
+    last = size - 1
+    assert rows_of(following) == [(last - 2, 1, 2), (last - 1, 1, last), (last, 1, last)]
+    stats = count_baskets(packed).stats()
+    assert rows_of(stats.count_profiles(), "co_count", "n_pairs") == [(2, size * (size - 1))]
+    assert rows_of(score_quantiles(stats, [cooccurrence()], [50])) == [("co", 50, 2)]
+    assert similar_items(packed, min_cosine=1.1).isEmpty()
+
+
 def test_a_hot_group_is_numbered_in_pieces(spark):
     session = prepare(spark.newSession())
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
