@@ -13,9 +13,11 @@ A formula is a Column or a SQL expression over these double columns:
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Iterable
 from dataclasses import dataclass, replace
+from functools import cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -65,6 +67,7 @@ def as_column(formula: Formula) -> Column:
     return (F.expr(formula) if isinstance(formula, str) else formula).cast("double")
 
 
+@cache
 def cooccurrence() -> Model:
     """The number of baskets that hold both items."""
     score = Score("co_count")
@@ -128,11 +131,14 @@ def custom_model(name: str, together: Formula, apart: Formula = "0D") -> Model:
 
 
 def builtin_models(
-    names: Iterable[str] = MODEL_NAMES, alpha: float = ALPHA, lam: float = LAM
+    names: Iterable[str] = MODEL_NAMES, alpha: float = ALPHA, lam: float = LAM, eps: float = EPS
 ) -> list[Model]:
-    """The built-in models of the given names."""
-    tuned = generalized_cosine(alpha), hybrid(alpha, lam)
-    by_name = {model.name: model for model in (cooccurrence(), cosine(), lift(), pmi(), *tuned)}
+    """The built-in models of the given names, with ``eps`` as their smoothing constant."""
+    if not 0 <= eps < math.inf:
+        raise ValueError(f"eps must be finite and not negative, got {eps!r}")
+    plain = cooccurrence(), cosine(eps), lift(eps), pmi(eps)
+    tuned = generalized_cosine(alpha, eps), hybrid(alpha, lam, eps)
+    by_name = {model.name: model for model in (*plain, *tuned)}
     names = list(dict.fromkeys(names))
     unknown = [name for name in names if name not in by_name]
     if unknown:

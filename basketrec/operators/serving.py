@@ -122,6 +122,30 @@ def serving_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     )
 
 
+def inspect_lists(candidate: DataFrame, live: DataFrame) -> DataFrame:
+    """One row of ``n_lists``, ``n_bad_lists``, ``has_fallback``, ``n_lost`` and ``n_live``.
+
+    A list is bad if it has a null id, a repeated entry or its own item, or if its ranks are not
+    1 to its length. A live list is lost if the candidate has none for its item.
+    """
+    is_sound = """count(*) = count(DISTINCT recommended_id) AND count(*) = count(DISTINCT rank_item)
+        AND count(*) = count_if(item_id != recommended_id)
+        AND count(*) = max(rank_item) AND min(rank_item) = 1"""
+    lists = candidate.groupBy("item_id").agg(F.expr(f"({is_sound}) IS NOT TRUE AS is_bad"))
+    return (
+        lists.unionByName(live.selectExpr("item_id", "true AS is_live"), allowMissingColumns=True)
+        .groupBy("item_id")
+        .agg(F.max("is_bad").alias("is_bad"), F.max("is_live").alias("is_live"))
+        .selectExpr(
+            "count(is_bad) AS n_lists",
+            "count_if(is_bad) AS n_bad_lists",
+            f"count_if(item_id = {COLD_START_ID} AND is_bad IS NOT NULL) > 0 AS has_fallback",
+            "count_if(is_bad IS NULL) AS n_lost",
+            "count(is_live) AS n_live",
+        )
+    )
+
+
 def _is_strong(stored_score: Column, min_score: float) -> Column:
     """Compare the 32-bit score widened to a double, so a stored 0.1 is just above 0.1."""
     return stored_score.cast("double") > min_score

@@ -3,12 +3,13 @@
 Each copied row remembers the last change applied to it, and a deleted row stays as a tombstone.
 So a late older change is ignored, and applying any change twice does nothing. All functions here
 work inside the caller's transaction: copy and counts move together or not at all.
+
+The copies are partitioned by ranges of their keys, and the usable lines are kept once more by
+ranges of their order, so a batch reads only the partitions around its own rows.
 """
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,14 +22,13 @@ from basketrec.operators.changes import (
     shifted_counts,
 )
 from basketrec.operators.counts import Counts, count_all, count_items, count_pairs
-from basketrec.operators.groups import unpartitioned
-from basketrec.operators.orders import paid_lines
+from basketrec.operators.groups import skewed_join
+from basketrec.operators.orders import paid_headers, valid_lines
+from basketrec.plans.tallies import add_to_tally, read_tally
 from basketrec.session import side_by_side
 from basketrec.sources.scratch import materialize
 from basketrec.sources.shop import OrderTables
-from basketrec.sources.table_store import Snapshot, Transaction
-
-_COUNT_TABLES = ("basket_count", "item_counts", "pair_counts")
+from basketrec.sources.table_store import Snapshot, Transaction, id_ranges
 
 
 def start_copy(tables: Transaction, orders: OrderTables) -> None:
@@ -36,8 +36,11 @@ def start_copy(tables: Transaction, orders: OrderTables) -> None:
     if "lines" in tables:
         return
     unchanged = {"change_id": F.lit(None).cast("long"), "is_deleted": F.lit(False)}
-    copies = {"lines": orders.lines.distinct(), "headers": orders.headers}
-    tables.replace_all({name: rows.withColumns(unchanged) for name, rows in copies.items()})
+    side_by_side(
+        tables.spark,
+        lambda: _start(tables, "lines", orders.lines.distinct().withColumns(unchanged), LINE_KEY),
+        lambda: _start(tables, "headers", orders.headers.withColumns(unchanged), HEADER_KEY),
+    )
     tables.notes["statuses"] = list(orders.statuses)
 
 
@@ -54,14 +57,21 @@ def start_counts(tables: Transaction) -> None:
     """Count the copy's baskets in full, unless that has been done."""
     if "pair_counts" in tables:
         return
-    baskets = order_baskets(copied_orders(tables)).stored()
-    counts = count_all(baskets), count_items(baskets), count_pairs(baskets)
-    tables.replace_all(dict(zip(_COUNT_TABLES, counts)))
+    orders = copied_orders(tables)
+    baskets = order_baskets(orders).stored()
+    side_by_side(
+        tables.spark,
+        lambda: _start(tables, "order_items", _order_items(orders.lines), "order_id"),
+        lambda: tables.replace("basket_count", count_all(baskets)),
+        lambda: add_to_tally(tables, "item_counts", count_items(baskets)),
+        lambda: add_to_tally(tables, "pair_counts", count_pairs(baskets)),
+    )
 
 
 def stored_counts(tables: Snapshot) -> Counts:
     """The counts as they now stand."""
-    return Counts(*map(tables.read, _COUNT_TABLES))
+    items, pairs = read_tally(tables, "item_counts"), read_tally(tables, "pair_counts")
+    return Counts(tables.read("basket_count"), items, pairs)
 
 
 def merge_changes(
@@ -75,8 +85,7 @@ def merge_changes(
     Returns:
         The pairs whose count changed, with ``old_count`` and ``new_count``; None without counts.
     """
-    before = copied_orders(tables)
-    lines, headers = side_by_side(
+    (old_lines, lines), (old_headers, headers) = side_by_side(
         tables.spark,
         lambda: _merge_table(tables, "lines", line_changes, LINE_KEY),
         lambda: _merge_table(tables, "headers", header_changes, HEADER_KEY),
@@ -85,50 +94,53 @@ def merge_changes(
         return None
 
     # A line that was moved or deleted also touches the order that it used to be in.
-    left_behind = before.lines.join(lines, LINE_KEY, "left_semi")
-    touched = left_behind.select("order_id").union(lines.select("order_id"))
-    touched = materialize(touched.union(headers.select("order_id")).dropna().distinct())
-    change = count_differences(_held(before, touched), _held(copied_orders(tables), touched))
+    touched = old_lines.union(lines).select("order_id").union(headers.select("order_id"))
+    touched = materialize(touched.dropna().distinct())
+    items_before, headers_after = (
+        materialize(tables.read_near(name, touched).join(touched, "order_id", "left_semi"))
+        for name in ("order_items", "headers")
+    )
+    items_after = items_before.join(lines, LINE_KEY, "left_anti")
+    items_after = _order_items(lines.where("NOT is_deleted")).unionByName(items_after)
+    headers_before = headers_after.join(headers, HEADER_KEY, "left_anti").unionByName(old_headers)
+
+    def held(items: DataFrame, its_headers: DataFrame) -> DataFrame:
+        orders = OrderTables(items, its_headers, tuple(tables.notes["statuses"]))
+        paid = paid_headers(orders).where("NOT is_deleted")
+        return skewed_join(items, paid, ["order_id"], "left_semi")
+
+    change = count_differences(held(items_before, headers_before), held(items_after, headers_after))
     total = tables.read("basket_count").union(change.totals).selectExpr("sum(n_baskets) n_baskets")
-    *_, pairs = side_by_side(
+    pair = ["item_id", "rec_id"]
+    pairs = materialize(shifted_counts(tables.read("pair_counts"), change.pairs, pair, "co_count"))
+    differences = pairs.selectExpr(*pair, "new_count - old_count AS co_count")
+    orders_after = touched.join(items_after, "order_id", "left")
+    side_by_side(
         tables.spark,
+        lambda: tables.upsert("order_items", orders_after, ["order_id"], F.isnull("item_id")),
         lambda: tables.replace("basket_count", total),
-        lambda: add_to_counts(tables, "item_counts", change.items),
-        lambda: add_to_counts(tables, "pair_counts", change.pairs),
+        lambda: add_to_tally(tables, "item_counts", change.items),
+        lambda: add_to_tally(tables, "pair_counts", differences),
     )
     return pairs
 
 
-def add_to_counts(tables: Transaction, name: str, differences: DataFrame) -> DataFrame:
-    """Add signed ``differences``, key columns and then the count, to a stored table of counts.
+def _start(tables: Transaction, name: str, rows: DataFrame, key: str) -> None:
+    tables.create(name, rows.schema, id_ranges(key))
+    tables.append(name, rows)
 
-    Returns:
-        Their keys with ``old_count`` and ``new_count``.
-    """
-    *key, count = differences.columns
-    shifted = materialize(shifted_counts(tables.read(name), differences, key, count))
-    counts = shifted.selectExpr(*key, f"new_count AS {count}")
-    tables.upsert(name, counts, key, deleted=F.col(count) == 0)
-    return shifted
 
+def _order_items(lines: DataFrame) -> DataFrame:
+    return valid_lines(lines).selectExpr("order_id", LINE_KEY, "product_id AS item_id")
 
-def _merge_table(tables: Transaction, name: str, changes: DataFrame, key: str) -> DataFrame:
-    """Upsert the changes that are newer than what the table has, and return them."""
-    current = tables.read(name)
-    applied = current.selectExpr(f"{key} AS _key", "change_id AS _applied")
-    is_known = F.expr(f"{key} = _key AND change_id <= _applied")
+
+def _merge_table(
+    tables: Transaction, name: str, changes: DataFrame, key: str
+) -> tuple[DataFrame, DataFrame]:
+    """Upsert the changes that are newer than what the table has. Return the old rows and them."""
+    current = materialize(tables.read_near(name, changes).join(changes, key, "left_semi"))
     latest = latest_changes(changes, key).select(*current.columns)
-    fresh = materialize(latest.join(applied, is_known, "left_anti"))
-    if not fresh.isEmpty():
-        tables.upsert(name, fresh, [key])
-    return fresh
-
-
-def _held(orders: OrderTables, touched: DataFrame) -> DataFrame:
-    """``(order_id, item_id)`` for the paid lines of the touched orders."""
-    narrowed = replace(
-        orders,
-        lines=orders.lines.join(touched, "order_id", "left_semi"),
-        headers=unpartitioned(orders.headers.join(touched, "order_id", "left_semi"), ["order_id"]),
-    )
-    return paid_lines(narrowed).selectExpr("order_id", "product_id AS item_id")
+    applied = current.selectExpr(f"{key} AS _key", "change_id AS _applied")
+    fresh = latest.join(applied, F.expr(f"{key} = _key AND change_id <= _applied"), "left_anti")
+    fresh = tables.upsert(name, fresh, [key])
+    return current.join(fresh, key, "left_semi"), fresh

@@ -17,6 +17,7 @@ from basketrec.plans.evaluation import best_model, compare_lists
 from basketrec.plans.publishing import export_script, latest_script, publish
 from basketrec.settings import ALPHA, CUTOFF, LAM, LIST_LENGTH, MODEL_NAMES, check_list_length
 from basketrec.sources.model_store import ModelStore
+from basketrec.sources.scratch import scratch_scope
 from basketrec.sources.shop import OrderTables
 from basketrec.sources.table_store import TableStore
 
@@ -88,7 +89,8 @@ class Refresh:
         skipped = {*self._begin(), *(set(DELIVERIES) - set(deliver))}
         pending = [step for step in steps if step not in skipped]
         for step in pending:
-            actions[step]()
+            with scratch_scope():
+                actions[step]()
             with self._progress.transaction() as record:
                 record.notes["done"].append(step)
             log.info("refresh %s: %s done", self._run_name, step)

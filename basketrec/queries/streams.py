@@ -8,6 +8,7 @@ from basketrec.functions.scores import cooccurrence
 from basketrec.operators.counts import order_stats
 from basketrec.operators.ranking import rank_lists
 from basketrec.plans.publishing import fresh_serving_rows
+from basketrec.plans.tallies import read_tally
 from basketrec.settings import SERVING_TABLE
 from basketrec.sources.scratch import new_output_folder
 from basketrec.sources.shop import OrderTables, Shop
@@ -32,7 +33,7 @@ def stream_pair_counts(spark: SparkSession, folder: str) -> DataFrame:
     shop, store = Shop(spark, folder), TableStore(spark, new_output_folder(spark, "pair-counts"))
     orders = OrderTables(shop.stream("train_lines"), shop.table("train_headers"))
     track_pair_counts(orders, store).awaitTermination()
-    return store.read("pair_counts")
+    return read_tally(store.snapshot(), "pair_counts")
 
 
 def stream_best_sellers(spark: SparkSession, folder: str) -> DataFrame:

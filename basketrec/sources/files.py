@@ -19,17 +19,23 @@ def full_uri(spark: SparkSession, path: str) -> str:
     return fs.makeQualified(location).toUri().toASCIIString()
 
 
-def size_in_bytes(spark: SparkSession, path: str) -> int:
-    """The size of everything under ``path``."""
-    fs, location = _locate(spark, path)
-    return fs.getContentSummary(location).getLength()
+def matches(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that match a glob pattern."""
+    fs, location = _locate(spark, pattern)
+    return [status.getPath().toString() for status in fs.globStatus(location) or ()]
 
 
 def last_match(spark: SparkSession, pattern: str) -> str | None:
     """The path that sorts last among those matching a glob pattern."""
     fs, location = _locate(spark, pattern)
-    matches = fs.globStatus(location)
-    return matches[len(matches) - 1].getPath().toString() if matches else None
+    found = fs.globStatus(location)
+    return found[len(found) - 1].getPath().toString() if found else None
+
+
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Remove a uniquely named folder that the caller has itself written in this run."""
+    fs, location = _locate(spark, path)
+    fs.delete(location, True)
 
 
 def read_text(spark: SparkSession, path: str) -> str:

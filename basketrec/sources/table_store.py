@@ -1,15 +1,15 @@
 """Parquet tables that change together, so that a stopped job never leaves half of its output.
 
-Spark writes every new version of a table to a new folder. A small numbered JSON file then names
-the current folders; creating that file is the commit. Readers keep the version that they opened,
-and nothing is overwritten or deleted. One job at a time may write to a store.
+Spark writes new rows to new folders. A small numbered JSON file then names the current folders of
+each table's partitions; creating that file is the commit. Readers see plain Parquet, and keep the
+version that they opened for some commits to come. One job at a time may write to a store.
 """
 
 from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from functools import partial
 from typing import Any
@@ -21,10 +21,17 @@ from pyspark.sql import types as T
 from basketrec.session import side_by_side
 from basketrec.sources import files
 from basketrec.sources.schemas import SourceError
+from basketrec.sources.scratch import materialize
 
-# An upsert is a folder on top of the table. At this share of the folder below, the two are merged.
-_MAX_PATCH_SHARE = 0.25
-_DELETED = "_deleted"
+IDS_PER_PARTITION = 1 << 16
+MAX_PARTITIONS = 1 << 14
+_PARTITION = "_partition"
+_ONLY_PARTITION = "0"
+
+
+def id_ranges(column: str, width: int = IDS_PER_PARTITION) -> str:
+    """A partitioning by ranges of an id. Recent orders have nearby ids, so a batch touches few."""
+    return f"pmod(coalesce({column}, 0) DIV {width}, {MAX_PARTITIONS})"
 
 
 class Snapshot:
@@ -46,33 +53,46 @@ class Snapshot:
             if default is None:
                 raise SourceError(f"no table {name} in {self.root}")
             return default
-        return self._read_folders(name, self._tables[name]["folders"]).drop(_DELETED)
+        return self._read(name, self._tables[name]["folders"])
+
+    def read_near(self, name: str, rows: DataFrame) -> DataFrame:
+        """Only those partitions of the table into which ``rows`` would go."""
+        return self._read(name, self._partitions(name, rows))
 
     def folders(self) -> list[str]:
         """The data folders in use. Others can be cleared once their readers have finished."""
-        tables = self._tables.values()
-        return sorted(f"{self.root}/{folder}" for table in tables for folder in table["folders"])
+        lists = (held for table in self._tables.values() for held in table["folders"].values())
+        return sorted(f"{self.root}/{folder}" for held in lists for folder in held)
 
-    def _read_folders(self, name: str, folders: Sequence[str]) -> DataFrame:
-        """Each key's row from the last folder that has it. Deletions stay if older rows may."""
+    def _partitions(self, name: str, rows: DataFrame) -> list[str]:
+        touched = rows.selectExpr(self._tables[name]["partitioning"]).distinct()
+        return [str(partition) for (partition,) in touched.collect()]
+
+    def _read(self, name: str, partitions: Iterable[str]) -> DataFrame:
         table = self._tables[name]
-        schema = T.StructType.fromJson(table["schema"]).add(_DELETED, T.BooleanType())
-        reader = self.spark.read.schema(schema)
-        rows, *patches = (reader.parquet(f"{self.root}/{folder}") for folder in folders)
-        for patch in patches:
-            rows = patch.unionByName(rows.join(patch, table["key"], "left_anti"))
-        if patches and folders[0] == table["folders"][0]:
-            rows = rows.where(f"{_DELETED} IS NOT TRUE")
-        return rows.select(*schema.names)
+        schema = T.StructType.fromJson(table["schema"])
+        folders = (folder for key in partitions for folder in table["folders"].get(key, ()))
+        paths = [f"{self.root}/{folder}" for folder in folders]
+        return self.spark.read.schema(schema).parquet(*paths).select(*schema.names)
 
 
 class Transaction(Snapshot):
     """A snapshot that can be changed. It reads its own writes; others see them at the commit."""
 
+    def __init__(self, spark: SparkSession, root: str, commit: dict[str, Any]) -> None:
+        super().__init__(spark, root, commit)
+        self.written: list[str] = []
+
+    def create(self, name: str, schema: T.StructType, partitioning: str = _ONLY_PARTITION) -> None:
+        """Start the table empty. ``partitioning`` is SQL for a number, like :func:`id_ranges`."""
+        described = {"schema": schema.jsonValue(), "partitioning": partitioning}
+        self._tables[name] = {**described, "folders": {}}
+
     def replace(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
-        """Create the table or replace its content, partitioned by those columns that it has."""
+        """Create the table or replace it whole, with subfolders for those columns that it has."""
         folder = self._write(name, rows, [key for key in partition_by if key in rows.columns])
-        self._tables[name] = {"schema": rows.schema.jsonValue(), "folders": [folder]}
+        self.create(name, rows.schema)
+        self._add(name, _ONLY_PARTITION, folder)
 
     def replace_all(
         self, tables: Mapping[str, DataFrame], partition_by: Sequence[str] = ()
@@ -81,35 +101,45 @@ class Transaction(Snapshot):
         writes = (partial(self.replace, name, rows, partition_by) for name, rows in tables.items())
         side_by_side(self.spark, *writes)
 
+    def append(self, name: str, rows: DataFrame) -> None:
+        """Add rows to an existing table, without reading it."""
+        placed = rows.withColumn(_PARTITION, F.expr(self._tables[name]["partitioning"]))
+        folder = self._write(name, placed.hint("rebalance", _PARTITION), [_PARTITION])
+        for path in files.matches(self.spark, f"{self.root}/{folder}/{_PARTITION}=*"):
+            partition = path.rpartition("=")[2]
+            self._add(name, partition, f"{folder}/{_PARTITION}={partition}")
+
     def upsert(
         self, name: str, rows: DataFrame, key: Sequence[str], deleted: Column | None = None
-    ) -> None:
-        """Insert or update ``rows``, which are unique in ``key``; delete where ``deleted`` holds.
+    ) -> DataFrame:
+        """Put ``rows`` in place of those with their ``key``, or only delete where ``deleted``.
 
-        The table is not rewritten, so a small change to a large table writes little.
+        Just the partitions of ``rows`` are read and written again. A new table is partitioned by
+        ranges of the first key column. Returns ``rows`` as they were computed for this.
         """
-        changes = rows.withColumn(_DELETED, F.lit(False) if deleted is None else deleted)
+        is_deleted = F.lit(False) if deleted is None else deleted
+        changes = materialize(rows)
         if name not in self:
-            self.replace(name, changes.where(~F.col(_DELETED)).drop(_DELETED))
-            return
-        self._tables[name]["key"] = list(key)
-        folders = self._tables[name]["folders"]
-        folders.append(self._write(name, changes))
-        while len(folders) > 1 and self._is_worth_merging(*folders[-2:]):
-            folders[-2:] = [self._write(name, self._read_folders(name, folders[-2:]))]
+            self.create(name, rows.schema, id_ranges(key[0]))
+        if touched := self._partitions(name, changes):
+            others = self._read(name, touched).join(changes, list(key), "left_anti")
+            for partition in touched:
+                self._tables[name]["folders"].pop(partition, None)
+            self.append(name, changes.where(~is_deleted).unionByName(others))
+        return changes
 
     def forget(self, name: str) -> None:
-        """Take the table out of the store. Its files stay for those still reading them."""
+        """Take the table out of the store."""
         self._tables.pop(name, None)
 
-    def _write(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
+    def _write(self, name: str, rows: DataFrame, partition_by: Sequence[str]) -> str:
         folder = f"{name}/v{self.version + 1}-{uuid.uuid4().hex[:12]}"
         rows.write.partitionBy(*partition_by).parquet(f"{self.root}/{folder}")
         return folder
 
-    def _is_worth_merging(self, *pair: str) -> bool:
-        below, above = (files.size_in_bytes(self.spark, f"{self.root}/{name}") for name in pair)
-        return above > _MAX_PATCH_SHARE * below
+    def _add(self, name: str, partition: str, folder: str) -> None:
+        self._tables[name]["folders"].setdefault(partition, []).append(folder)
+        self.written.append(f"{self.root}/{folder}")
 
     def _as_next_commit(self) -> str:
         commit = {"version": self.version + 1, "tables": self._tables, "notes": self.notes}
@@ -117,11 +147,18 @@ class Transaction(Snapshot):
 
 
 class TableStore:
-    """A folder of named tables."""
+    """A folder of named tables.
 
-    def __init__(self, spark: SparkSession, root: str) -> None:
+    A folder that this object wrote is freed ``kept_versions`` commits after it went out of use.
+    What earlier runs left behind is never touched.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, kept_versions: int = 4) -> None:
         self.spark = spark
         self.root = str(root).rstrip("/")
+        self._kept_versions = kept_versions
+        self._last_used: dict[str, int] = {}
+        self._seen_version = 0
 
     def snapshot(self) -> Snapshot:
         """A consistent view of all tables."""
@@ -145,11 +182,28 @@ class TableStore:
         yield transaction
         commit = transaction._as_next_commit()
         if commit != unchanged:
-            path = f"{self.root}/commits/{transaction.version + 1:012d}.json"
-            files.create_text(self.spark, path, commit)
+            files.create_text(self.spark, self._commit_path(transaction.version + 1), commit)
+            self._free_replaced(transaction)
+
+    def _free_replaced(self, committed: Transaction) -> None:
+        in_use = self._last_used.keys() & committed.folders()
+        self._last_used |= dict.fromkeys([*in_use, *committed.written], committed.version)
+        for folder, version in list(self._last_used.items()):
+            if committed.version - version > self._kept_versions:
+                files.remove_own_folder(self.spark, folder)
+                del self._last_used[folder]
 
     def _last_commit(self) -> dict[str, Any]:
-        path = files.last_match(self.spark, f"{self.root}/commits/*.json")
-        if path is None:
+        """The commits are listed once; after that only the next ones are looked for."""
+        version = self._seen_version
+        if not version and (path := files.last_match(self.spark, f"{self.root}/commits/*.json")):
+            version = int(path.rpartition("/")[2].removesuffix(".json"))
+        while files.last_match(self.spark, self._commit_path(version + 1)):
+            version += 1
+        self._seen_version = version
+        if not version:
             return {"version": 0, "tables": {}, "notes": {}}
-        return json.loads(files.read_text(self.spark, path))
+        return json.loads(files.read_text(self.spark, self._commit_path(version)))
+
+    def _commit_path(self, version: int) -> str:
+        return f"{self.root}/commits/{version:012d}.json"

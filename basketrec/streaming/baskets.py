@@ -1,6 +1,7 @@
 """Results over whole baskets, kept current while the lines of an order arrive at any time.
 
-A table remembers the lines seen so far. Each batch reopens only the orders that it touches.
+The lines seen so far and the paid headers are kept by ranges of their order. A batch reads only the
+ranges that it touches, and adds what it changes to running totals.
 """
 
 from __future__ import annotations
@@ -10,33 +11,38 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from basketrec.functions.metrics import METRICS, case_metrics
 from basketrec.operators.baskets import pack_baskets
 from basketrec.operators.changes import count_differences
 from basketrec.operators.evaluation import match_cases
-from basketrec.operators.orders import paid_lines
-from basketrec.plans.mirror import add_to_counts
+from basketrec.operators.orders import paid_headers, paid_lines
+from basketrec.plans.tallies import add_to_tally
 from basketrec.settings import LIST_LENGTH
 from basketrec.sources.scratch import materialize
 from basketrec.sources.shop import OrderTables
-from basketrec.sources.table_store import TableStore, Transaction
+from basketrec.sources.table_store import TableStore, Transaction, id_ranges
 from basketrec.streaming.runner import maintain_tables
 
+_CASE_COUNTS = ("n_skipped", "n_cases")
+# Sums in decimals can be taken back exactly, in any order.
+_SUM_TYPES = dict.fromkeys(_CASE_COUNTS, "long") | dict.fromkeys(METRICS, "decimal(38, 20)")
+
 
 def track_pair_counts(
     orders: OrderTables, store: TableStore, every: str | None = None
 ) -> StreamingQuery:
-    """Keep ``pair_counts`` (``item_id < rec_id``) for a stream of lines and a table of headers."""
+    """Keep the tally ``pair_counts`` for a stream of lines and a table of headers."""
+    book = _OrderBook(orders)
+
+    def begin(tables: Transaction) -> None:
+        tables.create("pair_counts", StructType.fromDDL("item_id long, rec_id long, co_count long"))
 
     def update(tables: Transaction, lines: DataFrame) -> None:
-        gained = count_differences(*_reopen_orders(tables, replace(orders, lines=lines))).pairs
-        if "pair_counts" in tables:
-            add_to_counts(tables, "pair_counts", gained)
-        else:
-            tables.replace("pair_counts", gained)
+        add_to_tally(tables, "pair_counts", count_differences(*book.reopen(tables, lines)).pairs)
 
-    return maintain_tables(orders.lines, store, update, every)
+    return maintain_tables(orders.lines, store, begin, update, every)
 
 
 def track_daily_metrics(
@@ -52,35 +58,58 @@ def track_daily_metrics(
     and can move the order to an earlier day; both days are then corrected.
     """
     packed = materialize(lists.selectExpr("item_id", f"slice(entries.rec_id, 1, {k}) AS rec_ids"))
+    book = _OrderBook(orders, "date(date_created) AS order_day")
+
+    def begin(tables: Transaction) -> None:
+        sums = ", ".join(["order_day date", *map(" ".join, _SUM_TYPES.items())])
+        per_order = StructType.fromDDL(f"order_id long, {sums}")
+        tables.create("order_results", per_order, id_ranges("order_id"))
+        tables.create("daily_sums", StructType.fromDDL(sums))
+        tables.create("daily_metrics", _means(tables.read("daily_sums")).schema)
 
     def update(tables: Transaction, lines: DataFrame) -> None:
-        arrived = replace(orders, lines=lines)
-        _, after = _reopen_orders(tables, arrived, "date(date_created) AS order_day")
-        tables.upsert("order_results", _order_results(after, packed, k), ["order_id"])
-
-        days = after.select("order_day").dropna().distinct()
-        results = tables.read("order_results").join(F.broadcast(days), "order_day", "left_semi")
-        totals = [F.sum(name).alias(name) for name in ("n_skipped", "n_cases")]
-        means = [F.try_divide(F.sum(name), F.sum("n_cases")).alias(name) for name in METRICS]
-        daily = results.unionByName(days, allowMissingColumns=True).groupBy("order_day")
-        daily = daily.agg(*totals, *means)
-        tables.upsert("daily_metrics", daily, ["order_day"], deleted=F.isnull("n_cases"))
-
-    return maintain_tables(orders.lines, store, update, every)
-
-
-def _reopen_orders(
-    tables: Transaction, arrived: OrderTables, *details: str
-) -> tuple[DataFrame, DataFrame]:
-    """Remember the arrived paid lines, and return all lines of their orders before and after."""
-    columns = ["order_item_id", "order_id", "product_id AS item_id", *details]
-    rows = materialize(paid_lines(arrived).selectExpr(*columns).distinct())
-    before = rows.limit(0)
-    if "seen_lines" in tables:
+        _, after = book.reopen(tables, lines)
+        stored = tables.read_near("order_results", after)
+        new = tables.upsert("order_results", _order_results(after, packed, k), ["order_id"])
+        old = stored.join(new, "order_id", "left_semi")
+        changes = new.unionByName(old.withColumns({name: -F.col(name) for name in _SUM_TYPES}))
+        days = tables.read("daily_sums").unionByName(changes.drop("order_id")).groupBy("order_day")
+        sums = days.agg(*(F.sum(name).alias(name) for name in _SUM_TYPES))
+        tables.replace("daily_sums", sums.where("n_skipped + n_cases > 0"))
+        tables.replace("daily_metrics", _means(tables.read("daily_sums")))
+
+    return maintain_tables(orders.lines, store, begin, update, every)
+
+
+class _OrderBook:
+    """The paid lines that a job has seen. Each run takes a fresh copy of the paid headers."""
+
+    def __init__(self, orders: OrderTables, *details: str) -> None:
+        self._orders, self._has_headers = orders, False
+        self._columns = ["order_id", "product_id AS item_id", *details]
+
+    def reopen(self, tables: Transaction, lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Remember the arrived paid lines; return all lines of their orders before and after."""
+        if not self._has_headers:
+            paid = paid_headers(self._orders).select("order_id", "customer_id", "status")
+            tables.create("paid_headers", paid.schema, id_ranges("order_id"))
+            tables.append("paid_headers", paid)
+            self._has_headers = True
+        headers = tables.read_near("paid_headers", lines)
+        arrived = replace(self._orders, lines=lines, headers=headers)
+        rows = materialize(paid_lines(arrived).selectExpr(*self._columns).distinct())
+        if "seen_lines" not in tables:
+            tables.create("seen_lines", rows.schema, id_ranges("order_id"))
         touched = rows.select("order_id").distinct()
-        before = materialize(tables.read("seen_lines").join(touched, "order_id", "left_semi"))
-    tables.upsert("seen_lines", rows, ["order_item_id"])
-    return before, before.unionByName(rows)
+        before = tables.read_near("seen_lines", rows).join(touched, "order_id", "left_semi")
+        before = materialize(before)
+        return before, tables.upsert("seen_lines", before.union(rows).distinct(), ["order_id"])
+
+
+def _means(sums: DataFrame) -> DataFrame:
+    return sums.withColumns(
+        {name: F.try_divide(F.col(name).cast("double"), "n_cases") for name in METRICS}
+    )
 
 
 def _order_results(lines: DataFrame, packed: DataFrame, k: int) -> DataFrame:
@@ -93,6 +122,6 @@ def _order_results(lines: DataFrame, packed: DataFrame, k: int) -> DataFrame:
         .agg(
             F.expr("count_if(hit_ranks IS NULL) AS n_skipped"),
             F.expr("count(hit_ranks) AS n_cases"),
-            *(F.sum(name).alias(name) for name in METRICS),
+            *(F.sum(F.col(name).cast(_SUM_TYPES[name])).alias(name) for name in METRICS),
         )
     )

@@ -1,8 +1,8 @@
 """The best sellers of sliding windows of whole days.
 
 No line is too late, so no window could ever be closed, and a windowed aggregate would hold every
-sale in its state once per window. This keeps each sale once, in a table sorted by day, and counts
-again the windows that a batch falls into, reading only their days.
+sale in its state once per window. This keeps each sale once, partitioned by day, and counts again
+the windows that a batch falls into, reading only their days.
 """
 
 from __future__ import annotations
@@ -12,15 +12,17 @@ from dataclasses import replace
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
-from basketrec.operators.groups import best_first, top_per_group
+from basketrec.operators.groups import best_first, label_grid, top_per_group
 from basketrec.operators.orders import paid_lines
 from basketrec.settings import LIST_LENGTH
 from basketrec.sources.shop import OrderTables
-from basketrec.sources.table_store import TableStore, Transaction
+from basketrec.sources.table_store import TableStore, Transaction, id_ranges
 from basketrec.streaming.runner import maintain_tables
 
 _DAY = "unix_date(date(date_created)) AS day"
+_DAYS_PER_PARTITION = 14
 
 
 def track_best_sellers(
@@ -35,20 +37,27 @@ def track_best_sellers(
     The lines are a stream and the headers a table.
     """
 
+    def begin(tables: Transaction) -> None:
+        sale = StructType.fromDDL("day int, item_id long, order_id long")
+        tables.create("sales", sale, id_ranges("day", _DAYS_PER_PARTITION))
+        leaders = _leaders(_orders_per_window(tables.read("sales"), days), k)
+        tables.create("best_sellers", leaders.schema)
+
     def update(tables: Transaction, lines: DataFrame) -> None:
         lines = lines.where("date_created IS NOT NULL")
         paid = paid_lines(replace(orders, lines=lines))
         sales = paid.selectExpr(_DAY, "product_id AS item_id", "order_id").distinct()
-        tables.upsert("sales", sales.sortWithinPartitions("day"), sales.columns)
+        tables.upsert("sales", sales, sales.columns)
 
         arrived = [row.day for row in lines.selectExpr(_DAY).distinct().collect()]
         starts = {day - age for day in arrived for age in range(days)}
         covered = {start + age for start in starts for age in range(days)}
-        counts = _orders_per_window(tables.read("sales").where(_among("day", covered)), days)
+        near = tables.read_near("sales", label_grid(tables.spark, day=covered or [0]))
+        counts = _orders_per_window(near.where(_among("day", covered)), days)
         leaders = _leaders(counts.where(_among("start", starts)), k)
         tables.upsert("best_sellers", leaders, ["window_start", "rank"])
 
-    return maintain_tables(orders.lines, store, update, every)
+    return maintain_tables(orders.lines, store, begin, update, every)
 
 
 def _among(column: str, days: set[int]) -> Column:

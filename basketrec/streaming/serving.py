@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from basketrec.functions.scores import Model
+from basketrec.functions.scores import Model, cooccurrence
 from basketrec.operators.suggestions import request_answerer
 from basketrec.plans import mirror
+from basketrec.plans.live_lists import follow_pair_changes
 from basketrec.plans.publishing import fresh_serving_rows, sync
 from basketrec.settings import LIST_LENGTH
 from basketrec.sources.shop import OrderTables
-from basketrec.sources.table_store import TableStore, Transaction
+from basketrec.sources.table_store import TableStore, Transaction, id_ranges
 from basketrec.streaming.runner import maintain_tables
 
 
@@ -27,21 +28,32 @@ def refresh_serving_table(
 ) -> StreamingQuery:
     """Keep the serving table current from two streams of changes to the ``start`` tables.
 
-    Each batch merges its changes into a copy of the orders, recounts the orders that it touched,
-    ranks again from the counts and writes the rows that differ, all in one commit.
+    The table is published before the first change. Each batch then merges its changes into a copy
+    of the orders, recounts the orders that it touched and writes the rows that differ, all in one
+    commit. Under co-occurrence only the touched seeds are ranked again; other models' scores move
+    with the totals, so all are. Keep ``model`` and ``k`` for the life of a store.
     """
     changes = line_changes.select(F.struct("*").alias("line")).unionByName(
         header_changes.select(F.struct("*").alias("header")), allowMissingColumns=True
     )
 
-    def update(tables: Transaction, batch: DataFrame) -> None:
-        lines, headers = (batch.dropna(subset=kind).select(f"{kind}.*") for kind in batch.columns)
+    def serve(tables: Transaction, changed_pairs: DataFrame) -> None:
+        if model is cooccurrence():
+            follow_pair_changes(tables, changed_pairs, k)
+        else:
+            sync(tables, fresh_serving_rows(mirror.stored_counts(tables).stats(), model, k))
+
+    def begin(tables: Transaction) -> None:
         mirror.start_copy(tables, start)
-        mirror.merge_changes(tables, lines, headers)
         mirror.start_counts(tables)
-        sync(tables, fresh_serving_rows(mirror.stored_counts(tables).stats(), model, k))
+        pairs = mirror.stored_counts(tables).pairs.withColumnRenamed("co_count", "new_count")
+        serve(tables, pairs.withColumn("old_count", F.lit(0)))
 
-    return maintain_tables(changes, store, update, every)
+    def update(tables: Transaction, batch: DataFrame) -> None:
+        lines, headers = (batch.dropna(subset=kind).select(f"{kind}.*") for kind in batch.columns)
+        serve(tables, mirror.merge_changes(tables, lines, headers))
+
+    return maintain_tables(changes, store, begin, update, every)
 
 
 def answer_views(
@@ -52,9 +64,12 @@ def answer_views(
     The lookup in the serving rows runs per batch, where Spark can split a hot product's views.
     """
     answer = request_answerer(served)
+    first_deliveries = views.select("view_id", "product_id").dropDuplicates(["view_id"])
+
+    def begin(tables: Transaction) -> None:
+        tables.create("answers", answer(first_deliveries).schema, id_ranges("view_id"))
 
     def update(tables: Transaction, requests: DataFrame) -> None:
         tables.upsert("answers", answer(requests), ["view_id"])
 
-    first_deliveries = views.select("view_id", "product_id").dropDuplicates(["view_id"])
-    return maintain_tables(first_deliveries, store, update, every)
+    return maintain_tables(first_deliveries, store, begin, update, every)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from basketrec import Shop, SourceError, TableStore, map_order_tables
 from basketrec.sources.scratch import LoopState, materialize, scratch_scope
+from basketrec.sources.table_store import IDS_PER_PARTITION
 from tests.made_up_shop import arrow_table, frame
 from tests.support import rows_of
 
@@ -92,23 +93,32 @@ def test_the_second_of_two_writers_fails(spark, tmp_path):
     assert store.snapshot().notes == {}
 
 
-def test_small_upserts_leave_the_table_in_place_and_large_ones_are_folded_in(spark, tmp_path):
+def test_an_upsert_rewrites_only_the_partitions_that_it_touches(spark, tmp_path):
     store, columns = TableStore(spark, tmp_path), "id long, value long"
-    store.replace("a", spark.range(20_000).withColumn("value", F.col("id")))
-    [base] = store.snapshot().folders()
 
     def upsert(rows):
         with store.transaction() as tables:
             tables.upsert("a", rows, ["id"], deleted=F.isnull("value"))
+        return set(store.snapshot().folders())
 
+    first = upsert(spark.range(3 * IDS_PER_PARTITION).withColumn("value", F.col("id")))
     upsert(frame(spark, [(0, None), (1, None), (2, 20), (-1, 5)], columns))
-    upsert(frame(spark, [(1, 10), (-1, None), (-2, None)], columns))
-    assert base in store.snapshot().folders()
+    later = upsert(frame(spark, [(1, 10), (-1, None), (-2, None)], columns))
+    assert (len(first), len(later), len(first & later)) == (3, 3, 2)
     assert rows_of(store.read("a").where("id < 4")) == [(1, 10), (2, 20), (3, 3)]
 
-    upsert(spark.range(4, 30_000).withColumn("value", -F.col("id")))
-    assert len(store.snapshot().folders()) == 1
-    assert rows_of(store.read("a").where("id < 5")) == [(1, 10), (2, 20), (3, 3), (4, -4)]
+    rest = spark.range(4, 4 * IDS_PER_PARTITION)
+    assert len(upsert(rest.withColumn("value", F.expr("IF(id = 4, -id, NULL)")))) == 1
+    assert rows_of(store.read("a")) == [(1, 10), (2, 20), (3, 3), (4, -4)]
+
+
+def test_a_store_frees_the_versions_that_it_replaced_but_not_those_of_earlier_runs(spark, tmp_path):
+    earlier = files_of(TableStore(spark, tmp_path).replace("a", spark.range(1)))
+    store = TableStore(spark, tmp_path, kept_versions=1)
+    untouched = files_of(store.replace("b", spark.range(1)))
+    versions = [files_of(store.replace("a", spark.range(n))) for n in range(1, 5)]
+    assert [paths[0].exists() for paths in versions] == [False, False, True, True]
+    assert all(path.exists() for path in earlier + untouched)
 
 
 def test_scratch_lies_in_the_shared_folder_and_is_freed(spark):

@@ -16,6 +16,7 @@ from basketrec.operators.changes import with_changes
 from basketrec.operators.counts import count_baskets
 from basketrec.plans import mirror
 from basketrec.plans.publishing import fresh_serving_rows
+from basketrec.plans.tallies import read_tally
 from basketrec.queries import streams_sql
 from basketrec.settings import SERVING_TABLE
 from basketrec.sources import files
@@ -93,7 +94,8 @@ def test_view_answers(job, odd_shop):
 
 def test_pair_counts(job, odd_shop):
     job.feed(["train_lines"], lambda: track_pair_counts(job.streamed_lines("train"), job.store))
-    assert_matches_sql(job.store.read("pair_counts"), streams_sql.PAIR_COUNTS, odd_shop)
+    counts = read_tally(job.store.snapshot(), "pair_counts")
+    assert_matches_sql(counts, streams_sql.PAIR_COUNTS, odd_shop)
 
 
 def test_best_sellers(job, odd_shop):
