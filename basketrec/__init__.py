@@ -5,7 +5,7 @@ from basketrec.operators.counts import order_stats
 from basketrec.operators.ranking import rank_lists
 from basketrec.plans.evaluation import evaluate
 from basketrec.plans.intake import extract_orders
-from basketrec.plans.publishing import export_script, load_database, publish
+from basketrec.plans.publishing import export_script, load_database, publish, publish_if_sound
 from basketrec.plans.refresh import Refresh, RefreshSettings
 from basketrec.plans.training import fit, train
 from basketrec.session import build_session, prepare
@@ -37,6 +37,7 @@ __all__ = [
     "order_stats",
     "prepare",
     "publish",
+    "publish_if_sound",
     "rank_lists",
     "train",
 ]

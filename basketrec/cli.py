@@ -33,6 +33,7 @@ _OPTIONS = {
     "k": {"type": int, "default": settings.LIST_LENGTH, "help": "entries per list"},
     "alpha": {"type": float, "default": settings.ALPHA, "help": "asymmetry of model gc"},
     "lam": {"type": float, "default": settings.LAM, "help": "weight of gc in model hybrid"},
+    "eps": {"type": float, "default": settings.EPS, "help": "smoothing constant of the scores"},
     "since": {"default": settings.CUTOFF, "help": "the cutoff, in shop time"},
     "models": {"nargs": "+", "default": settings.MODEL_NAMES, "help": "the models to work on"},
     "model": {"default": settings.DEFAULT_MODEL, "help": "the model to deliver"},
@@ -59,7 +60,8 @@ def _extract(spark: SparkSession, args: argparse.Namespace) -> None:
 def _train(spark: SparkSession, args: argparse.Namespace) -> None:
     """Train models, store them and report their coverage."""
     store = ModelStore(spark, args.store)
-    train(_orders(spark, args, "train"), store, args.k, args.alpha, args.lam, args.models)
+    orders = _orders(spark, args, "train")
+    train(orders, store, args.k, args.alpha, args.lam, args.models, args.eps)
 
 
 def _evaluate(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -106,7 +108,7 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
 
 _JOBS = {
     "extract": (_extract, "database source output connections lines-table headers-table"),
-    "train": (_train, "orders store k alpha lam models"),
+    "train": (_train, "orders store k alpha lam eps models"),
     "evaluate": (_evaluate, "orders store k since models"),
     "export": (_export, "store output model k table"),
     "publish": (_publish, "store output model k table"),

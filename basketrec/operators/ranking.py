@@ -155,7 +155,7 @@ class _Ranker:
         says. It walks down the strangers' order instead, far enough to pass all of its partners.
         """
         scored = _scored(self.partners, ["item_id", *self.scope], self.sinking, "together")
-        misled = (
+        misled = materialize(
             scored.join(self._shared_pools(self.sinking), self.per_model)
             .groupBy(*self.per_list)
             .agg(
@@ -168,7 +168,6 @@ class _Ranker:
         if misled.isEmpty():
             return None
 
-        misled = materialize(misled)
         order = _scored(self.candidates, self.scope, self.sinking, "apart")
         order = number_rows(order, self.per_model, best_first(), "_place")
         reach = f"explode(sequence(1, n_partners + {self.k + 1})) AS _place"

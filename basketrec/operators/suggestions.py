@@ -64,6 +64,50 @@ def vote(held: DataFrame, owner: str, entries: DataFrame, k: int = LIST_LENGTH)
     return best.select(owner, "rank", "rec_id", "score", "n_votes")
 
 
+def cart_completion(baskets: Baskets, entries: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
+    """Per ``cart_size``: how often :func:`vote` brings back an item hidden from its basket.
+
+    A basket votes once, and each case takes back the hidden item's own votes. Those lower at most
+    ``k`` rivals, so the ``2 * k`` strongest from outside the basket decide the hidden item's rank,
+    and the work is linear in the size of a basket.
+
+    Args:
+        entries: ``(item_id, rec_id, score)``, at most ``k`` for each item, with positive scores.
+    """
+    baskets, key = baskets.where("basket_size > 1").stored(), list(baskets.key)
+    held = baskets.items(*key, "basket_size")
+    inside = held.selectExpr(*key, "item_id AS rec_id", "true AS is_inside")
+    votes = skewed_join(held, entries, ["item_id"]).join(inside, [*key, "rec_id"], "left")
+    votes = materialize(votes)
+    totals = votes.groupBy(*key, "rec_id", "is_inside").agg(F.sum("score").alias("score"))
+
+    support = totals.where("is_inside").selectExpr(*key, "rec_id AS item_id", "score AS support")
+    strongest = top_per_group(totals.where("is_inside IS NULL"), key, best_first(), 2 * k)
+    rivals = strongest.groupBy(*key).agg(F.expr("collect_list(struct(score, rec_id)) AS rivals"))
+    own = F.expr("map_from_entries(collect_list(struct(rec_id, score))) AS own")
+    cases = held.join(support, [*key, "item_id"], "left")
+    cases = cases.join(votes.groupBy(*key, "item_id").agg(own), [*key, "item_id"], "left")
+
+    left = "r.score - coalesce(own[r.rec_id], 0)"
+    ahead = f"filter(rivals, r -> {left} > support OR {left} = support AND r.rec_id > item_id)"
+    return (
+        skewed_join(cases, rivals, key, "left")
+        .selectExpr(
+            "basket_size - 1 AS cart_size",
+            f"support > 0 OR exists(rivals, r -> {left} > 0) AS is_answered",
+            f"IF(support > 0, 1 + coalesce(array_size({ahead}), 0), NULL) AS rank",
+        )
+        .groupBy("cart_size")
+        .agg(
+            F.count("*").alias("n_cases"),
+            F.count_if("is_answered").alias("n_answered"),
+            F.expr(f"count_if(rank <= {k}) AS n_hits"),
+            F.expr(f"count_if(rank <= {k}) / count(*) AS hit_rate_at_k"),
+            F.expr(f"avg(IF(rank <= {k}, 1 / rank, 0)) AS mrr_at_k"),
+        )
+    )
+
+
 def best_seller_lists(seeds: DataFrame, items: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
     """Give each ``item_id`` of ``seeds`` the ``k`` other best sellers as ``rec_ids``."""
     top = best_sellers(items, k + 1).agg(

@@ -25,9 +25,9 @@ from basketrec.operators.evaluation import (
     uncovered_items,
 )
 from basketrec.operators.orders import paid_lines
-from basketrec.operators.ranking import list_ids, rank_lists
+from basketrec.operators.ranking import list_ids, list_rows, rank_lists
 from basketrec.operators.serving import serve_models
-from basketrec.operators.suggestions import request_answerer
+from basketrec.operators.suggestions import cart_completion, request_answerer
 from basketrec.plans import experiments
 from basketrec.session import side_by_side
 from basketrec.settings import COLD_START_ID, LIST_LENGTH, MODEL_NAMES
@@ -149,6 +149,13 @@ def catalog_exposure(spark: SparkSession, folder: str) -> DataFrame:
     return audits.exposure_spread(served, stats.items, MODEL_NAMES)
 
 
+def evaluate_cart_completion(spark: SparkSession, folder: str) -> DataFrame:
+    """How often the rest of a later order votes a hidden item back into the top five."""
+    stats, test = _train_and_test(spark, folder, holdout_baskets)
+    entries = list_rows(rank_lists(stats, [cooccurrence()])).where("score > 0")
+    return cart_completion(test, entries.drop("rank"))
+
+
 def view_conversions(spark: SparkSession, folder: str) -> DataFrame:
     """How often an entry shown on a product page is bought by that customer within a day."""
     shop = Shop(spark, folder)

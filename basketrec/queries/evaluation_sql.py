@@ -186,3 +186,23 @@ judged AS (
 SELECT is_fallback, rank_item, count(*) AS n_shown, count(*) FILTER (converted) AS n_converted,
        avg(converted::INT) AS conversion_rate
 FROM judged GROUP BY ALL"""
+
+CART_COMPLETION = f"""
+WITH {q.TRAINED}, {q.lists(q.only("co"))}, {q.HELD_OUT},
+later AS (FROM held_out WHERE slice = 'since'),
+carts AS (
+    SELECT order_id, h.item_id AS hidden, c.item_id
+    FROM later h JOIN later c USING (order_id) WHERE h.item_id <> c.item_id),
+ranked AS (
+    SELECT order_id, hidden, rec_id,
+           row_number() OVER (PARTITION BY order_id, hidden ORDER BY sum(score) DESC, rec_id DESC) r
+    FROM carts JOIN lists USING (item_id)
+    ANTI JOIN (SELECT order_id, hidden, item_id rec_id FROM carts) USING (order_id, hidden, rec_id)
+    WHERE score > 0 GROUP BY order_id, hidden, rec_id),
+answers AS (
+    SELECT order_id, hidden, true AS is_answered, min(r) FILTER (rec_id = hidden AND r <= 5) AS hit
+    FROM ranked GROUP BY ALL)
+SELECT cart_size, count(*) AS n_cases, count(is_answered) AS n_answered, count(hit) AS n_hits,
+       n_hits / n_cases AS hit_rate_at_k, coalesce(sum(1 / hit), 0) / n_cases AS mrr_at_k
+FROM (SELECT order_id, hidden, count(*)::INT AS cart_size FROM carts GROUP BY ALL)
+LEFT JOIN answers USING (order_id, hidden) GROUP BY cart_size"""

@@ -2,20 +2,24 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
+from dataclasses import astuple, replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketrec.functions.scores import builtin_models, cooccurrence, cosine, generalized_cosine
+from basketrec.operators.changes import with_changes
+from basketrec.operators.counts import order_stats
 from basketrec.operators.ranking import list_ids, list_rows
 from basketrec.plans.evaluation import best_model, evaluate
-from basketrec.plans.publishing import export_script, publish
+from basketrec.plans.publishing import export_script, fresh_serving_rows, publish, publish_if_sound
 from basketrec.plans.refresh import Refresh, RefreshSettings
 from basketrec.plans.training import fit, train
+from basketrec.session import side_by_side
 from basketrec.settings import DEFAULT_MODEL, SERVING_TABLE
 from basketrec.sources.model_store import ModelStore
-from basketrec.sources.scratch import new_output_folder
+from basketrec.sources.scratch import materialize, new_output_folder
 from basketrec.sources.shop import OrderTables, Shop, map_order_tables, read_table
 from basketrec.sources.sql_script import read_script
 from basketrec.sources.table_store import TableStore
@@ -28,6 +32,25 @@ def train_all_models(spark: SparkSession, folder: str) -> DataFrame:
     return list_rows(store.load().lists, "model")
 
 
+def training_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Train cos, pmi and hybrid with a smoothing constant of 1e-6, and describe them as stored."""
+    store, names = ModelStore(spark, new_output_folder(spark, "models")), ["cos", "pmi", "hybrid"]
+    report = train(Shop(spark, folder).train, store, names=names, eps=1e-6)
+    entries = store.load(names).lists.selectExpr("model", "inline(entries)")
+    means = entries.groupBy("model").agg(
+        F.avg("score").alias("mean_score"), F.avg("stored_score").alias("mean_stored_score")
+    )
+    seeds = spark.createDataFrame(list(report.n_seeds.items()), "model string, n_seeds long")
+    return seeds.join(means, "model", "left").withColumns(
+        {
+            "n_lines": F.lit(report.n_order_lines).cast("long"),
+            "n_items": F.lit(report.n_items).cast("long"),
+            "percent_without": F.lit(report.percent_without).cast("double"),
+            "example_ids": F.lit(report.examples_without).cast("array<long>"),
+        }
+    )
+
+
 def retrain_one_model(spark: SparkSession, folder: str) -> DataFrame:
     """All stored lists after hybrid alone was retrained with k 3, alpha 1 and lambda 0.7."""
     orders, store = Shop(spark, folder).train, ModelStore(spark, new_output_folder(spark, "models"))
@@ -90,6 +113,34 @@ def publish_table(spark: SparkSession, folder: str) -> DataFrame:
     return target.read(SERVING_TABLE)
 
 
+def guarded_publish(spark: SparkSession, folder: str) -> DataFrame:
+    """Offer three candidates for the live table in turn, and report which were fit to replace it.
+
+    They are the hand-made links, a table from the changed orders, and one from the recent orders.
+    """
+    shop, target = Shop(spark, folder), TableStore(spark, new_output_folder(spark, "tables"))
+    changed = with_changes(shop.train, shop.table("line_changes"), shop.table("header_changes"))
+
+    def served(orders: OrderTables) -> DataFrame:
+        return materialize(fresh_serving_rows(order_stats(orders), cooccurrence()))
+
+    sources = shop.train, changed, shop.test
+    live, merged, recent = side_by_side(spark, *(partial(served, orders) for orders in sources))
+    curated = shop.table("curated_links").selectExpr(
+        "item_id", "rec_id AS recommended_id", "slot AS rank_item", "double(NULL) AS score"
+    )
+    target.replace(SERVING_TABLE, live)
+    turns = []
+    for name, rows in {"curated": curated, "merged": merged, "recent": recent}.items():
+        *found, failed = astuple(publish_if_sound(rows, target))
+        turns.append((name, *found, not failed, target.read(SERVING_TABLE).count()))
+    return spark.createDataFrame(
+        turns,
+        """candidate string, n_lists long, n_bad_lists long, has_fallback boolean, n_lost long,
+           accepted boolean, n_live_rows long""",
+    )
+
+
 def refresh_best_model(spark: SparkSession, folder: str) -> DataFrame:
     """Train, evaluate and publish the model of best MAP since the cutoff; return its table."""
     shop = Shop(spark, folder)

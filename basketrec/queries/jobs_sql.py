@@ -61,3 +61,52 @@ SELECT model, coalesce(seeds, 0) AS n_seeds, coalesce(entries, 0) AS n_list_rows
        (SELECT count(DISTINCT product_id) FROM {q.paid()}) AS n_catalog_items, n_cases,
        if(model = 'co', (SELECT count(*) FROM ({EXPORTED_ROWS})), 0) AS n_exported_rows
 FROM ({MODEL_METRICS}) LEFT JOIN sizes USING (model) WHERE slice = 'all'"""
+
+_SMOOTHED = {
+    name: tuple(formula.replace("1e-9", "1e-6") for formula in formulas)
+    for name, formulas in q.only("cos", "pmi", "hybrid").items()
+}
+TRAINING_REPORT = f"""
+WITH {q.TRAINED}, {q.lists(_SMOOTHED)},
+alone AS (FROM items ANTI JOIN pairs USING (item_id))
+SELECT model, count(DISTINCT item_id) AS n_seeds, avg(score) AS mean_score,
+       avg(stored_score) AS mean_stored_score,
+       (SELECT count(DISTINCT (order_id, product_id, product_qty, customer_id, date_created))
+        FROM {q.paid()}) AS n_lines,
+       (SELECT count(*) FROM items) AS n_items,
+       (SELECT 100 * count(*) / nullif((SELECT count(*) FROM items), 0) FROM alone) percent_without,
+       (SELECT coalesce(min(item_id, 20), []) FROM alone) AS example_ids
+FROM (SELECT unnest({list(_SMOOTHED)}) AS model) LEFT JOIN lists USING (model) GROUP BY model"""
+
+
+def _offer(name: str, live: str) -> str:
+    """``<name>_turn`` for the candidate table ``name``, and the ``<name>_live`` items after it."""
+    return f"""{name}_lists AS (
+    SELECT item_id,
+           item_id IS NULL OR bool_or(recommended_id IS NULL OR recommended_id = item_id)
+           OR count(DISTINCT recommended_id) < count(*)
+           OR list(rank_item ORDER BY rank_item) IS DISTINCT FROM range(1, count(*) + 1) AS is_bad
+    FROM {name} GROUP BY item_id),
+{name}_turn AS (
+    SELECT *, n_bad_lists = 0 AND has_fallback
+              AND 10 * n_lost <= (SELECT count(DISTINCT item_id) FROM {live}) AS accepted
+    FROM (SELECT '{name}' AS candidate, count(*) AS n_lists, count(*) FILTER (is_bad) n_bad_lists,
+                 count(*) FILTER (item_id = -1) > 0 AS has_fallback,
+                 (SELECT count(DISTINCT item_id) FROM {live}
+                  ANTI JOIN {name} USING (item_id)) AS n_lost
+          FROM {name}_lists)),
+{name}_live AS (
+    SELECT item_id FROM {name} WHERE (SELECT accepted FROM {name}_turn)
+    UNION ALL SELECT item_id FROM {live} WHERE NOT (SELECT accepted FROM {name}_turn))"""
+
+
+PUBLISHING_TURNS = f"""
+WITH {q.MERGED},
+live AS MATERIALIZED ({q.exported()}),
+curated AS (SELECT item_id, rec_id AS recommended_id, slot AS rank_item FROM curated_links),
+merged AS MATERIALIZED ({q.exported("merged")}),
+recent AS MATERIALIZED ({q.exported("test")}),
+{_offer("curated", "live")}, {_offer("merged", "curated_live")}, {_offer("recent", "merged_live")}
+SELECT *, (SELECT count(*) FROM curated_live) AS n_live_rows FROM curated_turn
+UNION ALL SELECT *, (SELECT count(*) FROM merged_live) FROM merged_turn
+UNION ALL SELECT *, (SELECT count(*) FROM recent_live) FROM recent_turn"""

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from basketrec.operators import itemsets, temporal
+from basketrec.operators import itemsets, significance, temporal
 from basketrec.operators.baskets import dated_baskets, order_baskets
+from basketrec.operators.counts import order_stats
+from basketrec.operators.orders import paid_lines
 from basketrec.operators.suggestions import categorized
 from basketrec.sources.shop import Shop
 
@@ -21,6 +23,18 @@ def recs_bought_next(spark: SparkSession, folder: str) -> DataFrame:
     return temporal.next_order_lists(baskets)
 
 
+def product_substitutes(spark: SparkSession, folder: str) -> DataFrame:
+    """For each product, the five of its category that its viewers most often buy instead."""
+    shop = Shop(spark, folder)
+    categories = categorized(shop.table("products"))
+    return temporal.substitute_lists(shop.table("page_views"), paid_lines(shop.test), categories)
+
+
+def significant_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    """The pairs bought together more often than chance explains, with 5% false discoveries."""
+    return significance.significant_pairs(order_stats(Shop(spark, folder).train))
+
+
 def trending_pairs(spark: SparkSession, folder: str) -> DataFrame:
     """How each pair's co-purchases in the last four weeks compare with the four before."""
     return temporal.pair_trends(dated_baskets(Shop(spark, folder).train))

@@ -77,3 +77,39 @@ SELECT p.*, p.n_baskets / given.n_baskets AS confidence, confidence / single.sup
 FROM parted p JOIN frequent given ON given.item_ids = given_ids
 JOIN frequent single ON single.item_ids = [rec_id]
 WHERE confidence > 0.1e0"""
+
+SUBSTITUTES = f"""
+WITH led AS (
+    SELECT view_id, customer_id, v.product_id AS item_id, p.product_id AS rec_id
+    FROM page_views v JOIN {q.paid("test")} p USING (customer_id)
+    WHERE date_created > viewed_at AND date_created <= viewed_at + INTERVAL 24 HOUR
+    QUALIFY NOT bool_or(item_id = rec_id) OVER (PARTITION BY view_id)),
+counted AS (
+    SELECT item_id, rec_id, count(DISTINCT customer_id) AS n_customers
+    FROM led JOIN products a ON a.product_id = item_id JOIN products b ON b.product_id = rec_id
+    WHERE a.category = b.category AND a.category <> '' GROUP BY ALL)
+SELECT item_id,
+       (row_number() OVER (PARTITION BY item_id ORDER BY n_customers DESC, rec_id DESC))::INT rank,
+       rec_id, n_customers
+FROM counted QUALIFY rank <= 5"""
+
+
+def _log_choose(n: str, k: str) -> str:
+    return f"(lgamma({n} + 1) - lgamma({k} + 1) - lgamma({n} - ({k}) + 1))"
+
+
+SIGNIFICANT_PAIRS = f"""
+WITH {q.TRAINED},
+terms AS (
+    SELECT *, {_log_choose("fi", "x")} + {_log_choose("n - fi", "fj - x")}
+              - {_log_choose("n", "fj")} AS term
+    FROM (SELECT *, unnest(range(co_count, least(fi, fj)::BIGINT + 1)) AS x
+          FROM grid WHERE c > 0 AND item_id < rec_id)),
+tested AS (
+    SELECT item_id, rec_id, co_count, fi * fj / n AS expected_count,
+           max(top) + ln(sum(exp(term - top))) AS log_p
+    FROM (SELECT *, max(term) OVER (PARTITION BY item_id, rec_id) AS top FROM terms) GROUP BY ALL),
+passing AS (
+    FROM tested QUALIFY log_p <= ln(0.05e0 * row_number() OVER (ORDER BY log_p)
+                                    / (SELECT count(*) * (count(*) - 1) / 2 FROM items)))
+FROM tested WHERE log_p <= (SELECT max(log_p) FROM passing)"""

@@ -22,6 +22,7 @@ from basketrec import (
     fit,
     order_stats,
     publish,
+    publish_if_sound,
     rank_lists,
     train,
 )
@@ -67,6 +68,28 @@ def test_training_reports_lines_seeds_and_coverage(trained):
     assert report.examples_without == [60]
 
 
+def test_coverage_is_that_of_co_whatever_is_trained(spark, orders, tmp_path):
+    report = train(orders, ModelStore(spark, tmp_path), names=["hybrid", "cos"], eps=100)
+    assert report.n_seeds == {"hybrid": 6, "cos": 0}
+    assert (report.n_items, report.examples_without) == (6, [60])
+
+
+def test_a_candidate_goes_live_only_if_it_passes_every_check(spark, tmp_path):
+    target, live = TableStore(spark, tmp_path), [(item, 99, 1, 1.0) for item in range(-1, 9)]
+
+    def failed(rows):
+        return publish_if_sound(frame(spark, rows, schemas.SERVING), target).failed
+
+    assert failed(live) == ()
+    for extra in [(0, 99, 2), (0, 0, 2), (0, None, 2), (0, 5, 1), (0, 5, 3), (None, 5, 1)]:
+        assert failed([*live, extra]) == ("well_formed",)
+    assert failed(live[1:]) == ("has_fallback",)
+    assert failed(live[:-2]) == ("few_lost",)
+    assert rows_of(target.read(SERVING_TABLE)) == live
+    assert failed(live[:-1]) == ()
+    assert rows_of(target.read(SERVING_TABLE)) == live[:-1]
+
+
 @pytest.mark.parametrize(
     "bad", [{"k": 0}, {"k": 2.5}, {"alpha": -0.1}, {"alpha": float("nan")}, {"lam": 1.1}]
 )

@@ -30,6 +30,7 @@ from tests.support import assert_same_rows, open_tables
 
 STATEMENTS = {
     jobs.train_all_models: jobs_sql.ALL_LISTS,
+    jobs.training_report: jobs_sql.TRAINING_REPORT,
     jobs.retrain_one_model: jobs_sql.LISTS_AFTER_RETRAINING,
     jobs.save_lists: jobs_sql.LIST_ARRAYS,
     jobs.save_scores: jobs_sql.CATALOGS,
@@ -38,6 +39,7 @@ STATEMENTS = {
     jobs.export_sql: jobs_sql.EXPORTED_ROWS,
     jobs.serving_from_mapped_source: jobs_sql.MAPPED_SOURCE_ROWS,
     jobs.publish_table: jobs_sql.PUBLISHED_COSINE_ROWS,
+    jobs.guarded_publish: jobs_sql.PUBLISHING_TURNS,
     jobs.refresh_best_model: jobs_sql.BEST_MODEL_ROWS,
     jobs.resume_stopped_refresh: jobs_sql.REFRESH_OUTPUT_COUNTS,
     intake.read_order_tables: intake_sql.TABLE_PROFILES,
@@ -98,9 +100,12 @@ STATEMENTS = {
     evaluation.gate_threshold_sweep: evaluation_sql.METRICS_BY_GATE,
     evaluation.model_agreement: evaluation_sql.LIST_AGREEMENT,
     evaluation.catalog_exposure: evaluation_sql.EXPOSURE,
+    evaluation.evaluate_cart_completion: evaluation_sql.CART_COMPLETION,
     evaluation.view_conversions: evaluation_sql.CONVERSIONS,
     patterns.recs_time_decay: patterns_sql.DECAYED_LISTS,
     patterns.recs_bought_next: patterns_sql.NEXT_ORDER_LISTS,
+    patterns.product_substitutes: patterns_sql.SUBSTITUTES,
+    patterns.significant_pairs: patterns_sql.SIGNIFICANT_PAIRS,
     patterns.trending_pairs: patterns_sql.PAIR_TRENDS,
     patterns.category_affinity: patterns_sql.CATEGORY_PAIRS,
     patterns.frequent_bundles: patterns_sql.BUNDLES,
@@ -118,6 +123,7 @@ STATEMENTS = {
 
 # Between them, these reach every operator that treats split and bulk baskets in its own way.
 WITH_SPLIT_BASKETS = [
+    jobs.training_report,
     jobs.refresh_best_model,
     intake.update_pair_counts,
     baskets.pair_counts,
@@ -134,8 +140,10 @@ WITH_SPLIT_BASKETS = [
     evaluation.eval_cases,
     evaluation.eval_matches,
     evaluation.cross_validate_models,
+    evaluation.evaluate_cart_completion,
     patterns.recs_time_decay,
     patterns.recs_bought_next,
+    patterns.significant_pairs,
     patterns.trending_pairs,
     patterns.category_affinity,
     patterns.frequent_bundles,
