@@ -44,13 +44,19 @@ class EliasFano:
         self._before = np.arange(len(ones)) * 64 - ones, ones
 
     def __getitem__(self, places: np.ndarray) -> np.ndarray:
-        return (self._select(1, places) - places - 1) << self._width | self._low(places)
+        return self._value(places, self._select(1, places))
+
+    def with_next(self, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The values at the places, and those that follow them."""
+        own, following = self._select_two(1, places)
+        return self._value(places, own), self._value(places + 1, following)
 
     def successor(self, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The place of the first value that is at least each wanted one, and whether they equal."""
         high = np.minimum(wanted >> self._width, self._before[0][-1] - 2)
         low = wanted & (1 << self._width) - 1
-        first, end = self._select(0, high) - high, self._select(0, high + 1) - high - 1
+        opening, closing = self._select_two(0, high)
+        first, end = opening - high, closing - high - 1
         is_equal = np.zeros(len(wanted), bool)
         unsettled = np.flatnonzero(first < end)
         left, right, low = first[unsettled], end[unsettled], low[unsettled]
@@ -65,10 +71,23 @@ class EliasFano:
             unsettled, left, right, low = unsettled[going], left[going], right[going], low[going]
         return first, is_equal
 
+    def _value(self, places: np.ndarray, positions: np.ndarray) -> np.ndarray:
+        return (positions - places - 1) << self._width | self._low(places)
+
     def _low(self, places: np.ndarray) -> np.ndarray:
         bits = places * self._width
         return self._lower[bits >> 3].view(np.int64) >> (bits & 7) & (1 << self._width) - 1
 
+    def _select_two(self, bit: int, ranks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """:meth:`_select` for each rank and the next, which is mostly in the same word."""
+        places = self._select(bit, ranks)
+        words = self._upper[places >> 6]
+        later = (words if bit else ~words) & np.int64(-2) << (places & 63)
+        following = places & -64 | np.bitwise_count(~later & later - 1)
+        elsewhere = np.flatnonzero(later == 0)
+        following[elsewhere] = self._select(bit, ranks[elsewhere] + 1)
+        return places, following
+
     def _select(self, bit: int, ranks: np.ndarray) -> np.ndarray:
         """Where among the high parts ``bit`` stands for the time of each rank, counted from 0."""
         words = np.searchsorted(self._before[bit], ranks, "right") - 1

@@ -16,9 +16,9 @@ sends its distinct n-grams to their shards and gets a few bytes back for each.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 from itertools import pairwise
 
 import numpy as np
@@ -36,8 +36,7 @@ from basketrec.sources.files import full_uri
 from basketrec.sources.scratch import temporary_folder
 
 SHARD_TOKENS = 1_000_000
-_REQUEST_BYTES = 3 << 20
-_BLOCKS = "shard long, chunk long, data binary"
+_REQUEST_BYTES = 1 << 20
 _SCORES = "doc_id long, n_tokens long, n_known long, base_score double, score double"
 
 
@@ -133,39 +132,46 @@ def train_ngram_model(
     )
 
     def build(blocks: pa.Table) -> pa.Table:
-        _build_trie(layout, blocks["data"]).save(layout.file(blocks["shard"][0].as_py()))
+        _build_trie(layout, blocks).save(layout.file(blocks["shard"][0].as_py()))
         return blocks.select(["shard"])[:1]
 
-    counted = corpus.chunks.mapInArrow(partial(_count_ngrams, layout), _BLOCKS)
-    placeholders = spark.range(0, 1, 1, 1).mapInArrow(partial(_placeholders, layout), _BLOCKS)
+    schema = _block_schema(order + 1)
+    counted = corpus.chunks.mapInArrow(partial(_count_ngrams, layout), schema)
+    placeholders = spark.range(0, 1, 1, 1).mapInArrow(partial(_placeholders, layout), schema)
     store(counted.unionByName(placeholders).groupBy("shard").applyInArrow(build, "shard long"))
     return NgramModel(corpus.vocabulary, layout)
 
 
-def score_corpus(corpus: Corpus, model: NgramModel) -> DataFrame:
+def score_corpus(corpus: Corpus, model: NgramModel, waves: int = 2) -> DataFrame:
     """``(doc_id, n_tokens, n_known, base_score, score)`` for every row of an encoded corpus.
 
     ``score`` is the log10 probability of the whole text with its end, and ``base_score`` that under
     the unigrams alone. A null or empty text is one token, its end. Null and repeated ids each keep
     their row, and an empty corpus gives an empty table.
+
+    The chunks are scored in ``waves``, and only one wave's requests are on disk at a time.
     """
     if corpus.vocabulary is not model.vocabulary:
         raise ValueError("the corpus must be encoded with the model's vocabulary")
     layout = model.layout
 
     def score(row: pa.Table, answers: pa.Table) -> pa.Table:
-        codes = Ragged.from_binary(answers.sort_by("shard")["data"]).values
+        codes = Ragged.from_binary(answers.sort_by("shard")["codes"]).values
         return _interpolate(layout, Chunk(row.to_batches()[0]), codes)
 
-    # Any task can open any trie, so Spark is free to split a shard that is asked for a lot.
-    answers = store(
-        corpus.chunks.mapInArrow(partial(_request_ngrams, layout), _BLOCKS)
-        .hint("rebalance", "shard")
-        .sortWithinPartitions("shard")
-        .mapInArrow(partial(_answer, layout), _BLOCKS)
-    )
-    by_chunk = corpus.chunks.groupBy("chunk").cogroup(answers.groupBy("chunk"))
-    return by_chunk.applyInArrow(score, _SCORES)
+    def wave(number: int) -> DataFrame:
+        chunks = corpus.chunks.where(F.col("chunk") % waves == number)
+        # Any task can open any trie, so Spark is free to split a shard that is asked for a lot.
+        answers = (
+            chunks.mapInArrow(partial(_request_ngrams, layout), _block_schema(layout.order))
+            .hint("rebalance", "shard")
+            .sortWithinPartitions("shard")
+            .mapInArrow(partial(_answer, layout), "shard long, chunk long, codes binary")
+        )
+        by_chunk = chunks.groupBy("chunk").cogroup(answers.groupBy("chunk"))
+        return store(by_chunk.applyInArrow(score, _SCORES))
+
+    return reduce(DataFrame.union, map(wave, range(waves)))
 
 
 def score_documents(docs: DataFrame, model: NgramModel) -> DataFrame:
@@ -191,17 +197,23 @@ def _heavy_pairs(corpus: Corpus, n_frequent: int, above: int) -> tuple[np.ndarra
 
 
 class _Dealt:
-    """A chunk's distinct ``ngrams`` in the order of their shards, and the ``counts`` of each."""
+    """A chunk's distinct ``ngrams`` in the order of their ``shards``."""
 
     def __init__(self, layout: Layout, chunk: Chunk, marked_only: bool = False) -> None:
         windows = chunk.windows(layout.order, marked_only)
-        self._sorted, self._is_new = sort_ngrams(windows)
-        firsts = np.flatnonzero(self._is_new)
-        ngrams = chunk.ids.take(windows.take(self._sorted[firsts], axis=1))
-        shards = layout.shard(ngrams)
+        self._sorted = sort_ngrams(windows)
+        windows = windows.take(self._sorted, axis=1)
+        self._is_new = np.any([changes(slots) for slots in windows], axis=0)
+        self._ngrams = chunk.ids.take(windows.compress(self._is_new, axis=1))
+        shards = layout.shard(self._ngrams)
         self._by_shard = np.argsort(shards, kind="stable")
-        self.shards, self.ngrams = shards[self._by_shard], ngrams.T.take(self._by_shard, axis=0)
-        self.counts = np.diff(firsts, append=len(self._sorted))[self._by_shard]
+        self.shards = shards.take(self._by_shard)
+
+    def ngrams(self) -> np.ndarray:
+        return self._ngrams.take(self._by_shard, axis=1)
+
+    def counts(self) -> np.ndarray:
+        return np.diff(np.flatnonzero(self._is_new), append=len(self._sorted)).take(self._by_shard)
 
     def to_windows(self, values: np.ndarray) -> np.ndarray:
         """Spread a row of values for each n-gram over the windows that hold it."""
@@ -211,36 +223,42 @@ class _Dealt:
         return values.take(rows, axis=0)
 
 
-def _blocks(chunk: int, shards: np.ndarray, rows: np.ndarray) -> pa.RecordBatch:
-    """One packed block for each run of rows with the same shard."""
-    firsts = np.flatnonzero(changes(shards))
-    data = varints.pack(Ragged(rows.reshape(-1), np.append(firsts, len(rows)) * rows.shape[1]))
-    keys = {"shard": shards[firsts].astype(np.int64), "chunk": np.full(len(firsts), chunk)}
-    return pa.record_batch({**keys, "data": data})
+def _block_schema(n_fields: int) -> str:
+    return "shard long, chunk long, " + ", ".join(f"field{n} binary" for n in range(n_fields))
+
+
+def _blocks(chunk: int, shards: np.ndarray, fields: Iterable[np.ndarray]) -> pa.RecordBatch:
+    """One block for each run of the same shard. Fields compress better when packed apart."""
+    offsets = np.append(np.flatnonzero(changes(shards)), len(shards))
+    targets = shards[offsets[:-1]].astype(np.int64)
+    packed = {f"field{n}": varints.pack(Ragged(field, offsets)) for n, field in enumerate(fields)}
+    return pa.record_batch({"shard": targets, "chunk": np.full_like(targets, chunk), **packed})
 
 
 def _count_ngrams(layout: Layout, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for chunk in Chunk.each(batches):
         dealt = _Dealt(layout, chunk, marked_only=True)
-        yield _blocks(chunk.key, dealt.shards, np.column_stack([dealt.ngrams, dealt.counts]))
+        yield _blocks(chunk.key, dealt.shards, [*dealt.ngrams(), dealt.counts()])
 
 
 def _placeholders(layout: Layout, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Blocks of no count, which give each shard a trie and each piece of a heavy pair a node."""
+    """N-grams of no count, which give each shard a trie and each piece of a heavy pair a node."""
     for _ in batches:
         counts = layout.heavy_counts
         pairs, pieces = ranges(np.zeros_like(counts), layout.pieces(counts))
-        rows = np.zeros((layout.order + 1, len(pairs)), np.int64)
-        rows[:3] = *divmod(layout.heavy_keys[pairs], max(layout.n_frequent, 1)), pieces
-        yield _blocks(-1, layout.shard(rows), rows.T)
-        yield _blocks(-1, np.arange(layout.n_shards), np.zeros((layout.n_shards, 0), np.int64))
-
-
-def _build_trie(layout: Layout, blocks: pa.ChunkedArray) -> Trie:
-    rows = varints.unpack(blocks).values.reshape(-1, layout.order + 1)
-    rows = rows.take(sort_ngrams(rows.T[:-1])[0], axis=0).T
-    ngrams, nodes = rows[:-1], node_starts(rows[:-1])
-    counts = [np.add.reduceat(rows[-1], starts) for starts in nodes]
+        fields = np.zeros((layout.order + 1, len(pairs)), np.int64)
+        fields[:3] = *divmod(layout.heavy_keys[pairs], max(layout.n_frequent, 1)), pieces
+        yield _blocks(-1, layout.shard(fields), fields)
+        shards = np.arange(layout.n_shards)
+        yield _blocks(-1, shards, [np.zeros_like(shards)] * len(fields))
+
+
+def _build_trie(layout: Layout, blocks: pa.Table) -> Trie:
+    fields = np.stack([varints.unpack(field).values for field in blocks.columns[2:]])
+    fields = fields.take(sort_ngrams(fields[:-1]), axis=1)
+    ngrams, nodes = fields[:-1], node_starts(fields[:-1])
+    so_far = offsets_of(fields[-1])
+    counts = [np.diff(so_far[starts], append=so_far[-1]) for starts in nodes]
     # Words and heavy pairs also begin n-grams in other shards.
     counts[0] = layout.unigrams.count(ngrams[0, nodes[0]])
     columns, totals = layout.heavy(ngrams[:2, nodes[1]])
@@ -259,7 +277,7 @@ def _build_trie(layout: Layout, blocks: pa.ChunkedArray) -> Trie:
 def _request_ngrams(layout: Layout, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for chunk in Chunk.each(batches):
         dealt = _Dealt(layout, chunk)
-        yield _blocks(chunk.key, dealt.shards, dealt.ngrams)
+        yield _blocks(chunk.key, dealt.shards, dealt.ngrams())
 
 
 def _answer(layout: Layout, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -268,11 +286,11 @@ def _answer(layout: Layout, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Re
         shards = batch["shard"].to_numpy()
         for first, last in pairwise([*np.flatnonzero(changes(shards)), len(shards)]):
             trie = Trie.open(layout.file(shards[first]))
-            for blocks in in_chunks([batch[first:last]], _REQUEST_BYTES, "data"):
-                asked = varints.unpack(blocks["data"])
-                codes = trie.lookup(asked.values.reshape(-1, layout.order).T)
-                answers = Ragged(codes.reshape(-1), asked.offsets // layout.order * codes.shape[1])
-                yield blocks.set_column(2, "data", answers.to_binary())
+            for blocks in in_chunks([batch[first:last]], _REQUEST_BYTES, "field0"):
+                asked = [varints.unpack(field) for field in blocks.columns[2:]]
+                codes = trie.lookup(np.stack([words.values for words in asked]))
+                answers = Ragged(codes.reshape(-1), asked[0].offsets * codes.shape[1])
+                yield blocks.select(["shard", "chunk"]).append_column("codes", answers.to_binary())
 
 
 def _interpolate(layout: Layout, chunk: Chunk, answers: np.ndarray) -> pa.Table:

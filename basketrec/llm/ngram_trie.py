@@ -9,8 +9,9 @@ for its smoothed probability and, as a context, one for the weight that it leave
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +26,8 @@ _DECADES = 12
 _VALUES = 10.0 ** (-_DECADES * np.linspace(0, 1, 255) ** 2)
 PROBABILITIES = np.append(0.0, _VALUES)
 BACKOFFS = np.append(1.0, _VALUES)
+# Few enough for a search's working arrays to stay in the processor's cache.
+_LOOKUPS_AT_ONCE = 1 << 14
 
 
 def quantise(values: np.ndarray) -> np.ndarray:
@@ -33,23 +36,33 @@ def quantise(values: np.ndarray) -> np.ndarray:
     return ((1 + np.rint(254 * np.sqrt(decades / _DECADES))) * (values > 0)).astype(np.uint8)
 
 
-def sort_ngrams(ngrams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The order that sorts the columns of ``ngrams``, and which of them are then new."""
-    keys, span = np.zeros(ngrams.shape[1], np.int64), 1
-    for words in ngrams:
-        radix = int(words.max(initial=0)) + 1
-        if span * radix >= 1 << 63:
-            distinct, keys = np.unique(keys, return_inverse=True)
-            span = len(distinct)
-        keys, span = keys * radix + words, span * radix
-    order = np.argsort(keys)
-    return order, changes(keys[order])
+def sort_ngrams(ngrams: np.ndarray) -> np.ndarray:
+    """The order that sorts the columns of ``ngrams``.
+
+    Sorting numbers is much faster than finding their order. So, starting from the last word, as
+    many words as fit are packed into one number together with the column's place so far.
+    """
+    size = ngrams.shape[1]
+    place_bits, places = max(size - 1, 0).bit_length(), np.arange(size, dtype=np.uint64)
+    order, keys, used = None, places.copy(), place_bits
+
+    def sorted_further() -> np.ndarray:
+        keys.sort()
+        moved = (keys & (1 << place_bits) - 1).view(np.int64)
+        return moved if order is None else order.take(moved)
+
+    for words in ngrams[::-1]:
+        bits = int(words.max(initial=0)).bit_length()
+        if used + bits > 64:
+            order, keys, used = sorted_further(), places.copy(), place_bits
+        keys |= (words if order is None else words.take(order)).astype(np.uint64) << used
+        used += bits
+    return sorted_further()
 
 
 def node_starts(ngrams: np.ndarray) -> list[np.ndarray]:
-    """For each level: the columns of the sorted ``ngrams`` at which a new node begins."""
-    is_new = np.logical_or.accumulate([changes(words) for words in ngrams])
-    return [np.flatnonzero(level) for level in is_new]
+    """For each level: the columns of ``ngrams`` whose prefix differs from the one before."""
+    return [np.flatnonzero(level) for level in accumulate(map(changes, ngrams), np.logical_or)]
 
 
 @dataclass(frozen=True)
@@ -89,18 +102,13 @@ class Trie:
 
         The whole n-gram has no backoff, so a row has ``2 * order - 3`` codes.
         """
-        order, _ = sort_ngrams(ngrams)
-        ngrams, size = ngrams.take(order, axis=1), len(order)
-        columns, nodes = [], np.zeros(size, np.int64)
-        for depth, (level, firsts) in enumerate(zip(self.levels, node_starts(ngrams))):
-            children = self._children(depth, nodes[firsts], ngrams[depth, firsts])
-            nodes = np.repeat(children, np.diff(firsts, append=size))
-            found = np.flatnonzero(nodes >= 0)
-            held = [level.probabilities, level.backoffs][: len(self.levels) - depth]
-            for codes in held if depth else []:
-                columns.append(np.zeros(size, np.uint8))
-                columns[-1][order[found]] = codes[nodes[found]]
-        return np.stack(columns, axis=1)
+        order = sort_ngrams(ngrams[:-1])
+        codes = np.empty((len(order), 2 * len(ngrams) - 3), np.uint8)
+        for first in range(0, len(order), _LOOKUPS_AT_ONCE):
+            columns = order[first : first + _LOOKUPS_AT_ONCE]
+            for place, found in enumerate(self._walk(ngrams.take(columns, axis=1))):
+                codes[columns, place] = found
+        return codes
 
     def save(self, uri: str) -> None:
         """Write the file, which appears whole or not at all, so a task can be tried twice."""
@@ -127,14 +135,24 @@ class Trie:
         arrays = [column.values.to_numpy() for column in columns]
         return cls([Level(*arrays[first : first + 4]) for first in range(0, len(arrays), 4)])
 
+    def _walk(self, ngrams: np.ndarray) -> Iterator[np.ndarray]:
+        """The codes level by level. Neighbouring n-grams share the search for a common prefix."""
+        nodes = np.zeros(ngrams.shape[1], np.int64)
+        for depth, (level, firsts) in enumerate(zip(self.levels, node_starts(ngrams))):
+            children = self._children(depth, nodes[firsts], ngrams[depth, firsts])
+            nodes = np.repeat(children, np.diff(firsts, append=len(nodes)))
+            held = [level.probabilities, level.backoffs][: len(self.levels) - depth]
+            for codes in held if depth else []:
+                yield codes[nodes] * (nodes >= 0) if len(codes) else np.zeros(len(nodes), np.uint8)
+
     def _children(self, depth: int, parents: np.ndarray, ids: np.ndarray) -> np.ndarray:
         """Each parent's child with the given word, or -1, by a search relative to its group."""
         pointers, words = self._readers[depth]
         children, live = np.full(len(parents), -1), np.flatnonzero(parents >= 0)
         is_new = changes(parents[live])
         groups, group_of = parents[live[is_new]], np.cumsum(is_new) - 1
-        bases, ends = words[pointers[groups]], pointers[groups + 1]
-        places, is_equal = words.successor(bases[group_of] + ids[live] + 1)
+        starts, ends = pointers.with_next(groups)
+        places, is_equal = words.successor(words[starts][group_of] + ids[live] + 1)
         children[live] = np.where(is_equal & (places <= ends[group_of]), places - 1, -1)
         return children
 

@@ -80,7 +80,7 @@ def test_a_saved_trie_is_mapped_and_finds_exactly_its_ngrams(tmp_path):
     rng = np.random.default_rng(1)
     ids = np.array([0, 1, 2, 70, 5000, 2**22, 2**34])
     stored, asked = (ids[rng.integers(0, len(ids), (3, n))] for n in (60, 500))
-    stored = stored[:, sort_ngrams(stored)[0]]
+    stored = stored[:, sort_ngrams(stored)]
     assert stored.T.tolist() == sorted(stored.T.tolist())
     values = [rng.uniform(0.01, 1, len(level)) for level in node_starts(stored)]
     uri = (tmp_path / "a trie").as_uri()
