@@ -37,6 +37,7 @@ CHROME_WORDS = frozenset(
 # The open elements that a start tag closes without their end tags.
 _IMPLIED_ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"td", "th", "tr"}}
 _IMPLIED_ENDS |= {"td": {"td", "th"}, "th": {"td", "th"}}
+_CONTAINERS = ("div", "form", "section")
 # Elements nested more deeply than this count as part of their parent.
 _MAX_DEPTH = 128
 
@@ -153,15 +154,15 @@ class Page:
                 return
 
     def _drop_chrome(self) -> None:
-        """A mark is void on what holds the title and most of the text, like a page-wide form."""
+        """A mark is void on a titled article, and on what holds the title and most of the text."""
         titled = set()
         for element in reversed(self.elements[1:]):
             element.parent.size += element.size
             if element.tag in ("h1", "main") or element in titled:
                 titled.add(element.parent)
         for element in self.elements[1:]:
-            is_wrapper = element in titled and 2 * element.size > self.root.size
-            if is_wrapper and element.tag in ("div", "form", "section", "article", "main"):
+            is_most = 2 * element.size > self.root.size and element.tag in _CONTAINERS
+            if element in titled and (is_most or element.tag in ("article", "main")):
                 element.is_chrome = False
             element.is_chrome |= element.parent.is_chrome
         self.elements = [element for element in self.elements if not element.is_chrome]
@@ -181,10 +182,10 @@ class Page:
 
 
 @lru_cache(maxsize=1024)
-def align(layout: Node, reference: Node) -> list[int]:
-    """A *slot* for each node of ``layout``, by simple tree matching against ``reference``.
+def align(layout: Node, prototype: Node) -> list[int]:
+    """A *slot* for each node of ``layout``, by simple tree matching against ``prototype``.
 
-    Nodes of different pages that match the same node of the reference get the same slot. A node
+    Nodes of different pages that match the same node of the prototype get the same slot. A node
     that matches none is named after its parent's slot and its own label.
     """
     slots = []
@@ -197,7 +198,7 @@ def align(layout: Node, reference: Node) -> list[int]:
             child_slot = stable_hash(f"{slot} {other} {child.label}")
             name(child, None if other is None else partner.children[other], child_slot)
 
-    name(layout, reference, 0)
+    name(layout, prototype, 0)
     return slots
 
 

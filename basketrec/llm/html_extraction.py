@@ -57,9 +57,9 @@ def induce_wrappers(pages: DataFrame) -> DataFrame:
         outlines.groupBy("host", "layout")
         .count()
         .groupBy("host")
-        .agg(commonest.alias("reference"), F.sum("count").alias("n_host"))
+        .agg(commonest.alias("prototype"), F.sum("count").alias("n_host"))
     )
-    slots = text_function(_align, "array<long>")("layout", "reference")
+    slots = text_function(_align, "array<long>")("layout", "prototype")
     blocks = store(
         skewed_join(outlines, hosts, ["host"])
         .select("host", F.xxhash64("blocks.text").alias("page"), slots.alias("slots"), "blocks")
@@ -69,7 +69,7 @@ def induce_wrappers(pages: DataFrame) -> DataFrame:
     )
 
     by_slot = blocks.groupBy("host", "slot").agg(F.count_distinct("page").alias("n_slot"))
-    common = skewed_join(by_slot, hosts.drop("reference"), ["host"])
+    common = skewed_join(by_slot, hosts.drop("prototype"), ["host"])
     common = store(common.where(F.col("n_slot") >= MIN_SLOT_SHARE * F.col("n_host")))
     by_text = blocks.groupBy("host", "slot", "text").agg(
         F.count_distinct("page").alias("n_text"),
@@ -94,7 +94,7 @@ def induce_wrappers(pages: DataFrame) -> DataFrame:
         .groupBy("host")
         .agg(F.expr("sort_array(collect_list(struct(* EXCEPT (host)))) AS slots"))
     )
-    wrapper = F.to_json(F.struct("reference", "slots")).alias("wrapper")
+    wrapper = F.to_json(F.struct("prototype", "slots")).alias("wrapper")
     return store(hosts.join(described, "host").select("host", wrapper))
 
 
@@ -118,7 +118,7 @@ def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> Da
 class _Wrapper:
     """A host's layout and template, each region's mean varying text, and those that repeat."""
 
-    reference: Node
+    prototype: Node
     template: frozenset[int]
     constants: dict[int, frozenset[int]]
     amounts: dict[int, float]
@@ -126,7 +126,7 @@ class _Wrapper:
 
     def article(self, page: Page) -> list[Block]:
         """The page's varying blocks that belong to its main region."""
-        slots = align(page.layout, self.reference)
+        slots = align(page.layout, self.prototype)
         blocks = [b for b in page.blocks if self._varies(slots[b.element.node], b.text)]
         own = Counter()
         for block in [block for block in blocks if block.element.in_article] or blocks:
@@ -220,9 +220,9 @@ def _outline(htmls: pa.Array) -> dict:
     return {"layout": layouts, "blocks": blocks}
 
 
-def _align(layouts: pa.Array, references: pa.Array) -> pa.Array:
-    pairs = zip(layouts.to_pylist(), references.to_pylist())
-    return pa.array([align(_layout(layout), _layout(reference)) for layout, reference in pairs])
+def _align(layouts: pa.Array, prototypes: pa.Array) -> pa.Array:
+    pairs = zip(layouts.to_pylist(), prototypes.to_pylist())
+    return pa.array([align(_layout(layout), _layout(prototype)) for layout, prototype in pairs])
 
 
 def _extract(htmls: pa.Array, wrappers: pa.Array) -> pa.Array:
@@ -253,7 +253,7 @@ def _wrapper(text: str | None) -> _Wrapper:
         if not slot["is_template"]:
             regions[slot["region"]].append(slot)
     return _Wrapper(
-        _layout(fields["reference"]),
+        _layout(fields["prototype"]),
         frozenset(slot["slot"] for slot in slots if slot["is_template"]),
         {slot["slot"]: frozenset(slot["constants"]) for slot in slots if slot["constants"]},
         {

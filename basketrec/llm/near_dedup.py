@@ -1,8 +1,8 @@
 """Groups of near copies: documents joined by chains of similar sets of word shingles.
 
 1. Documents with equal shingle sets collapse into one *node*, however many there are.
-2. Each node's SetSketch registers are cut into bands. Nodes that share a band's values gather
-   round the best connected of them, and all that gather round one leader form its *star*.
+2. Each node's SetSketch registers are cut into bands. Nodes that share a band's values follow
+   the best connected of them, and all that follow one leader form its *star*.
 3. Stars are dealt into *cells* of bounded size. In a cell, pairs that share a band are estimated
    by likelihood and then verified on their full sets. A pair that is already connected is skipped,
    and only a spanning forest leaves the cell.

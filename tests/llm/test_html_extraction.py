@@ -97,9 +97,9 @@ def test_odd_pages_have_their_stated_results(spark):
     [("<div><h2></h2><p></div><ul><li>", 6), ("<ul><li></ul><div><h2></h2><p>", 4), ("<p>", 1)],
 )
 def test_tree_matching_keeps_order_and_ancestry(other, size):
-    reference, layout = Page("<div><h2></h2><p><p></div><ul><li><li>").layout, Page(other).layout
-    assert matched_nodes(layout, reference) == size
-    assert len(set(align(layout, reference)) & set(align(reference, reference))) == size
+    prototype, layout = Page("<div><h2></h2><p><p></div><ul><li><li>").layout, Page(other).layout
+    assert matched_nodes(layout, prototype) == size
+    assert len(set(align(layout, prototype)) & set(align(prototype, prototype))) == size
 
 
 @settings(deadline=None)

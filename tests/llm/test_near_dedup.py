@@ -30,7 +30,7 @@ def edited(rng: random.Random, text: list[str], n_edits: int) -> list[str]:
 
 @pytest.fixture
 def seat_counts(monkeypatch):
-    """How many seats in cells each round of comparisons has."""
+    """How many seats in cells each pass of comparisons has."""
     counts, connect = [], near_dedup._connect
 
     def counting(seats, *rest):

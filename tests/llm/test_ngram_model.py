@@ -98,7 +98,7 @@ def test_a_model_of_nothing(spark):
     assert rows_of(found) == [(1, 3, 0, 0, 0), (2, 1, 0, 0, 0)]
 
 
-def test_the_sample_corpus_has_exact_counts_and_fits_its_training_texts(spark, sample_shop):
+def test_the_sample_corpus_has_exact_counts_and_beats_its_unigrams(spark, sample_shop):
     texts = dict(rows_of(read_corpus_table(spark, sample_shop, "documents"), "doc_id", "text"))
     held_out = {doc_id for doc_id in texts if zlib.crc32(b"%d" % doc_id) % 5 == 1}
     plain = PlainModel([text for doc_id, text in texts.items() if doc_id not in held_out], 1)
@@ -109,3 +109,4 @@ def test_the_sample_corpus_has_exact_counts_and_fits_its_training_texts(spark, s
         counted = row.n_tokens, row.n_known, row.base_score
         assert counted == pytest.approx(plain.scores(texts[row.doc_id])[:3])
         assert row.score < 0 and (row.held_out or row.score > row.base_score)
+    assert np.median([row.score - row.base_score for row in rows if row.held_out]) > 0
