@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from contextvars import copy_context
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from basketrec.operators.groups import skewed_join
 from basketrec.session import prepare
-from basketrec.sources.scratch import materialize
+from basketrec.sources.scratch import materialize, scratch_scope
 from basketrec.sources.shop import read_table
 
 # Tables and shuffles here are about as large as the corpus, so neither may linger or be loose.
@@ -38,6 +39,13 @@ def store(df: DataFrame, write: Callable[[DataFrame], DataFrame] = materialize)
             conf.unset(key)
 
 
+def store_result(compute: Callable[[], DataFrame]) -> DataFrame:
+    """Store the result of ``compute``, and free the tables that it stored on the way."""
+    outside = copy_context()
+    with scratch_scope():
+        return outside.run(store, compute())
+
+
 def document_key() -> Column:
     """What identifies a document even if ids are null or repeated: its id and its text's hash.
 

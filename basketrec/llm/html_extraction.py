@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketrec.llm.dom import HEADINGS, PROSE, Block, Element, Node, Page, align, stable_hash
-from basketrec.llm.frames import store
+from basketrec.llm.frames import store, store_result
 from basketrec.llm.texts import as_bytes, text_function
 from basketrec.operators.groups import skewed_join
 
@@ -95,7 +95,7 @@ def induce_wrappers(pages: DataFrame) -> DataFrame:
         .agg(F.expr("sort_array(collect_list(struct(* EXCEPT (host)))) AS slots"))
     )
     wrapper = F.to_json(F.struct("prototype", "slots")).alias("wrapper")
-    return store(hosts.join(described, "host").select("host", wrapper))
+    return hosts.join(described, "host").select("host", wrapper)
 
 
 def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> DataFrame:
@@ -107,7 +107,7 @@ def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> Da
     host, or no wrapper for it, is judged by its own markup and text. Repeated rows each get their
     text, and an empty table stays empty.
     """
-    wrappers = induce_wrappers(pages) if wrappers is None else wrappers
+    wrappers = store_result(lambda: induce_wrappers(pages)) if wrappers is None else wrappers
     rows = pages.select(F.struct("*").alias("row"), host_of().alias("host"))
     text = text_function(_extract, "string")("row.html", "wrapper")
     wrapped = skewed_join(rows, wrappers, ["host"], "left")

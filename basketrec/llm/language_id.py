@@ -24,6 +24,7 @@ from basketrec.llm.frames import with_fields
 from basketrec.llm.texts import code_points, in_chunks, text_function
 
 UNDETERMINED = "und"
+NOISE_ODDS = 0.01
 MAX_MATRIX_CELLS = 1 << 24
 # Every character becomes several 64-bit numbers, and these should stay in the processor's cache.
 _CHUNK_BYTES = 1 << 17
@@ -40,7 +41,11 @@ class LanguageModel:
     bucket_bits: int
 
     def predict(self, texts: pa.Array) -> dict[str, np.ndarray]:
-        """The likeliest language of each text, and its posterior probability."""
+        """The likeliest language of each text, and its posterior probability.
+
+        The languages also compete with noise, in which all buckets are equally likely. So text
+        that is like none of them gets a low score, though it is named after the nearest.
+        """
         buckets, offsets = ngram_buckets(texts, self.max_order, self.bucket_bits)
         has_letters = np.diff(offsets) > 0
         language, score = np.full(len(texts), UNDETERMINED, object), np.zeros(len(texts))
@@ -51,7 +56,9 @@ class LanguageModel:
             ]
             joint = joint[:, has_letters]
             language[has_letters] = np.array(self.languages, object)[joint.argmax(axis=0)]
-            score[has_letters] = 1 / np.exp(joint - joint.max(axis=0)).sum(axis=0)
+            n_ngrams = self.max_order * np.diff(offsets)[has_letters]
+            noise = np.log(NOISE_ODDS) - n_ngrams * self.bucket_bits * np.log(2)
+            score[has_letters] = np.exp(-np.logaddexp.reduce([*joint, noise] - joint.max(axis=0)))
         return {"lang_pred": language, "score": score}
 
 
@@ -105,8 +112,8 @@ def train_language_model(
 
     smoothed = ngrams + smoothing
     log_probabilities = np.log(smoothed / smoothed.sum(axis=1, keepdims=True))
-    # An n-gram that no language has is no evidence, least of all for the smallest language.
-    log_probabilities[:, ~ngrams.any(axis=0)] = 0
+    # An n-gram that no language has counts against all alike, or it would favour the smallest.
+    log_probabilities[:, ~ngrams.any(axis=0)] = log_probabilities.min(initial=0)
     log_priors = np.log(n_texts / max(n_texts.sum(), 1))
     names = tuple(languages.to_pylist())
     return LanguageModel(names, log_priors, log_probabilities, max_order, bucket_bits)
@@ -125,7 +132,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 def keep_identified(
     docs: DataFrame,
     model: LanguageModel,
-    min_score: float = 0.5,
+    min_score: float = 0.65,
     languages: Collection[str] | None = None,
 ) -> DataFrame:
     """The rows whose language is told with ``min_score`` and is one of ``languages``, if given.

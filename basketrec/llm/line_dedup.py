@@ -12,7 +12,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketrec.llm.frames import document_key, store
+from basketrec.llm.frames import document_key, store, store_result
 from basketrec.operators.groups import skewed_join
 
 MIN_SITES = 8
@@ -86,14 +86,17 @@ def remove_boilerplate(
     cleaned but adds to no line's spread. Rows with null or repeated ids are each cleaned by their
     own text, and an empty table gives an empty table.
     """
-    occurrences = store(line_occurrences(docs, site))
-    boilerplate = store(widespread_lines(occurrences, min_sites, sketch_bits).select("line_hash"))
-    hits = skewed_join(occurrences, boilerplate, ["line_hash"], "left_semi")
-    if keep_first:
-        firsts = hits.groupBy("line_hash").agg(F.min("document").alias("first"))
-        hits = skewed_join(hits, firsts, ["line_hash"]).where("document != first")
-    cuts = store(hits.groupBy("document").agg(F.collect_set("position").alias("cut")))
 
+    def find_cuts() -> DataFrame:
+        occurrences = store(line_occurrences(docs, site))
+        boilerplate = store(widespread_lines(occurrences, min_sites, sketch_bits))
+        hits = skewed_join(occurrences, boilerplate, ["line_hash"], "left_semi")
+        if keep_first:
+            firsts = hits.groupBy("line_hash").agg(F.min("document").alias("first"))
+            hits = skewed_join(hits, firsts, ["line_hash"]).where("document != first")
+        return hits.groupBy("document").agg(F.collect_set("position").alias("cut"))
+
+    cuts = store_result(find_cuts)
     rows = docs.select(F.struct("*").alias("row"), document_key().alias("document"))
     # The cuts grow with the corpus, so they are never broadcast. Hashing spares the texts a sort.
     split = skewed_join(rows, cuts.hint("shuffle_hash"), ["document"], "left").select(

@@ -39,11 +39,15 @@ def test_the_score_is_the_posterior_of_plain_naive_bayes(spark, model):
         return [gram for pair in pairs if pair != "  " for gram in (pair, pair[1])]
 
     counts = Counter(ngrams("Abba, abé") + ngrams("baba")), Counter(ngrams("cab Écc"))
-    seen = [gram for gram in ngrams("CAB 7 q") if gram in counts[0] + counts[1]]
-    joint = [
-        prior * math.prod((own[gram] + 0.1) / (own.total() + 0.1 * 2**16) for gram in seen)
-        for prior, own in zip([2, 1], counts)
-    ]
+    rarest = 0.1 / (counts[0].total() + 0.1 * 2**16)
+
+    def chance(own: Counter, gram: str) -> float:
+        is_seen = gram in counts[0] + counts[1]
+        return (own[gram] + 0.1) / (own.total() + 0.1 * 2**16) if is_seen else rarest
+
+    asked, priors = ngrams("CAB 7 q"), (2 / 3, 1 / 3)
+    joint = [p * math.prod(chance(own, gram) for gram in asked) for p, own in zip(priors, counts)]
+    joint.append(0.01 / 2 ** (16 * len(asked)))
     row = identify_languages(table(spark, [("xx", "CAB 7 q")], DOCS), model).first()
     assert (row.lang_pred, row.score) == ("yy", pytest.approx(joint[1] / sum(joint)))
 
@@ -61,10 +65,18 @@ def test_odd_rows_have_their_stated_results(spark, model):
     assert keep_identified(docs, model, 0.9999, ["yy"]).collect() == [("yy", "cc", "x", 1)] * 2
 
 
+def test_text_in_no_learned_language_is_rejected(spark, larger_shop):
+    docs = read_corpus_table(spark, larger_shop, "documents").select("lang", "text")
+    foreign = table(spark, [("en", "это выдуманный текст"), ("en", "xkqz vvjw qqpx zzkj")], DOCS)
+    model = train_language_model(docs)
+    assert keep_identified(foreign, model).collect() == []
+    assert keep_identified(docs, model).count() >= 0.997 * docs.count()
+
+
 def test_a_tie_goes_to_the_first_language(spark):
     docs = table(spark, [("b", "same"), ("a", "same")], DOCS)
     named = identify_languages(docs, train_language_model(docs))
-    assert rows_of(named, "lang_pred", "score") == [("a", 0.5)] * 2
+    assert rows_of(named, "lang_pred", "score") == [("a", pytest.approx(0.5))] * 2
 
 
 def test_a_model_without_languages_names_none_and_rejects_only_letterless_texts(spark):
