@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -15,14 +16,17 @@ from basketrec.operators.groups import skewed_join, with_summary
 from basketrec.operators.pairs import pairs_within
 from basketrec.sources.scratch import materialize
 
+_SETS_PER_FILTER_WORD = 4
+_MAX_FILTER_WORDS = 1 << 21
+
 
 def frequent_sets(baskets: Baskets, min_baskets: int = 10) -> DataFrame:
     """Every set of one or more items that at least ``min_baskets`` baskets hold in full.
 
     Sets grow by one item per pass. Within an order, the frequent sets that differ only in their
-    last item form a smaller basket, and its pairs are the candidates of the next size. Before
-    single pairs are shuffled, items that can be in no larger set are dropped and equal baskets are
-    merged. No table of items or candidates has to fit in one place.
+    last item form a smaller basket, and its pairs are the candidates of the next size. Rare sets
+    are dropped before any shuffle, and equal baskets are merged. No table of items or candidates
+    has to fit in one place. A larger set needs more frequent subsets than they have items.
 
     Returns:
         ``item_ids`` (ascending), ``n_items``, ``n_baskets`` and ``support``.
@@ -34,36 +38,22 @@ def frequent_sets(baskets: Baskets, min_baskets: int = 10) -> DataFrame:
     level, bulk = set_aside_bulk(baskets, at_most=min_baskets - 1)
     # A set is a ``prefix`` and its last item, ``item_id``. A basket stands for ``weight`` orders.
     item_ids, key = F.expr("concat(prefix, array(item_id))"), [*baskets.key, "weight", "prefix"]
-    level = level.with_fact("prefix", F.expr("slice(items, 1, 0)")).with_fact("weight", F.lit(1))
-
-    def frequent_among(held: DataFrame) -> DataFrame:
+    start = {"prefix": F.expr("array_repeat(item_id, 0)"), "weight": F.lit(1)}
+    held, levels = level.items(*baskets.key).withColumns(start), []
+    while True:
         counted = held.groupBy("prefix", "item_id").agg(F.sum("weight").alias("n_baskets"))
         if bulk:
             hopeful = counted.where(F.col("n_baskets") + len(bulk.heads) >= min_baskets)
             in_full = F.expr("n_baskets + bit_count(shared_mask)")
             counted = bulk.with_set_mask(hopeful, item_ids).withColumn("n_baskets", in_full)
-        return materialize(counted.where(F.col("n_baskets") >= min_baskets))
-
-    def narrowed(source: Baskets, held: DataFrame, wanted: DataFrame, min_size: int) -> Baskets:
-        kept = source.repack(skewed_join(held, wanted, ["prefix", "item_id"], "left_semi"), key)
-        return kept.where(F.col("basket_size") >= min_size).transform(_merge_equal).stored()
-
-    def longer(source: Baskets) -> DataFrame:
-        pairs = pairs_within(source, *key)
-        return pairs.withColumns({"prefix": item_ids, "item_id": F.col("rec_id")}).drop("rec_id")
-
-    levels = [frequent_among(level.items(*key))]
-    level = narrowed(level, level.where("basket_size > 1").items(*key), levels[0], 2)
-    while True:
-        levels.append(frequent_among(longer(level)))
-        # Each of three items that are frequent together is in two frequent pairs.
-        ends = "explode(array(element_at(prefix, -1), item_id)) AS item_id"
-        members = levels[-1].selectExpr("slice(prefix, 1, size(prefix) - 1) AS prefix", ends)
-        promising = materialize(members.groupBy("prefix", "item_id").count().where("count > 1"))
-        if promising.isEmpty():
+        frequent = materialize(counted.where(F.col("n_baskets") >= min_baskets))
+        levels.append(frequent)
+        if (n_frequent := frequent.count()) <= len(levels):
             break
-        level = narrowed(level, level.where("basket_size > 2").items(*key), promising, 3)
-        level = narrowed(level, longer(level), levels[-1], 2)
+        level = level.repack(_without_rare(held, frequent, n_frequent), key)
+        level = level.where("basket_size > 1").transform(_merge_equal).stored()
+        longer = pairs_within(level, *key)
+        held = longer.withColumns({"prefix": item_ids, "item_id": F.col("rec_id")})
 
     sets = reduce(DataFrame.unionByName, levels).select(item_ids.alias("item_ids"), "n_baskets")
     return with_summary(sets, count_all(baskets).toDF("n_all")).selectExpr(
@@ -71,6 +61,29 @@ def frequent_sets(baskets: Baskets, min_baskets: int = 10) -> DataFrame:
     )
 
 
+def _without_rare(held: DataFrame, frequent: DataFrame, n_frequent: int) -> DataFrame:
+    """The rows of the frequent sets, and a few others, which only cost a little work.
+
+    A Bloom filter of bounded size picks them where they are. If there are too many frequent sets
+    for it to be sharp, a join follows.
+    """
+    n_words = min(math.ceil(n_frequent / _SETS_PER_FILTER_WORD), _MAX_FILTER_WORDS)
+    draw = "xxhash64(prefix, item_id)"
+    word = F.expr(f"int(pmod({draw} >> 18, {n_words}))")
+    bits = F.expr(" | ".join(f"shiftleft(1L, int({draw} >> {skip} & 63))" for skip in (0, 6, 12)))
+    words = (
+        frequent.select(word.alias("word"), bits.alias("bits"))
+        .union(frequent.sparkSession.range(0, n_words, 1, 1).selectExpr("id", "0L"))
+        .groupBy("word")
+        .agg(F.bit_or("bits").alias("bits"))
+        .selectExpr("sort_array(collect_list(struct(word, bits))).bits")
+    )
+    likely = held.where(F.get(words.scalar(), word).bitwiseAND(bits) == bits)
+    if n_frequent <= n_words * _SETS_PER_FILTER_WORD:
+        return likely
+    return skewed_join(likely, frequent, ["prefix", "item_id"], "left_semi")
+
+
 def _merge_equal(chunks: DataFrame) -> DataFrame:
     """Whole baskets with the same prefix and items as one of them, with their summed weight."""
     rest = F.struct(*chunks.drop("prefix", "items", "weight").columns)

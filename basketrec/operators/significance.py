@@ -54,7 +54,9 @@ def significant_pairs(stats: PairStats, false_discovery_rate: float = 0.05) -> D
     )
 
 
-def log_tail(shared: np.ndarray, first: np.ndarray, second: np.ndarray, n: np.ndarray) -> np.ndarray:
+def log_tail(
+    shared: np.ndarray, first: np.ndarray, second: np.ndarray, n: np.ndarray
+) -> np.ndarray:
     """The log chance that random sets of ``first`` and ``second`` of ``n`` have ``shared`` or more.
 
     ``shared`` must be above its mean, from where the hypergeometric terms only fall.

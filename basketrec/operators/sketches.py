@@ -121,8 +121,9 @@ def similar_items(baskets: Baskets, min_cosine: float = 0.3, tolerance: float =
         return found
     cosine = F.expr("co_count / sqrt(seed_freq * rec_freq)")
     implied = stats.all_partners(cosine >= min_cosine - 1e-9).where("item_id < rec_id")
-    both = found.union(implied.select("item_id", "rec_id", cosine))
-    return both.groupBy("item_id", "rec_id").agg(F.max("est_cosine").alias("est_cosine"))
+    found = materialize(found)
+    unlisted = implied.join(found, ["item_id", "rec_id"], "left_anti")
+    return found.union(unlisted.select("item_id", "rec_id", cosine))
 
 
 def score_quantiles(
