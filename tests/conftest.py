@@ -10,6 +10,7 @@ import pytest
 from basketrec.operators.baskets import CHUNK_SIZE_SETTING
 from basketrec.session import build_session, prepare
 from tests import made_up_shop
+from tests.workers import run_in_workers
 
 # The tests run thousands of tiny jobs, so start-up cost matters and peak speed does not.
 _QUICK_START = {
@@ -19,13 +20,17 @@ _QUICK_START = {
 }
 
 
+def pytest_runtestloop(session):
+    return run_in_workers(session, int(os.environ.get("TEST_WORKERS", min(os.cpu_count() // 2, 4))))
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = build_session(
         "basketrec tests",
         {
             "spark.master": "local[*]",
-            "spark.driver.memory": "8g",
+            "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
