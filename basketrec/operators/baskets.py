@@ -85,13 +85,28 @@ def chunk_size(spark: SparkSession) -> int:
     return int(spark.conf.get(CHUNK_SIZE_SETTING, str(DEFAULT_CHUNK_SIZE)))
 
 
-def pack_baskets(rows: DataFrame, key: Sequence[str], facts: Sequence[Column] = ()) -> Baskets:
+def pack_baskets(
+    rows: DataFrame,
+    key: Sequence[str],
+    facts: Sequence[Column] = (),
+    wanted: DataFrame | None = None,
+) -> Baskets:
     """Group ``rows`` by ``key`` into baskets of distinct ``item_id``.
 
     ``facts`` are named aggregates over a basket's rows. Rows are counted per basket first, which
     reads little more than the key, so only groups of a checked size are ever collected.
+
+    ``wanted`` has one row for each basket to keep, under some of the key columns, and may add
+    facts. It is met after packing, when an order is one row however many lines it had.
     """
     key, limit = list(key), chunk_size(rows.sparkSession)
+
+    def chosen(baskets: DataFrame) -> DataFrame:
+        if wanted is None:
+            return baskets
+        on = [name for name in key if name in wanted.columns]
+        return baskets.join(wanted, on, "inner" if len(wanted.columns) > len(on) else "left_semi")
+
     oversized = (
         rows.groupBy(*key)
         .agg(F.count("*").alias("_rows"), *facts)
@@ -99,30 +114,32 @@ def pack_baskets(rows: DataFrame, key: Sequence[str], facts: Sequence[Column] =
         .drop("_rows")
     )
     if oversized.isEmpty():
-        return Baskets(_pack_whole(rows, key, facts), tuple(key), is_split=False)
+        return Baskets(chosen(_pack_whole(rows, key, facts)), tuple(key), is_split=False)
 
     oversized = materialize(oversized)
-    whole = _pack_whole(rows.join(oversized, key, "left_anti"), key, facts)
+    whole = chosen(_pack_whole(rows.join(oversized, key, "left_anti"), key, facts))
+    if wanted is not None and (oversized := materialize(chosen(oversized))).isEmpty():
+        return Baskets(whole, tuple(key), is_split=False)
     split = _pack_split(rows, oversized, key, limit)
     return Baskets(whole.unionByName(split), tuple(key), is_split=True)
 
 
 def order_baskets(orders: OrderTables, *header_columns: str) -> Baskets:
     """One basket per paid order, with the named columns of its header."""
-    return _paid_only(pack_baskets(_item_rows(orders), ["order_id"]), orders, header_columns)
+    return pack_baskets(_item_rows(orders), ["order_id"], wanted=_paid(orders, *header_columns))
 
 
 def dated_baskets(orders: OrderTables) -> Baskets:
     """The paid orders that have a ``basket_time``: the time of their earliest dated line."""
     earliest = F.min("date_created").alias("basket_time")
-    baskets = pack_baskets(_item_rows(orders), ["order_id"], [earliest])
-    return _paid_only(baskets.where("basket_time IS NOT NULL"), orders)
+    baskets = pack_baskets(_item_rows(orders), ["order_id"], [earliest], _paid(orders))
+    return baskets.where("basket_time IS NOT NULL")
 
 
 def sliced_baskets(orders: OrderTables, since: Moment = CUTOFF) -> Baskets:
     """One basket per ``slice`` and paid order. The cutoff filters lines, so it can split orders."""
     rows = with_slices(_item_rows(orders), "date_created", since)
-    return _paid_only(pack_baskets(rows, ["slice", "order_id"]), orders)
+    return pack_baskets(rows, ["slice", "order_id"], wanted=_paid(orders))
 
 
 def holdout_baskets(orders: OrderTables, since: Moment = CUTOFF) -> Baskets:
@@ -156,11 +173,8 @@ def _item_rows(orders: OrderTables) -> DataFrame:
     return valid_lines(orders.lines).selectExpr("order_id", "product_id AS item_id", "date_created")
 
 
-def _paid_only(baskets: Baskets, orders: OrderTables, columns: Sequence[str] = ()) -> Baskets:
-    """Meet the headers after packing, when an order is one row however many lines it had."""
-    headers = paid_headers(orders).select("order_id", *columns)
-    how = "inner" if columns else "left_semi"
-    return baskets.transform(lambda chunks: chunks.join(headers, "order_id", how))
+def _paid(orders: OrderTables, *columns: str) -> DataFrame:
+    return paid_headers(orders).select("order_id", *columns)
 
 
 def _pack_whole(rows: DataFrame, key: Sequence[str], facts: Sequence[Column]) -> DataFrame:

@@ -14,6 +14,7 @@ from basketrec.sources.scratch import materialize
 
 # The normal quantile for a two-sided 95% interval.
 _Z_95 = 1.96
+_CARRIED_ITEMS = 64
 
 
 def cases_with_truth(baskets: Baskets) -> DataFrame:
@@ -57,9 +58,8 @@ def match_cases(
     Returns:
         One row per case and list: the columns of both, ``truth_size`` and ``hit_ranks``.
     """
-    baskets = baskets.where("basket_size > 1")
-    if baskets.is_split:
-        baskets = baskets.stored()
+    baskets = baskets.where("basket_size > 1").stored()
+    is_small = F.expr(f"n_chunks = 1 AND basket_size <= {_CARRIED_ITEMS}")
     cases = baskets.chunks.selectExpr(
         "*", "basket_size - 1 AS truth_size", "explode(items) AS item_id"
     )
@@ -70,15 +70,15 @@ def match_cases(
         """array_remove(transform(rec_ids,
                (rec, i) -> IF(array_contains(items, rec) AND rec != item_id, i + 1, 0)), 0)"""
     )
-    matches = skewed_join(cases.where("n_chunks = 1"), lists, on, how)
+    matches = skewed_join(cases.where(is_small), lists, on, how)
     matches = matches.withColumn("hit_ranks", hit_ranks)
-    if not baskets.is_split:
+    if baskets.chunks.where(~is_small).isEmpty():
         return matches.drop(*layout)
 
-    # A split basket is in no single row, so its cases look their entries up by a join.
-    members = baskets.where("n_chunks > 1").items(*baskets.key)
+    # The cases of a larger basket do not each carry it, but look their entries up by a join.
+    members = baskets.where(~is_small).items(*baskets.key)
     members = members.selectExpr(*baskets.key, "item_id AS rec_id", "true AS _held")
-    offered = skewed_join(cases.where("n_chunks > 1"), lists, on, how)
+    offered = skewed_join(cases.where(~is_small), lists, on, how)
     found = "collect_list(_at + 1) FILTER (WHERE _held AND rec_id != item_id)"
     looked_up = (
         offered.selectExpr("*", "posexplode_outer(rec_ids) AS (_at, rec_id)")

@@ -17,8 +17,10 @@ from basketrec.operators.counts import PairStats
 from basketrec.operators.groups import best_first, top_per_group
 from basketrec.operators.ranking import rank_lists
 from basketrec.operators.scoring import look_up_scores, score_catalog
+from basketrec.session import side_by_side
 from basketrec.settings import COLD_START_ID, LIST_LENGTH, MIN_SCORE
 from basketrec.sources.model_store import ScoreTables
+from basketrec.sources.scratch import materialize
 
 SERVING_COLUMNS = ("item_id", "recommended_id", "rank_item", "score")
 SERVING_KEY = ("item_id", "rank_item")
@@ -62,7 +64,11 @@ def serving_rows(
 def serve_models(stats: PairStats, models: Sequence[Model], k: int = LIST_LENGTH) -> DataFrame:
     """The models' finished rows straight from the counts, for jobs that keep no model store."""
     stats = stats.stored()
-    return serving_rows(rank_lists(stats, models, k), score_catalog(stats, models), k)
+    heaviest = top_per_group(score_catalog(stats, models), ["model"], best_first("mass"), k + 1)
+    lists, fills = side_by_side(
+        heaviest.sparkSession, lambda: rank_lists(stats, models, k), lambda: materialize(heaviest)
+    )
+    return serving_rows(lists, fills, k)
 
 
 def with_published_scores(rows: DataFrame) -> DataFrame:

@@ -11,14 +11,14 @@ from pyspark.sql import functions as F
 
 from basketrec.functions.metrics import best_map_first
 from basketrec.functions.times import Moment
-from basketrec.operators.baskets import SLICES, sliced_baskets, with_slices
+from basketrec.operators.baskets import SLICES, Baskets, sliced_baskets, with_slices
 from basketrec.operators.evaluation import average_matches, match_cases
 from basketrec.operators.groups import label_grid
 from basketrec.operators.orders import order_lines
 from basketrec.operators.ranking import list_ids
 from basketrec.session import side_by_side
 from basketrec.settings import CUTOFF, LIST_LENGTH, MODEL_NAMES, check_list_length
-from basketrec.sources.model_store import ModelStore
+from basketrec.sources.model_store import ModelStore, StoredModels
 from basketrec.sources.shop import OrderTables
 
 log = logging.getLogger(__name__)
@@ -41,6 +41,25 @@ class Evaluation:
     sizes: dict[str, SliceSize]
 
 
+@dataclass(frozen=True)
+class Holdout:
+    """Test orders made ready for any number of evaluations: sliced ``baskets`` and their sizes."""
+
+    baskets: Baskets
+    sizes: dict[str, SliceSize]
+
+    @classmethod
+    def of(cls, test: OrderTables, since: Moment = CUTOFF) -> Holdout:
+        """Pack and measure the orders. This needs no model, so it can run beside training."""
+        steps = lambda: sliced_baskets(test, since).stored(), lambda: _slice_sizes(test, since)
+        return cls(*side_by_side(test.lines.sparkSession, *steps))
+
+    def evaluate(self, models: StoredModels, k: int = LIST_LENGTH) -> Evaluation:
+        """Score the models' lists, cut to ``k``."""
+        log.info("evaluating %s on %s", ", ".join(models.names), self.sizes)
+        return Evaluation(compare_lists(models.lists, models.names, self.baskets, k), self.sizes)
+
+
 def evaluate(
     test: OrderTables,
     store: ModelStore,
@@ -51,28 +70,18 @@ def evaluate(
     """Score the stored lists, cut to ``k``, on all test orders and on the lines since a cutoff."""
     check_list_length(k)
     models = store.load(names)
-    metrics, sizes = side_by_side(
-        store.spark,
-        lambda: compare_lists(models.lists, models.names, test, k, since),
-        lambda: _slice_sizes(test, since),
-    )
-    log.info("evaluating %s on %s", ", ".join(models.names), sizes)
-    return Evaluation(metrics, sizes)
+    return Holdout.of(test, since).evaluate(models, k)
 
 
 def compare_lists(
-    lists: DataFrame,
-    names: Sequence[str],
-    test: OrderTables,
-    k: int = LIST_LENGTH,
-    since: Moment = CUTOFF,
+    lists: DataFrame, names: Sequence[str], sliced: Baskets, k: int = LIST_LENGTH
 ) -> DataFrame:
     """Metrics per ``model`` and ``slice``, all in one pass over the test baskets.
 
     A model skips the cases whose seed it has no list for, so compare ``n_cases`` too.
     """
     cut = list_ids(lists).withColumn("rec_ids", F.slice("rec_ids", 1, k))
-    matches = match_cases(sliced_baskets(test, since), cut)
+    matches = match_cases(sliced, cut)
     cells = label_grid(lists.sparkSession, model=names, slice=SLICES)
     return average_matches(matches, cells, cells.columns, k)
 

@@ -10,6 +10,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 
 from basketrec.functions.scores import builtin_models
+from basketrec.operators.baskets import sliced_baskets
 from basketrec.operators.counts import PairStats, order_stats
 from basketrec.operators.ranking import rank_lists
 from basketrec.operators.scoring import score_tables
@@ -138,7 +139,8 @@ class Refresh:
 
     def _store_metrics(self) -> None:
         stored, settings = self.models.load(), self._settings
-        metrics = compare_lists(stored.lists, stored.names, self._test, settings.k, settings.since)
+        sliced = sliced_baskets(self._test, settings.since)
+        metrics = compare_lists(stored.lists, stored.names, sliced, settings.k)
         self.tables.replace("metrics", metrics)
 
     def _write_script(self) -> None:

@@ -12,7 +12,7 @@ from basketrec.functions.scores import builtin_models, cooccurrence, cosine, gen
 from basketrec.operators.changes import with_changes
 from basketrec.operators.counts import order_stats
 from basketrec.operators.ranking import list_ids, list_rows
-from basketrec.plans.evaluation import best_model, evaluate
+from basketrec.plans.evaluation import Holdout, best_model
 from basketrec.plans.publishing import export_script, fresh_serving_rows, publish, publish_if_sound
 from basketrec.plans.refresh import Refresh, RefreshSettings
 from basketrec.plans.training import fit, train
@@ -82,8 +82,10 @@ def load_model(spark: SparkSession, folder: str) -> DataFrame:
 def compare_models(spark: SparkSession, folder: str) -> DataFrame:
     """Four ranking metrics of the six stored models, on all test orders and since the cutoff."""
     shop, store = Shop(spark, folder), ModelStore(spark, new_output_folder(spark, "models"))
-    fit(shop.train, store, builtin_models())
-    return evaluate(shop.test, store).metrics
+    models, holdout = side_by_side(
+        spark, lambda: fit(shop.train, store, builtin_models()), lambda: Holdout.of(shop.test)
+    )
+    return holdout.evaluate(models).metrics
 
 
 def export_sql(spark: SparkSession, folder: str) -> DataFrame:

@@ -82,5 +82,6 @@ def temporary_folder(spark: SparkSession) -> TemporaryFolder:
 
 
 def _write(df: DataFrame, folder: TemporaryFolder, reader: SparkSession) -> DataFrame:
-    df.write.mode("append").parquet(folder.path)
+    unmarked = df.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+    unmarked.mode("append").parquet(folder.path)
     return reader.read.schema(df.schema).parquet(folder.path)

@@ -12,6 +12,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from basketrec.functions.scores import cooccurrence
+from basketrec.operators import itemsets
 from basketrec.operators.baskets import order_baskets
 from basketrec.operators.changes import count_differences
 from basketrec.operators.counts import count_baskets
@@ -19,12 +20,13 @@ from basketrec.operators.groups import number_rows, skewed_join
 from basketrec.operators.pairs import pairs_across, pairs_within
 from basketrec.operators.sketches import score_quantiles, similar_items
 from basketrec.operators.temporal import next_order_lists
-from basketrec.queries import baskets, evaluation, serving
+from basketrec.queries import baskets, evaluation, patterns, patterns_sql, serving
 from basketrec.session import prepare, side_by_side
 from basketrec.settings import PAID_STATUS
 from basketrec.sources.schemas import HEADERS
+from basketrec.sources.shop import OrderTables
 from tests.made_up_shop import AT_CUTOFF, frame, paid_orders
-from tests.support import rows_of
+from tests.support import assert_matches_sql, rows_of
 
 small_orders = st.dictionaries(st.integers(0, 3), st.sets(st.integers(0, 12), min_size=1))
 
@@ -45,6 +47,13 @@ def test_no_row_holds_more_than_a_chunk(splitting_spark):
     ]
 
 
+def test_a_large_unpaid_order_does_not_change_the_plan(splitting_spark):
+    orders = paid_orders(splitting_spark, [range(10), [1, 2]])
+    packed = order_baskets(OrderTables(orders.lines, orders.headers.where("order_id = 2")))
+    assert not packed.is_split
+    assert rows_of(packed.chunks, "items") == [([1, 2],)]
+
+
 def test_the_pairs_of_one_large_basket_are_complete_and_spread_over_tasks(splitting_spark):
     pairs = pairs_within(order_baskets(paid_orders(splitting_spark, [range(101)])))
     rows = rows_of(pairs.withColumn("task", F.spark_partition_id()))
@@ -77,6 +86,11 @@ def test_the_ten_billion_pairs_of_two_huge_orders_are_never_listed(spark):
     assert similar_items(packed, min_cosine=1.1).isEmpty()
 
 
+def test_bundles_are_exact_when_their_filter_is_full(spark, odd_shop, monkeypatch):
+    monkeypatch.setattr(itemsets, "_MAX_FILTER_WORDS", 1)
+    assert_matches_sql(patterns.frequent_bundles(spark, odd_shop), patterns_sql.BUNDLES, odd_shop)
+
+
 def test_a_hot_group_is_numbered_in_pieces(spark):
     session = prepare(spark.newSession())
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")

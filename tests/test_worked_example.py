@@ -8,7 +8,7 @@ import pytest
 from pytest import approx
 
 from basketrec.functions.scores import builtin_models, cooccurrence, cosine, custom_model
-from basketrec.operators.baskets import order_baskets
+from basketrec.operators.baskets import order_baskets, sliced_baskets
 from basketrec.operators.counts import order_stats
 from basketrec.operators.orders import order_lines
 from basketrec.operators.ranking import list_ids, list_rows, rank_lists
@@ -111,7 +111,8 @@ def test_metrics_with_an_order_that_the_cutoff_splits(spark, stats):
     ]
     headers = [(order, None, PAID_STATUS) for order in range(101, 107)]
     test = OrderTables(frame(spark, lines, schemas.LINES), frame(spark, headers, schemas.HEADERS))
-    compared = compare_lists(rank_lists(stats, builtin_models()), MODEL_NAMES, test, k=3)
+    lists = rank_lists(stats, builtin_models())
+    compared = compare_lists(lists, MODEL_NAMES, sliced_baskets(test), k=3)
     metrics = {row[:2]: row[2:] for row in compared.collect()}
     assert len(metrics) == 12
     assert metrics["co", "all"] == approx((11, 0.659091, 0.818182, 0.515152, 0.659091), abs=1e-6)
