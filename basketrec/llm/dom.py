@@ -29,10 +29,11 @@ CHROME_TAGS = frozenset(
     template video""".split()
 )
 CHROME_WORDS = frozenset(
-    """ad ads adsbygoogle advert advertisement adverts alert banner breadcrumb breadcrumbs comment
-    comments complementary consent contentinfo cookie cookies footer masthead menu modal nav navbar
-    navigation newsletter notice pager pagination popup promo related replies reply search share
-    sharing sidebar social sponsor sponsored subscribe toolbar widget""".split()
+    """ad ads adsbygoogle advert advertisement advertising adverts alert aside banner breadcrumb
+    breadcrumbs comment comments complementary consent contentinfo cookie cookies copyright footer
+    gdpr login masthead menu modal nav navbar navigation newsletter notice pager pagination popup
+    promo recommended related replies reply respond search share sharing sidebar signup social
+    sponsor sponsored subscribe toolbar topbar trending widget""".split()
 )
 # The open elements that a start tag closes without their end tags.
 _IMPLIED_ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"td", "th", "tr"}}
@@ -252,7 +253,8 @@ def _describe(tag: str, attributes: str) -> tuple[str, bool, str, bool]:
     is_chrome = name in CHROME_TAGS
     if not attributes or name in ("html", "head", "body"):
         return name, tag[0] == "/", name, is_chrome
-    values = {key: "".join(value) for key, *value in _ATTRIBUTE.findall(attributes.lower())}
+    hyphenated = re.sub("(?<=[a-z])(?=[A-Z])", "-", attributes).lower()
+    values = {key: "".join(value) for key, *value in _ATTRIBUTE.findall(hyphenated)}
     names = f"{values.get('class', '')} {values.get('id', '')} {values.get('role', '')}"
     is_hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
     is_chrome |= is_hidden or not CHROME_WORDS.isdisjoint(re.findall("[a-z]+", names))

@@ -16,6 +16,7 @@ from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
+from itertools import pairwise
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -32,9 +33,11 @@ MIN_SLOT_SHARE = 0.02
 CONSTANT_SHARE = 0.9
 # Text outside the article's own paragraphs is a menu if this share of it is links.
 LINK_SHARE = 0.7
+# How many times its amount of text a region counts if it comes straight after a title.
+TITLE_BONUS = 3
 
 _BLOCKS = """array<struct<
-    node: int, region: int, n_regions: int, in_article: boolean, text: long, length: long
+    node: int, region: int, repeats: boolean, in_article: boolean, text: long, weight: long
 >>"""
 
 
@@ -73,9 +76,9 @@ def induce_wrappers(pages: DataFrame) -> DataFrame:
     common = store(common.where(F.col("n_slot") >= MIN_SLOT_SHARE * F.col("n_host")))
     by_text = blocks.groupBy("host", "slot", "text").agg(
         F.count_distinct("page").alias("n_text"),
-        F.expr("sum(length / n_regions) AS weight"),
+        F.sum("weight").alias("weight"),
         F.min("region").alias("region"),
-        F.max("n_regions").alias("n_regions"),
+        F.max("repeats").alias("repeats"),
         # Inside an article two pages agree by chance too often for that to be evidence.
         F.max(F.when(F.col("in_article"), 3).otherwise(2)).alias("enough"),
     )
@@ -88,8 +91,8 @@ def induce_wrappers(pages: DataFrame) -> DataFrame:
             F.expr("avg(n_text) >= greatest(max(enough), sqrt(n_slot)) AS is_template"),
             F.collect_list(F.when(is_constant, F.col("text"))).alias("constants"),
             F.min("region").alias("region"),
-            F.expr("max(n_regions) > 1 AS repeats"),
-            F.round(F.sum(F.when(is_constant, 0).otherwise(F.col("weight")))).alias("weight"),
+            F.max("repeats").alias("repeats"),
+            F.sum(F.when(is_constant, 0).otherwise(F.col("weight"))).alias("weight"),
         )
         .groupBy("host")
         .agg(F.expr("sort_array(collect_list(struct(* EXCEPT (host)))) AS slots"))
@@ -133,7 +136,13 @@ class _Wrapper:
             own[_region(block.element)] += len(block.text) - block.linked
         if not own:
             return []
-        best = max(own, key=lambda at: (self.amounts.get(slots[at.node], own[at]), own[at]))
+        titled = {_region(b.element) for a, b in pairwise(blocks) if a.element.tag == "h1"}
+
+        def promise(region: Element) -> tuple[float, int]:
+            amount = self.amounts.get(slots[region.node], own[region])
+            return amount * (TITLE_BONUS if region in titled else 1), own[region]
+
+        best = max(own, key=promise)
         article = _without_menus(_around(best, blocks))
 
         # A list of records after the text, unlike its further sections, has no headings.
@@ -207,16 +216,22 @@ def _pages(htmls: pa.Array) -> Iterator[Page]:
 
 
 def _outline(htmls: pa.Array) -> dict:
-    """Each page's layout and hashed blocks, with how often the page has each block's region."""
+    """Each page's layout and hashed blocks.
+
+    A block weighs its unlinked characters, shared out among the page's like records, such as
+    comments, so that many short ones do not outweigh the article.
+    """
     layouts, blocks = [], []
     for page in _pages(htmls):
         repeats = Counter(element.node for element in page.elements)
         layouts.append(_layout_json(page.layout))
         blocks.append([])
         for text, element, linked in page.blocks:
-            region = _region(element).node
-            place = element.node, region, repeats[region], element.in_article
-            blocks[-1].append((*place, stable_hash(text), len(text) - linked))
+            region = _region(element)
+            record = region if region.children else region.parent or region
+            weight = (len(text) - linked) // repeats[record.node]
+            place = element.node, region.node, repeats[region.node] > 1, element.in_article
+            blocks[-1].append((*place, stable_hash(text), weight))
     return {"layout": layouts, "blocks": blocks}
 
 

@@ -30,6 +30,8 @@ LAYOUTS = [
     """<form><header><h1>Site name</h1></header><main><article><header><h1>{title}</h1></header>
     {paragraphs}<div class=x>{terms}</div>{menu}<section>{comments}</section></article>
     <article><p>{teaser}</article></main></form>""",
+    """<div class=a><h1>{title}</h1>{boxes}<div class=adSlot>{teaser}</div></div>
+    <div class=b><p>{teaser} {teaser} {teaser} {teaser} {teaser} {teaser} {teaser} {teaser}""",
 ]
 
 
@@ -44,6 +46,7 @@ def made_up_page(rng: random.Random, layout: str) -> tuple[str, str]:
     page = layout.format(
         title=title,
         paragraphs="".join(f"<p>{paragraph}</p>" for paragraph in paragraphs),
+        boxes="".join(f"<div class=j>{paragraph}</div>" for paragraph in paragraphs),
         menu="<ul>" + "".join(f"<li><a href=/>{text(1, 4)}</a>" for _ in range(5)) + "</ul>",
         banner=rng.choice(["", "<div class=z>Sale today</div>"]),
         comments="".join(comment.format(text(1, 1), text(5, 60)) for _ in range(rng.randrange(9))),
@@ -55,7 +58,7 @@ def made_up_page(rng: random.Random, layout: str) -> tuple[str, str]:
 
 def test_wrappers_find_the_article_in_unmarked_layouts_and_apply_to_new_pages(spark):
     rng = random.Random(2)
-    made = [(n % 4, *made_up_page(rng, LAYOUTS[n % 4])) for n in range(120)]
+    made = [(n % 5, *made_up_page(rng, LAYOUTS[n % 5])) for n in range(120)]
     rows = [(n, f"https://site{host}.example/{n}", page) for n, (host, page, _) in enumerate(made)]
     pages = table(spark, rows, PAGES)
     found = extract_main_text(pages, induce_wrappers(pages.where("page_id < 80")))
