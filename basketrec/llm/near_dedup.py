@@ -21,17 +21,18 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from basketrec.llm.arrays import Ragged, mix, offsets_of, ranges
-from basketrec.llm.frames import document_key, store
+from basketrec.llm.arrays import Ragged, mix, offsets_of
+from basketrec.llm.frames import document_key, store, store_result
 from basketrec.llm.set_sketch import REGISTERS, JointEstimate, band_width, sketch
 from basketrec.llm.texts import LOWER_BY_SPACE, in_chunks, shingles, split_words, text_function
 from basketrec.operators.graph import connected_components
 from basketrec.operators.groups import skewed_join, top_per_group
 
-CELL_NODES = 256
+CELL_NODES = 128
 CELL_BYTES = 4 << 20
 # Into how many steps the share of private shingles that a link can bear is divided.
 _LEVELS = 4
@@ -73,7 +74,7 @@ def near_duplicate_groups(
     ids are each linked by their own text; a null id names a group only if it has no other. Other
     columns are ignored, and an empty table gives an empty table.
     """
-    labels = _label(docs, similarity, cell_nodes)
+    labels = store_result(lambda: _label(docs, similarity, cell_nodes))
     return labels.select(
         "document.doc_id",
         "n_shingles",
@@ -89,7 +90,7 @@ def drop_near_duplicates(
 
     Rows with the same id and the same text are one document, even if the text has no words.
     """
-    labels = _label(docs, similarity, cell_nodes)
+    labels = store_result(lambda: _label(docs, similarity, cell_nodes))
     losers = store(labels.where("document != survivor").select("document").distinct())
     rows = docs.select(F.struct("*").alias("row"), document_key().alias("document"))
     other_columns = F.col("row").withField("text", F.lit("")).cast("string")
@@ -230,6 +231,8 @@ def _connect(seats: DataFrame, candidates: DataFrame, similarity: Similarity) ->
 
     bands = similarity.bands()
     cells = seats.join(candidates.select("node", "registers", "text"), "node")
+    # Cells differ a hundredfold in size, and ranges even that out where hashing would not.
+    cells = cells.repartitionByRange("leader", "cell")
     links = cells.groupBy("leader", "cell").applyInArrow(link, "item_id long, rec_id long")
     return connected_components(store(links.distinct())).toDF("component", "root")
 
@@ -268,7 +271,8 @@ def _spanning_forest(cell: pa.Table, similarity: Similarity, bands: tuple[int, i
     before, tiles = cell["component"].to_numpy(), cell["tile"].to_numpy()
     registers = Ragged.from_binary(cell["registers"], np.uint16).values.reshape(len(cell), -1)
     banded = registers[:, : bands[0] * bands[1]].reshape(len(cell), *bands)
-    sets = similarity.sets(cell["text"])
+    hashed = similarity.sets(cell["text"])
+    sets = Ragged(pc.dictionary_encode(hashed.values).indices.to_numpy(), hashed.offsets)
     sizes, labels, is_one_tile = sets.sizes, before.copy(), tiles.min() == tiles.max()
 
     for one in range(1, len(cell)):
@@ -288,9 +292,10 @@ def _spanning_forest(cell: pa.Table, similarity: Similarity, bands: tuple[int, i
 
 
 def _jaccard(sets: Ragged, one: int, others: np.ndarray) -> np.ndarray:
-    """The exact similarity of one sorted set with each of the others."""
+    """The exact similarity of one set of small numbers with each of the others."""
     own, sizes = sets[one], sets.sizes[others]
-    theirs = sets.values[ranges(sets.offsets[others], sizes)[1]]
-    is_shared = own.take(np.searchsorted(own, theirs), mode="clip") == theirs
-    shared = Ragged(is_shared, offsets_of(sizes)).reduce()
+    theirs = np.concatenate([own[:0], *(sets[other] for other in others)])
+    is_own = np.zeros(own.max() + 2, bool)
+    is_own[own] = True
+    shared = Ragged(is_own.take(theirs, mode="clip"), offsets_of(sizes)).reduce()
     return shared / (len(own) + sizes - shared)
