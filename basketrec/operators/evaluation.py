@@ -71,7 +71,8 @@ def match_cases(
                (rec, i) -> IF(array_contains(items, rec) AND rec != item_id, i + 1, 0)), 0)"""
     )
     matches = skewed_join(cases.where(is_small), lists, on, how)
-    matches = matches.withColumn("hit_ranks", hit_ranks)
+    any_hit = F.arrays_overlap("items", "rec_ids")
+    matches = matches.withColumn("hit_ranks", F.when(~any_hit, F.array()).otherwise(hit_ranks))
     if baskets.chunks.where(~is_small).isEmpty():
         return matches.drop(*layout)
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame
 
@@ -131,7 +131,7 @@ class Refresh:
         return self._settings.model or best_model(self.metrics())[0]
 
     def _store_lists(self) -> None:
-        lists = rank_lists(self._stats, self._to_train, self._settings.k)
+        lists = partial(rank_lists, self._stats, self._to_train, self._settings.k)
         self.models.save(self._run_name, lists=lists)
 
     def _store_scores(self) -> None:

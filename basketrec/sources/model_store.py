@@ -6,7 +6,7 @@ models' names at the run, so until then readers get the previous models, whole.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
 from functools import reduce
 
@@ -60,18 +60,25 @@ class ModelStore:
         self._store = TableStore(spark, root)
 
     def save(
-        self, run: str, lists: DataFrame | None = None, scores: ScoreTables | None = None
+        self,
+        run: str,
+        lists: Callable[[], DataFrame] | None = None,
+        scores: ScoreTables | None = None,
     ) -> None:
         """Store a training run's lists and scores, together or lists first.
 
-        The scores complete the run, which then replaces the models of the same names.
+        The scores complete the run, which then replaces the models of the same names. ``lists`` is
+        a function, as ranking runs jobs of its own that the scores need not wait for.
         """
-        given = {"lists": lists, **(vars(scores) if scores else {})}
+        # Sorted by model, Parquet's statistics let one model be read without the others.
+        given = {"lists": lists and (lambda: lists().sortWithinPartitions("model"))}
+        if scores:
+            given |= vars(scores) | {"catalog": scores.catalog.sortWithinPartitions("model")}
         written = {f"{name}/{run}": rows for name, rows in given.items() if rows is not None}
         with self._store.transaction() as tables:
             if lists is None and f"lists/{run}" not in tables:
                 raise MissingModelError(f"run {run} has stored no lists")
-            tables.replace_all(written, partition_by=["model"])
+            tables.replace_all(written)
             if scores is None:
                 return
             before = tables.notes.get("runs", {})

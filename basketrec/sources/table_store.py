@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from functools import partial
 from typing import Any
@@ -88,23 +88,21 @@ class Transaction(Snapshot):
         described = {"schema": schema.jsonValue(), "partitioning": partitioning}
         self._tables[name] = {**described, "folders": {}}
 
-    def replace(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
-        """Create the table or replace it whole, with subfolders for those columns that it has."""
-        folder = self._write(name, rows, [key for key in partition_by if key in rows.columns])
+    def replace(self, name: str, rows: DataFrame | Callable[[], DataFrame]) -> None:
+        """Create the table or replace it whole, with ``rows`` or what that function gives."""
+        rows = rows() if callable(rows) else rows
+        folder = self._write(name, rows)
         self.create(name, rows.schema)
         self._add(name, _ONLY_PARTITION, folder)
 
-    def replace_all(
-        self, tables: Mapping[str, DataFrame], partition_by: Sequence[str] = ()
-    ) -> None:
-        """Replace several tables, writing them side by side."""
-        writes = (partial(self.replace, name, rows, partition_by) for name, rows in tables.items())
-        side_by_side(self.spark, *writes)
+    def replace_all(self, tables: Mapping[str, DataFrame | Callable[[], DataFrame]]) -> None:
+        """Replace several tables, computing and writing them side by side."""
+        side_by_side(self.spark, *(partial(self.replace, *table) for table in tables.items()))
 
     def append(self, name: str, rows: DataFrame) -> None:
         """Add rows to an existing table, without reading it."""
         placed = rows.withColumn(_PARTITION, F.expr(self._tables[name]["partitioning"]))
-        folder = self._write(name, placed.hint("rebalance", _PARTITION), [_PARTITION])
+        folder = self._write(name, placed.hint("rebalance", _PARTITION), _PARTITION)
         for path in files.matches(self.spark, f"{self.root}/{folder}/{_PARTITION}=*"):
             partition = path.rpartition("=")[2]
             self._add(name, partition, f"{folder}/{_PARTITION}={partition}")
@@ -132,7 +130,7 @@ class Transaction(Snapshot):
         """Take the table out of the store."""
         self._tables.pop(name, None)
 
-    def _write(self, name: str, rows: DataFrame, partition_by: Sequence[str]) -> str:
+    def _write(self, name: str, rows: DataFrame, *partition_by: str) -> str:
         folder = f"{name}/v{self.version + 1}-{uuid.uuid4().hex[:12]}"
         rows.write.partitionBy(*partition_by).parquet(f"{self.root}/{folder}")
         return folder

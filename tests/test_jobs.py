@@ -113,7 +113,7 @@ def test_retraining_replaces_only_the_named_model(spark, orders, tmp_path):
 
 def test_lists_without_scores_are_not_a_model(spark, orders, tmp_path):
     store = ModelStore(spark, tmp_path / "models")
-    store.save("half", lists=rank_lists(order_stats(orders), builtin_models(["co"])))
+    store.save("half", lists=lambda: rank_lists(order_stats(orders), builtin_models(["co"])))
     with pytest.raises(MissingModelError, match="co, cos, gc, lift, pmi, hybrid"):
         evaluate(orders, store)
     with pytest.raises(MissingModelError, match="co"):
