@@ -20,7 +20,8 @@ def folder(spark, tmp_path_factory):
     texts |= {n: f"Follow us\n{texts[n]}" for n in range(10)}
     texts |= {20: None, 21: "404", 22: "Follow us", 23: texts[12], 24: f"{texts[13]} more"}
     texts |= {25: f"{question} {' '.join(words(rng, 90))}", None: " ".join(words(rng, 50_000))}
-    rows = [(n, text, "xx", n and f"site {n}", len(text or ""), 7, 8) for n, text in texts.items()]
+    sources = {n: f"site {n}" for n in range(26)}
+    rows = [(n, text, "xx", sources.get(n), len(text or ""), 7, 8) for n, text in texts.items()]
     table(spark, [*rows, rows[15]], DOCS).write.parquet(f"{path}/documents.parquet")
     items = table(spark, [(1, question)], "item_id long, text string")
     items.write.parquet(f"{path}/benchmark.parquet")
