@@ -168,7 +168,8 @@ def _train_and_test(
     spark: SparkSession, folder: str, to_baskets: Callable[[OrderTables], Baskets]
 ) -> tuple[PairStats, Baskets]:
     shop = Shop(spark, folder)
-    return side_by_side(spark, lambda: order_stats(shop.train), lambda: to_baskets(shop.test))
+    steps = lambda: order_stats(shop.train), lambda: to_baskets(shop.test).stored()
+    return side_by_side(spark, *steps)
 
 
 def _holdout_matches(spark: SparkSession, folder: str) -> DataFrame:
