@@ -26,7 +26,7 @@ def frequent_sets(baskets: Baskets, min_baskets: int = 10) -> DataFrame:
     Sets grow by one item per pass. Within an order, the frequent sets that differ only in their
     last item form a smaller basket, and its pairs are the candidates of the next size. Rare sets
     are dropped before any shuffle, and equal baskets are merged. No table of items or candidates
-    has to fit in one place. A larger set needs more frequent subsets than they have items.
+    has to fit in one place.
 
     Returns:
         ``item_ids`` (ascending), ``n_items``, ``n_baskets`` and ``support``.
@@ -48,6 +48,7 @@ def frequent_sets(baskets: Baskets, min_baskets: int = 10) -> DataFrame:
             counted = bulk.with_set_mask(hopeful, item_ids).withColumn("n_baskets", in_full)
         frequent = materialize(counted.where(F.col("n_baskets") >= min_baskets))
         levels.append(frequent)
+        # A set of n + 1 items needs n + 1 frequent subsets of n.
         if (n_frequent := frequent.count()) <= len(levels):
             break
         level = level.repack(_without_rare(held, frequent, n_frequent), key)
