@@ -31,6 +31,7 @@ from basketrec.operators.suggestions import cart_completion, request_answerer
 from basketrec.plans import experiments
 from basketrec.session import side_by_side
 from basketrec.settings import COLD_START_ID, LIST_LENGTH, MODEL_NAMES
+from basketrec.sources.scratch import materialize
 from basketrec.sources.shop import OrderTables, Shop
 
 
@@ -42,8 +43,9 @@ def eval_cases(spark: SparkSession, folder: str) -> DataFrame:
 def eval_matches(spark: SparkSession, folder: str) -> DataFrame:
     """The hits and metrics of every single case under the co-occurrence lists."""
     stats, test = _train_and_test(spark, folder, order_baskets)
+    lists = materialize(list_ids(rank_lists(stats, [cooccurrence()])))
     metrics = case_metrics(LIST_LENGTH)
-    return match_cases(test, list_ids(rank_lists(stats, [cooccurrence()]))).select(
+    return match_cases(test, lists).select(
         "order_id",
         "item_id",
         "truth_size",
@@ -174,7 +176,7 @@ def _train_and_test(
 
 def _holdout_matches(spark: SparkSession, folder: str) -> DataFrame:
     stats, test = _train_and_test(spark, folder, holdout_baskets)
-    return match_cases(test, list_ids(rank_lists(stats, builtin_models())))
+    return match_cases(test, materialize(list_ids(rank_lists(stats, builtin_models()))))
 
 
 def _by_truth_size(spark: SparkSession, folder: str, metric: str) -> DataFrame:
