@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketrec.llm.frames import store, with_total_before
-from basketrec.operators.groups import skewed_join
+from basketrec.operators.groups import number_rows, skewed_join
 
 _BISECTION_STEPS = 50
 
@@ -83,8 +83,9 @@ def mix_sources(
     from 0. Each source's blocks are spread evenly along the stream.
 
     Documents without tokens, such as null and empty texts, are never drawn. Null is a source like
-    any other. Repeated rows are separate documents that share a block, ids may be null, and an
-    empty table gives an empty stream. The result depends on ``seed``, not on partitioning.
+    any other. Repeated rows are separate documents, dealt over many blocks if they overfill one.
+    Ids may be null, and an empty table gives an empty stream. The result depends on ``seed``, not
+    on partitioning.
     """
     if not (0 <= target_entropy <= 1 and max_epochs > 0 and block_tokens > 0):
         raise ValueError("target_entropy must lie in [0, 1]; max_epochs and block_tokens above 0")
@@ -99,7 +100,7 @@ def mix_sources(
         F.explode(F.array(counted)).alias("n_tokens"),
     ).where("n_tokens > 0")
 
-    lengths = store(rows.drop("row"))
+    rows, lengths = _deal_out_repeats(rows, block_tokens)
     sources = store(lengths.groupBy("source").agg(F.sum("n_tokens").alias("size")))
     sizes = SourceSizes(dict(sources.groupBy("size").count().collect()))
     budget = round(sizes.mass(1)) if budget is None else budget
@@ -127,6 +128,34 @@ def _nearest(wanted: float, safe: float, is_allowed: Callable[[float], bool]) ->
     return safe
 
 
+def _deal_out_repeats(rows: DataFrame, block_tokens: int) -> tuple[DataFrame, DataFrame]:
+    """The rows, and the same without their content, with no ``draw`` that overfills a block.
+
+    Rows equal in id and text hash alike. Where they are too many, they are numbered in ranges and
+    each is drawn by its number.
+    """
+    key, lengths = ["source", "draw"], store(rows.drop("row"))
+    repeats = lengths.groupBy(*key).agg(F.count("*").alias("n"), F.sum("n_tokens").alias("size"))
+    crowded = store(repeats.where(f"n > 1 AND size > {block_tokens}").select(*key))
+    if crowded.isEmpty():
+        return rows, lengths
+
+    # Only rows that are equal throughout are ordered by where they happened to be read.
+    order = {
+        "content": F.xxhash64(F.col("row").cast("string")),
+        "read_at": F.monotonically_increasing_id(),
+    }
+    copies = store(skewed_join(rows, crowded, key, "left_semi").withColumns(order))
+    copies = number_rows(copies, key, list(order), "copy")
+    copies = copies.withColumn("draw", F.xxhash64("draw", "copy"))
+
+    def redrawn(table: DataFrame) -> DataFrame:
+        others = skewed_join(table, crowded, key, "left_anti")
+        return others.unionByName(copies.select(*table.columns))
+
+    return redrawn(rows), store(redrawn(lengths))
+
+
 def _schedule(blocks: DataFrame, seed: int) -> DataFrame:
     """Each visit to a block: its epoch, its position, and the source's ``unspent`` tokens then."""
     epoch = F.explode(F.sequence(F.lit(0), F.expr("(quota - 1) DIV size")))

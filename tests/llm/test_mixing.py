@@ -87,5 +87,17 @@ def test_odd_rows_have_their_stated_results(spark):
     ]
 
 
+def test_a_row_that_is_a_third_of_the_corpus_is_dealt_over_many_blocks(spark, rows):
+    repeated = [*rows, *[(None, None, "la la la")] * (len(rows) // 2)]
+    first, second = (
+        mix_sources(docs, target_entropy=0, block_tokens=200).sort("block_position", "place")
+        for docs in (table(spark, repeated, DOCS), table(spark, repeated, DOCS).repartition(3))
+    )
+    stream = first.collect()
+    assert Counter(row[:3] for row in stream) == Counter(repeated)
+    assert max(Counter(row.block_position for row in stream).values()) < 100
+    assert second.collect() == stream
+
+
 def test_an_empty_table_gives_an_empty_stream(spark):
     assert mix_sources(table(spark, [], DOCS), budget=10).collect() == []
