@@ -38,11 +38,14 @@ class Score:
             so one value per candidate stands for nearly the whole item-by-item grid.
         may_sink: Whether ``together`` can be below the same candidate's ``apart``. Ranking then
             needs one more pass over the pairs.
+        is_count_only: Whether ``together`` uses no column but ``co_count``. Ranking then spares the
+            pairs their joins with the items.
     """
 
     together: Formula
     apart: Formula = "0D"
     may_sink: bool = False
+    is_count_only: bool = False
 
 
 @dataclass(frozen=True, eq=False)
@@ -57,6 +60,11 @@ class Model:
         if not re.fullmatch(r"(?!(item_id|rec_id|model)$)[a-z][a-z0-9_]*", self.name):
             raise ValueError(f"a model's name must be usable as a column name, got {self.name!r}")
 
+    @property
+    def is_count_only(self) -> bool:
+        """Whether both scores of a co-bought pair follow from its ``co_count`` alone."""
+        return self.ranking.is_count_only and self.stored.is_count_only
+
     def served_by_ranking_score(self) -> Model:
         """The same model, storing and serving the score that ranked its lists."""
         return replace(self, stored=self.ranking)
@@ -70,7 +78,7 @@ def as_column(formula: Formula) -> Column:
 @cache
 def cooccurrence() -> Model:
     """The number of baskets that hold both items."""
-    score = Score("co_count")
+    score = Score("co_count", is_count_only=True)
     return Model("co", score, score)
 
 

@@ -93,34 +93,17 @@ def pack_baskets(
 ) -> Baskets:
     """Group ``rows`` by ``key`` into baskets of distinct ``item_id``.
 
-    ``facts`` are named aggregates over a basket's rows. Rows are counted per basket first, which
-    reads little more than the key, so only groups of a checked size are ever collected.
+    ``facts`` are named aggregates over a basket's rows. ``rows`` is read once, and again only if
+    some basket has a full chunk of them.
 
     ``wanted`` has one row for each basket to keep, under some of the key columns, and may add
     facts. It is met after packing, when an order is one row however many lines it had.
     """
-    key, limit = list(key), chunk_size(rows.sparkSession)
-
-    def chosen(baskets: DataFrame) -> DataFrame:
-        if wanted is None:
-            return baskets
-        on = [name for name in key if name in wanted.columns]
-        return baskets.join(wanted, on, "inner" if len(wanted.columns) > len(on) else "left_semi")
-
-    oversized = (
-        rows.groupBy(*key)
-        .agg(F.count("*").alias("_rows"), *facts)
-        .where(F.col("_rows") > limit)
-        .drop("_rows")
-    )
-    if oversized.isEmpty():
-        return Baskets(chosen(_pack_whole(rows, key, facts)), tuple(key), is_split=False)
-
-    oversized = materialize(oversized)
-    whole = chosen(_pack_whole(rows.join(oversized, key, "left_anti"), key, facts))
-    if wanted is not None and (oversized := materialize(chosen(oversized))).isEmpty():
-        return Baskets(whole, tuple(key), is_split=False)
-    split = _pack_split(rows, oversized, key, limit)
+    key = list(key)
+    whole, oversized = _pack_small(rows, key, facts, wanted)
+    if oversized is None:
+        return Baskets(whole, tuple(key), is_split=False, is_stored=True)
+    split = _pack_split(skewed_join(rows, oversized, key, "left_semi"), key, facts, wanted)
     return Baskets(whole.unionByName(split), tuple(key), is_split=True)
 
 
@@ -138,8 +121,17 @@ def dated_baskets(orders: OrderTables) -> Baskets:
 
 def sliced_baskets(orders: OrderTables, since: Moment = CUTOFF) -> Baskets:
     """One basket per ``slice`` and paid order. The cutoff filters lines, so it can split orders."""
-    rows = with_slices(_item_rows(orders), "date_created", since)
-    return pack_baskets(rows, ["slice", "order_id"], wanted=_paid(orders))
+    rows, key = _item_rows(orders), ("slice", "order_id")
+    recent_item = F.when(F.col("date_created") >= shop_time(since), F.col("item_id"))
+    recent = F.sort_array(F.collect_set(recent_item)).alias("recent")
+    packed, oversized = _pack_small(rows, ["order_id"], [recent], _paid(orders))
+    both = packed.selectExpr("stack(2, 'all', items, 'since', recent) (slice, items)", "order_id")
+    whole = _as_single_chunks(both.where("size(items) > 0"))
+    if oversized is None:
+        return Baskets(whole, key, is_split=False, is_stored=True)
+    rest = skewed_join(rows, oversized, ["order_id"], "left_semi")
+    split = _pack_split(with_slices(rest, "date_created", since), list(key))
+    return Baskets(whole.unionByName(split), key, is_split=True)
 
 
 def holdout_baskets(orders: OrderTables, since: Moment = CUTOFF) -> Baskets:
@@ -177,20 +169,52 @@ def _paid(orders: OrderTables, *columns: str) -> DataFrame:
     return paid_headers(orders).select("order_id", *columns)
 
 
-def _pack_whole(rows: DataFrame, key: Sequence[str], facts: Sequence[Column]) -> DataFrame:
-    packed = rows.groupBy(*key).agg(F.expr("sort_array(collect_set(item_id)) AS items"), *facts)
+def _chosen(baskets: DataFrame, key: Sequence[str], wanted: DataFrame | None) -> DataFrame:
+    if wanted is None:
+        return baskets
+    on = [name for name in key if name in wanted.columns]
+    return baskets.join(wanted, on, "inner" if len(wanted.columns) > len(on) else "left_semi")
+
+
+def _as_single_chunks(packed: DataFrame) -> DataFrame:
     return packed.selectExpr("*", "size(items) AS basket_size", "1 AS n_chunks", "0 AS chunk")
 
 
-def _pack_split(rows: DataFrame, baskets: DataFrame, key: list[str], limit: int) -> DataFrame:
-    members = rows.join(baskets, key, "left_semi").select(*key, "item_id").distinct()
-    members = number_rows(members, key, ["item_id"], "_position")
-    sizes = members.groupBy(*key).agg(
-        F.expr("int(count(*)) AS basket_size"), F.expr(f"int(ceil(count(*) / {limit})) AS n_chunks")
-    )
+def _pack_whole(rows: DataFrame, key: Sequence[str], facts: Sequence[Column]) -> DataFrame:
+    items = F.expr("sort_array(collect_set(item_id)) AS items")
+    return _as_single_chunks(rows.groupBy(*key).agg(items, *facts))
+
+
+def _pack_small(
+    rows: DataFrame, key: list[str], facts: Sequence[Column], wanted: DataFrame | None
+) -> tuple[DataFrame, DataFrame | None]:
+    """The stored baskets of less than a chunk of rows, and the keys of the others, if any.
+
+    Each task sends at most a chunk of a basket's rows into the shuffle. So one pass, with no hot
+    key, both packs the small baskets and finds those that :func:`_pack_split` must read in full.
+    """
+    limit = chunk_size(rows.sparkSession)
+    place = F.row_number().over(Window.partitionBy(*key).orderBy(*key))
+    first_rows = rows.withColumn("_row", place).where(F.col("_row") <= limit)
+    packed = _pack_whole(first_rows, key, [*facts, F.count("*").alias("_rows")])
+    packed = materialize(_chosen(packed, key, wanted))
+    whole = packed.where(F.col("_rows") < limit).drop("_rows")
+    oversized = packed.where(F.col("_rows") == limit).select(*key)
+    return whole, None if oversized.isEmpty() else materialize(oversized)
+
+
+def _pack_split(
+    rows: DataFrame, key: list[str], facts: Sequence[Column] = (), wanted: DataFrame | None = None
+) -> DataFrame:
+    """Baskets of any size, numbered in ranges and cut into chunks."""
+    rows, limit = materialize(rows), chunk_size(rows.sparkSession)
+    members = number_rows(rows.select(*key, "item_id").distinct(), key, ["item_id"], "_position")
+    size = F.expr("int(count(DISTINCT item_id)) AS basket_size")
+    heads = rows.groupBy(*key).agg(size, *facts)
+    heads = heads.withColumn("n_chunks", F.expr(f"int(ceil(basket_size / {limit}))"))
     chunks = (
         members.withColumn("chunk", F.expr(f"int((_position - 1) div {limit})"))
         .groupBy(*key, "chunk")
         .agg(F.expr("sort_array(collect_list(item_id)) AS items"))
     )
-    return skewed_join(chunks, sizes.join(baskets, key), key)
+    return skewed_join(chunks, _chosen(heads, key, wanted), key)

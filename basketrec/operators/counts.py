@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from basketrec.operators.baskets import Baskets, order_baskets
 from basketrec.operators.bulk import KIND, Bulk, kind_pairs, set_aside_bulk, shared_bulk, spell_out
 from basketrec.operators.groups import best_first, skewed_join, top_per_group, with_summary
-from basketrec.operators.pairs import pairs_within
+from basketrec.operators.pairs import both_directions, pairs_within
 from basketrec.sources.scratch import materialize
 from basketrec.sources.shop import OrderTables
 
@@ -80,8 +80,9 @@ class Counts:
 
         seeds = items.selectExpr(*scope, "item_id", "freq AS seed_freq", "n_baskets", "max_freq")
         candidates = items.selectExpr(*scope, "item_id AS rec_id", "freq AS rec_freq")
-        pairs = pairs.join(candidates, [*scope, "rec_id"]).join(seeds, [*scope, "item_id"])
-        return PairStats(items, pairs, self.bulk and materialize(kind_pairs(items, scope)), scope)
+        joined = pairs.join(candidates, [*scope, "rec_id"]).join(seeds, [*scope, "item_id"])
+        implied = self.bulk and materialize(kind_pairs(items, scope))
+        return PairStats(items, joined, implied, scope, unjoined=pairs)
 
 
 @dataclass(frozen=True)
@@ -96,6 +97,7 @@ class PairStats:
             :mod:`basketrec.operators.bulk`.
         scope: As in :class:`Counts`.
         is_stored: Whether ``pairs`` is read from a written table, and so is cheap to reuse.
+        unjoined: ``pairs`` with ``co_count`` alone, while that is the cheaper one to compute.
     """
 
     items: DataFrame
@@ -103,12 +105,19 @@ class PairStats:
     implied: DataFrame | None = None
     scope: tuple[str, ...] = ()
     is_stored: bool = False
+    unjoined: DataFrame | None = None
 
     def stored(self) -> PairStats:
         """The same statistics, computed once for repeated use."""
         if self.is_stored:
             return self
-        return replace(self, pairs=materialize(self.pairs), is_stored=True)
+        return replace(self, pairs=materialize(self.pairs), is_stored=True, unjoined=None)
+
+    def partner_counts(self) -> DataFrame:
+        """Like :meth:`listed_partners`, for the scores that use nothing but ``co_count``."""
+        pairs = self.pairs if self.unjoined is None else self.unjoined
+        counted = pairs.selectExpr(*self.scope, "item_id", "rec_id", *_as_doubles("co_count"))
+        return both_directions(counted)
 
     def listed_partners(self) -> DataFrame:
         """The listed pairs in both directions, as the input of ``Score.together``."""

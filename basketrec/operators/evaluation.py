@@ -59,35 +59,38 @@ def match_cases(
         One row per case and list: the columns of both, ``truth_size`` and ``hit_ranks``.
     """
     baskets = baskets.where("basket_size > 1").stored()
-    is_small = F.expr(f"n_chunks = 1 AND basket_size <= {_CARRIED_ITEMS}")
-    cases = baskets.chunks.selectExpr(
-        "*", "basket_size - 1 AS truth_size", "explode(items) AS item_id"
-    )
-    layout = ("items", "chunk", "n_chunks", "basket_size", "rec_ids")
-    on, how = [*scope, "item_id"], "left" if keep_skipped else "inner"
+    key, layout = list(baskets.key), ("items", "chunk", "n_chunks", "basket_size", "rec_ids")
+
+    def offered(some: Baskets) -> DataFrame:
+        cases = some.chunks.selectExpr(
+            "*", "basket_size - 1 AS truth_size", "explode(items) AS item_id"
+        )
+        return skewed_join(cases, lists, [*scope, "item_id"], "left" if keep_skipped else "inner")
 
+    # The cases of a small basket each carry it to their list. Those of a larger one come back.
+    is_small = F.col("basket_size") <= _CARRIED_ITEMS
+    small, larger = baskets.whole().where(is_small), baskets.whole().where(~is_small)
+    returned = offered(larger).drop("items").join(larger.chunks.select(*key, "items"), key)
     hit_ranks = F.expr(
-        """array_remove(transform(rec_ids,
-               (rec, i) -> IF(array_contains(items, rec) AND rec != item_id, i + 1, 0)), 0)"""
+        """IF(!arrays_overlap(items, rec_ids), array(), array_remove(transform(rec_ids,
+               (rec, i) -> IF(array_contains(items, rec) AND rec != item_id, i + 1, 0)), 0))"""
     )
-    matches = skewed_join(cases.where(is_small), lists, on, how)
-    any_hit = F.arrays_overlap("items", "rec_ids")
-    matches = matches.withColumn("hit_ranks", F.when(~any_hit, F.array()).otherwise(hit_ranks))
-    if baskets.chunks.where(~is_small).isEmpty():
-        return matches.drop(*layout)
-
-    # The cases of a larger basket do not each carry it, but look their entries up by a join.
-    members = baskets.where(~is_small).items(*baskets.key)
-    members = members.selectExpr(*baskets.key, "item_id AS rec_id", "true AS _held")
-    offered = skewed_join(cases.where(~is_small), lists, on, how)
+    matches = offered(small).unionByName(returned).withColumn("hit_ranks", hit_ranks).drop(*layout)
+    if not baskets.is_split:
+        return matches
+
+    # No row holds all of a split basket, so its cases look their entries up one by one.
+    split = baskets.where("n_chunks > 1")
+    members = split.items(*key).selectExpr(*key, "item_id AS rec_id", "true AS _held")
     found = "collect_list(_at + 1) FILTER (WHERE _held AND rec_id != item_id)"
     looked_up = (
-        offered.selectExpr("*", "posexplode_outer(rec_ids) AS (_at, rec_id)")
-        .join(members, [*baskets.key, "rec_id"], "left")
-        .groupBy(*offered.drop(*layout).columns)
+        offered(split)
+        .selectExpr("*", "posexplode_outer(rec_ids) AS (_at, rec_id)")
+        .join(members, [*key, "rec_id"], "left")
+        .groupBy(*matches.drop("hit_ranks").columns)
         .agg(F.expr(f"IF(any(rec_ids IS NOT NULL), sort_array({found}), NULL) AS hit_ranks"))
     )
-    return matches.drop(*layout).unionByName(looked_up)
+    return matches.unionByName(looked_up)
 
 
 def average_matches(

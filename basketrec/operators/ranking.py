@@ -104,6 +104,8 @@ class _Ranker:
             pair = [*self.scope, "item_id", "rec_id"]
             unlisted = self._implied_contenders().join(self.partners, pair, "left_anti")
             self.partners = self.partners.unionByName(materialize(unlisted))
+        elif len(models) == 1 and models[0].is_count_only:
+            self.partners = self.stats.partner_counts()
         self.partners = allowed(self.partners)
 
     def best_and_pool(self) -> DataFrame:
@@ -119,13 +121,13 @@ class _Ranker:
         return lists.withColumn("pool", F.coalesce("own_pool", "pool"))
 
     def _best_partners(self) -> DataFrame:
-        # Pairs are shuffled and sorted before they are multiplied by the models. A rare seed lies
-        # in one task and a best seller in many, and each task passes on only k rows per list.
-        seed = ["item_id", *self.scope]
-        salt = F.expr(f"pmod(xxhash64(rec_id), bigint(seed_freq / {_BASKETS_PER_SALT}) + 1)")
-        by_seed = self.partners.repartition(*seed, salt)
+        # Each task passes on only k rows per list, so a best seller never meets in one place.
+        seed, by_seed = ["item_id", *self.scope], self.partners
         if len(self.models) > 1:
-            by_seed = by_seed.sortWithinPartitions(*seed)
+            # Pairs are brought together before they are multiplied by the models: a rare seed's
+            # in one task, a best seller's in many. Rows in order of seed then sort faster by score.
+            salt = F.expr(f"pmod(xxhash64(rec_id), bigint(seed_freq / {_BASKETS_PER_SALT}) + 1)")
+            by_seed = by_seed.repartition(*seed, salt).sortWithinPartitions(*seed)
         every_seed = self.stats.items.select(*seed, F.explode(F.lit([*self.models])).alias("model"))
         rows = _scored(by_seed, seed, self.models, "together").unionByName(every_seed, True)
         best = F.expr(f"collect_list(IF(rec_id IS NULL, NULL, {_ENTRY}))")

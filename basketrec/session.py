@@ -18,6 +18,10 @@ _PREFERRED = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A packed basket is a few bytes but becomes many rows, so small partitions are worth a task.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # Groups are cut to their first rows before a shuffle, also for long lists and large chunks.
+    "spark.sql.optimizer.windowGroupLimitThreshold": "1000000",
+    # Asking whether a table is empty then takes one job, and not a series of ever larger ones.
+    "spark.sql.limit.initialNumPartitions": "32",
     # The iterative jobs repeat the same steps, which can then share their compiled code.
     "spark.sql.codegen.useIdInClassName": "false",
     # Streams never drop late rows, so their state has to be able to outgrow the heap.
@@ -31,6 +35,7 @@ _PREFERRED = {
 # These can only be chosen when a session starts. The jobs have many stages and narrow rows, so it
 # pays to keep compiled code, to take memory in small pages and to keep planning cheap.
 _AT_START = {
+    "spark.sql.ui.explainMode": "simple",
     "spark.sql.codegen.cache.maxEntries": "5000",
     "spark.buffer.pageSize": "2m",
     "spark.sql.artifact.isolation.enabled": "false",

@@ -16,14 +16,16 @@ from basketrec.operators import itemsets
 from basketrec.operators.baskets import order_baskets
 from basketrec.operators.changes import count_differences
 from basketrec.operators.counts import count_baskets
+from basketrec.operators.evaluation import match_cases
 from basketrec.operators.groups import number_rows, skewed_join
 from basketrec.operators.pairs import pairs_across, pairs_within
 from basketrec.operators.sketches import score_quantiles, similar_items
 from basketrec.operators.temporal import next_order_lists
-from basketrec.queries import baskets, evaluation, patterns, patterns_sql, serving
+from basketrec.queries import baskets, evaluation, lists, patterns, patterns_sql, serving
 from basketrec.session import prepare, side_by_side
 from basketrec.settings import PAID_STATUS
 from basketrec.sources.schemas import HEADERS
+from basketrec.sources.scratch import materialize
 from basketrec.sources.shop import OrderTables
 from tests.made_up_shop import AT_CUTOFF, frame, paid_orders
 from tests.support import assert_matches_sql, rows_of
@@ -36,6 +38,49 @@ def plan_of(df, capsys):
     return capsys.readouterr().out
 
 
+@pytest.fixture
+def written_by_packing(monkeypatch):
+    """The DataFrames that packing stores, whose plans the result no longer shows."""
+    written = []
+
+    def record(df):
+        written.append(df)
+        return materialize(df)
+
+    monkeypatch.setattr("basketrec.operators.baskets.materialize", record)
+    return written
+
+
+def test_lines_are_read_once_and_cut_before_the_shuffle(
+    spark, sample_shop, capsys, written_by_packing
+):
+    counted = baskets.pair_counts(spark, sample_shop)
+    plans = "".join(plan_of(df, capsys) for df in (*written_by_packing, counted))
+    assert plans.count("ReadSchema: struct<order_id:bigint,product_id") == 1
+    assert "row_number(), 1000, Partial" in plans
+
+
+def test_ranking_by_counts_alone_joins_no_frequencies(spark, sample_shop, capsys):
+    assert "seed_freq" in plan_of(lists.recs_cosine(spark, sample_shop), capsys)
+    assert "_freq" not in plan_of(lists.recs_cooccurrence(spark, sample_shop), capsys)
+
+
+def test_cases_match_alike_in_baskets_of_every_size(spark):
+    orders = [range(size) for size in (2, 64, 65, 999, 1000, 1001)]
+    offers = {0: [1000, 0, 64, 1], 64: [998, 999], 1: [5000]}
+    packed = frame(spark, list(offers.items()), "item_id long, rec_ids array<long>")
+    matches = match_cases(order_baskets(paid_orders(spark, orders)), packed, keep_skipped=True)
+
+    def hits(seed, items):
+        return [at for at, rec in enumerate(offers[seed], 1) if rec in items and rec != seed]
+
+    assert rows_of(matches, "order_id", "item_id", "truth_size", "hit_ranks") == [
+        (order, seed, len(items) - 1, hits(seed, items) if seed in offers else None)
+        for order, items in enumerate(orders, 1)
+        for seed in items
+    ]
+
+
 def test_no_row_holds_more_than_a_chunk(splitting_spark):
     packed = order_baskets(paid_orders(splitting_spark, [range(10), [7] * 50, [1, 2]]))
     assert rows_of(packed.chunks, "order_id", "chunk", "items", "basket_size", "n_chunks") == [
@@ -144,11 +189,12 @@ def test_ranking_stays_in_the_jvm_and_cuts_before_it_shuffles(spark, sample_shop
         assert unwanted not in plan
 
 
-def test_filters_and_columns_reach_the_scan(spark, sample_shop, capsys):
+def test_filters_and_columns_reach_the_scan(spark, sample_shop, capsys, written_by_packing):
     plan = plan_of(baskets.lines_since(spark, sample_shop), capsys)
     for pushed in ("GreaterThan(product_qty,0)", "EqualTo(status,", "GreaterThanOrEqual(date_c"):
         assert pushed in plan
-    plan = plan_of(baskets.pair_counts(spark, sample_shop), capsys)
+    baskets.pair_counts(spark, sample_shop)
+    plan = plan_of(written_by_packing[0], capsys)
     assert "ReadSchema: struct<order_id:bigint,product_id:bigint,product_qty:int>" in plan
 
 
