@@ -16,16 +16,15 @@ from basketrec.sources.table_store import TableStore
 from basketrec.streaming.baskets import track_daily_metrics, track_pair_counts
 from basketrec.streaming.best_sellers import track_best_sellers
 from basketrec.streaming.extraction import extract_order_lines
-from basketrec.streaming.runner import appended_rows
 from basketrec.streaming.serving import answer_views, refresh_serving_table
 
 
 def stream_order_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The distinct paid lines, extracted from separate streams of lines and headers."""
-    shop, root = Shop(spark, folder), new_output_folder(spark, "order-lines")
+    shop, store = Shop(spark, folder), TableStore(spark, new_output_folder(spark, "order-lines"))
     streams = OrderTables(shop.stream("train_lines"), shop.stream("train_headers"))
-    extract_order_lines(streams, root).awaitTermination()
-    return appended_rows(spark, root)
+    extract_order_lines(streams, store).awaitTermination()
+    return store.read("order_lines")
 
 
 def stream_pair_counts(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,28 +2,50 @@
 
 from __future__ import annotations
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from basketrec.operators.changes import LINE_KEY
+from basketrec.operators.groups import skewed_join
 from basketrec.operators.orders import as_order_lines, paid_headers, valid_lines
 from basketrec.sources.shop import OrderTables
-from basketrec.streaming.runner import append_rows
+from basketrec.sources.table_store import TableStore, Transaction, id_ranges
+from basketrec.streaming.runner import maintain_tables
 
 
 def extract_order_lines(
-    streams: OrderTables, root: str, every: str | None = None, spread: int = 4
+    streams: OrderTables, store: TableStore, every: str | None = None
 ) -> StreamingQuery:
-    """Append each distinct paid line once, as soon as both it and its header have arrived.
+    """Add each distinct paid line once to ``order_lines``, when it and its header have arrived.
 
-    Either may come first, by any length of time, so there is no watermark and both wait in the
-    state store. Spark does not split a hot key there, so each header is kept ``spread`` times and
-    an order's lines are dealt out to the copies. Keep that number for the life of a checkpoint.
+    Either may come first, by any length of time. Spark cannot split a hot key in a join of two
+    streams, so each batch is joined instead with tables of the paid headers and the waiting lines.
+    These are laid out by ranges of their order, and a batch reads only the ranges that it touches.
     """
-    salt = F.pmod(F.hash("order_item_id"), F.lit(spread))
-    lines = valid_lines(streams.lines).withColumn("salt", salt)
-    headers = paid_headers(streams).selectExpr(
-        "order_id", "customer_id AS buyer", "status", f"explode(sequence(0, {spread - 1})) AS salt"
+    lines = valid_lines(streams.lines).select(
+        "order_id", LINE_KEY, "product_id", "product_qty", "customer_id", "date_created"
     )
-    paid = lines.join(headers, ["order_id", "salt"])
-    paid = paid.withColumn("customer_id", F.coalesce("buyer", "customer_id"))
-    return append_rows(as_order_lines(paid), root, every)
+    headers = paid_headers(streams).selectExpr("order_id", "customer_id AS buyer", "status")
+    arrivals, has_header = lines.unionByName(headers, True), F.isnotnull("status")
+
+    def begin(tables: Transaction) -> None:
+        tables.create("paid_headers", headers.schema, id_ranges("order_id"))
+        tables.create("waiting_lines", arrivals.schema, id_ranges("order_id"))
+        tables.create("order_lines", as_order_lines(arrivals).schema, id_ranges("order_id"))
+
+    def update(tables: Transaction, batch: DataFrame) -> None:
+        def add_unseen(name: str, rows: DataFrame) -> None:
+            tables.append(name, rows.subtract(tables.read_near(name, rows)))
+
+        just_paid = batch.where(has_header).select(*headers.columns)
+        add_unseen("paid_headers", just_paid)
+        waiting = tables.read_near("waiting_lines", just_paid)
+        woken = skewed_join(waiting, just_paid, ["order_id"], "left_semi")
+        due = batch.where(~has_header).unionByName(woken).select(*lines.columns)
+        due = skewed_join(due, tables.read_near("paid_headers", batch), ["order_id"], "left")
+        due = tables.upsert("waiting_lines", due, ["order_id", LINE_KEY], deleted=has_header)
+        paid = due.where(has_header).withColumn("customer_id", F.coalesce("buyer", "customer_id"))
+        add_unseen("order_lines", as_order_lines(paid))
+
+    return maintain_tables(arrivals, store, begin, update, every)

@@ -2,31 +2,15 @@
 
 from __future__ import annotations
 
-import json
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
-from pyspark.sql.types import StructType
+from pyspark.sql import DataFrame
+from pyspark.sql.streaming import StreamingQuery
 
-from basketrec.sources import files
 from basketrec.sources.scratch import materialize, scratch_scope
 from basketrec.sources.table_store import TableStore, Transaction
 
 
-def append_rows(stream: DataFrame, root: str, every: str | None = None) -> StreamingQuery:
-    """Add each row of the stream exactly once to the table that :func:`appended_rows` reads."""
-    if not files.matches(stream.sparkSession, f"{root}/schema.json"):
-        files.create_text(stream.sparkSession, f"{root}/schema.json", stream.schema.json())
-    return _start(stream.writeStream.format("parquet").option("path", f"{root}/rows"), root, every)
-
-
-def appended_rows(spark: SparkSession, root: str) -> DataFrame:
-    """The rows of all batches that :func:`append_rows` has completed, which may be none."""
-    schema = StructType.fromJson(json.loads(files.read_text(spark, f"{root}/schema.json")))
-    return spark.read.schema(schema).parquet(*files.matches(spark, f"{root}/rows"))
-
-
 def maintain_tables(
     stream: DataFrame,
     store: TableStore,
@@ -36,6 +20,7 @@ def maintain_tables(
 ) -> StreamingQuery:
     """Call ``update`` with each batch, inside one transaction on ``store``.
 
+    A batch runs ``every`` so often, such as ``"5 minutes"``; otherwise the job catches up and ends.
     The first time, ``begin`` sets the tables up, so they can be read before any row has arrived.
 
     After a stop, Spark delivers the last batch again. That batch was committed wholly or not at
@@ -50,10 +35,6 @@ def maintain_tables(
         if not tables.notes.get("begun"):
             begin(tables)
             tables.notes["begun"] = True
-    return _start(stream.writeStream.outputMode("update").foreachBatch(on_batch), store.root, every)
-
-
-def _start(writer: DataStreamWriter, root: str, every: str | None) -> StreamingQuery:
-    """Run a batch ``every`` so often, such as ``"5 minutes"``, or else catch up and stop."""
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    return writer.option("checkpointLocation", f"{root}/checkpoint").trigger(**trigger).start()
+    writer = stream.writeStream.outputMode("update").foreachBatch(on_batch).trigger(**trigger)
+    return writer.option("checkpointLocation", f"{store.root}/checkpoint").start()

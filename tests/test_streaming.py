@@ -14,6 +14,7 @@ from basketrec.functions.scores import cooccurrence
 from basketrec.operators.baskets import order_baskets
 from basketrec.operators.changes import with_changes
 from basketrec.operators.counts import count_baskets
+from basketrec.operators.orders import paid_headers
 from basketrec.plans import mirror
 from basketrec.plans.publishing import fresh_serving_rows
 from basketrec.plans.tallies import read_tally
@@ -23,7 +24,6 @@ from basketrec.sources import files
 from basketrec.streaming.baskets import track_daily_metrics, track_pair_counts
 from basketrec.streaming.best_sellers import track_best_sellers
 from basketrec.streaming.extraction import extract_order_lines
-from basketrec.streaming.runner import appended_rows
 from basketrec.streaming.serving import answer_views, refresh_serving_table
 from tests.support import assert_matches_sql, rows_of
 
@@ -33,8 +33,7 @@ class Deliveries:
 
     def __init__(self, spark, source, folder, monkeypatch):
         self.source, self.inbox = Shop(spark, source), Shop(spark, folder / "inbox")
-        self.root = str(folder / "job")
-        self.store = TableStore(spark, self.root)
+        self.store = TableStore(spark, str(folder / "job"))
         self._monkeypatch = monkeypatch
 
     def feed(self, tables, start):
@@ -76,14 +75,17 @@ def job(spark, odd_shop, tmp_path, monkeypatch):
     return Deliveries(spark, odd_shop, tmp_path, monkeypatch)
 
 
-def test_order_lines(spark, job, odd_shop):
+def test_order_lines(job, odd_shop):
     tables = ["train_lines", "train_headers"]
 
     def start():
-        return extract_order_lines(OrderTables(*map(job.inbox.stream, tables)), job.root)
+        return extract_order_lines(OrderTables(*map(job.inbox.stream, tables)), job.store)
 
     job.feed(tables, start)
-    assert_matches_sql(appended_rows(spark, job.root), streams_sql.ORDER_LINES, odd_shop)
+    assert_matches_sql(job.store.read("order_lines"), streams_sql.ORDER_LINES, odd_shop)
+    paid = job.store.read("paid_headers")
+    assert rows_of(paid, "order_id") == rows_of(paid_headers(job.source.train), "order_id")
+    assert job.store.read("waiting_lines").join(paid, "order_id").isEmpty()
 
 
 def test_view_answers(job, odd_shop):
