@@ -208,6 +208,25 @@ def matched_nodes(left: Node, right: Node) -> int:
     return _match(left, right)[0] if left.label == right.label else 0
 
 
+def likeness(left: Node, right: Node) -> float:
+    """The share of the smaller layout's nodes that match, not counting the root."""
+    return (matched_nodes(left, right) - 1) / max(min(_count(left), _count(right)) - 1, 1)
+
+
+def traits_of(layout: Node) -> list[int]:
+    """Hashes that like layouts share: each node's path of labels, alone and with its subtree."""
+    traits = set()
+
+    def visit(node: Node, above: int) -> int:
+        path = stable_hash(f"{above} {node.label}")
+        subtree = stable_hash(f"{path} {[visit(child, path) for child in node.children]}")
+        traits.update((path, subtree))
+        return subtree
+
+    visit(layout, 0)
+    return sorted(traits)
+
+
 def stable_hash(text: str) -> int:
     """A signed 64-bit hash that is the same in every process."""
     return int.from_bytes(blake2b(text.encode(), digest_size=8).digest(), signed=True)

@@ -1,12 +1,15 @@
 """The main text of web pages, by wrappers that are induced from all pages of each host.
 
-Every page's layout is aligned with its host's most common one, which puts each text block in a
-*slot*. Spark then counts, for every slot and text, the pages that have it. Slots and texts that
-hardly vary are the host's template. Of what varies, the region with the most running text is the
-article, which sets it apart from teasers and reader comments. Markup that declares itself a menu,
-an advert or the like is dropped first, so a host with a single page is served too.
+A host's pages are grouped into *families* of like layouts. Every page's layout is aligned with its
+family's prototype, which puts each text block in a *slot*. Spark then counts, for every slot and
+text, the pages that have it. Slots and texts that hardly vary are the family's template. Of what
+varies, the region with the most running text is the article, which sets it apart from teasers and
+reader comments. Markup that declares itself a menu, an advert or the like is dropped first, so a
+host with a single page is served too.
 
 Only hashes and layouts are shuffled for the statistics, and they are summed in each task first.
+Every slot is kept, however rare. A page is handed only the slots of its own layout, so what travels
+with it does not grow with the number of layouts on its host.
 """
 
 from __future__ import annotations
@@ -22,13 +25,26 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from basketrec.llm.dom import HEADINGS, PROSE, Block, Element, Node, Page, align, stable_hash
+from basketrec.llm.dom import (
+    HEADINGS,
+    PROSE,
+    Block,
+    Element,
+    Node,
+    Page,
+    align,
+    likeness,
+    stable_hash,
+    traits_of,
+)
 from basketrec.llm.frames import store, store_result
 from basketrec.llm.texts import as_bytes, text_function
 from basketrec.operators.groups import skewed_join
 
-# A slot is part of a wrapper if this share of its host's pages has it, which bounds the wrapper.
-MIN_SLOT_SHARE = 0.02
+# Two layouts are alike if more than this share of the smaller one's elements match.
+ALIKE_SHARE = 0.5
+# Fewer pages than this cannot show what is constant, so they join the nearest family instead.
+FAMILY_PAGES = 3
 # A text in a varying slot is constant if this share of the slot's pages has it.
 CONSTANT_SHARE = 0.9
 # Text outside the article's own paragraphs is a menu if this share of it is links.
@@ -39,6 +55,7 @@ TITLE_BONUS = 3
 _BLOCKS = """array<struct<
     node: int, region: int, repeats: boolean, in_article: boolean, text: long, weight: long
 >>"""
+_SLOT = ["host", "family", "slot"]
 
 
 def host_of(url: str = "url") -> Column:
@@ -48,33 +65,104 @@ def host_of(url: str = "url") -> Column:
 
 
 def induce_wrappers(pages: DataFrame) -> DataFrame:
-    """``(host, wrapper)``, the wrapper in JSON, from the ``url`` and ``html`` of all pages.
+    """The wrapper of each ``(host, family)``, from the ``url`` and ``html`` of all pages.
 
+    A wrapper is one row with its ``prototype`` and a row with the ``facts`` of each ``slot``.
     Pages with the same text count once, so copies of an article do not turn it into template.
     """
+    return _induce(_outlines(pages))
+
+
+def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> DataFrame:
+    """Every row with the article in its ``html`` as ``text``, replacing a column of that name.
+
+    ``wrappers`` default to those induced from the same pages. Character references are decoded,
+    white space is collapsed, and blocks are joined in page order by one space. Null or empty html
+    gives an empty text, and broken or cut-off markup is read as far as it goes. A page with no
+    host, or no wrapper for it, is judged by its own markup and text. Repeated rows each get their
+    text, and an empty table stays empty.
+    """
+
+    def by_layout() -> DataFrame:
+        outlines = _outlines(pages)
+        return _fitted(_induce(outlines) if wrappers is None else wrappers, outlines)
+
+    layout = F.xxhash64(text_function(_page_layouts, "string")("html")).alias("layout_hash")
+    rows = pages.select(F.struct("*").alias("row"), host_of().alias("host"), layout)
+    text = text_function(_extract, "string")("row.html", "wrapper")
+    wrapped = skewed_join(rows, store_result(by_layout), ["host", "layout_hash"], "left")
+    return wrapped.select(F.col("row").withField("text", text).alias("row")).select("row.*")
+
+
+def _outlines(pages: DataFrame) -> DataFrame:
+    """The distinct ``(host, layout, blocks)`` of the pages that have a host."""
     outline = text_function(_outline, f"layout string, blocks {_BLOCKS}")("html")
     hosted = pages.select(host_of().alias("host"), "html").where("host IS NOT NULL")
-    outlines = store(hosted.select("host", F.inline(F.array(outline))).distinct())
-    commonest = F.max(F.struct("count", "layout"))["layout"]
-    hosts = store(
-        outlines.groupBy("host", "layout")
-        .count()
-        .groupBy("host")
-        .agg(commonest.alias("prototype"), F.sum("count").alias("n_host"))
-    )
-    slots = text_function(_align, "array<long>")("layout", "prototype")
+    return store(hosted.select("host", F.inline(F.array(outline))).distinct())
+
+
+def _induce(outlines: DataFrame) -> DataFrame:
+    layouts = store(outlines.groupBy("host", "layout").count())
+    prototypes = store(_prototypes(layouts))
+    aligned = store(_aligned(layouts.drop("count"), prototypes).drop("prototype"))
     blocks = store(
-        skewed_join(outlines, hosts, ["host"])
-        .select("host", F.xxhash64("blocks.text").alias("page"), slots.alias("slots"), "blocks")
-        .select("host", "page", "slots", F.inline("blocks"))
+        skewed_join(outlines, aligned, ["host", "layout"])
+        .withColumn("page", F.xxhash64("blocks.text"))
+        .select("host", "family", "page", "slots", F.inline("blocks"))
         .withColumns({"slot": F.expr("slots[node]"), "region": F.expr("slots[region]")})
         .drop("slots", "node")
     )
+    families = prototypes.withColumn("family", F.xxhash64("prototype.layout"))
+    return families.unionByName(_slot_facts(blocks), allowMissingColumns=True)
+
+
+def _prototypes(layouts: DataFrame) -> DataFrame:
+    """``(host, prototype)`` for each family. Pages vote for the commonest layout like their own."""
+    candidates = layouts.select("host", F.struct("count", "layout").alias("prototype"))
+    choice = F.when(F.col("is_alike"), F.col("prototype")).otherwise(F.col("layout"))
+    elected = (
+        _nearest(layouts, candidates)
+        .groupBy("host", choice.alias("layout"))
+        .agg(F.sum("count").alias("votes"))
+        .where(F.col("votes") >= FAMILY_PAGES)
+        .join(layouts, ["host", "layout"])
+        .select("host", F.struct("count", "layout").alias("prototype"))
+    )
+    commonest = candidates.groupBy("host").agg(F.max("prototype").alias("prototype"))
+    return elected.unionByName(commonest).distinct()
+
+
+def _nearest(layouts: DataFrame, candidates: DataFrame) -> DataFrame:
+    """Add as ``prototype`` the commonest candidate that ``is_alike``, or else the most similar.
+
+    A layout meets only the commonest candidate with each of its traits, not all of its host's.
+    """
+    traits = text_function(_traits, "array<long>")
+    leaders = (
+        candidates.withColumn("trait", F.explode(traits("prototype.layout")))
+        .groupBy("host", "trait")
+        .agg(F.max("prototype").alias("leader"))
+    )
+    wanted = layouts.withColumn("trait", F.explode(traits("layout")))
+    ranked = F.sort_array(F.collect_set("leader"), asc=False)["layout"]
+    met = skewed_join(wanted, leaders, ["host", "trait"]).groupBy(*layouts.columns)
+    choice = text_function(_choose, "prototype string, is_alike boolean")("leaders", "layout")
+    return met.agg(F.to_json(ranked).alias("leaders")).select(
+        *layouts.columns, F.inline(F.array(choice))
+    )
 
-    by_slot = blocks.groupBy("host", "slot").agg(F.count_distinct("page").alias("n_slot"))
-    common = skewed_join(by_slot, hosts.drop("prototype"), ["host"])
-    common = store(common.where(F.col("n_slot") >= MIN_SLOT_SHARE * F.col("n_host")))
-    by_text = blocks.groupBy("host", "slot", "text").agg(
+
+def _aligned(layouts: DataFrame, prototypes: DataFrame) -> DataFrame:
+    """Add each layout's ``family``, its ``prototype``, and the ``slots`` of the layout's nodes."""
+    slots = text_function(_align, "array<long>")("layout", "prototype")
+    nearest = _nearest(layouts, prototypes).drop("is_alike")
+    return nearest.withColumns({"family": F.xxhash64("prototype"), "slots": slots})
+
+
+def _slot_facts(blocks: DataFrame) -> DataFrame:
+    """For each slot, what is constant in it and how much varying text it adds to which region."""
+    by_slot = store(blocks.groupBy(*_SLOT).agg(F.count_distinct("page").alias("n_slot")))
+    by_text = blocks.groupBy(*_SLOT, "text").agg(
         F.count_distinct("page").alias("n_text"),
         F.sum("weight").alias("weight"),
         F.min("region").alias("region"),
@@ -83,9 +171,9 @@ def induce_wrappers(pages: DataFrame) -> DataFrame:
         F.max(F.when(F.col("in_article"), 3).otherwise(2)).alias("enough"),
     )
     is_constant = F.col("n_text") >= F.greatest(F.lit(3), CONSTANT_SHARE * F.col("n_slot"))
-    described = (
-        skewed_join(by_text, common, ["host", "slot"])
-        .groupBy("host", "slot", "n_slot")
+    return (
+        skewed_join(by_text, by_slot, _SLOT)
+        .groupBy(*_SLOT, "n_slot")
         .agg(
             # New pages keep bringing new wording to a content slot, but not to a template's.
             F.expr("avg(n_text) >= greatest(max(enough), sqrt(n_slot)) AS is_template"),
@@ -94,32 +182,31 @@ def induce_wrappers(pages: DataFrame) -> DataFrame:
             F.max("repeats").alias("repeats"),
             F.sum(F.when(is_constant, 0).otherwise(F.col("weight"))).alias("weight"),
         )
-        .groupBy("host")
-        .agg(F.expr("sort_array(collect_list(struct(* EXCEPT (host)))) AS slots"))
+        .selectExpr(*_SLOT, "struct(* EXCEPT (host, family)) AS facts")
     )
-    wrapper = F.to_json(F.struct("prototype", "slots")).alias("wrapper")
-    return hosts.join(described, "host").select("host", wrapper)
-
 
-def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> DataFrame:
-    """Every row with the article in its ``html`` as ``text``, replacing a column of that name.
 
-    ``wrappers`` default to those induced from the same pages. Character references are decoded,
-    white space is collapsed, and blocks are joined in page order by one space. Null or empty html
-    gives an empty text, and broken or cut-off markup is read as far as it goes. A page with no
-    host, or no wrapper for it, is judged by its own markup and text. Repeated rows each get their
-    text, and an empty table stays empty.
-    """
-    wrappers = store_result(lambda: induce_wrappers(pages)) if wrappers is None else wrappers
-    rows = pages.select(F.struct("*").alias("row"), host_of().alias("host"))
-    text = text_function(_extract, "string")("row.html", "wrapper")
-    wrapped = skewed_join(rows, wrappers, ["host"], "left")
-    return wrapped.select(F.col("row").withField("text", text).alias("row")).select("row.*")
+def _fitted(wrappers: DataFrame, outlines: DataFrame) -> DataFrame:
+    """``(host, layout_hash, wrapper)``: in JSON, what each layout needs of its family's wrapper."""
+    wrappers = store(wrappers)
+    prototypes = wrappers.where("prototype IS NOT NULL").select("host", "prototype")
+    aligned = _aligned(outlines.select("host", "layout").distinct(), prototypes)
+    aligned = store(aligned.withColumn("layout_hash", F.xxhash64("layout")).drop("layout"))
+    slot = F.explode(F.array_distinct("slots")).alias("slot")
+    wanted = aligned.select("host", "family", "layout_hash", slot)
+    described = (
+        skewed_join(wanted, wrappers.select(*_SLOT, "facts"), _SLOT)
+        .groupBy("host", "layout_hash")
+        .agg(F.sort_array(F.collect_list("facts")).alias("slots"))
+    )
+    wrapper = F.to_json(F.struct("prototype", "slots")).alias("wrapper")
+    fitted = aligned.drop("slots").join(described, ["host", "layout_hash"])
+    return fitted.select("host", "layout_hash", wrapper)
 
 
 @dataclass(frozen=True)
 class _Wrapper:
-    """A host's layout and template, each region's mean varying text, and those that repeat."""
+    """A family's layout and template, each region's mean varying text, and those that repeat."""
 
     prototype: Node
     template: frozenset[int]
@@ -235,6 +322,28 @@ def _outline(htmls: pa.Array) -> dict:
     return {"layout": layouts, "blocks": blocks}
 
 
+def _page_layouts(htmls: pa.Array) -> pa.Array:
+    return pa.array([_layout_json(page.layout) for page in _pages(htmls)])
+
+
+def _traits(layouts: pa.Array) -> pa.Array:
+    return pa.array([traits_of(_layout(layout)) for layout in layouts.to_pylist()])
+
+
+def _choose(leaders: pa.Array, layouts: pa.Array) -> dict:
+    """For each layout, the first of its leaders that is alike, or else the most similar one."""
+    prototypes, is_alike = [], []
+    for ranked, layout in zip(leaders.to_pylist(), map(_layout, layouts.to_pylist())):
+        shares = {}
+        for leader in json.loads(ranked):
+            shares[leader] = likeness(layout, _layout(leader))
+            if shares[leader] > ALIKE_SHARE:
+                break
+        prototypes.append(max(shares, key=shares.get))
+        is_alike.append(shares[prototypes[-1]] > ALIKE_SHARE)
+    return {"prototype": prototypes, "is_alike": is_alike}
+
+
 def _align(layouts: pa.Array, prototypes: pa.Array) -> pa.Array:
     pairs = zip(layouts.to_pylist(), prototypes.to_pylist())
     return pa.array([align(_layout(layout), _layout(prototype)) for layout, prototype in pairs])

@@ -65,6 +65,37 @@ def test_wrappers_find_the_article_in_unmarked_layouts_and_apply_to_new_pages(sp
     assert rows_of(found, "page_id", "text") == [(n, page[2]) for n, page in enumerate(made)]
 
 
+def wrong_pages(spark, hosts: list[list[tuple[str, str]]]) -> list[str]:
+    """The URLs of those pages of the hosts whose text is not their article."""
+    made = {f"//h{h}.example/{n}": p for h, host in enumerate(hosts) for n, p in enumerate(host)}
+    pages = table(spark, [(0, url, page) for url, (page, _) in made.items()], PAGES)
+    found = rows_of(extract_main_text(pages), "url", "text")
+    assert len(found) == len(made)
+    return [url for url, text in found if text != made[url][1]]
+
+
+def test_a_layout_on_a_hundredth_of_its_host_gets_its_own_wrapper(spark):
+    rng = random.Random(3)
+    same_family = LAYOUTS[0].replace("class=d", "class=k").replace("class=g", "class=m")
+    # Its terms are where the usual layout has the article.
+    clashing = "<div class=a>{terms}</div><div><h1>{title}</h1>{paragraphs}</div>"
+    pairs = [(LAYOUTS[1], LAYOUTS[0]), (LAYOUTS[4], LAYOUTS[0])]
+    pairs += [(LAYOUTS[0], same_family), (LAYOUTS[4], clashing)]
+    hosts = [
+        [made_up_page(rng, layout) for layout in [usual] * 990 + [rare] * 10]
+        for usual, rare in pairs
+    ]
+    assert wrong_pages(spark, hosts) == []
+
+
+def test_a_page_unlike_all_others_still_loses_the_template_of_its_host(spark):
+    rng = random.Random(5)
+    terms = "These terms never change. " * 60
+    lone = f"<section><h1>About</h1><h2>Us</h2><p>Hello</section><div class=g>{terms}</div>"
+    host = [made_up_page(rng, LAYOUTS[0]) for _ in range(20)]
+    assert wrong_pages(spark, [[*host, (lone, "About Us Hello")]]) == []
+
+
 def test_the_sample_pages_give_their_article_elements(spark, larger_shop):
     expected = []
     for page_id, url, page in rows_of(read_corpus_table(spark, larger_shop, "pages")):
