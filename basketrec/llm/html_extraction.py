@@ -2,7 +2,7 @@
 
 A host's pages are grouped into *families* of like layouts. Every page's layout is aligned with its
 family's prototype, which puts each text block in a *slot*. Spark then counts, for every slot and
-text, the pages that have it. Slots and texts that hardly vary are the family's template. Of what
+text, the pages that have it. Texts that keep coming back are the family's template. Of what
 varies, the region with the most running text is the article, which sets it apart from teasers and
 reader comments. Markup that declares itself a menu, an advert or the like is dropped first, so a
 host with a single page is served too.
@@ -47,13 +47,16 @@ ALIKE_SHARE = 0.5
 FAMILY_PAGES = 3
 # A text in a varying slot is constant if this share of the slot's pages has it.
 CONSTANT_SHARE = 0.9
+# A slot may rotate through stock texts only if at most this share of its pages has text of its own.
+OWN_TEXT_SHARE = 0.1
 # Text outside the article's own paragraphs is a menu if this share of it is links.
 LINK_SHARE = 0.7
 # How many times its amount of text a region counts if it comes straight after a title.
 TITLE_BONUS = 3
 
 _BLOCKS = """array<struct<
-    node: int, region: int, repeats: boolean, in_article: boolean, text: long, weight: long
+    node: int, is_prose: boolean, region: int, repeats: boolean, in_article: boolean,
+    text: long, weight: long
 >>"""
 _SLOT = ["host", "family", "slot"]
 
@@ -109,8 +112,9 @@ def _induce(outlines: DataFrame) -> DataFrame:
         skewed_join(outlines, aligned, ["host", "layout"])
         .withColumn("page", F.xxhash64("blocks.text"))
         .select("host", "family", "page", "slots", F.inline("blocks"))
-        .withColumns({"slot": F.expr("slots[node]"), "region": F.expr("slots[region]")})
-        .drop("slots", "node")
+        .withColumn("slot", F.expr("IF(is_prose, ~slots[node], slots[node])"))
+        .withColumn("region", F.expr("slots[region]"))
+        .drop("slots", "node", "is_prose")
     )
     families = prototypes.withColumn("family", F.xxhash64("prototype.layout"))
     return families.unionByName(_slot_facts(blocks), allowMissingColumns=True)
@@ -160,24 +164,42 @@ def _aligned(layouts: DataFrame, prototypes: DataFrame) -> DataFrame:
 
 
 def _slot_facts(blocks: DataFrame) -> DataFrame:
-    """For each slot, what is constant in it and how much varying text it adds to which region."""
-    by_slot = store(blocks.groupBy(*_SLOT).agg(F.count_distinct("page").alias("n_slot")))
-    by_text = blocks.groupBy(*_SLOT, "text").agg(
-        F.count_distinct("page").alias("n_text"),
-        F.sum("weight").alias("weight"),
-        F.min("region").alias("region"),
-        F.max("repeats").alias("repeats"),
-        # Inside an article two pages agree by chance too often for that to be evidence.
-        F.max(F.when(F.col("in_article"), 3).otherwise(2)).alias("enough"),
+    """For each slot, what is constant in it and how much varying text it adds to which region.
+
+    Constancy is judged text by text, so no page loses its own words for what other pages share.
+    """
+    by_text = store(
+        blocks.groupBy(*_SLOT, "text").agg(
+            F.count_distinct("page").alias("n_text"),
+            F.sum("weight").alias("weight"),
+            F.min("region").alias("region"),
+            F.max("repeats").alias("repeats"),
+            # Inside an article two pages agree by chance too often for that to be evidence.
+            F.max(F.when(F.col("in_article"), 3).otherwise(2)).alias("enough"),
+        )
+    )
+    variety = by_text.groupBy(*_SLOT).agg(F.count("*").alias("n_wordings"))
+    by_slot = blocks.groupBy(*_SLOT).agg(F.count_distinct("page").alias("n_slot"))
+    texts = skewed_join(by_text, store(by_slot.join(variety, _SLOT)), _SLOT)
+
+    # New pages keep bringing new wording to a content slot, but not to a template's. Stock texts
+    # are those that come back often, or all that come back in a slot with only a few wordings.
+    is_stock = F.expr("n_text >= enough AND greatest(n_text, n_slot / n_wordings) >= sqrt(n_slot)")
+    stock = texts.where(is_stock).select(*_SLOT, "text")
+    owners = store(
+        skewed_join(blocks, stock, stock.columns, "left_anti")
+        .groupBy(*_SLOT)
+        .agg(F.count_distinct("page").alias("n_owners"))
     )
-    is_constant = F.col("n_text") >= F.greatest(F.lit(3), CONSTANT_SHARE * F.col("n_slot"))
+    rotates = F.zeroifnull("n_owners") <= OWN_TEXT_SHARE * F.col("n_slot")
+    is_everywhere = F.col("n_text") >= F.greatest(F.lit(3), CONSTANT_SHARE * F.col("n_slot"))
+    is_constant = is_everywhere | (rotates & is_stock)
     return (
-        skewed_join(by_text, by_slot, _SLOT)
+        skewed_join(texts, owners, _SLOT, "left")
         .groupBy(*_SLOT, "n_slot")
         .agg(
-            # New pages keep bringing new wording to a content slot, but not to a template's.
-            F.expr("avg(n_text) >= greatest(max(enough), sqrt(n_slot)) AS is_template"),
             F.collect_list(F.when(is_constant, F.col("text"))).alias("constants"),
+            F.every(is_constant).alias("is_template"),
             F.min("region").alias("region"),
             F.max("repeats").alias("repeats"),
             F.sum(F.when(is_constant, 0).otherwise(F.col("weight"))).alias("weight"),
@@ -192,7 +214,7 @@ def _fitted(wrappers: DataFrame, outlines: DataFrame) -> DataFrame:
     prototypes = wrappers.where("prototype IS NOT NULL").select("host", "prototype")
     aligned = _aligned(outlines.select("host", "layout").distinct(), prototypes)
     aligned = store(aligned.withColumn("layout_hash", F.xxhash64("layout")).drop("layout"))
-    slot = F.explode(F.array_distinct("slots")).alias("slot")
+    slot = F.explode(F.expr("array_union(slots, transform(slots, slot -> ~slot))")).alias("slot")
     wanted = aligned.select("host", "family", "layout_hash", slot)
     described = (
         skewed_join(wanted, wrappers.select(*_SLOT, "facts"), _SLOT)
@@ -209,7 +231,6 @@ class _Wrapper:
     """A family's layout and template, each region's mean varying text, and those that repeat."""
 
     prototype: Node
-    template: frozenset[int]
     constants: dict[int, frozenset[int]]
     amounts: dict[int, float]
     repeating: frozenset[int]
@@ -217,7 +238,7 @@ class _Wrapper:
     def article(self, page: Page) -> list[Block]:
         """The page's varying blocks that belong to its main region."""
         slots = align(page.layout, self.prototype)
-        blocks = [b for b in page.blocks if self._varies(slots[b.element.node], b.text)]
+        blocks = [b for b in page.blocks if self._varies(_slot(b.element, slots), b.text)]
         own = Counter()
         for block in [block for block in blocks if block.element.in_article] or blocks:
             own[_region(block.element)] += len(block.text) - block.linked
@@ -241,11 +262,25 @@ class _Wrapper:
         return article
 
     def _varies(self, slot: int, text: str) -> bool:
-        if slot in self.template:
-            return False
         return slot not in self.constants or stable_hash(text) not in self.constants[slot]
 
 
+def _holder(element: Element) -> Element:
+    """The nearest element, from this one up, that is not running text without a class."""
+    while element.label in PROSE:
+        element = element.parent
+    return element
+
+
+def _slot(element: Element, slots: list[int]) -> int:
+    """The slot of an element's text. All plain running text in one holder shares a slot.
+
+    A list or quotation that only one article's near copies have is thus judged among all articles.
+    """
+    holder = _holder(element)
+    return slots[holder.node] if holder is element else ~slots[holder.node]
+
+
 def _region(element: Element) -> Element:
     """The container to which an element's text counts: the nearest that is not running text."""
     if element.label == "div" and not element.children and element.parent.parent:
@@ -317,8 +352,9 @@ def _outline(htmls: pa.Array) -> dict:
             region = _region(element)
             record = region if region.children else region.parent or region
             weight = (len(text) - linked) // repeats[record.node]
-            place = element.node, region.node, repeats[region.node] > 1, element.in_article
-            blocks[-1].append((*place, stable_hash(text), weight))
+            holder = _holder(element)
+            place = holder.node, holder is not element, region.node, repeats[region.node] > 1
+            blocks[-1].append((*place, element.in_article, stable_hash(text), weight))
     return {"layout": layouts, "blocks": blocks}
 
 
@@ -370,7 +406,7 @@ def _layout(text: str) -> Node:
 @lru_cache(maxsize=1024)
 def _wrapper(text: str | None) -> _Wrapper:
     if text is None:
-        return _Wrapper(Node("", ()), frozenset(), {}, {}, frozenset())
+        return _Wrapper(Node("", ()), {}, {}, frozenset())
     fields = json.loads(text)
     slots, regions = fields["slots"], defaultdict(list)
     for slot in slots:
@@ -378,7 +414,6 @@ def _wrapper(text: str | None) -> _Wrapper:
             regions[slot["region"]].append(slot)
     return _Wrapper(
         _layout(fields["prototype"]),
-        frozenset(slot["slot"] for slot in slots if slot["is_template"]),
         {slot["slot"]: frozenset(slot["constants"]) for slot in slots if slot["constants"]},
         {
             region: sum(slot["weight"] for slot in held) / max(slot["n_slot"] for slot in held)

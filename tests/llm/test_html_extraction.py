@@ -96,6 +96,40 @@ def test_a_page_unlike_all_others_still_loses_the_template_of_its_host(spark):
     assert wrong_pages(spark, [[*host, (lone, "About Us Hello")]]) == []
 
 
+def story(title: str, parts: list[str], slogan: str = "") -> tuple[str, str]:
+    """A page with the given markup as its article, and that article's text."""
+    body = f"<h1>{title}</h1>{''.join(parts)}"
+    page = f"<article>{body}<p>Thanks for reading.</p><p class=s>{slogan}</p></article>"
+    return page, " ".join(re.sub("<[^>]*>", " ", body).split())
+
+
+def made_up_parts(rng: random.Random, n: int, tag: str = "p") -> list[str]:
+    return [f"<{tag}>{' '.join(words(rng, 12))}</{tag}>" for _ in range(n)]
+
+
+def test_near_copies_of_a_long_article_erase_neither_it_nor_the_other_articles(spark):
+    rng = random.Random(6)
+    long, short = made_up_parts(rng, 185), made_up_parts(rng, 6)
+    rich = long + made_up_parts(rng, 2, "h2") + made_up_parts(rng, 2, "blockquote")
+    others = [story(f"Other {n}", made_up_parts(rng, 6)) for n in range(20)]
+    copies = [
+        [story("Long", long + made_up_parts(rng, 1)) for _ in range(10)],
+        [story("Long", rich + made_up_parts(rng, 1)) for _ in range(10)],
+        [story(f"Edition {n}", long if n < 10 else short) for n in range(13)],
+    ]
+    bodies = [made_up_parts(rng, 6) for _ in range(10)] * 2 + [long] * 10
+    all_reprinted = [story(f"Edition {n}", body) for n, body in enumerate(bodies)]
+    assert wrong_pages(spark, [*(group + others for group in copies), all_reprinted]) == []
+
+
+def test_rotating_slogans_are_dropped_but_not_a_text_that_one_page_has_in_their_place(spark):
+    rng = random.Random(7)
+    slogans = ["Read on"] * 14 + ["Stay tuned"] * 12 + ["Tell a friend"] * 3
+    host = [story(f"Story {n}", made_up_parts(rng, 3), text) for n, text in enumerate(slogans)]
+    page, article = story("Last", made_up_parts(rng, 3), "A correction")
+    assert wrong_pages(spark, [[*host, (page, f"{article} A correction")]]) == []
+
+
 def test_the_sample_pages_give_their_article_elements(spark, larger_shop):
     expected = []
     for page_id, url, page in rows_of(read_corpus_table(spark, larger_shop, "pages")):
