@@ -7,10 +7,10 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketrec.functions.vectors import dot, random_vector, sign_pattern, sum_vectors
+from basketrec.functions.vectors import dot, random_vector, sign_pattern
 from basketrec.operators.baskets import Baskets
-from basketrec.operators.counts import count_items
 from basketrec.operators.groups import best_first, number_rows, skewed_join, top_per_group
+from basketrec.operators.pooling import BasketSums
 from basketrec.operators.ranking import LIST_COLUMNS
 from basketrec.sources.scratch import LoopState, materialize
 
@@ -28,21 +28,24 @@ def item_vectors(baskets: Baskets, size: int = 64, n_steps: int = 2) -> DataFram
     The cosine is a sum over baskets, so each member takes its basket's sum less its own term. No
     pair is formed, and a basket of any size counts in full.
     """
-    baskets, key, state = baskets.stored(), list(baskets.key), LoopState()
-    weights = count_items(baskets).selectExpr("item_id", "1 / sqrt(freq) AS weight")
-    members = skewed_join(baskets.where("basket_size > 1").items(*key), weights, ["item_id"])
-    members = materialize(members.select(F.struct(*key).alias("basket"), "item_id", "weight"))
-    own = materialize(members.groupBy("item_id").agg(F.expr("1 - sum(weight * weight) AS weight")))
-    vectors = state.advance(own.select("item_id", random_vector("item_id", size).alias("vector")))
+    baskets, state = baskets.stored(), LoopState()
+    weights = materialize(
+        baskets.items("basket_size")
+        .groupBy("item_id")
+        .agg(F.expr("1 / sqrt(count(*)) AS weight"), F.expr("count_if(basket_size > 1) n_shared"))
+        .where("n_shared > 0")
+        .selectExpr("item_id", "weight", "1 - n_shared * (weight * weight) AS own")
+    )
+    pooling = BasketSums(baskets.where("basket_size > 1"), size)
+    items, vector = weights, random_vector("item_id", size)
     for _ in range(n_steps):
-        pooled = sum_vectors(skewed_join(members, vectors, ["item_id"]), "basket", size)
-        reached = skewed_join(members, pooled, ["basket"]).drop("basket")
-        sums = sum_vectors(reached.unionByName(own.join(vectors, "item_id")), "item_id", size)
+        sums = pooling.per_item(items, vector, "own")
         # A generator has the length computed once per row, not once per entry.
         sums = sums.withColumn("length", F.explode(F.array(F.sqrt(dot("vector", "vector")))))
         unit = "transform(vector, x -> float(x / length)) AS vector"
-        vectors = state.advance(sums.selectExpr("item_id", unit))
-    return vectors
+        items = state.advance(sums.selectExpr("item_id", unit).join(weights, "item_id"))
+        vector = F.col("vector")
+    return items.select("item_id", vector.alias("vector"))
 
 
 def nearest_items(vectors: DataFrame, size: int, hints: DataFrame, k: int) -> DataFrame:
@@ -51,15 +54,31 @@ def nearest_items(vectors: DataFrame, size: int, hints: DataFrame, k: int) -> Da
     Candidates are the ``(item_id, rec_id)`` of ``hints`` and those found by :func:`_near_by_sign`.
     Their ``score`` is exact.
     """
-    candidates = _near_by_sign(vectors, size, k).union(hints.select("item_id", "rec_id")).distinct()
     scored = (
-        candidates.join(vectors.toDF("item_id", "a"), "item_id")
-        .join(vectors.toDF("rec_id", "b"), "rec_id")
-        .withColumn("score", F.least(F.greatest(dot("a", "b"), F.lit(-1.0)), F.lit(1.0)))
+        _near_by_sign(vectors, size, k)
+        .unionByName(_with_scores(hints, vectors))
+        .groupBy("item_id", "rec_id")
+        .agg(F.expr("least(greatest(max(score), -1D), 1D) AS score"))
     )
     return top_per_group(scored, ["item_id"], best_first(), k).select(*LIST_COLUMNS)
 
 
+def _with_scores(pairs: DataFrame, vectors: DataFrame) -> DataFrame:
+    """The pairs with their inner product. Two items that name each other meet only once."""
+    low, high = F.least("item_id", "rec_id"), F.greatest("item_id", "rec_id")
+    links = pairs.groupBy(low.alias("low"), high.alias("high")).agg(
+        F.expr("any(item_id <= rec_id) AS up"), F.expr("any(item_id > rec_id) AS down")
+    )
+    links = skewed_join(links, vectors.toDF("low", "a"), ["low"])
+    return (
+        skewed_join(links, vectors.toDF("high", "b"), ["high"])
+        .withColumn("score", dot("a", "b"))
+        .selectExpr("stack(2, up, low, high, down, high, low) (asked, item_id, rec_id)", "score")
+        .where("asked")
+        .drop("asked")
+    )
+
+
 def _near_by_sign(vectors: DataFrame, size: int, k: int) -> DataFrame:
     """Sort the vectors by their signs in a few ways, and search blocks of neighbouring rows.
 
@@ -69,7 +88,7 @@ def _near_by_sign(vectors: DataFrame, size: int, k: int) -> DataFrame:
     block_size = max(_BLOCK_SIZE, k + 1)
     last_block = max(vectors.count() // block_size - 1, 0)
     patterns = [sign_pattern("vector", i * size // _N_ORDERINGS) for i in range(_N_ORDERINGS)]
-    rows = vectors.select("*", F.posexplode(F.array(*patterns)).alias("ordering", "signs"))
+    rows = vectors.select("item_id", F.posexplode(F.array(*patterns)).alias("ordering", "signs"))
     block = F.expr(f"least((position - 1) div {block_size}, {last_block})")
 
     def search(members: pd.DataFrame) -> pd.DataFrame:
@@ -78,11 +97,15 @@ def _near_by_sign(vectors: DataFrame, size: int, k: int) -> DataFrame:
         np.fill_diagonal(distance, np.inf)
         n = min(k, len(ids) - 1)
         nearest = np.argpartition(distance, n, axis=1)[:, :n]
-        return pd.DataFrame({"item_id": ids.repeat(n), "rec_id": ids[nearest].ravel()})
+        # Added up in the order in which ``dot`` does it, so that equal vectors tie exactly.
+        score = sum(entries[:, None] * entries[nearest] for entries in matrix.T.astype(float))
+        found = {"item_id": ids.repeat(n), "rec_id": ids[nearest].ravel(), "score": score.ravel()}
+        return pd.DataFrame(found)
 
     return (
-        number_rows(rows, ["ordering"], ["signs", "item_id"], "position")
-        .select("ordering", block.alias("block"), "item_id", "vector")
+        number_rows(materialize(rows), ["ordering"], ["signs", "item_id"], "position")
+        .select("ordering", block.alias("block"), "item_id")
+        .join(vectors, "item_id")
         .groupBy("ordering", "block")
-        .applyInPandas(search, "item_id long, rec_id long")
+        .applyInPandas(search, "item_id long, rec_id long, score double")
     )

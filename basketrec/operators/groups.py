@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -12,6 +13,27 @@ from basketrec.sources.scratch import materialize
 
 Order = Sequence[Column | str]
 
+TASK_ROWS_SETTING = "spark.basketrec.rowsPerTask"
+DEFAULT_TASK_ROWS = 2_000_000
+_MAX_TASKS = 100_000
+# An idle core is worth a task of this share of the full size.
+_SMALLEST_TASK = 1 / 32
+
+
+def task_rows(spark: SparkSession) -> int:
+    """The most narrow rows that one task should have to sort or group."""
+    return int(spark.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS)))
+
+
+def task_count(spark: SparkSession, n_rows: int) -> int:
+    """The number of tasks for a step that holds ``n_rows`` in all.
+
+    Adaptive execution sizes a task by the bytes that it reads, and cannot see rows multiply in it.
+    """
+    full = n_rows / task_rows(spark)
+    busy = min(int(full / _SMALLEST_TASK), spark.sparkContext.defaultParallelism)
+    return min(max(math.ceil(full), busy, 1), _MAX_TASKS)
+
 
 def best_first(score: str = "score", item: str = "rec_id") -> list[Column]:
     """The order of every list in the library: higher score first, then the larger id."""
