@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
@@ -10,7 +10,14 @@ from pyspark.sql import functions as F
 
 from basketrec.operators.baskets import Baskets, order_baskets
 from basketrec.operators.bulk import KIND, Bulk, kind_pairs, set_aside_bulk, shared_bulk, spell_out
-from basketrec.operators.groups import best_first, skewed_join, top_per_group, with_summary
+from basketrec.operators.groups import (
+    best_first,
+    skewed_join,
+    task_count,
+    task_rows,
+    top_per_group,
+    with_summary,
+)
 from basketrec.operators.pairs import both_directions, pairs_within
 from basketrec.sources.scratch import materialize
 from basketrec.sources.shop import OrderTables
@@ -85,6 +92,24 @@ class Counts:
         return PairStats(items, joined, implied, scope, unjoined=pairs)
 
 
+@dataclass(frozen=True)
+class Offers:
+    """Seeds and their partners as two tables, so that a seed's counts do not move with each pair.
+
+    Attributes:
+        seeds: The ``key``, ``seed_freq`` and whatever else is known of a seed.
+        partners: The ``key``, the same ``seed_freq``, ``rec_id`` and the counts of the pair.
+        key: The columns that identify a seed.
+        unpack: From joined rows to the input of ``Score.together``. It moves no row, and keeps
+            those without a ``rec_id``.
+    """
+
+    seeds: DataFrame
+    partners: DataFrame
+    key: tuple[str, ...]
+    unpack: Callable[[DataFrame], DataFrame]
+
+
 @dataclass(frozen=True)
 class PairStats:
     """Counts that are ready for scoring.
@@ -98,6 +123,7 @@ class PairStats:
         scope: As in :class:`Counts`.
         is_stored: Whether ``pairs`` is read from a written table, and so is cheap to reuse.
         unjoined: ``pairs`` with ``co_count`` alone, while that is the cheaper one to compute.
+        packed: The listed pairs with all scopes in one row, if they were counted that way.
     """
 
     items: DataFrame
@@ -106,6 +132,7 @@ class PairStats:
     scope: tuple[str, ...] = ()
     is_stored: bool = False
     unjoined: DataFrame | None = None
+    packed: Offers | None = None
 
     def stored(self) -> PairStats:
         """The same statistics, computed once for repeated use."""
@@ -131,6 +158,13 @@ class PairStats:
             *_as_doubles("co_count", "n_baskets", "max_freq"),
         )
 
+    def offers(self, partners: DataFrame) -> Offers:
+        """Every catalog item as a seed, with ``partners`` like those of :meth:`listed_partners`."""
+        key, totals = ("item_id", *self.scope), _as_doubles("n_baskets", "max_freq")
+        seeds = self.items.selectExpr(*key, "double(freq) AS seed_freq", *totals)
+        partners = partners.select(*key, "seed_freq", "rec_id", "co_count", "rec_freq")
+        return Offers(seeds, partners, key, lambda rows: rows)
+
     def all_partners(self, condition: Column | str = "true") -> DataFrame:
         """Like :meth:`listed_partners`, for all co-bought pairs whose counts meet the condition."""
         return self._chosen_partners(lambda rows: rows.where(condition))
@@ -201,8 +235,34 @@ def count_items(baskets: Baskets, *scope: str) -> DataFrame:
 
 def count_pairs(baskets: Baskets, *scope: str) -> DataFrame:
     """``co_count``, the number of baskets holding each pair ``item_id < rec_id``."""
-    pairs = pairs_within(baskets, *scope)
-    return pairs.groupBy(*scope, "item_id", "rec_id").agg(F.count("*").alias("co_count"))
+    return sum_over_pairs(baskets.with_fact("co_count", F.lit(1)), ["co_count"], *scope)
+
+
+def sum_over_pairs(baskets: Baskets, facts: Sequence[str], *scope: str) -> DataFrame:
+    """For each pair ``item_id < rec_id``, the sums of whole-number ``facts`` over its baskets.
+
+    Stored baskets are measured first, so that no task has to hold more than a share of the pairs.
+    """
+    spark, pair = baskets.chunks.sparkSession, [*scope, "item_id", "rec_id"]
+    sums = [F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in facts]
+
+    def summed(some: Baskets, *apart: str) -> DataFrame:
+        meetings = pairs_within(some, *scope, *facts, *apart)
+        return meetings.groupBy(*pair, *apart).agg(*sums).drop(*apart)
+
+    in_all = F.expr("coalesce(sum(size(items) * (basket_size - 1L)) DIV 2, 0)")
+    n_meetings = baskets.chunks.agg(in_all).first()[0] if baskets.is_stored else 0
+    if n_meetings <= task_rows(spark):
+        return summed(baskets)
+
+    # Grouping by the task as well combines its meetings where they are, before the shuffle.
+    n_tasks = task_count(spark, n_meetings)
+    task = F.pmod(F.xxhash64(*baskets.key), F.lit(n_tasks)).cast("int")
+    dealt = baskets.whole().with_fact("_task", task)
+    parts = summed(dealt.transform(lambda rows: rows.repartitionById(n_tasks, "_task")), "_task")
+    if baskets.is_split:
+        parts = parts.union(summed(baskets.where("n_chunks > 1")))
+    return parts.repartition(n_tasks, *pair).groupBy(*pair).agg(*sums)
 
 
 def count_baskets(baskets: Baskets, *scope: str) -> Counts:

@@ -17,7 +17,13 @@ from pyspark.sql import functions as F
 from basketrec.functions.scores import Model, as_column
 from basketrec.operators.bulk import spell_out
 from basketrec.operators.counts import PairStats
-from basketrec.operators.groups import best_first, number_rows, top_per_group
+from basketrec.operators.groups import (
+    best_first,
+    number_rows,
+    skewed_join,
+    task_count,
+    top_per_group,
+)
 from basketrec.settings import LIST_LENGTH, MIN_SCORE, check_list_length
 from basketrec.sources.scratch import materialize
 
@@ -90,7 +96,10 @@ class _Ranker:
     ) -> None:
         self.models = dict(enumerate(models))
         self.sinking = {i: model for i, model in self.models.items() if model.ranking.may_sink}
-        self.stats = stats.stored() if self.sinking or stats.implied is not None else stats
+        is_plain = len(models) == 1 and not self.sinking and stats.implied is None
+        self.by_counts_alone = is_plain and models[0].is_count_only and not stats.is_stored
+        self.stats = stats if self.by_counts_alone else stats.stored()
+        self.packed = stats.packed if eligible is None else None
         self.k, self.scope = k, list(stats.scope)
         self.per_model = [*self.scope, "model"]
         self.per_list = ["item_id", *self.scope, "model"]
@@ -104,7 +113,7 @@ class _Ranker:
             pair = [*self.scope, "item_id", "rec_id"]
             unlisted = self._implied_contenders().join(self.partners, pair, "left_anti")
             self.partners = self.partners.unionByName(materialize(unlisted))
-        elif len(models) == 1 and models[0].is_count_only:
+        elif self.by_counts_alone:
             self.partners = self.stats.partner_counts()
         self.partners = allowed(self.partners)
 
@@ -121,15 +130,43 @@ class _Ranker:
         return lists.withColumn("pool", F.coalesce("own_pool", "pool"))
 
     def _best_partners(self) -> DataFrame:
+        if not self.by_counts_alone:
+            return DataFrame.union(*map(self._first_entries, self._gathered_partners()))
+        every_seed = self.stats.items.select("item_id", *self.scope)
+        return self._first_entries(self.partners.unionByName(every_seed, True))
+
+    def _gathered_partners(self) -> tuple[DataFrame, DataFrame]:
+        """The partners of the rare seeds and of the best sellers, and a row without one per seed.
+
+        Pairs are brought together before they are multiplied by the models. A rare seed's meet in
+        one task, which finishes its lists. A best seller's are spread over many.
+        """
+        offers, spark = self.packed or self.stats.offers(self.partners), self.partners.sparkSession
+        key, is_busy = list(offers.key), F.col("seed_freq") >= _BASKETS_PER_SALT
+        counts = offers.partners.drop(*key, "seed_freq", "rec_id").columns
+        salt = F.expr(f"pmod(xxhash64(rec_id), bigint(seed_freq / {_BASKETS_PER_SALT}) + 1)")
+        rows = offers.partners.unionByName(offers.seeds.select(*key, "seed_freq"), True)
+        rows = rows.withColumns({"_salt": salt} | {c: F.col(c).cast("long") for c in counts})
+        n_rows = self.stats.pairs.selectExpr("2 AS n").union(
+            self.stats.items.selectExpr(f"IF(bulk_mask = 0, 1, {(self.k + 1) * len(self.models)})")
+        )
+        n_tasks = task_count(spark, (n_rows.agg(F.sum("n")).first()[0] or 0) * len(self.models))
+
+        def gather(chosen: DataFrame, seeds: DataFrame, *by: str) -> DataFrame:
+            placed = chosen.drop("seed_freq").repartition(n_tasks, *by)
+            placed = placed.withColumns({c: F.col(c).cast("double") for c in counts})
+            # Rows in order of seed sort faster by score.
+            return offers.unpack(placed.join(seeds, key).sortWithinPartitions(*key))
+
+        return (
+            gather(rows.where(~is_busy), offers.seeds, *key),
+            gather(rows.where(is_busy), F.broadcast(offers.seeds.where(is_busy)), *key, "_salt"),
+        )
+
+    def _first_entries(self, partners: DataFrame) -> DataFrame:
         # Each task passes on only k rows per list, so a best seller never meets in one place.
-        seed, by_seed = ["item_id", *self.scope], self.partners
-        if len(self.models) > 1:
-            # Pairs are brought together before they are multiplied by the models: a rare seed's
-            # in one task, a best seller's in many. Rows in order of seed then sort faster by score.
-            salt = F.expr(f"pmod(xxhash64(rec_id), bigint(seed_freq / {_BASKETS_PER_SALT}) + 1)")
-            by_seed = by_seed.repartition(*seed, salt).sortWithinPartitions(*seed)
-        every_seed = self.stats.items.select(*seed, F.explode(F.lit([*self.models])).alias("model"))
-        rows = _scored(by_seed, seed, self.models, "together").unionByName(every_seed, True)
+        rows = _scored(partners, ["item_id", *self.scope], self.models, "together")
+        rows = rows.withColumn("score", F.expr("IF(rec_id IS NULL, NULL, score)"))
         best = F.expr(f"collect_list(IF(rec_id IS NULL, NULL, {_ENTRY}))")
         return (
             top_per_group(rows, self.per_list, best_first(), self.k)
@@ -157,15 +194,19 @@ class _Ranker:
         says. It walks down the strangers' order instead, far enough to pass all of its partners.
         """
         scored = _scored(self.partners, ["item_id", *self.scope], self.sinking, "together")
+        beside_pools = scored.join(self._shared_pools(self.sinking), self.per_model)
+        sunk = beside_pools.where("array_contains(pool_ids, rec_id) AND score < pool_top")
+        sunk = materialize(sunk.select(*self.per_list))
+        if sunk.isEmpty():
+            return None
         misled = materialize(
-            scored.join(self._shared_pools(self.sinking), self.per_model)
+            skewed_join(beside_pools, sunk, self.per_list, "left_semi")
             .groupBy(*self.per_list)
             .agg(
                 F.expr("count(*) AS n_partners"),
                 F.expr("count_if(score > pool_top) AS n_above_pool"),
-                F.expr("any(score < pool_top AND array_contains(pool_ids, rec_id)) AS has_sunk"),
             )
-            .where(f"has_sunk AND n_above_pool < {self.k}")
+            .where(f"n_above_pool < {self.k}")
         )
         if misled.isEmpty():
             return None

@@ -16,9 +16,10 @@ from pyspark.sql import functions as F
 from basketrec.functions.metrics import METRICS, best_map_first
 from basketrec.functions.scores import Model, hybrid
 from basketrec.operators.baskets import SLICES, Baskets
-from basketrec.operators.counts import Counts, PairStats, count_all, count_baskets, count_items
+from basketrec.operators.counts import PairStats, count_all, count_baskets, count_items
 from basketrec.operators.evaluation import average_matches, match_cases, pack_lists
 from basketrec.operators.groups import label_grid, top_per_group, with_summary
+from basketrec.operators.overlaps import overlapping_stats
 from basketrec.operators.ranking import list_ids, rank_lists
 from basketrec.operators.serving import curated_entries
 from basketrec.operators.suggestions import best_seller_lists, request_answerer
@@ -135,9 +136,9 @@ def cross_validate(
     folds = list(range(n_folds))
     baskets = baskets.stored().with_fact("fold", F.pmod("order_id", F.lit(n_folds)).cast("int"))
     other_folds = F.array_remove(F.lit(folds), F.col("fold"))
-    counts = count_baskets(baskets, "fold").shared_out("fold", other_folds)
+    stats = overlapping_stats(baskets, "fold", other_folds)
     cells = label_grid(baskets.chunks.sparkSession, fold=folds, model=_names(models))
-    return _evaluate_scopes(counts, baskets, models, cells, k)
+    return _evaluate_scopes(stats, baskets, models, cells, k)
 
 
 def backtest(dated: Baskets, models: Sequence[Model], k: int = LIST_LENGTH) -> DataFrame:
@@ -149,16 +150,16 @@ def backtest(dated: Baskets, models: Sequence[Model], k: int = LIST_LENGTH) -> D
     counts = count_baskets(baskets, quarter).shared_out(quarter, later)
     cells = counts.totals.withColumnRenamed("n_baskets", "n_train_baskets")
     cells = cells.withColumn("model", F.explode(F.lit(_names(models))))
-    return _evaluate_scopes(counts, baskets, models, cells, k)
+    return _evaluate_scopes(counts.stats(), baskets, models, cells, k)
 
 
 def _evaluate_scopes(
-    counts: Counts, test: Baskets, models: Sequence[Model], cells: DataFrame, k: int
+    stats: PairStats, test: Baskets, models: Sequence[Model], cells: DataFrame, k: int
 ) -> DataFrame:
     """Train in every scope, and test each on the baskets that carry the same scope."""
-    by = [*counts.scope, "model"]
-    lists = list_ids(rank_lists(counts.stats(), models, k))
-    return average_matches(match_cases(test, lists, counts.scope), cells, by, k)
+    by = [*stats.scope, "model"]
+    lists = list_ids(rank_lists(stats, models, k))
+    return average_matches(match_cases(test, lists, stats.scope), cells, by, k)
 
 
 def _names(models: Sequence[Model]) -> list[str]:

@@ -6,10 +6,12 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from basketrec.functions.scores import builtin_models
 from basketrec.operators.baskets import CHUNK_SIZE_SETTING, order_baskets
 from basketrec.operators.embeddings import item_vectors
 from basketrec.operators.groups import TASK_ROWS_SETTING
 from basketrec.operators.pooling import BasketSums
+from basketrec.plans import experiments
 from basketrec.session import prepare
 from basketrec.sources import scratch
 from tests.made_up_shop import paid_orders
@@ -58,3 +60,10 @@ def test_sums_over_blocks_of_baskets_equal_the_dense_products(spark):
 def test_item_vectors_need_no_row_per_purchase(spark, table_sizes):
     vectors = item_vectors(order_baskets(paid_orders(session_with(spark, 200), WIDE_ORDERS)))
     assert vectors.count() == max(table_sizes) == 60
+
+
+def test_a_pair_is_one_row_however_many_folds_train_on_it(spark, table_sizes):
+    baskets = order_baskets(paid_orders(session_with(spark, 5000), WIDE_ORDERS))
+    metrics = experiments.cross_validate(baskets, builtin_models(["co", "pmi"]))
+    assert rows_of(metrics.where("model = 'co'"), "n_cases") == [(96,)] * 5
+    assert max(table_sizes) == 1770
