@@ -8,6 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from basketrec.functions.bloom import bloom_filter
 from basketrec.functions.scores import as_column, lift
 from basketrec.operators.baskets import Baskets
 from basketrec.operators.bulk import set_aside_bulk
@@ -69,17 +70,7 @@ def _without_rare(held: DataFrame, frequent: DataFrame, n_frequent: int) -> Data
     for it to be sharp, a join follows.
     """
     n_words = min(math.ceil(n_frequent / _SETS_PER_FILTER_WORD), _MAX_FILTER_WORDS)
-    draw = "xxhash64(prefix, item_id)"
-    word = F.expr(f"int(pmod({draw} >> 18, {n_words}))")
-    bits = F.expr(" | ".join(f"shiftleft(1L, int({draw} >> {skip} & 63))" for skip in (0, 6, 12)))
-    words = (
-        frequent.select(word.alias("word"), bits.alias("bits"))
-        .union(frequent.sparkSession.range(0, n_words, 1, 1).selectExpr("id", "0L"))
-        .groupBy("word")
-        .agg(F.bit_or("bits").alias("bits"))
-        .selectExpr("sort_array(collect_list(struct(word, bits))).bits")
-    )
-    likely = held.where(F.get(words.scalar(), word).bitwiseAND(bits) == bits)
+    likely = held.where(bloom_filter(frequent, ["prefix", "item_id"], n_words))
     if n_frequent <= n_words * _SETS_PER_FILTER_WORD:
         return likely
     return skewed_join(likely, frequent, ["prefix", "item_id"], "left_semi")

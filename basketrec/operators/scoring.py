@@ -8,6 +8,7 @@ from dataclasses import replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from basketrec.functions.bloom import may_match
 from basketrec.functions.scores import Model, as_column
 from basketrec.operators.bulk import spell_out
 from basketrec.operators.counts import PairStats
@@ -71,9 +72,10 @@ def look_up_scores(pairs: DataFrame, scores: ScoreTables) -> DataFrame:
 
     It is null if either item is outside the model's catalog, and 0 for an item with itself.
     """
-    # A request that is small enough to broadcast then spares the scores a shuffle.
+    # Scores that nobody asked for are dropped as they are read, however large the request.
     pairs = materialize(pairs)
-    listed = scores.listed.join(pairs, _PAIR, "left_semi").withColumnRenamed("score", "listed")
+    is_asked = may_match(scores.listed, pairs, ["item_id", "rec_id"])
+    listed = scores.listed.where(is_asked).withColumnRenamed("score", "listed")
     seeds = scores.catalog.selectExpr("model", "rec_id AS item_id", "kind AS seed_kind")
     candidates = scores.catalog.selectExpr("model", "rec_id", "kind AS rec_kind", "background")
     found = (

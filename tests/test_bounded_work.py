@@ -6,15 +6,18 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from basketrec import ModelStore
 from basketrec.functions.scores import builtin_models
 from basketrec.operators.baskets import CHUNK_SIZE_SETTING, order_baskets
 from basketrec.operators.embeddings import item_vectors
 from basketrec.operators.groups import TASK_ROWS_SETTING
 from basketrec.operators.pooling import BasketSums
+from basketrec.operators.scoring import look_up_scores
 from basketrec.plans import experiments
+from basketrec.plans.training import fit
 from basketrec.session import prepare
 from basketrec.sources import scratch
-from tests.made_up_shop import paid_orders
+from tests.made_up_shop import frame, paid_orders
 from tests.support import rows_of
 
 # Made-up orders that overlap heavily: 60 products, 480 purchases and 1,770 pairs.
@@ -67,3 +70,26 @@ def test_a_pair_is_one_row_however_many_folds_train_on_it(spark, table_sizes):
     metrics = experiments.cross_validate(baskets, builtin_models(["co", "pmi"]))
     assert rows_of(metrics.where("model = 'co'"), "n_cases") == [(96,)] * 5
     assert max(table_sizes) == 1770
+
+
+def shuffled_rows(df):
+    """Compute ``df``, and tell how many rows its shuffles wrote."""
+
+    def below(plan):
+        if plan.nodeName().endswith("QueryStage"):
+            return below(plan.plan())
+        written, children = plan.metrics().get("shuffleRecordsWritten"), plan.children()
+        own = written.get().value() if written.isDefined() else 0
+        return own + sum(below(children.apply(i)) for i in range(children.size()))
+
+    df.collect()
+    return below(df._jdf.queryExecution().executedPlan().executedPlan())
+
+
+def test_scores_that_nobody_asked_for_are_not_shuffled(spark, tmp_path):
+    session = session_with(spark, 10**6)
+    orders, store = paid_orders(session, WIDE_ORDERS), ModelStore(session, tmp_path)
+    asked = frame(session, [("co", 5, 0), ("co", 0, 1)], "model string, item_id long, rec_id long")
+    found = look_up_scores(asked, fit(orders, store, builtin_models(["co"])).scores)
+    assert rows_of(found) == [("co", 0, 1, 6), ("co", 5, 0, 8)]
+    assert 0 < shuffled_rows(found) < 200
