@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from basketrec.functions.metrics import METRICS, best_map_first
 from basketrec.functions.scores import Model, hybrid
 from basketrec.operators.baskets import SLICES, Baskets
-from basketrec.operators.counts import PairStats, count_all, count_baskets, count_items
+from basketrec.operators.counts import PairStats, count_all, count_items
 from basketrec.operators.evaluation import average_matches, match_cases, pack_lists
 from basketrec.operators.groups import label_grid, top_per_group, with_summary
 from basketrec.operators.overlaps import overlapping_stats
@@ -147,10 +147,10 @@ def backtest(dated: Baskets, models: Sequence[Model], k: int = LIST_LENGTH) -> D
     baskets = dated.with_fact(quarter, F.expr("trunc(date(basket_time), 'quarter')")).stored()
     quarters = [row[quarter].isoformat() for row in count_all(baskets, quarter).collect()]
     later = F.filter(F.lit(quarters).cast("array<date>"), lambda start: start > F.col(quarter))
-    counts = count_baskets(baskets, quarter).shared_out(quarter, later)
-    cells = counts.totals.withColumnRenamed("n_baskets", "n_train_baskets")
+    stats = overlapping_stats(baskets, quarter, later)
+    cells = stats.items.groupBy(quarter).agg(F.max("n_baskets").alias("n_train_baskets"))
     cells = cells.withColumn("model", F.explode(F.lit(_names(models))))
-    return _evaluate_scopes(counts.stats(), baskets, models, cells, k)
+    return _evaluate_scopes(stats, baskets, models, cells, k)
 
 
 def _evaluate_scopes(

@@ -93,3 +93,11 @@ def test_scores_that_nobody_asked_for_are_not_shuffled(spark, tmp_path):
     found = look_up_scores(asked, fit(orders, store, builtin_models(["co"])).scores)
     assert rows_of(found) == [("co", 0, 1, 6), ("co", 5, 0, 8)]
     assert 0 < shuffled_rows(found) < 200
+
+
+def test_a_pair_is_one_row_however_many_quarters_train_on_it(spark, table_sizes):
+    baskets = order_baskets(paid_orders(session_with(spark, 5000), WIDE_ORDERS))
+    dated = baskets.with_fact("basket_time", F.expr("make_date(2025, int(order_id), 1)"))
+    metrics = experiments.backtest(dated, builtin_models(["co", "pmi"])).where("model = 'co'")
+    assert rows_of(metrics, "n_train_baskets", "n_cases") == [(3, 144), (6, 144), (9, 48)]
+    assert max(table_sizes) == 1770
