@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from basketrec import ModelStore
 from basketrec.functions.scores import builtin_models
 from basketrec.operators.baskets import CHUNK_SIZE_SETTING, order_baskets
+from basketrec.operators.counts import order_stats
 from basketrec.operators.embeddings import item_vectors
 from basketrec.operators.groups import TASK_ROWS_SETTING
 from basketrec.operators.pooling import BasketSums
@@ -101,3 +102,14 @@ def test_a_pair_is_one_row_however_many_quarters_train_on_it(spark, table_sizes)
     metrics = experiments.backtest(dated, builtin_models(["co", "pmi"])).where("model = 'co'")
     assert rows_of(metrics, "n_train_baskets", "n_cases") == [(3, 144), (6, 144), (9, 48)]
     assert max(table_sizes) == 1770
+
+
+def test_tuning_shuffles_whole_lists_and_not_their_entries(spark):
+    orders = paid_orders(session_with(spark, 10_000), WIDE_ORDERS)
+    stats, test = order_stats(orders).stored(), order_baskets(orders)
+    few, many = (
+        shuffled_rows(experiments.tune_hybrid(stats, test, alphas, [0.7, 1]))
+        for alphas in ([1], [0.5, 0.6, 0.7, 0.8, 0.9, 1])
+    )
+    n_more_entries = 10 * 60 * 5
+    assert 0 < many - few < n_more_entries
