@@ -1,13 +1,14 @@
 """The co-purchase graph and the graph of suggestions: groups, centrality, walks and reach.
 
-Every step is a join and a partial aggregation over the edge table, so a hub's edges are never
-gathered in one place. State between passes is a written table (see :class:`LoopState`).
+Every step is a join and an aggregation over the edge table, or for centrality a sum over blocks of
+baskets, so a hub's edges are never gathered in one place. State between passes is a written table
+(see :class:`LoopState`).
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, Window
@@ -15,9 +16,9 @@ from pyspark.sql import functions as F
 
 from basketrec.functions.scores import as_column, cosine
 from basketrec.operators.baskets import Baskets
-from basketrec.operators.counts import PairStats, count_pairs
+from basketrec.operators.circulation import Circulation
+from basketrec.operators.counts import PairStats
 from basketrec.operators.groups import skewed_join, top_per_group, with_summary
-from basketrec.operators.pairs import both_directions
 from basketrec.operators.ranking import LIST_COLUMNS
 from basketrec.settings import MIN_SCORE
 from basketrec.sources.scratch import LoopState, materialize
@@ -79,31 +80,21 @@ def pagerank(baskets: Baskets, damping: float = 0.85, tolerance: float = 1e-3) -
     if not (0 <= damping < 1 and tolerance > 0):
         raise ValueError("damping must lie in [0, 1) and tolerance must be positive")
     baskets = baskets.stored()
-    sizes = baskets.items("basket_size").groupBy("item_id")
-    items = materialize(sizes.agg(F.expr("sum(basket_size - 1) AS degree")))
-    degrees = items.where("degree > 0")
-    flows = _flows(baskets, degrees)
-
-    def step(values: DataFrame) -> DataFrame:
-        arrivals = flows(values).groupBy(F.col("rec_id").alias("item_id"))
-        return arrivals.agg(F.expr(f"1 + {float(damping)!r}D * sum(flow) AS x"))
+    walk, state = Circulation(baskets), LoopState()
+    n_linked, mean = walk.degrees().selectExpr("count(*)", "coalesce(avg(degree), 1D)").first()
 
     # A long walk visits items in proportion to their degree, which makes that a good start.
-    start = 1 + F.expr("degree / mean") * (damping / (1 - damping))
-    values = with_summary(degrees, degrees.selectExpr("avg(degree) AS mean"))
-    values, state = values.select("item_id", start.alias("x")), LoopState()
+    values = walk.start(lambda degree: 1 + degree / mean * (damping / (1 - damping)))
     # What one step still moves bounds the error: a move of d leaves every value within a share d
     # of its limit, and a move of a share d within d times the steps that the longest walks take.
-    longest_walk = 2 + math.log((1 + degrees.count()) / (1 - damping) ** 2) / (1 - damping)
+    longest_walk = 2 + math.log((1 + n_linked) / (1 - damping) ** 2) / (1 - damping)
     unsettled = F.expr("abs(x - before)") > tolerance / 2 * (1 + F.col("x") / longest_walk)
     while True:
-        for _ in range(_RANK_STEPS_PER_PASS - 1):
-            values = step(values)
-        values = state.advance(step(values).join(values.toDF("item_id", "before"), "item_id"))
-        if values.where(unsettled).isEmpty():
+        values = state.advance(walk.advance(values, _RANK_STEPS_PER_PASS, damping))
+        if values.selectExpr("inline(arrays_zip(x, before))").where(unsettled).isEmpty():
             break
 
-    everyone = items.join(values, "item_id", "left")
+    everyone = materialize(baskets.items().distinct().join(walk.values(values), "item_id", "left"))
     everyone = everyone.selectExpr("item_id", "coalesce(x, 1D) AS x")
     scaled = with_summary(everyone, everyone.selectExpr("sum(x) AS total"))
     return scaled.selectExpr("item_id", "x / total AS pagerank")
@@ -151,27 +142,3 @@ def link_depths(starts: DataFrame, links: DataFrame) -> DataFrame:
             found = found.union(frontier.withColumn("depth", F.lit(depth)))
         reached = state.advance(found.groupBy("item_id").agg(F.min("depth").alias("depth")))
     return reached
-
-
-def _flows(baskets: Baskets, degrees: DataFrame) -> Callable[[DataFrame], DataFrame]:
-    """A function from each item's ``x`` to the ``flow`` that one step sends to each ``rec_id``."""
-    edges = both_directions(count_pairs(baskets.whole())).join(degrees, "item_id")
-    edges = materialize(edges.selectExpr("item_id", "rec_id", "co_count / degree AS p"))
-
-    def along_edges(values: DataFrame) -> DataFrame:
-        return skewed_join(edges, values, ["item_id"]).selectExpr("rec_id", "p * x AS flow")
-
-    if not baskets.is_split:
-        return along_edges
-    key = list(baskets.key)
-    members = materialize(baskets.where("n_chunks > 1").items(*key).join(degrees, "item_id"))
-
-    def also_through_large_baskets(values: DataFrame) -> DataFrame:
-        # Each member gets what all members put in, less its own part. No pair is formed.
-        values = materialize(values)
-        parts = members.join(values, "item_id").withColumn("part", F.expr("x / degree"))
-        pots = parts.groupBy(*key).agg(F.sum("part").alias("pot"))
-        received = skewed_join(parts, pots, key).selectExpr("item_id", "pot - part")
-        return along_edges(values).union(received)
-
-    return also_through_large_baskets

@@ -11,6 +11,7 @@ from basketrec.functions.scores import builtin_models
 from basketrec.operators.baskets import CHUNK_SIZE_SETTING, order_baskets
 from basketrec.operators.counts import order_stats
 from basketrec.operators.embeddings import item_vectors
+from basketrec.operators.graph import pagerank
 from basketrec.operators.groups import TASK_ROWS_SETTING
 from basketrec.operators.pooling import BasketSums
 from basketrec.operators.scoring import look_up_scores
@@ -113,3 +114,18 @@ def test_tuning_shuffles_whole_lists_and_not_their_entries(spark):
     )
     n_more_entries = 10 * 60 * 5
     assert 0 < many - few < n_more_entries
+
+
+@pytest.mark.parametrize("chunk", [1000, 10])
+def test_pagerank_over_many_shards_forms_no_pairs(spark, table_sizes, chunk):
+    session = session_with(spark, 200)
+    session.conf.set(CHUNK_SIZE_SETTING, str(chunk))
+    baskets = [*WIDE_ORDERS, *([0, item] for item in range(50, 70))]
+    packed = order_baskets(paid_orders(session, baskets)).stored()
+    table_sizes.clear()
+    found = rows_of(pagerank(packed))
+    held = np.array([[item in basket for item in range(70)] for basket in baskets], dtype=float)
+    counts = held.T @ held - np.diag(held.sum(axis=0))
+    exact = np.linalg.solve(np.eye(70) - 0.85 * counts / counts.sum(axis=0), np.ones(70))
+    assert [rank for _, rank in found] == pytest.approx(exact / exact.sum(), rel=1e-3)
+    assert max(table_sizes) <= 70
