@@ -8,6 +8,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from basketrec.functions.bloom import with_keys
 from basketrec.operators.baskets import pack_baskets
 from basketrec.operators.counts import Counts
 from basketrec.operators.groups import skewed_join, top_per_group
@@ -79,7 +80,7 @@ def shifted_counts(
     """``old_count`` and ``new_count`` for the keys in ``differences``; 0 where there is no row."""
     differences = materialize(differences.withColumnRenamed(count, "_difference"))
     return (
-        current.join(differences, list(key), "left_semi")
+        with_keys(current, differences, key)
         .unionByName(differences, allowMissingColumns=True)
         .groupBy(*key)
         .agg(

@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketrec.operators.groups import best_first, top_per_group
+from basketrec.functions.bloom import may_match
+from basketrec.operators.groups import best_first, task_count, top_per_group
 from basketrec.operators.pairs import both_directions
 from basketrec.operators.serving import SERVING_COLUMNS, serving_rows
 from basketrec.plans.publishing import sync
@@ -19,6 +20,9 @@ from basketrec.settings import COLD_START_ID
 from basketrec.sources.scratch import materialize
 from basketrec.sources.table_store import Transaction
 
+# A seed's partners are spread over one more task for every so many baskets that hold the seed.
+_BASKETS_PER_SALT = 10_000
+
 
 def follow_pair_changes(tables: Transaction, changed: DataFrame, k: int) -> DataFrame:
     """Update the serving table once the stored counts have taken in the ``changed`` pairs.
@@ -56,7 +60,16 @@ def follow_pair_changes(tables: Transaction, changed: DataFrame, k: int) -> Data
 
 def _rank(tables: Transaction, seeds: DataFrame, k: int) -> DataFrame:
     """Each seed's best ``k`` partners as ``entries``; null if it has none left."""
-    partners = both_directions(tables.read("pair_counts")).join(seeds, "item_id", "left_semi")
+    pairs = tables.read("pair_counts")
+    partners = both_directions(pairs)
+    busy = read_tally(tables, "item_counts").where(F.col("freq") >= _BASKETS_PER_SALT)
+    salt = f"pmod(xxhash64(rec_id), coalesce(freq, 0) DIV {_BASKETS_PER_SALT} + 1) AS _salt"
+    partners = (
+        partners.where(may_match(partners, seeds, ["item_id"]))
+        .join(F.broadcast(busy), "item_id", "left")
+        .selectExpr("item_id", salt, "rec_id", "co_count")
+        .repartition(task_count(tables.spark, 2 * pairs.count()), "item_id", "_salt")
+    )
     entry = "struct(rank, rec_id, float(co_count) AS stored_score)"
     lists = (
         top_per_group(summed(partners), ["item_id"], best_first("co_count"), k)

@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from basketrec.functions.bloom import may_match, with_keys
 from basketrec.operators.baskets import order_baskets
 from basketrec.operators.changes import (
     HEADER_KEY,
@@ -38,7 +39,7 @@ def start_copy(tables: Transaction, orders: OrderTables) -> None:
     unchanged = {"change_id": F.lit(None).cast("long"), "is_deleted": F.lit(False)}
     side_by_side(
         tables.spark,
-        lambda: _start(tables, "lines", orders.lines.distinct().withColumns(unchanged), LINE_KEY),
+        lambda: _start(tables, "lines", _distinct(orders.lines).withColumns(unchanged), LINE_KEY),
         lambda: _start(tables, "headers", orders.headers.withColumns(unchanged), HEADER_KEY),
     )
     tables.notes["statuses"] = list(orders.statuses)
@@ -97,7 +98,7 @@ def merge_changes(
     touched = old_lines.union(lines).select("order_id").union(headers.select("order_id"))
     touched = materialize(touched.dropna().distinct())
     items_before, headers_after = (
-        materialize(tables.read_near(name, touched).join(touched, "order_id", "left_semi"))
+        materialize(with_keys(tables.read_near(name, touched), touched, ["order_id"]))
         for name in ("order_items", "headers")
     )
     items_after = items_before.join(lines, LINE_KEY, "left_anti")
@@ -130,6 +131,13 @@ def _start(tables: Transaction, name: str, rows: DataFrame, key: str) -> None:
     tables.append(name, rows)
 
 
+def _distinct(lines: DataFrame) -> DataFrame:
+    """Each line once. Only those whose id may come twice are shuffled to be compared."""
+    repeated = materialize(lines.groupBy(LINE_KEY).count().where("count > 1"))
+    may_repeat = may_match(lines, repeated, [LINE_KEY])
+    return lines.where(~may_repeat).union(lines.where(may_repeat).distinct())
+
+
 def _order_items(lines: DataFrame) -> DataFrame:
     return valid_lines(lines).selectExpr("order_id", LINE_KEY, "product_id AS item_id")
 
@@ -138,7 +146,7 @@ def _merge_table(
     tables: Transaction, name: str, changes: DataFrame, key: str
 ) -> tuple[DataFrame, DataFrame]:
     """Upsert the changes that are newer than what the table has. Return the old rows and them."""
-    current = materialize(tables.read_near(name, changes).join(changes, key, "left_semi"))
+    current = materialize(with_keys(tables.read_near(name, changes), changes, [key]))
     latest = latest_changes(changes, key).select(*current.columns)
     applied = current.selectExpr(f"{key} AS _key", "change_id AS _applied")
     fresh = latest.join(applied, F.expr(f"{key} = _key AND change_id <= _applied"), "left_anti")

@@ -21,7 +21,8 @@ def summed(rows: DataFrame) -> DataFrame:
 
 def read_tally(tables: Snapshot, name: str) -> DataFrame:
     """The counts as they now stand."""
-    return summed(tables.read(name))
+    is_summed = tables.notes.get(f"appends to {name}") == 0
+    return tables.read(name) if is_summed else summed(tables.read(name))
 
 
 def add_to_tally(tables: Transaction, name: str, differences: DataFrame) -> None:

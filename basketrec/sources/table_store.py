@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from basketrec.functions.bloom import without_keys
 from basketrec.session import side_by_side
 from basketrec.sources import files
 from basketrec.sources.schemas import SourceError
@@ -120,7 +121,7 @@ class Transaction(Snapshot):
         if name not in self:
             self.create(name, rows.schema, id_ranges(key[0]))
         if touched := self._partitions(name, changes):
-            others = self._read(name, touched).join(changes, list(key), "left_anti")
+            others = without_keys(self._read(name, touched), changes, key)
             for partition in touched:
                 self._tables[name]["folders"].pop(partition, None)
             self.append(name, changes.where(~is_deleted).unionByName(others))
@@ -132,7 +133,7 @@ class Transaction(Snapshot):
 
     def _write(self, name: str, rows: DataFrame, *partition_by: str) -> str:
         folder = f"{name}/v{self.version + 1}-{uuid.uuid4().hex[:12]}"
-        rows.write.partitionBy(*partition_by).parquet(f"{self.root}/{folder}")
+        rows.write.partitionBy(*partition_by).parquet(f"{self.root}/{folder}", compression="zstd")
         return folder
 
     def _add(self, name: str, partition: str, folder: str) -> None:

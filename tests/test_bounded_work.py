@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from basketrec import ModelStore
+from basketrec.functions.bloom import with_keys, without_keys
 from basketrec.functions.scores import builtin_models
 from basketrec.operators.baskets import CHUNK_SIZE_SETTING, order_baskets
 from basketrec.operators.counts import order_stats
@@ -129,3 +130,12 @@ def test_pagerank_over_many_shards_forms_no_pairs(spark, table_sizes, chunk):
     exact = np.linalg.solve(np.eye(70) - 0.85 * counts / counts.sum(axis=0), np.ones(70))
     assert [rank for _, rank in found] == pytest.approx(exact / exact.sum(), rel=1e-3)
     assert max(table_sizes) <= 70
+
+
+def test_rows_that_no_change_touches_stay_out_of_the_join(spark):
+    session = session_with(spark, 10**6)
+    rows, keys = session.range(200_000).selectExpr("nullif(id, 7) AS id"), session.range(10_000)
+    touched, others = with_keys(rows, keys, ["id"]), without_keys(rows, keys, ["id"])
+    assert (touched.count(), others.count()) == (9_999, 190_001)
+    assert 0 < shuffled_rows(touched) < 25_000
+    assert 0 < shuffled_rows(others.agg(F.sum("id"))) < 25_000
