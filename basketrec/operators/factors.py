@@ -11,7 +11,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketrec.functions.vectors import dot, random_vector, sum_vectors
+from basketrec.operators.baskets import pack_baskets
 from basketrec.operators.groups import best_first, number_rows, skewed_join, top_per_group
+from basketrec.operators.pooling import BasketSums
 from basketrec.sources.scratch import LoopState, materialize
 
 _BLOCK_SIZE = 1024
@@ -31,31 +33,24 @@ def factorize(histories: DataFrame, size: int = 32, n_passes: int = 2) -> Factor
     """A truncated SVD of the 0/1 purchase matrix, by randomized subspace iteration.
 
     Rows and columns are first divided by the roots of their sums. Popularity then takes up one
-    factor and leaves the rest to taste. Each product with the matrix is a join and a sum that
-    combines early, so a best seller's buyers never meet in one task, as they would under ALS.
+    factor and leaves the rest to taste. Each product with the matrix is taken in blocks of
+    customers, so a best seller's buyers never meet in one task, as they would under ALS.
     """
     n_buyers = materialize(histories.groupBy("item_id").agg(F.count("*").alias("n_buyers")))
-    n_bought = histories.groupBy("customer_id").agg(F.count("*").alias("n_bought"))
-    sized = skewed_join(histories, n_bought, ["customer_id"])
-    matrix = materialize(sized.join(n_buyers, "item_id"))
-    scaled = "1 / sqrt(double(n_buyers) * n_bought)"
-
-    def multiply(vectors: DataFrame, source: str, target: str, weight: str) -> DataFrame:
-        terms = skewed_join(matrix.withColumn("weight", F.expr(weight)), vectors, [source])
-        return sum_vectors(terms, target, size)
+    weights = n_buyers.withColumn("weight", F.expr("1 / sqrt(n_buyers)"))
+    bought = pack_baskets(histories, ["customer_id"]).stored()
+    matrix = BasketSums(bought, size, share="1 / sqrt(basket_size)")
 
     # The leading singular vector is known in advance: the root of popularity.
-    start = F.concat(F.expr("array(float(sqrt(n_buyers)))"), random_vector("item_id", size - 1))
-    basis = n_buyers.select("item_id", start.alias("vector"))
+    vector = F.concat(F.expr("array(float(sqrt(n_buyers)))"), random_vector("item_id", size - 1))
+    basis = weights
     for _ in range(n_passes):
-        customers = multiply(basis, "item_id", "customer_id", scaled)
-        basis = _orthonormal(multiply(customers, "customer_id", "item_id", scaled), size)
+        basis = _orthonormal(matrix.per_item(basis, vector).join(weights, "item_id"), size)
+        vector = F.col("vector")
 
-    unscaled = F.expr("transform(vector, x -> float(x * sqrt(n_buyers))) AS vector")
-    return Factors(
-        multiply(basis, "item_id", "customer_id", "1 / sqrt(n_buyers)"),
-        basis.join(n_buyers, "item_id").select("item_id", unscaled),
-    )
+    unscaled = F.transform(vector, lambda x: (x * F.sqrt("n_buyers")).cast("float"))
+    items = basis.select("item_id", unscaled.alias("vector"))
+    return Factors(matrix.per_basket(basis, vector), items)
 
 
 def suggest_new_items(

@@ -12,6 +12,7 @@ from basketrec.functions.scores import builtin_models
 from basketrec.operators.baskets import CHUNK_SIZE_SETTING, order_baskets
 from basketrec.operators.counts import order_stats
 from basketrec.operators.embeddings import item_vectors
+from basketrec.operators.factors import factorize
 from basketrec.operators.graph import pagerank
 from basketrec.operators.groups import TASK_ROWS_SETTING
 from basketrec.operators.pooling import BasketSums
@@ -139,3 +140,12 @@ def test_rows_that_no_change_touches_stay_out_of_the_join(spark):
     assert (touched.count(), others.count()) == (9_999, 190_001)
     assert 0 < shuffled_rows(touched) < 25_000
     assert 0 < shuffled_rows(others.agg(F.sum("id"))) < 25_000
+
+
+def test_customer_factors_need_no_row_per_purchase(spark, table_sizes):
+    bought = [(customer, item) for customer, items in enumerate(WIDE_ORDERS) for item in items]
+    histories = frame(session_with(spark, 200), bought, "customer_id long, item_id long")
+    learned = factorize(histories, 8)
+    customers, items = (dict(rows_of(rows)) for rows in (learned.customers, learned.items))
+    assert [np.dot(customers[c], items[i]) for c, i in bought] == pytest.approx([1] * 480, abs=1e-3)
+    assert max(table_sizes) == 60
