@@ -22,8 +22,7 @@ _PAIR = ["model", "item_id", "rec_id"]
 def score_tables(stats: PairStats, models: Sequence[Model]) -> ScoreTables:
     """The models' stored scores as the model store takes them, with a column per model."""
     scores = _stored_scores(models)
-    listed = stats.listed_partners().select("item_id", "rec_id", *scores)
-    tables = ScoreTables(listed, score_catalog(stats, models))
+    tables = ScoreTables(_two_way_scores(stats, models), score_catalog(stats, models))
     if stats.implied is None:
         return tables
     return replace(tables, implied=stats.implied.select("seed_kind", "rec_kind", *scores))
@@ -99,6 +98,26 @@ def _stored_scores(models: Sequence[Model]) -> list[Column]:
     return [as_column(model.stored.together).cast("float").alias(model.name) for model in models]
 
 
+def _two_way_scores(stats: PairStats, models: Sequence[Model]) -> DataFrame:
+    """Each listed pair once. A model has its score ``there``, and ``back`` if that ``differs``."""
+    counts = ("co_count", "seed_freq", "rec_freq", "n_baskets", "max_freq")
+    scores = F.struct(*_stored_scores(models))
+    rows = (
+        stats.pairs.withColumns({name: F.col(name).cast("double") for name in counts})
+        .withColumn("_there", scores)
+        .withColumns({"seed_freq": F.col("rec_freq"), "rec_freq": F.col("seed_freq")})
+        .withColumn("_back", scores)
+    )
+
+    def two_way(name: str) -> Column:
+        there, back = F.col("_there")[name], F.col("_back")[name]
+        differs = ~there.eqNullSafe(back)
+        fields = there.alias("there"), differs.alias("differs"), F.when(differs, back).alias("back")
+        return F.struct(*fields).alias(name)
+
+    return rows.select("item_id", "rec_id", *(two_way(model.name) for model in models))
+
+
 def _partner_sums(stats: PairStats, models: Sequence[Model]) -> DataFrame:
     """Per ``rec_id``: ``n_partners``, and the sum of its scores from them under each model."""
     names = ["n_partners", *(f"_sum{i}" for i in range(len(models)))]

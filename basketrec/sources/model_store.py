@@ -10,7 +10,7 @@ from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketrec.settings import MODEL_NAMES
@@ -28,7 +28,8 @@ class ScoreTables:
     """The stored score of every pair of catalog items.
 
     The models of a run share their pairs, so ``listed`` and ``implied`` are saved with one score
-    column per model. They are loaded with ``model`` and ``score`` columns instead.
+    column per model. They are loaded with ``model`` and ``score`` columns instead. Most scores are
+    the same both ways, so ``listed`` is saved with one row per pair, and loaded with one each way.
 
     Attributes:
         listed: The scores of co-bought pairs, by ``item_id`` and ``rec_id``.
@@ -133,5 +134,18 @@ def _read_across_runs(
             parts.append(rows.where(F.col("model").isin(names)))
         else:
             key = rows.columns[:2]
+            if rows.dtypes[-1][1].startswith("struct"):
+                rows = _each_way(rows, names)
             parts.append(rows.unpivot(key, names, "model", "score").select("model", *key, "score"))
     return reduce(DataFrame.unionByName, parts) if parts else None
+
+
+def _each_way(pairs: DataFrame, names: list[str]) -> DataFrame:
+    """From a row per pair to a row per direction, with one plain score column per model."""
+
+    def way(seed: str, candidate: str, score: str) -> Column:
+        scores = (F.expr(score.format(f"`{name}`")).alias(name) for name in names)
+        return F.struct(F.col(seed).alias("item_id"), F.col(candidate).alias("rec_id"), *scores)
+
+    back = way("rec_id", "item_id", "IF({0}.differs, {0}.back, {0}.there)")
+    return pairs.select(F.inline(F.array(way("item_id", "rec_id", "{0}.there"), back)))

@@ -149,3 +149,15 @@ def test_customer_factors_need_no_row_per_purchase(spark, table_sizes):
     customers, items = (dict(rows_of(rows)) for rows in (learned.customers, learned.items))
     assert [np.dot(customers[c], items[i]) for c, i in bought] == pytest.approx([1] * 480, abs=1e-3)
     assert max(table_sizes) == 60
+
+
+def test_a_pair_is_stored_once_and_loaded_with_the_score_of_each_direction(spark, tmp_path):
+    orders, store = paid_orders(spark, [[1, 2], [1]]), ModelStore(spark, tmp_path)
+    listed = fit(orders, store, builtin_models(["co", "hybrid"], alpha=1, lam=0.5)).scores.listed
+    assert spark.read.parquet(*listed.inputFiles()).count() == 1
+    assert rows_of(listed) == [
+        ("co", 1, 2, 1),
+        ("co", 2, 1, 1),
+        ("hybrid", 1, 2, 0.5),
+        ("hybrid", 2, 1, 0.75),
+    ]
