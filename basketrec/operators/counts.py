@@ -8,6 +8,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from basketrec.functions.bloom import may_match
 from basketrec.operators.baskets import Baskets, order_baskets
 from basketrec.operators.bulk import KIND, Bulk, kind_pairs, set_aside_bulk, shared_bulk, spell_out
 from basketrec.operators.groups import (
@@ -215,6 +216,8 @@ class PairStats:
         scope = self.scope
         seeds = self.items.selectExpr(*scope, "item_id", "kind seed_kind", "double(freq) seed_freq")
         listed = self.listed_partners().select(*scope, "item_id", "rec_id", "co_count")
+        pairs = materialize(pairs)
+        listed = listed.where(may_match(listed, pairs, [*scope, "item_id", "rec_id"]))
         return (
             pairs.join(self.candidates(), [*scope, "rec_id"])
             .join(seeds, [*scope, "item_id"])

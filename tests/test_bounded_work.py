@@ -161,3 +161,11 @@ def test_a_pair_is_stored_once_and_loaded_with_the_score_of_each_direction(spark
         ("hybrid", 1, 2, 0.5),
         ("hybrid", 2, 1, 0.75),
     ]
+
+
+def test_counts_of_a_few_candidates_are_found_without_shuffling_all_pairs(spark):
+    session = session_with(spark, 10**6)
+    stats = order_stats(paid_orders(session, WIDE_ORDERS)).stored()
+    found = stats.with_counts(frame(session, [(5, 0), (0, 1)], "item_id long, rec_id long"))
+    assert rows_of(found, "item_id", "rec_id", "co_count") == [(0, 1, 6), (5, 0, 8)]
+    assert 0 < shuffled_rows(found) < 200
