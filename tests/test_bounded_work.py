@@ -19,10 +19,12 @@ from basketrec.operators.pooling import BasketSums
 from basketrec.operators.scoring import look_up_scores
 from basketrec.plans import experiments
 from basketrec.plans.training import fit
+from basketrec.queries import jobs, jobs_sql
 from basketrec.session import prepare
 from basketrec.sources import scratch
+from basketrec.sources.table_store import Transaction
 from tests.made_up_shop import frame, paid_orders
-from tests.support import rows_of
+from tests.support import assert_matches_sql, rows_of
 
 # Made-up orders that overlap heavily: 60 products, 480 purchases and 1,770 pairs.
 WIDE_ORDERS = [[item for item in range(60) if item % 5 != order % 5] for order in range(10)]
@@ -169,3 +171,23 @@ def test_counts_of_a_few_candidates_are_found_without_shuffling_all_pairs(spark)
     found = stats.with_counts(frame(session, [(5, 0), (0, 1)], "item_id long, rec_id long"))
     assert rows_of(found, "item_id", "rec_id", "co_count") == [(0, 1, 6), (5, 0, 8)]
     assert 0 < shuffled_rows(found) < 200
+
+
+@pytest.fixture
+def list_files(monkeypatch):
+    """The files of the lists that get stored: one for each task that finished some."""
+    files, replace = [], Transaction.replace
+
+    def recording(tables, name, rows):
+        replace(tables, name, rows)
+        if name.startswith("lists/"):
+            files.extend(tables.read(name).inputFiles())
+
+    monkeypatch.setattr(Transaction, "replace", recording)
+    return files
+
+
+def test_a_resumed_refresh_ranks_in_bounded_tasks(spark, odd_shop, list_files):
+    found = jobs.resume_stopped_refresh(session_with(spark, 128), odd_shop)
+    assert_matches_sql(found, jobs_sql.REFRESH_OUTPUT_COUNTS, odd_shop)
+    assert len(list_files) > 8
