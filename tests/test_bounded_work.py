@@ -19,7 +19,7 @@ from basketrec.operators.pooling import BasketSums
 from basketrec.operators.scoring import look_up_scores
 from basketrec.plans import experiments
 from basketrec.plans.training import fit
-from basketrec.queries import jobs, jobs_sql
+from basketrec.queries import jobs, jobs_sql, lists, lists_sql
 from basketrec.session import prepare
 from basketrec.sources import scratch
 from basketrec.sources.table_store import Transaction
@@ -191,3 +191,14 @@ def test_a_resumed_refresh_ranks_in_bounded_tasks(spark, odd_shop, list_files):
     found = jobs.resume_stopped_refresh(session_with(spark, 128), odd_shop)
     assert_matches_sql(found, jobs_sql.REFRESH_OUTPUT_COUNTS, odd_shop)
     assert len(list_files) > 8
+
+
+def assert_right_and_spread(spark, folder, query, sql):
+    """With small tasks the rows stay right, and come from more tasks than the session's default."""
+    found = scratch.materialize(query(session_with(spark, 24), folder))
+    assert_matches_sql(found, sql, folder)
+    assert len(found.inputFiles()) > 8
+
+
+def test_hybrid_lists_are_ranked_in_bounded_tasks(spark, odd_shop):
+    assert_right_and_spread(spark, odd_shop, lists.recs_hybrid, lists_sql.HYBRID_LISTS)
