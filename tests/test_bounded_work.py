@@ -202,3 +202,7 @@ def assert_right_and_spread(spark, folder, query, sql):
 
 def test_hybrid_lists_are_ranked_in_bounded_tasks(spark, odd_shop):
     assert_right_and_spread(spark, odd_shop, lists.recs_hybrid, lists_sql.HYBRID_LISTS)
+
+
+def test_lift_lists_are_ranked_in_bounded_tasks(spark, odd_shop):
+    assert_right_and_spread(spark, odd_shop, lists.recs_lift, lists_sql.LIFT_LISTS)
