@@ -18,7 +18,7 @@ from basketrec.functions.scores import as_column, cosine
 from basketrec.operators.baskets import Baskets
 from basketrec.operators.circulation import Circulation
 from basketrec.operators.counts import PairStats
-from basketrec.operators.groups import skewed_join, top_per_group, with_summary
+from basketrec.operators.groups import skewed_join, task_count, top_per_group, with_summary
 from basketrec.operators.ranking import LIST_COLUMNS
 from basketrec.settings import MIN_SCORE
 from basketrec.sources.scratch import LoopState, materialize
@@ -111,17 +111,21 @@ def walk_lists(
     share = F.col("score") / F.sum("score").over(Window.partitionBy("item_id"))
     reached = materialize(links.select("item_id", "rec_id", share.alias("chance")))
     moves = reached.toDF("rec_id", "next_id", "p")
-    visits = []
+    lengths = reached.groupBy("item_id").agg(F.count("*").alias("n"))
+    n_links, longest = lengths.selectExpr("coalesce(sum(n), 0)", "coalesce(max(n), 0)").first()
+    n_paths = n_links * min(longest ** (len(step_weights) - 1), n_links)
+    n_tasks = task_count(links.sparkSession, n_paths)
+    visits, paths = [], reached
     for weight in step_weights:
-        visits.append(reached.withColumn("score", F.col("chance") * weight))
-        reached = (
-            reached.join(moves, "rec_id")
-            .groupBy("item_id", F.col("next_id").alias("rec_id"))
-            .agg(F.expr("sum(chance * p) AS chance"))
-        )
+        visits.append(paths.select("item_id", "rec_id", (F.col("chance") * weight).alias("score")))
+        paths = reached.join(moves, "rec_id")
+        paths = paths.selectExpr("item_id", "next_id AS rec_id", "chance * p AS chance")
+        reached = paths.repartition(n_tasks, "item_id").groupBy("item_id", "rec_id")
+        reached = reached.agg(F.sum("chance").alias("chance"))
     scores = (
         reduce(DataFrame.unionByName, visits)
         .where("item_id != rec_id")
+        .repartition(n_tasks, "item_id")
         .groupBy("item_id", "rec_id")
         .agg(F.sum("score").alias("score"))
     )

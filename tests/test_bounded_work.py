@@ -19,7 +19,7 @@ from basketrec.operators.pooling import BasketSums
 from basketrec.operators.scoring import look_up_scores
 from basketrec.plans import experiments
 from basketrec.plans.training import fit
-from basketrec.queries import jobs, jobs_sql, lists, lists_sql
+from basketrec.queries import graph, graph_sql, jobs, jobs_sql, lists, lists_sql
 from basketrec.session import prepare
 from basketrec.sources import scratch
 from basketrec.sources.table_store import Transaction
@@ -206,3 +206,9 @@ def test_hybrid_lists_are_ranked_in_bounded_tasks(spark, odd_shop):
 
 def test_lift_lists_are_ranked_in_bounded_tasks(spark, odd_shop):
     assert_right_and_spread(spark, odd_shop, lists.recs_lift, lists_sql.LIFT_LISTS)
+
+
+def test_walks_are_summed_in_bounded_tasks(spark, odd_shop):
+    found = scratch.materialize(graph.random_walk_recs(session_with(spark, 128), odd_shop))
+    assert_matches_sql(found, graph_sql.WALK_LISTS, odd_shop)
+    assert len(found.inputFiles()) > 8
