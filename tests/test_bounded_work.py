@@ -212,3 +212,7 @@ def test_walks_are_summed_in_bounded_tasks(spark, odd_shop):
     found = scratch.materialize(graph.random_walk_recs(session_with(spark, 128), odd_shop))
     assert_matches_sql(found, graph_sql.WALK_LISTS, odd_shop)
     assert len(found.inputFiles()) > 8
+
+
+def test_cosine_lists_are_ranked_in_bounded_tasks(spark, odd_shop):
+    assert_right_and_spread(spark, odd_shop, lists.recs_cosine, lists_sql.COSINE_LISTS)
