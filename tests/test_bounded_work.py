@@ -216,3 +216,8 @@ def test_walks_are_summed_in_bounded_tasks(spark, odd_shop):
 
 def test_cosine_lists_are_ranked_in_bounded_tasks(spark, odd_shop):
     assert_right_and_spread(spark, odd_shop, lists.recs_cosine, lists_sql.COSINE_LISTS)
+
+
+def test_generalized_cosine_lists_are_ranked_in_bounded_tasks(spark, odd_shop):
+    query, sql = lists.recs_generalized_cosine, lists_sql.GENERALIZED_COSINE_LISTS
+    assert_right_and_spread(spark, odd_shop, query, sql)
