@@ -19,7 +19,16 @@ from basketrec.operators.pooling import BasketSums
 from basketrec.operators.scoring import look_up_scores
 from basketrec.plans import experiments
 from basketrec.plans.training import fit
-from basketrec.queries import graph, graph_sql, jobs, jobs_sql, lists, lists_sql
+from basketrec.queries import (
+    graph,
+    graph_sql,
+    jobs,
+    jobs_sql,
+    lists,
+    lists_sql,
+    serving,
+    serving_sql,
+)
 from basketrec.session import prepare
 from basketrec.sources import scratch
 from basketrec.sources.table_store import Transaction
@@ -221,3 +230,7 @@ def test_cosine_lists_are_ranked_in_bounded_tasks(spark, odd_shop):
 def test_generalized_cosine_lists_are_ranked_in_bounded_tasks(spark, odd_shop):
     query, sql = lists.recs_generalized_cosine, lists_sql.GENERALIZED_COSINE_LISTS
     assert_right_and_spread(spark, odd_shop, query, sql)
+
+
+def test_strong_entries_are_ranked_in_bounded_tasks(spark, odd_shop):
+    assert_right_and_spread(spark, odd_shop, serving.strong_recs, serving_sql.STRONG_ENTRIES)
