@@ -234,3 +234,9 @@ def test_generalized_cosine_lists_are_ranked_in_bounded_tasks(spark, odd_shop):
 
 def test_strong_entries_are_ranked_in_bounded_tasks(spark, odd_shop):
     assert_right_and_spread(spark, odd_shop, serving.strong_recs, serving_sql.STRONG_ENTRIES)
+
+
+def test_confident_lists_are_ranked_in_bounded_tasks(spark, odd_shop):
+    found = lists.confident_top_three(session_with(spark, 24), odd_shop)
+    assert_matches_sql(found, lists_sql.CONFIDENT_LISTS, odd_shop)
+    assert found.rdd.getNumPartitions() > 16
