@@ -240,3 +240,9 @@ def test_confident_lists_are_ranked_in_bounded_tasks(spark, odd_shop):
     found = lists.confident_top_three(session_with(spark, 24), odd_shop)
     assert_matches_sql(found, lists_sql.CONFIDENT_LISTS, odd_shop)
     assert found.rdd.getNumPartitions() > 16
+
+
+def test_choosing_the_best_model_ranks_in_bounded_tasks(spark, odd_shop, list_files):
+    found = jobs.refresh_best_model(session_with(spark, 128), odd_shop)
+    assert_matches_sql(found, jobs_sql.BEST_MODEL_ROWS, odd_shop)
+    assert len(list_files) > 8
