@@ -246,3 +246,9 @@ def test_choosing_the_best_model_ranks_in_bounded_tasks(spark, odd_shop, list_fi
     found = jobs.refresh_best_model(session_with(spark, 128), odd_shop)
     assert_matches_sql(found, jobs_sql.BEST_MODEL_ROWS, odd_shop)
     assert len(list_files) > 8
+
+
+def test_comparing_models_ranks_in_bounded_tasks(spark, odd_shop, list_files):
+    found = jobs.compare_models(session_with(spark, 128), odd_shop)
+    assert_matches_sql(found, jobs_sql.MODEL_METRICS, odd_shop)
+    assert len(list_files) > 8
