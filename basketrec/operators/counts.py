@@ -25,6 +25,17 @@ from basketrec.sources.shop import OrderTables
 
 _PROFILE = ("co_count", "seed_freq", "rec_freq", "n_baskets", "max_freq")
 
+# The pairs of an item in this many baskets are too many to bring together in one task.
+_BEST_SELLER_FREQ = 10_000
+
+
+@dataclass(frozen=True)
+class PartialSums:
+    """Sums per pair that tasks took apart: their ``rows``, and the ``n_tasks`` to add them up."""
+
+    rows: DataFrame
+    n_tasks: int
+
 
 @dataclass(frozen=True)
 class Counts:
@@ -36,6 +47,7 @@ class Counts:
         pairs: ``item_id < rec_id`` and ``co_count``, the baskets holding both; never 0.
         scope: Further columns of all tables, such as a country. Each scope is a shop of its own.
         bulk: The huge baskets, if there are any, that ``pairs`` leaves out.
+        parts: What ``pairs`` is added up from, if the pairs are too many for one task.
     """
 
     totals: DataFrame
@@ -43,6 +55,7 @@ class Counts:
     pairs: DataFrame
     scope: tuple[str, ...] = ()
     bulk: Bulk | None = None
+    parts: PartialSums | None = None
 
     def shared_out(self, column: str, receivers: Column) -> Counts:
         """Add each scope's counts to the scopes named in ``receivers``, an array of ``column``.
@@ -77,20 +90,63 @@ class Counts:
 
     def stats(self) -> PairStats:
         """Put beside each pair everything that a score formula can use."""
-        items, pairs, scope = self.item_stats(), self.pairs, self.scope
+        items, scope = self.item_stats(), self.scope
         if self.bulk:
             items = items.join(self.bulk.masks, [*scope, "item_id"], "left").fillna(0, "bulk_mask")
-            in_full = F.expr("co_count + bit_count(shared_mask)")
-            pairs = self.bulk.with_shared_mask(pairs).withColumn("co_count", in_full)
         else:
             items = items.withColumn("bulk_mask", F.lit(0))
         items = materialize(items.withColumn("kind", F.expr(KIND)))
 
+        joined = self._joined_in_shares(items) if self.parts else self._joined(items)
+        implied = self.bulk and materialize(kind_pairs(items, scope))
+        unjoined = self._in_full(self.pairs)
+        return PairStats(items, self._in_full(joined), implied, scope, unjoined=unjoined)
+
+    def _in_full(self, pairs: DataFrame) -> DataFrame:
+        """The pairs with the bulk baskets counted too."""
+        if not self.bulk:
+            return pairs
+        in_full = F.expr("co_count + bit_count(shared_mask)")
+        return self.bulk.with_shared_mask(pairs).withColumn("co_count", in_full)
+
+    def _joined(self, items: DataFrame) -> DataFrame:
+        """The pairs with the frequencies of both items and the totals of their scope."""
+        scope = self.scope
         seeds = items.selectExpr(*scope, "item_id", "freq AS seed_freq", "n_baskets", "max_freq")
         candidates = items.selectExpr(*scope, "item_id AS rec_id", "freq AS rec_freq")
-        joined = pairs.join(candidates, [*scope, "rec_id"]).join(seeds, [*scope, "item_id"])
-        implied = self.bulk and materialize(kind_pairs(items, scope))
-        return PairStats(items, joined, implied, scope, unjoined=pairs)
+        return self.pairs.join(candidates, [*scope, "rec_id"]).join(seeds, [*scope, "item_id"])
+
+    def _joined_in_shares(self, items: DataFrame) -> DataFrame:
+        """Like :meth:`_joined`, in tasks that each hold a share of the pairs and of the catalog.
+
+        A pair is added up in the task that knows its one item, and then moves to that of the other.
+        Every task knows the few best sellers, so their pairs stay spread over their partners.
+        """
+        scope, n_tasks = self.scope, self.parts.n_tasks
+        home, pair = [*scope, "_home"], [*scope, "item_id", "rec_id"]
+        popular = items.where(F.col("freq") >= _BEST_SELLER_FREQ).select(*scope, "item_id", "freq")
+        shares = items.selectExpr(*scope, "item_id AS _home", "freq", "n_baskets", "max_freq")
+        shares = shares.repartition(n_tasks, *home).hint("shuffle_hash")
+
+        def sent_to(rows: DataFrame, item: str, partner: str) -> DataFrame:
+            known = F.broadcast(popular.toDF(*scope, item, "_known"))
+            target = F.expr(f"IF(_known IS NULL, {item}, {partner})")
+            placed = rows.join(known, [*scope, item], "left").repartition(n_tasks, *scope, target)
+            return placed.withColumn("_home", target)
+
+        freq = F.coalesce("_known", "freq")
+        counted = (
+            sent_to(self.parts.rows, "rec_id", "item_id")
+            .groupBy(*pair, "_home", "_known")
+            .agg(F.sum("co_count").alias("co_count"))
+            .join(shares, home)
+            .select(*pair, "co_count", freq.alias("rec_freq"))
+        )
+        return (
+            sent_to(counted, "item_id", "rec_id")
+            .join(shares, home)
+            .select(*counted.columns, freq.alias("seed_freq"), "n_baskets", "max_freq")
+        )
 
 
 @dataclass(frozen=True)
@@ -246,6 +302,12 @@ def sum_over_pairs(baskets: Baskets, facts: Sequence[str], *scope: str) -> DataF
 
     Stored baskets are measured first, so that no task has to hold more than a share of the pairs.
     """
+    return _sums_and_parts(baskets, facts, scope)[0]
+
+
+def _sums_and_parts(
+    baskets: Baskets, facts: Sequence[str], scope: Sequence[str]
+) -> tuple[DataFrame, PartialSums | None]:
     spark, pair = baskets.chunks.sparkSession, [*scope, "item_id", "rec_id"]
     sums = [F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in facts]
 
@@ -256,7 +318,7 @@ def sum_over_pairs(baskets: Baskets, facts: Sequence[str], *scope: str) -> DataF
     in_all = F.expr("coalesce(sum(size(items) * (basket_size - 1L)) DIV 2, 0)")
     n_meetings = baskets.chunks.agg(in_all).first()[0] if baskets.is_stored else 0
     if n_meetings <= task_rows(spark):
-        return summed(baskets)
+        return summed(baskets), None
 
     # Grouping by the task as well combines its meetings where they are, before the shuffle.
     n_tasks = task_count(spark, n_meetings)
@@ -265,7 +327,7 @@ def sum_over_pairs(baskets: Baskets, facts: Sequence[str], *scope: str) -> DataF
     parts = summed(dealt.transform(lambda rows: rows.repartitionById(n_tasks, "_task")), "_task")
     if baskets.is_split:
         parts = parts.union(summed(baskets.where("n_chunks > 1")))
-    return parts.repartition(n_tasks, *pair).groupBy(*pair).agg(*sums)
+    return parts.repartition(n_tasks, *pair).groupBy(*pair).agg(*sums), PartialSums(parts, n_tasks)
 
 
 def count_baskets(baskets: Baskets, *scope: str) -> Counts:
@@ -273,7 +335,8 @@ def count_baskets(baskets: Baskets, *scope: str) -> Counts:
     baskets = baskets.stored()
     totals, items = count_all(baskets, *scope), count_items(baskets, *scope)
     listed, bulk = set_aside_bulk(baskets, scope)
-    return Counts(totals, items, count_pairs(listed, *scope), scope, bulk)
+    pairs, parts = _sums_and_parts(listed.with_fact("co_count", F.lit(1)), ["co_count"], scope)
+    return Counts(totals, items, pairs, scope, bulk, parts)
 
 
 def order_stats(orders: OrderTables) -> PairStats:
