@@ -320,8 +320,9 @@ def _sums_and_parts(
     if n_meetings <= task_rows(spark):
         return summed(baskets), None
 
+    # A task that groups rows with no shuffle in between holds them twice: partly and fully summed.
+    n_tasks = task_count(spark, 2 * n_meetings)
     # Grouping by the task as well combines its meetings where they are, before the shuffle.
-    n_tasks = task_count(spark, n_meetings)
     task = F.pmod(F.xxhash64(*baskets.key), F.lit(n_tasks)).cast("int")
     dealt = baskets.whole().with_fact("_task", task)
     parts = summed(dealt.transform(lambda rows: rows.repartitionById(n_tasks, "_task")), "_task")

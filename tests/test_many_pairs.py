@@ -7,10 +7,10 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from basketrec.operators import counts
-from basketrec.operators.baskets import CHUNK_SIZE_SETTING
+from basketrec.operators.baskets import CHUNK_SIZE_SETTING, order_baskets
 from tests.made_up_shop import paid_orders
 from tests.support import rows_of
-from tests.test_bounded_work import session_with
+from tests.test_bounded_work import WIDE_ORDERS, session_with
 
 
 def checked_shares(session):
@@ -39,3 +39,10 @@ def test_pairs_in_shares_count_a_bulk_basket_too(spark):
     session = session_with(spark, 20_000)
     session.conf.set(CHUNK_SIZE_SETTING, "4")
     assert sum(checked_shares(session)) == 2 * 3000 + 4
+
+
+def test_counting_tasks_allow_for_holding_each_row_twice(spark):
+    baskets = order_baskets(paid_orders(session_with(spark, 1000), WIDE_ORDERS))
+    pairs, n_meetings = counts.count_pairs(baskets), 10 * 48 * 47 // 2
+    assert sum(n for (n,) in rows_of(pairs, "co_count")) == n_meetings
+    assert 2 * n_meetings / pairs.rdd.getNumPartitions() <= 1000
