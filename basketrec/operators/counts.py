@@ -142,10 +142,13 @@ class Counts:
             .join(shares, home)
             .select(*pair, "co_count", freq.alias("rec_freq"))
         )
+        # Equal counts give equal scores, which take next to no room when stored side by side.
+        alike = F.expr("shiftleft(co_count, 44) ^ shiftleft(seed_freq, 22) ^ rec_freq")
         return (
             sent_to(counted, "item_id", "rec_id")
             .join(shares, home)
             .select(*counted.columns, freq.alias("seed_freq"), "n_baskets", "max_freq")
+            .sortWithinPartitions(alike)
         )
 
 

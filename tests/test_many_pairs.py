@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from collections import Counter
+from itertools import groupby
 
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from basketrec.operators import counts
@@ -46,3 +48,12 @@ def test_counting_tasks_allow_for_holding_each_row_twice(spark):
     pairs, n_meetings = counts.count_pairs(baskets), 10 * 48 * 47 // 2
     assert sum(n for (n,) in rows_of(pairs, "co_count")) == n_meetings
     assert 2 * n_meetings / pairs.rdd.getNumPartitions() <= 1000
+
+
+def test_pairs_of_equal_counts_are_stored_side_by_side(spark):
+    orders = paid_orders(session_with(spark, 5000), [*WIDE_ORDERS, range(7), range(30)])
+    profile = ["co_count", "seed_freq", "rec_freq"]
+    files = counts.order_stats(orders).stored().pairs.inputFiles()
+    stored = [list(zip(*pq.read_table(f, columns=profile).to_pydict().values())) for f in files]
+    assert sum(map(len, stored)) == 1770
+    assert [len(list(groupby(rows))) for rows in stored] == [len(set(rows)) for rows in stored]
