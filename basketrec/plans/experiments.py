@@ -74,7 +74,8 @@ def tune_hybrid(
     """Metrics of the hybrid model per ``alpha`` and ``lam``, with the highest MAP ``is_best``."""
     settings = {f"hybrid_{i}": pair for i, pair in enumerate(product(alphas, lams))}
     models = [replace(hybrid(*pair), name=name) for name, pair in settings.items()]
-    matches = match_cases(test, list_ids(rank_lists(stats, models, k)))
+    # Matching reads the lists once for each size of basket, and would rank them anew each time.
+    matches = match_cases(test, materialize(list_ids(rank_lists(stats, models, k))))
     labels = [F.struct(F.lit(name), *map(F.lit, map(float, p))) for name, p in settings.items()]
     cells = label_grid(matches.sparkSession).select(F.inline(F.array(*labels)))
     metrics = average_matches(matches, cells.toDF("model", "alpha", "lam"), ["model"], k)

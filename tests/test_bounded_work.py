@@ -252,3 +252,13 @@ def test_comparing_models_ranks_in_bounded_tasks(spark, odd_shop, list_files):
     found = jobs.compare_models(session_with(spark, 128), odd_shop)
     assert_matches_sql(found, jobs_sql.MODEL_METRICS, odd_shop)
     assert len(list_files) > 8
+
+
+def test_tuning_ranks_its_lists_once_for_baskets_of_every_size(spark, table_sizes):
+    orders = paid_orders(spark, [*WIDE_ORDERS, range(70)])
+    stats, test = order_stats(orders).stored(), order_baskets(orders)
+    table_sizes.clear()
+    metrics = experiments.tune_hybrid(stats, test, [0.5, 1], [0.7, 1])
+    assert table_sizes == [4 * 70]
+    assert set(metrics.inputFiles()).isdisjoint(stats.pairs.inputFiles())
+    assert rows_of(metrics, "n_cases") == [(480 + 70,)] * 4
