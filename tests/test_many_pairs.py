@@ -6,12 +6,14 @@ from collections import Counter
 from itertools import groupby
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from basketrec.operators import counts
 from basketrec.operators.baskets import CHUNK_SIZE_SETTING, order_baskets
+from basketrec.queries import jobs, jobs_sql, lists, lists_sql, serving, serving_sql
 from tests.made_up_shop import paid_orders
-from tests.support import rows_of
+from tests.support import assert_matches_sql, rows_of
 from tests.test_bounded_work import WIDE_ORDERS, session_with
 
 
@@ -57,3 +59,46 @@ def test_pairs_of_equal_counts_are_stored_side_by_side(spark):
     stored = [list(zip(*pq.read_table(f, columns=profile).to_pydict().values())) for f in files]
     assert sum(map(len, stored)) == 1770
     assert [len(list(groupby(rows))) for rows in stored] == [len(set(rows)) for rows in stored]
+
+
+@pytest.fixture
+def check_in_shares(spark, odd_shop, monkeypatch):
+    """Check that a query stays right if several tasks join its pairs, some with best sellers."""
+    n_tasks, stats = [], counts.Counts.stats
+
+    def recording(counted):
+        found = stats(counted)
+        n_tasks.append(found.pairs.rdd.getNumPartitions())
+        return found
+
+    def check(query, sql):
+        assert_matches_sql(query(session_with(spark, 200), odd_shop), sql, odd_shop)
+        assert min(n_tasks) > 1
+
+    monkeypatch.setattr(counts.Counts, "stats", recording)
+    monkeypatch.setattr(counts, "_BEST_SELLER_FREQ", 15)
+    return check
+
+
+def test_cosine_lists_from_pairs_in_shares(check_in_shares):
+    check_in_shares(lists.recs_cosine, lists_sql.COSINE_LISTS)
+
+
+def test_generalized_cosine_lists_from_pairs_in_shares(check_in_shares):
+    check_in_shares(lists.recs_generalized_cosine, lists_sql.GENERALIZED_COSINE_LISTS)
+
+
+def test_strong_entries_from_pairs_in_shares(check_in_shares):
+    check_in_shares(serving.strong_recs, serving_sql.STRONG_ENTRIES)
+
+
+def test_confident_lists_from_pairs_in_shares(check_in_shares):
+    check_in_shares(lists.confident_top_three, lists_sql.CONFIDENT_LISTS)
+
+
+def test_best_model_from_pairs_in_shares(check_in_shares):
+    check_in_shares(jobs.refresh_best_model, jobs_sql.BEST_MODEL_ROWS)
+
+
+def test_model_metrics_from_pairs_in_shares(check_in_shares):
+    check_in_shares(jobs.compare_models, jobs_sql.MODEL_METRICS)
