@@ -218,6 +218,27 @@ class PairStats:
             *_as_doubles("co_count", "n_baskets", "max_freq"),
         )
 
+    def partners_by_candidate(self) -> DataFrame:
+        """Like :meth:`listed_partners` without ``item_id``, with a ``rec_id``'s rows together.
+
+        Pairs already lie together by their first item, so only the bare counts of the other
+        direction move. Those of the few best sellers stay spread out.
+        """
+        scope, pairs = self.scope, self.stored().pairs
+        key, totals = [*scope, "rec_id"], ("n_baskets", "max_freq")
+        n_tasks = task_count(pairs.sparkSession, pairs.count() + self.items.count())
+        is_rare = F.col("rec_freq") < _BEST_SELLER_FREQ
+        moved = pairs.where(is_rare).select(*key, "co_count", "seed_freq")
+        known = self.items.selectExpr(*scope, "item_id AS rec_id", "freq AS rec_freq", *totals)
+        swapped = "item_id AS rec_id", "rec_freq AS seed_freq", "seed_freq AS rec_freq"
+        return (
+            moved.repartition(n_tasks, *key)
+            .join(known.repartition(n_tasks, *key).hint("shuffle_hash"), key)
+            .unionByName(pairs.where(~is_rare).select(*key, *_PROFILE))
+            .unionByName(pairs.selectExpr(*scope, *swapped, "co_count", *totals))
+            .selectExpr(*key, *_as_doubles(*_PROFILE))
+        )
+
     def offers(self, partners: DataFrame) -> Offers:
         """Every catalog item as a seed, with ``partners`` like those of :meth:`listed_partners`."""
         key, totals = ("item_id", *self.scope), _as_doubles("n_baskets", "max_freq")

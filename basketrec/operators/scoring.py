@@ -12,7 +12,7 @@ from basketrec.functions.bloom import may_match
 from basketrec.functions.scores import Model, as_column
 from basketrec.operators.bulk import spell_out
 from basketrec.operators.counts import PairStats
-from basketrec.operators.groups import best_first, number_rows
+from basketrec.operators.groups import best_first, number_rows, task_rows
 from basketrec.sources.model_store import ScoreTables
 from basketrec.sources.scratch import materialize
 
@@ -127,16 +127,19 @@ def _partner_sums(stats: PairStats, models: Sequence[Model]) -> DataFrame:
         scores = (score.cast("double") * times for score in _stored_scores(models))
         return rows.select(key, times, *scores).toDF(key, *names)
 
+    # A task passes on all sums of each item that it sees: in a large catalog, nearly one per pair.
+    is_large = stats.items.count() * len(models) > task_rows(stats.items.sparkSession)
+    partners = PairStats.partners_by_candidate if is_large else PairStats.listed_partners
     if stats.implied is None:
-        return terms(stats.listed_partners(), "rec_id", F.lit(1)).groupBy("rec_id").agg(*totals)
+        return terms(partners(stats), "rec_id", F.lit(1)).groupBy("rec_id").agg(*totals)
 
     # Count all of an item's bulk partners by kind, then take back those that are listed too.
     stats = stats.stored()
     by_kind = terms(stats.implied, "rec_kind", F.col("n_seeds")).groupBy("rec_kind").agg(*totals)
     bulk_only = stats.pairs.withColumn("co_count", F.bit_count("shared_mask")).where("co_count > 0")
     return (
-        terms(stats.listed_partners(), "rec_id", F.lit(1))
-        .union(terms(replace(stats, pairs=bulk_only).listed_partners(), "rec_id", F.lit(-1)))
+        terms(partners(stats), "rec_id", F.lit(1))
+        .union(terms(partners(replace(stats, pairs=bulk_only)), "rec_id", F.lit(-1)))
         .union(stats.candidates().join(by_kind, "rec_kind").select("rec_id", *names))
         .groupBy("rec_id")
         .agg(*totals)

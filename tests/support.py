@@ -24,6 +24,22 @@ def rows_of(df: DataFrame, *columns: str) -> list[tuple]:
     return sorted(map(tuple, df.select(*(columns or df.columns)).collect()), key=_sort_key)
 
 
+def shuffles(df: DataFrame) -> list[tuple[list[str], int]]:
+    """Compute ``df``, and tell the columns and the number of rows of each of its shuffles."""
+
+    def below(plan):
+        if plan.nodeName().endswith("QueryStage"):
+            plan = plan.plan()
+        written, children = plan.metrics().get("shuffleRecordsWritten"), plan.children()
+        if written.isDefined():
+            yield list(plan.schema().fieldNames()), written.get().value()
+        for i in range(children.size()):
+            yield from below(children.apply(i))
+
+    df.collect()
+    return list(below(df._jdf.queryExecution().executedPlan().executedPlan()))
+
+
 def assert_matches_sql(df: DataFrame, sql: str, folder: str | Path) -> None:
     """Check a result against a DuckDB statement over the same shop folder."""
     with open_tables(folder) as connection:

@@ -9,11 +9,14 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from basketrec.functions.scores import builtin_models
 from basketrec.operators import counts
 from basketrec.operators.baskets import CHUNK_SIZE_SETTING, order_baskets
+from basketrec.operators.groups import TASK_ROWS_SETTING
+from basketrec.operators.scoring import score_catalog
 from basketrec.queries import jobs, jobs_sql, lists, lists_sql, serving, serving_sql
 from tests.made_up_shop import paid_orders
-from tests.support import assert_matches_sql, rows_of
+from tests.support import assert_matches_sql, rows_of, shuffles
 from tests.test_bounded_work import WIDE_ORDERS, session_with
 
 
@@ -102,3 +105,24 @@ def test_best_model_from_pairs_in_shares(check_in_shares):
 
 def test_model_metrics_from_pairs_in_shares(check_in_shares):
     check_in_shares(jobs.compare_models, jobs_sql.MODEL_METRICS)
+
+
+def test_score_sums_of_a_large_catalog_move_once_per_item_and_direction(spark):
+    session = session_with(spark, 200)
+    session.conf.set("spark.sql.files.maxPartitionBytes", "1m")
+    stats = counts.order_stats(paid_orders(session, WIDE_ORDERS)).stored()
+    shuffled = shuffles(score_catalog(stats, builtin_models()))
+    assert 60 <= sum(n_rows for columns, n_rows in shuffled if "sum" in columns) <= 2 * 60
+
+
+@pytest.mark.parametrize("chunk", [1000, 50])
+def test_masses_are_the_same_from_gathered_partners(spark, monkeypatch, chunk):
+    monkeypatch.setattr(counts, "_BEST_SELLER_FREQ", 10)
+    session = session_with(spark, 10**6)
+    session.conf.set(CHUNK_SIZE_SETTING, str(chunk))
+    orders = paid_orders(session, [*WIDE_ORDERS, range(70), range(7), [99]])
+    stats, models = counts.order_stats(orders).stored(), builtin_models(["co", "hybrid"])
+    in_place = rows_of(score_catalog(stats, models))
+    session.conf.set(TASK_ROWS_SETTING, "140")
+    assert len(in_place) == 2 * 71
+    assert rows_of(score_catalog(stats, models)) == in_place
