@@ -51,8 +51,8 @@ class Holdout:
     @classmethod
     def of(cls, test: OrderTables, since: Moment = CUTOFF) -> Holdout:
         """Pack and measure the orders. This needs no model, so it can run beside training."""
-        steps = lambda: sliced_baskets(test, since).stored(), lambda: _slice_sizes(test, since)
-        return cls(*side_by_side(test.lines.sparkSession, *steps))
+        sliced = sliced_baskets(test, since).stored()
+        return cls(sliced, _slice_sizes(with_slices(order_lines(test), "dt", since), sliced))
 
     def evaluate(self, models: StoredModels, k: int = LIST_LENGTH) -> Evaluation:
         """Score the models' lists, cut to ``k``."""
@@ -93,11 +93,9 @@ def best_model(metrics: DataFrame, names: Sequence[str] = MODEL_NAMES) -> tuple[
     return winner.model, winner.map_at_k
 
 
-def _slice_sizes(test: OrderTables, since: Moment) -> dict[str, SliceSize]:
-    counted = (
-        with_slices(order_lines(test), "dt", since)
-        .groupBy("slice")
-        .agg(F.count("*"), F.count_distinct("order_id"), F.count_distinct("product_id"))
-    )
-    sizes = {name: SliceSize(*counts) for name, *counts in counted.collect()}
-    return {name: sizes.get(name, SliceSize()) for name in SLICES}
+def _slice_sizes(lines: DataFrame, sliced: Baskets) -> dict[str, SliceSize]:
+    # A packed order is one row already, so orders are counted where they lie.
+    tables = lines, sliced.heads(), sliced.items("slice").distinct()
+    steps = (rows.groupBy("slice").count().collect for rows in tables)
+    counted = [dict(rows) for rows in side_by_side(lines.sparkSession, *steps)]
+    return {name: SliceSize(*(counts.get(name, 0) for counts in counted)) for name in SLICES}
